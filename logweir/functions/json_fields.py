@@ -16,16 +16,15 @@ _VARIANT_TYPES = {"string": "STRING", "boolean": "BOOLEAN", "int": "BIGINT", "bi
 def parse_json(text: Column) -> Column:
     """Parse text that is exactly one JSON value, for use with the functions below."""
     # The parser stops after one value. Inside an array it must read on, and so meets any junk.
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    # The text stands between two copies of its own hash, which junk has no way to imitate.
+    seal = F.xxhash64(text).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), F.concat_ws(",", seal, text, seal), F.lit("]")))
 
 
 def is_object(document: Column) -> Column:
     """Whether the parsed text was one well-formed JSON object and nothing else."""
-    return (
-        F.try_variant_get(document, "$[0]", "struct<>").isNotNull()
-        & F.try_variant_get(document, "$[1]", "string").eqNullSafe("end")
-        & F.try_variant_get(document, "$[2]", "variant").isNull()
-    )
+    opening, closing = (F.try_variant_get(document, f"$[{at}]", "bigint") for at in (0, 2))
+    return F.try_variant_get(document, "$[1]", "struct<>").isNotNull() & opening.eqNullSafe(closing)
 
 
 def has_value(document: Column, path: str) -> Column:
@@ -48,4 +47,4 @@ def typed_field(document: Column, path: str, data_type: str) -> Column:
 
 
 def _value(document: Column, path: str) -> Column:
-    return F.try_variant_get(document, f"$[0].{path}", "variant")
+    return F.try_variant_get(document, f"$[1].{path}", "variant")

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from logweir.session import BROADCAST_BYTES, CHUNK_ROWS, build_session
 from logweir.streaming.sink import Sink
+from tests.awkward_tables import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +32,16 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_tables(spark, tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
+@pytest.fixture(scope="session")
+def empty_tables(spark, tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("empty"), seed=None)
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict], None]]:
     """Change session settings for one test."""

@@ -32,16 +32,25 @@ def test_on_the_sample_tables(spark, data_root, query, sql):
 
 
 @each_query
-def test_with_the_plans_for_large_data(spark, data_root, configure, query, sql):
+def test_on_awkward_tables(spark, awkward_tables, query, sql):
+    assert_same_rows(query(spark, str(awkward_tables)), run_sql(sql, awkward_tables))
+
+
+@each_query
+def test_on_empty_tables(spark, empty_tables, query, sql):
+    assert_same_rows(query(spark, str(empty_tables)), run_sql(sql, empty_tables))
+
+
+@each_query
+def test_with_the_plans_for_large_data(spark, awkward_tables, configure, query, sql):
     """Groups are cut into chunks, joins are salted and archives replay in several batches."""
     configure(
         {
             CHUNK_ROWS.key: 5,
             BROADCAST_BYTES.key: -1,
-            REPLAY_BYTES_PER_CORE.key: 10_000 // spark.sparkContext.defaultParallelism,
+            REPLAY_BYTES_PER_CORE.key: 6_000 // spark.sparkContext.defaultParallelism,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
         }
     )
-    tables = data_root / "sf0.001"
-    assert_same_rows(query(spark, str(tables)), run_sql(sql, tables))
+    assert_same_rows(query(spark, str(awkward_tables)), run_sql(sql, awkward_tables))
