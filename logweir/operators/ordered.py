@@ -113,16 +113,15 @@ class OrderedGroups:
         """The result, optionally with each row's chunk number, which rises along its group."""
         rows = self._rows
         if chunk_as:
-            chunk = F.coalesce("_chunk", F.lit(0)) if self._is_cut else F.lit(0)
-            rows = rows.withColumn(chunk_as, chunk)
-        return rows.drop("_chunk")
+            rows = rows.withColumn(chunk_as, F.col("_chunk") if self._is_cut else F.lit(0))
+        return rows.drop("_chunk", "_in_cut_group")
 
     def _carry(self, folds: dict[str, Fold]) -> DataFrame:
         """Give each row of a cut group the folds of all earlier chunks of that group."""
         chunk = [*self._keys, "_chunk"]
         position = _position(self._order)
         summaries = (
-            self._rows.where(F.col("_chunk").isNotNull())
+            self._rows.where("_in_cut_group")
             .groupBy(*chunk)
             .agg(*(fold.over_chunk(fold.value, position).alias(n) for n, fold in folds.items()))
         )
@@ -153,12 +152,14 @@ def in_order(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column])
         return OrderedGroups(rows, by, order, False)
 
     rows = rows.withColumn("_group", group).join(F.broadcast(cuts), "_group", "left")
-    rows = rows.withColumn("_chunk", F.when(F.col("_cuts").isNotNull(), 0))
+    rows = rows.withColumns(
+        {"_in_cut_group": F.col("_cuts").isNotNull(), "_position": position, "_chunk": F.lit(0)}
+    )
     # A binary search for the number of cuts at or before the row, one projection per bit.
     for bit in reversed(range(most.bit_length())):
-        passed = F.get("_cuts", F.col("_chunk") + (2**bit - 1)) <= position
+        passed = F.get("_cuts", F.col("_chunk") + (2**bit - 1)) <= F.col("_position")
         rows = rows.withColumn("_chunk", F.col("_chunk") + F.when(passed, 2**bit).otherwise(0))
-    return OrderedGroups(rows.drop("_group", "_cuts"), by, order, True)
+    return OrderedGroups(rows.drop("_group", "_cuts", "_position"), by, order, True)
 
 
 def _position(order: Sequence[str | Column]) -> Column:
