@@ -47,6 +47,19 @@ def deliver_to_hospitals(
     return _stored(readings.withColumn("hospital", hospital), output, "hospital").drop("hospital")
 
 
+def deliver_to_nurse(
+    device_events: DataFrame,
+    device_assignments: DataFrame,
+    output: str,
+    hospital_id: int,
+    nurse_id: int,
+) -> DataFrame:
+    """Write and return the readings that one nurse of one hospital may see."""
+    valid = observations.valid_observations(device_events)
+    view = observations.nurse_view(valid, device_assignments, hospital_id, nurse_id)
+    return _stored(view, output)
+
+
 def _stored(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

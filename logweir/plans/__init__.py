@@ -4,3 +4,34 @@ Every public function takes ``(spark, data_dir)`` and returns a DataFrame. A que
 a job gives it a new working folder and returns what the job wrote there. The ``*_sql``
 modules state the same results in DuckDB SQL, which the tests compare against.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_SUBJECTS = (
+    "catalog",
+    "deliveries",
+    "devices",
+    "groups",
+    "log",
+    "patients",
+    "payments",
+    "traffic",
+    "users",
+    "vehicles",
+    "words",
+)
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All ready-made queries."""
+    modules = [importlib.import_module(f"{__name__}.{subject}") for subject in _SUBJECTS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -79,6 +79,14 @@ def idempotent_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     return processed.select(*GROUP_RECORD, "delivery_id", "consumer_id", "received_at", "msg_value")
 
 
+def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that get past a filter which remembers each delivery for thirty days."""
+    sink = new_sink(spark)
+    job = partial(live.drop_redeliveries, sink=sink, horizon=timedelta(days=30))
+    replay(job, Table.within(spark, data_dir, "deliveries"))
+    return live.read_processed(spark, sink.output).select(*GROUP_RECORD)
+
+
 def stream_overdue_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the streams of tasks and deliveries, and return the tasks not received in time."""
     sink = new_sink(spark)

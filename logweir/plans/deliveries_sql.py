@@ -85,6 +85,9 @@ FROM deliveries QUALIFY 1 = row_number() OVER (
     PARTITION BY group_id, topic, partition_no, log_offset ORDER BY received_at, delivery_id)
 """
 
+# This holds while the deliveries span less than the thirty days that the filter remembers.
+STREAM_DEDUP = "SELECT DISTINCT group_id, topic, partition_no, log_offset FROM deliveries"
+
 SKIP_PROCESSED = f"""
 SELECT * EXCLUDE (received_at) FROM ({IDEMPOTENT_CONSUMER}) WHERE received_at >= '2025-03-08'
 """

@@ -112,6 +112,13 @@ def monitor_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return devices.state_changes(spark, sink.checkpoint)
 
 
+def stream_monitor_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the same two runs publish together, alarms that were pending at the stop included."""
+    sink = new_sink(spark)
+    _run_with_restart(spark, data_dir, sink)
+    return devices.read_events(spark, sink.output).select(*_EVENT, "message")
+
+
 def wall_clock_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed all heartbeats to a monitor on the wall clock, then let the whole fleet fall silent.
 

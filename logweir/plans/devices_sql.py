@@ -101,6 +101,8 @@ SELECT device_id, epoch_ms(next), 'ONLINE', device_id || ' is back ONLINE'
 FROM gaps WHERE noticed < next
 """
 
+STREAM_MONITOR_RESUME = HEARTBEAT_MONITOR_APP
+
 MONITOR_RESTART_STATE = f"""
 SELECT device_id, max(epoch_ms(t)) FILTER (epoch_ms(t) < '2025-03-08') AS seen_at_stop,
        max(epoch_ms(t)) AS last_seen,

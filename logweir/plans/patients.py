@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logweir.jobs.decoding import decode_observations, deliver_to_hospitals
 from logweir.jobs.forecasting import forecast_high_pressure
-from logweir.operators import installs, observations, patterns, vitals
+from logweir.operators import installs, observations, vitals
 from logweir.operators.observations import CARE_TEAM, MEASURES
 from logweir.operators.records import from_json_values
 from logweir.plans.scenario import FIRST_SCORED, new_sink
@@ -75,9 +75,9 @@ def high_pressure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def worrisome_pattern_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert for the doctors on each day that a worrisome pattern emerges in a patient."""
-    days = patterns.daily_summaries(_readings(spark, data_dir))
-    return patterns.emerging_patterns(patterns.daily_facts(days))
+    """The alerts that doctors get when a worrisome pattern emerges in a patient's live readings."""
+    output = _replayed(spark, data_dir, patients.watch_patterns)
+    return patients.pattern_alerts(spark, output).read()
 
 
 def high_pressure_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ SCHEMAS = {
 }
 
 # Tables that cost far more to parse than to read.
-_PARSE_HEAVY = {"documents", "gps_lines", "device_events"}
+_PARSE_HEAVY = {"documents", "gps_lines", "device_events", "user_frames"}
 _ROW_GROUP_BYTES = 128 * 2**20
 
 
@@ -68,7 +68,11 @@ class Table:
 
     def stream(self, bytes_per_batch: int | None = None) -> DataFrame:
         """Read the files that are there and those that appear later, oldest first."""
-        reader = self.spark.readStream.schema(SCHEMAS[self.name])
+        schema = StructType.fromDDL(SCHEMAS[self.name])
+        # Spark puts folder columns last. A stream that starts on an empty folder cannot see yet
+        # that the topic will be one, so it is declared last from the start.
+        topic_last = StructType(sorted(schema, key=lambda field: field.name == "topic"))
+        reader = self.spark.readStream.schema(topic_last)
         if bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         path = self.path
@@ -76,7 +80,7 @@ class Table:
             # The file source accepts a folder or a pattern, but not a plain file name.
             parent, slash, name = path.rpartition("/")
             path = f"{parent}{slash}{{{name}}}"
-        return self._spread(reader.parquet(path))
+        return self._spread(reader.parquet(path).select(*schema.names))
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Let all cores parse a table so small that a single task would read it."""

@@ -22,7 +22,9 @@ from logweir.sources.tables import SCHEMAS
 from logweir.sources.topics import read_topics
 from logweir.streaming.sink import Sink
 
-_OVERDUE = "topic string, partition_no int, log_offset bigint, msg_value string, due_at timestamp_ntz"
+_OVERDUE = """
+    topic string, partition_no int, log_offset bigint, msg_value string, due_at timestamp_ntz"""
+_SALTS = 1024
 
 
 def process_once(deliveries: DataFrame, sink: Sink) -> StreamingQuery:
@@ -56,9 +58,15 @@ def drop_redeliveries(
     deliveries: DataFrame, sink: Sink, horizon: timedelta, ids: Sequence[str] = GROUP_RECORD
 ) -> StreamingQuery:
     """Pass on one delivery per id, with state that forgets an id after ``horizon``."""
-    timed = deliveries.withColumn("_time", event_time(F.col("received_at")))
-    watched = timed.withWatermark("_time", f"{millis(horizon)} milliseconds")
-    return sink.append(watched.dropDuplicatesWithinWatermark(list(ids)).drop("_time"))
+    helpers = {"_time": event_time(F.col("received_at")), "_salt": F.hash("delivery_id") % _SALTS}
+    # Streaming deduplication has no map-side step, so a salted pass first thins out a hot id.
+    unique = (
+        deliveries.withColumns(helpers)
+        .withWatermark("_time", f"{millis(horizon)} milliseconds")
+        .dropDuplicatesWithinWatermark([*ids, "_salt"])
+        .dropDuplicatesWithinWatermark(list(ids))
+    )
+    return sink.append(unique.drop(*helpers))
 
 
 def flag_overdue(

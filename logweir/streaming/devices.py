@@ -27,6 +27,7 @@ from logweir.streaming.sink import Sink
 
 _SPELL = "device_id string, first_ms bigint, last_ms bigint"
 _GAP = "device_id string, last_ms bigint, until_ms bigint, next_ms bigint, reported int"
+_GAP_COLUMNS = pd.Index(field.split()[0] for field in _GAP.split(","))
 _STATE = "last_ms bigint, status string"
 _EVENT = f"{MESSAGE}, event_at timestamp_ntz, status string, last_seen timestamp_ntz"
 _BLOCK_BYTES = 32 * 2**20
@@ -205,7 +206,7 @@ def _watch_device(
     state: GroupState,
 ) -> Iterator[pd.DataFrame]:
     """Report the silences that new spells end or that a timer finds, and set the next timer."""
-    statuses = [rules.recovered, *rules.alarms]
+    statuses, tolerated_ms = [rules.recovered, *rules.alarms], millis(rules.tolerated)
     last_ms, status = state.getOption or (None, rules.recovered)
     reported = statuses.index(status)
     now = state.getCurrentProcessingTimeMs() if wall_clock else state.getCurrentWatermarkMs() + 1
@@ -215,13 +216,14 @@ def _watch_device(
         gaps.append((*key, last_ms, now, None, reported))
         reported = sum(rules.due_ms(last_ms, alarm) < now for alarm in rules.alarms)
     else:
-        for first, last in _joined_spells(chunks, millis(rules.tolerated)):
+        for first, last in _joined_spells(chunks, tolerated_ms):
             if last_ms is not None and last <= last_ms:
                 continue
             if reported:
                 # An alarm cannot be taken back, so even a late heartbeat ends it afterwards.
                 first = max(first, rules.due_ms(last_ms, statuses[reported]) + 1)
-            gaps.append((*key, last_ms, first, first, reported))
+            if rules.announce_new if last_ms is None else first - last_ms > tolerated_ms:
+                gaps.append((*key, last_ms, first, first, reported))
             last_ms, reported = max(first, last), 0
 
     state.update((last_ms, statuses[reported]))
@@ -232,4 +234,4 @@ def _watch_device(
         else:
             state.setTimeoutTimestamp(max(due - 1, 1))
     if gaps:
-        yield pd.DataFrame(gaps, columns=_GAP.split()[::2], dtype=object)
+        yield pd.DataFrame(gaps, columns=_GAP_COLUMNS, dtype=object)

@@ -1,5 +1,6 @@
 """Live patient monitoring. Messages that cannot be used go to a dead-letter topic."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.functions.times import event_time, interval, millis, truncate
-from logweir.operators import observations, vitals
+from logweir.operators import observations, patterns, vitals
 from logweir.operators.basics import union_all
 from logweir.operators.observations import CARE_TEAM, MEASURES
 from logweir.operators.ordered import in_order, running_max
@@ -26,6 +27,10 @@ _HOURLY = """
 _TOO_LATE = """
     patient_id bigint, record_id bigint, observed_at timestamp_ntz, arrived_at timestamp_ntz,
     systolic int, diastolic int"""
+_ALERT = """
+    patient_id bigint, hospital_id bigint, nurse_id bigint, emerged_on date, pattern string,
+    severity string, evidence string, evidence_value double"""
+_ALERT_KEY = ["patient_id", "pattern", "emerged_on"]
 
 
 def alarm_on_high_pressure(
@@ -160,6 +165,40 @@ def too_late_readings(spark: SparkSession, output: str) -> BatchTable:
     return BatchTable(spark, f"{output}/too_late", _TOO_LATE)
 
 
+def watch_patterns(
+    device_events: DataFrame,
+    device_assignments: DataFrame,
+    sink: Sink,
+    rules: Sequence[patterns.Pattern] = patterns.PATTERNS,
+    limits: PressureLimits = USUAL_LIMITS,
+) -> StreamingQuery:
+    """Alert the doctors as soon as a patient's readings so far show a worrisome pattern.
+
+    Each batch updates the daily summaries and judges the patients it touched again, so late
+    readings count too. A pattern is reported once per patient and day. See `pattern_alerts`.
+    """
+    valid = observations.valid_observations(device_events)
+    summaries = patterns.daily_summaries(observations.with_care_team(valid, device_assignments))
+    schema = summaries.schema.toNullable().toDDL()
+
+    def judge(batch: DataFrame, batch_no: int) -> None:
+        spark = batch.sparkSession
+        days = KeyedTable(spark, f"{sink.checkpoint}/days", schema, keys=["patient_id", "day"])
+        days.upsert(batch, batch_no)
+        touched = days.changes.read([batch_no])
+        history = days.read(before=batch_no + 1).join(touched, "patient_id", "left_semi")
+        found = patterns.emerging_patterns(patterns.daily_facts(history, limits), rules)
+        alerts = pattern_alerts(spark, sink.output)
+        alerts.upsert(found.join(alerts.read(before=batch_no), _ALERT_KEY, "left_anti"), batch_no)
+
+    return sink.for_each_batch(summaries, judge, mode="update")
+
+
+def pattern_alerts(spark: SparkSession, output: str) -> KeyedTable:
+    """The alerts of `watch_patterns`. Its ``changes`` hold the new ones of each batch."""
+    return KeyedTable(spark, output, _ALERT, keys=_ALERT_KEY)
+
+
 def _hourly_parts(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/hourly", _HOURLY, keys=["patient_id", "hour_start", "part"])
 

@@ -82,12 +82,15 @@ class Sink:
         begun = max((checkpoint / "offsets").numbered(), default=None)
         return None if begun in (checkpoint / "commits").numbered() else begun
 
-    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    def _claim_output(self, spark: SparkSession) -> None:
+        """Batches are recognised by number, so a new job must not find an old one's output."""
         output = Folder(spark, self.output)
         output.create()
-        # Batches are recognised by number, so a new job would take an old one's for its own.
         if not (Folder(spark, self.checkpoint) / "offsets").numbered() and output.size():
             raise ValueError(f"{self.output} holds output that {self.checkpoint} did not write")
+
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        self._claim_output(spark)
         if self.every is None:
             writer = writer.trigger(availableNow=True)
         else:
@@ -130,7 +133,9 @@ def _report(query: StreamingQuery, reported: int) -> int:
         if batch.batchId > reported and "addBatch" in batch.durationMs:
             reported = batch.batchId
             tracked = sum(operator.numRowsTotal for operator in batch.stateOperators)
-            _log.info("batch %d: read %d rows, tracking %d keys", reported, batch.numInputRows, tracked)
+            _log.info(
+                "batch %d: read %d rows, tracking %d keys", reported, batch.numInputRows, tracked
+            )
     return reported
 
 

@@ -1,5 +1,7 @@
 """Building small tables and streams, and comparing results."""
 
+import contextlib
+import io
 import math
 from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta
@@ -50,6 +52,17 @@ def values_of(result: DataFrame, column: str) -> list:
     return [value for (value,) in rows_of(result, column)]
 
 
+def physical_plan(result: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def crash(number: int) -> None:
+    """A ``before_commit`` hook that fails."""
+    raise RuntimeError(f"crash before commit {number}")
+
+
 def run_sql(sql: str, data_dir: Path) -> pa.Table:
     """Run DuckDB SQL over a folder of tables."""
     with duckdb.connect() as database:

@@ -1,25 +1,20 @@
 """Every ready-made query that has SQL beside it returns what that SQL returns."""
 
 import importlib
-import inspect
-import pkgutil
+import re
 
 import pytest
 
 from logweir import plans
 from logweir.session import BROADCAST_BYTES, CHUNK_ROWS, REPLAY_BYTES_PER_CORE
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, physical_plan, run_sql
 
 
 def _queries_with_sql():
-    modules = {module.name for module in pkgutil.iter_modules(plans.__path__)}
-    for name in sorted(name for name in modules if f"{name}_sql" in modules):
-        queries = importlib.import_module(f"{plans.__name__}.{name}")
-        statements = importlib.import_module(f"{queries.__name__}_sql")
-        for query_name, query in inspect.getmembers(queries, inspect.isfunction):
-            sql = getattr(statements, query_name.upper(), None)
-            if sql and not query_name.startswith("_"):
-                yield pytest.param(query, sql, id=query_name)
+    for name, query in plans.by_name().items():
+        statements = importlib.import_module(f"{query.__module__}_sql")
+        if sql := getattr(statements, name.upper(), None):
+            yield pytest.param(query, sql, id=name)
 
 
 each_query = pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
@@ -28,7 +23,9 @@ each_query = pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql())
 @each_query
 def test_on_the_sample_tables(spark, data_root, query, sql):
     tables = data_root / "sf0.01"
-    assert_same_rows(query(spark, str(tables)), run_sql(sql, tables))
+    result = query(spark, str(tables))
+    assert not re.search("Cartesian|NestedLoop", physical_plan(result))
+    assert_same_rows(result, run_sql(sql, tables))
 
 
 @each_query
@@ -36,9 +33,9 @@ def test_on_awkward_tables(spark, awkward_tables, query, sql):
     assert_same_rows(query(spark, str(awkward_tables)), run_sql(sql, awkward_tables))
 
 
-@each_query
-def test_on_empty_tables(spark, empty_tables, query, sql):
-    assert_same_rows(query(spark, str(empty_tables)), run_sql(sql, empty_tables))
+@pytest.mark.parametrize("name", plans.by_name())
+def test_empty_tables_give_no_rows(spark, empty_tables, name):
+    assert plans.by_name()[name](spark, str(empty_tables)).collect() == []
 
 
 @each_query
