@@ -40,12 +40,14 @@ PATTERNS = (
 
 
 def daily_summaries(readings: DataFrame) -> DataFrame:
-    """Each patient's mean measures and peak pressures per UTC day of observation."""
+    """Each patient's mean measures, peak pressures and last carers per UTC day of observation."""
+    order = F.struct("observed_at", "record_id")
     return readings.groupBy("patient_id", F.col("observed_at").cast("date").alias("day")).agg(
         *(F.avg(name).alias(name) for name in MEASURES),
         F.max("systolic").alias("peak_systolic"),
         F.max("diastolic").alias("peak_diastolic"),
-        F.max(F.struct("observed_at", "record_id", "hospital_id", "nurse_id")).alias("latest"),
+        F.max_by("hospital_id", order).alias("hospital_id"),
+        F.max_by("nurse_id", order).alias("nurse_id"),
     )
 
 
@@ -92,8 +94,8 @@ def emerging_patterns(facts: DataFrame, patterns: Sequence[Pattern] = PATTERNS)
         findings.append(F.when(holds & ~held, finding))
     return facts.withColumn("findings", F.array_compact(F.array(*findings))).select(
         "patient_id",
-        "latest.hospital_id",
-        "latest.nurse_id",
+        "hospital_id",
+        "nurse_id",
         F.col("day").alias("emerged_on"),
         F.inline("findings"),
     )

@@ -1,7 +1,5 @@
 """Building small tables and streams, and comparing results."""
 
-import contextlib
-import io
 import math
 from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta
@@ -53,9 +51,7 @@ def values_of(result: DataFrame, column: str) -> list:
 
 
 def physical_plan(result: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def crash(number: int) -> None:
@@ -71,9 +67,8 @@ def run_sql(sql: str, data_dir: Path) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Columns, types and rows must agree, in any row order and with doubles to nine digits."""
-    actual = result.toArrow()
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows

@@ -49,7 +49,7 @@ def test_failing_devices_rank_high_on_held_out_days(spark, data_root, output):
     data = data_root / "sf0.1"
     tables = read_tables(spark, str(data), *DEVICE_TABLES)
     scores = forecasting.predict_device_failures(*tables, output, FIRST_SCORED, LAST_SCORED)
-    assert_same_rows(scores.drop("risk"), run_sql(FAILURE_LABELS, data))
+    assert_same_rows(scores.drop("risk").toArrow(), run_sql(FAILURE_LABELS, data))
     assert roc_auc(rows_of(scores)) >= 0.8
     quality = spark.read.parquet(f"{output}/quality")
     assert sum(values_of(quality, "examples")) == scores.count()
@@ -60,7 +60,7 @@ def test_patients_at_risk_rank_high_on_held_out_days(spark, data_root, output):
     data = data_root / "sf0.1"
     tables = read_tables(spark, str(data), *PATIENT_TABLES)
     scores = forecasting.forecast_high_pressure(*tables, output, FIRST_SCORED)
-    assert_same_rows(scores.drop("risk"), run_sql(PRESSURE_LABELS, data))
+    assert_same_rows(scores.drop("risk").toArrow(), run_sql(PRESSURE_LABELS, data))
     measured = roc_auc(rows_of(scores))
     assert measured >= 0.8
     reported = values_of(spark.read.parquet(f"{output}/quality"), "roc_auc")
@@ -71,7 +71,7 @@ def test_failure_risk_ignores_what_happens_after_the_cut(spark, awkward_tables,
     beats, installs, assignments = read_tables(spark, str(awkward_tables), *DEVICE_TABLES)
     period, cut = (FIRST_SCORED, LAST_SCORED), instant(FIRST_SCORED)
     full = forecasting.predict_device_failures(beats, installs, assignments, f"{output}/a", *period)
-    assert_same_rows(full.drop("risk"), run_sql(FAILURE_LABELS, awkward_tables))
+    assert_same_rows(full.drop("risk").toArrow(), run_sql(FAILURE_LABELS, awkward_tables))
     past = beats.where(F.col("arrived_at") < cut), installs.where(F.col("happened_at") < cut)
     blind = forecasting.predict_device_failures(*past, assignments, f"{output}/b", *period)
     assert first_risks(blind) == pytest.approx(first_risks(full), abs=2e-6)
@@ -80,7 +80,7 @@ def test_failure_risk_ignores_what_happens_after_the_cut(spark, awkward_tables,
 def test_pressure_risk_ignores_readings_that_arrive_after_the_cut(spark, awkward_tables, output):
     events, assignments = read_tables(spark, str(awkward_tables), *PATIENT_TABLES)
     full = forecasting.forecast_high_pressure(events, assignments, f"{output}/a", FIRST_SCORED)
-    assert_same_rows(full.drop("risk"), run_sql(PRESSURE_LABELS, awkward_tables))
+    assert_same_rows(full.drop("risk").toArrow(), run_sql(PRESSURE_LABELS, awkward_tables))
     calmed = F.regexp_replace("msg_value", r'stolic": \d\d\d', 'stolic": 70')
     later = F.col("arrived_at") >= instant(FIRST_SCORED)
     changed = events.withColumn("msg_value", F.when(later, calmed).otherwise(F.col("msg_value")))

@@ -1,53 +1,72 @@
 """Every ready-made query that has SQL beside it returns what that SQL returns."""
 
 import importlib
+import os
 import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from logweir import plans
 from logweir.session import BROADCAST_BYTES, CHUNK_ROWS, REPLAY_BYTES_PER_CORE
 from tests.helpers import assert_same_rows, physical_plan, run_sql
 
+QUERIES = plans.by_name()
+# With these, groups are cut into chunks, joins are salted and archives replay in several batches.
+PLANS_FOR_LARGE_DATA = {
+    CHUNK_ROWS.key: 5,
+    BROADCAST_BYTES.key: -1,
+    REPLAY_BYTES_PER_CORE.key: 6_000 // os.cpu_count(),
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+}
 
-def _queries_with_sql():
-    for name, query in plans.by_name().items():
-        statements = importlib.import_module(f"{query.__module__}_sql")
-        if sql := getattr(statements, name.upper(), None):
-            yield pytest.param(query, sql, id=name)
 
+def sql_of(name: str) -> str | None:
+    statements = importlib.import_module(f"{QUERIES[name].__module__}_sql")
+    return getattr(statements, name.upper(), None)
 
-each_query = pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
 
+@pytest.fixture(scope="module")
+def folders(data_root, awkward_tables, empty_tables) -> dict[str, Path]:
+    return {
+        "sample": data_root / "sf0.01",
+        "awkward": awkward_tables,
+        "awkward_as_if_large": awkward_tables,
+        "empty": empty_tables,
+    }
 
-@each_query
-def test_on_the_sample_tables(spark, data_root, query, sql):
-    tables = data_root / "sf0.01"
-    result = query(spark, str(tables))
-    assert not re.search("Cartesian|NestedLoop", physical_plan(result))
-    assert_same_rows(result, run_sql(sql, tables))
 
+@pytest.fixture(scope="module")
+def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
+    """Run the selected cases side by side, since a query on small tables leaves most cores idle."""
 
-@each_query
-def test_on_awkward_tables(spark, awkward_tables, query, sql):
-    assert_same_rows(query(spark, str(awkward_tables)), run_sql(sql, awkward_tables))
+    def run(name: str, tables: str) -> pa.Table:
+        session = spark.newSession()
+        if tables == "awkward_as_if_large":
+            for key, value in PLANS_FOR_LARGE_DATA.items():
+                session.conf.set(key, value)
+        result = QUERIES[name](session, str(folders[tables]))
+        assert not re.search("Cartesian|NestedLoop", physical_plan(result))
+        return result.toArrow()
 
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    with ThreadPoolExecutor(min(os.cpu_count(), 6)) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", plans.by_name())
-def test_empty_tables_give_no_rows(spark, empty_tables, name):
-    assert plans.by_name()[name](spark, str(empty_tables)).collect() == []
 
+@pytest.mark.parametrize("tables", ["sample", "awkward", "awkward_as_if_large"])
+@pytest.mark.parametrize("name", list(filter(sql_of, QUERIES)))
+def test_a_query_returns_what_its_sql_returns(results, folders, name, tables):
+    assert_same_rows(results[name, tables].result(), run_sql(sql_of(name), folders[tables]))
 
-@each_query
-def test_with_the_plans_for_large_data(spark, awkward_tables, configure, query, sql):
-    """Groups are cut into chunks, joins are salted and archives replay in several batches."""
-    configure(
-        {
-            CHUNK_ROWS.key: 5,
-            BROADCAST_BYTES.key: -1,
-            REPLAY_BYTES_PER_CORE.key: 6_000 // spark.sparkContext.defaultParallelism,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-        }
-    )
-    assert_same_rows(query(spark, str(awkward_tables)), run_sql(sql, awkward_tables))
+
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_no_rows(results, name, tables):
+    assert results[name, tables].result().num_rows == 0
