@@ -22,6 +22,7 @@ from logweir.sources.tables import Table
 from logweir.streaming import (
     broker,
     counts,
+    deadlines,
     deliveries,
     devices,
     files,
@@ -51,7 +52,7 @@ JOBS = (
     subscriptions.mirror_topic,
     deliveries.process_once,
     deliveries.drop_redeliveries,
-    deliveries.flag_overdue,
+    deadlines.flag_overdue,
     payments.split_payments,
     payments.settle_payments,
     frames.consume_frames,

@@ -6,10 +6,8 @@ Each writes the ``model``, the ``scores`` that the saved model gives, and their
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from logweir.functions.times import instant
 from logweir.operators import risk
 from logweir.operators.observations import valid_observations, with_care_team
 from logweir.operators.vitals import USUAL_LIMITS, PressureLimits
-from logweir.sources.folders import materialize
+from logweir.sources.intermediate import materialize
 
 
 def predict_device_failures(
@@ -33,7 +31,7 @@ def predict_device_failures(
     training = examples.where(F.col("cut_at") < instant(first_cut))
     train(training, risk.FAILURE_FEATURES, "failed", f"{output}/model")
     held_out = examples.where(F.col("cut_at").between(instant(first_cut), instant(last_cut)))
-    scores = _score_and_assess(held_out, "failed", output, by=["device_type"])
+    scores = _score_and_assess(held_out, risk.FAILURE_FEATURES, "failed", output, ["device_type"])
     return scores.select("device_id", "cut_at", "failed", "risk")
 
 
@@ -44,13 +42,13 @@ def forecast_high_pressure(
     first_cut: datetime,
     limits: PressureLimits = USUAL_LIMITS,
 ) -> DataFrame:
-    """Score, at each midnight from ``first_cut`` on, a patient's risk of a high reading that day."""
+    """Score, at each midnight from ``first_cut`` on, the risk of a high reading that day."""
     readings = with_care_team(valid_observations(device_events), device_assignments)
     days = materialize(risk.pressure_days(readings, limits))
     training = risk.pressure_examples(days, known_by=first_cut)
     train(training, risk.PRESSURE_FEATURES, "went_high", f"{output}/model")
     held_out = risk.pressure_examples(days).where(F.col("cut_at") >= instant(first_cut))
-    scores = _score_and_assess(held_out, "went_high", output)
+    scores = _score_and_assess(held_out, risk.PRESSURE_FEATURES, "went_high", output)
     return scores.select("patient_id", "cut_at", "went_high", "risk")
 
 
@@ -65,25 +63,26 @@ def train(examples: DataFrame, features: Sequence[str], label: str, model_path:
         F.col("id").cast("double").alias("label"),
         F.lit(0.5).alias("weight"),
     )
-    stages = [
-        VectorAssembler(inputCols=list(features), outputCol="features"),
-        LogisticRegression(weightCol="weight", regParam=0.01, maxIter=25, tol=1e-4),
-    ]
-    Pipeline(stages=stages).fit(observed.unionByName(prior)).save(model_path)
+    learner = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=25, tol=1e-4)
+    learner.fit(_with_vector(observed.unionByName(prior), features)).save(model_path)
 
 
-def score(examples: DataFrame, model_path: str) -> DataFrame:
+def score(examples: DataFrame, features: Sequence[str], model_path: str) -> DataFrame:
     """Add the ``risk`` from 0 to 1 that a saved model gives each example."""
-    scored = PipelineModel.load(model_path).transform(examples)
+    scored = LogisticRegressionModel.load(model_path).transform(_with_vector(examples, features))
     # The last digits vary with the order in which partial sums happen to be added.
     probability = F.round(vector_to_array(F.col("probability"))[1], 6)
     return scored.select(*examples.columns, probability.alias("risk"))
 
 
+def _with_vector(examples: DataFrame, features: Sequence[str]) -> DataFrame:
+    return examples.withColumn("features", array_to_vector(F.array(*features)))
+
+
 def _score_and_assess(
-    examples: DataFrame, label: str, output: str, by: Sequence[str] = ()
+    examples: DataFrame, features: Sequence[str], label: str, output: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    scored = score(examples, f"{output}/model")
+    scored = score(examples, features, f"{output}/model")
     scored.write.parquet(f"{output}/scores")
     scores = examples.sparkSession.read.schema(scored.schema).parquet(f"{output}/scores")
     risk.ranking_quality(scores, label, by).write.parquet(f"{output}/quality")

@@ -9,8 +9,8 @@ from logweir.operators import changelog, frames
 from logweir.operators.basics import last_per_group
 from logweir.operators.frames import USER_VERSIONS, USERS_V1, RecordSchema
 from logweir.operators.records import of_topics, split_key_value
-from logweir.sources.folders import materialize
 from logweir.sources.incremental import KeyedTable
+from logweir.sources.intermediate import materialize
 
 _USER_VERSION = ("arrived_at", "record_id")
 

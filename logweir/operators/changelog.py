@@ -9,7 +9,7 @@ from logweir.functions.times import interval
 from logweir.operators.basics import last_per_group, latest
 from logweir.operators.joins import lookup
 from logweir.operators.records import PARTITION, RECORD, data_records
-from logweir.sources.folders import materialize
+from logweir.sources.intermediate import reusable
 
 _COLUMNS = (*RECORD, "msg_key", "msg_value", "created_at")
 
@@ -52,7 +52,7 @@ def compact(
         .groupBy(*PARTITION)
         .agg(F.min("log_offset").alias("tail_start"))
     )
-    placed = lookup(records, materialize(tails), PARTITION, spread_by="log_offset", how="left")
+    placed = lookup(records, reusable(tails), PARTITION, spread_by="log_offset", how="left")
     in_tail = F.coalesce(F.col("log_offset") >= F.col("tail_start"), F.lit(False))
     fresh = F.col("created_at") >= now - interval(keep_deletes)
     cleaned = latest_records(placed.where(~in_tail)).where(F.col("msg_value").isNotNull() | fresh)

@@ -8,7 +8,7 @@ from logweir.operators.joins import lookup
 from logweir.operators.offsets import GROUP_PARTITION
 from logweir.operators.ordered import in_order, previous
 from logweir.operators.records import PARTITION
-from logweir.sources.folders import materialize
+from logweir.sources.intermediate import reusable
 
 _MEMBER = ("group_id", "consumer_id")
 _POLL = (*_MEMBER, "received_at")
@@ -44,7 +44,7 @@ def stalled_polls(
 
     A consumer that overruns is evicted before it commits, so the same records come again.
     """
-    pieces = materialize(
+    pieces = reusable(
         deliveries.groupBy(*_POLL, *PARTITION).agg(
             F.min("log_offset").alias("first_offset"),
             F.count("*").alias("records"),

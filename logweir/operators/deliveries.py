@@ -13,7 +13,7 @@ from logweir.operators.joins import lookup
 from logweir.operators.offsets import GROUP_PARTITION, bookmarks
 from logweir.operators.ordered import in_order, previous, row_number, running_sum
 from logweir.operators.records import PARTITION, RECORD, data_records
-from logweir.sources.folders import materialize
+from logweir.sources.intermediate import reusable
 
 GROUP_RECORD = ("group_id", *RECORD)
 _ARRIVAL = ("received_at", "delivery_id")
@@ -47,7 +47,7 @@ def duplicate_report(*runs: DataFrame) -> DataFrame:
 def delivery_audit(log: DataFrame, deliveries: DataFrame, commits: DataFrame) -> DataFrame:
     """Per group and partition: the records handled once, again, never (skipped) or not yet."""
     audited = deliveries.select(*GROUP_PARTITION).distinct()
-    positions = materialize(audited.join(bookmarks(commits), list(GROUP_PARTITION), "left"))
+    positions = reusable(audited.join(bookmarks(commits), list(GROUP_PARTITION), "left"))
     handled = deliveries.groupBy(*GROUP_RECORD).agg(F.count("*").alias("times"))
     never = F.col("times").isNull()
     passed = F.coalesce(F.col("log_offset") < F.col("next_offset"), F.lit(False))
@@ -80,7 +80,7 @@ def handoffs(deliveries: DataFrame) -> DataFrame:
         F.col("consumer_id").alias("to_consumer"),
         floor_div(pause, 1000).alias("pause_ms"),
     )
-    tenures = materialize(
+    tenures = reusable(
         in_order(deliveries, GROUP_PARTITION, _ARRIVAL)
         .add(before=previous("consumer_id", "received_at"))
         .add(tenure=running_sum(moved))
@@ -114,7 +114,7 @@ def handled_by_both(
     first, and a task's consumers are paired block by block so that no one task forms them all.
     """
     task = F.explode(F.regexp_extract_all("msg_value", F.lit(id_pattern), 0))
-    handlers = materialize(deliveries.select(task.alias("task_id"), "consumer_id").distinct())
+    handlers = reusable(deliveries.select(task.alias("task_id"), "consumer_id").distinct())
     ranked = in_order(handlers, ["task_id"], ["consumer_id"]).add(rank=row_number()).rows()
     block = floor_div(F.col("rank") - 1, block_size)
     earlier = ranked.select("task_id", F.col("consumer_id").alias("consumer_a"), block.alias("block"))

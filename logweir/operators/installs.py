@@ -10,7 +10,7 @@ from logweir.operators.basics import last_per_group, latest, union_all
 from logweir.operators.fleet import last_seen
 from logweir.operators.joins import lookup
 from logweir.operators.ordered import in_order, last_known, running_max, running_sum
-from logweir.sources.folders import materialize
+from logweir.sources.intermediate import reusable
 
 _ORDER = ("happened_at", "record_id")
 
@@ -72,7 +72,7 @@ def service_periods(installs: DataFrame, as_of: datetime | None = None) -> DataF
 
 def monitored_time(installs: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Per patient: the time with at least one device, the time of all devices, and their number."""
-    periods = materialize(service_periods(installs, as_of))
+    periods = reusable(service_periods(installs, as_of))
     start, end = F.col("start_ms"), F.col("end_ms")
     newly_covered = F.greatest(end - F.greatest(start, "covered_to"), F.lit(0))
     return (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.session import BROADCAST_BYTES
+from logweir.sources.intermediate import fits_one_task
 
 _SALTS = 32
 _ROW_OVERHEAD_BYTES = 32
@@ -26,8 +27,10 @@ def lookup(
     allow it, every key is salted with a hash of the column ``spread_by`` of ``rows``.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Measuring evaluates the table,
-    so materialize one that is costly to compute.
+    so make it `reusable` if it is costly to compute.
     """
+    if fits_one_task(rows):
+        return rows.join(table, list(on), how)
     spark = rows.sparkSession
     if _measured_bytes(table) <= BROADCAST_BYTES.of(spark):
         return rows.join(F.broadcast(table), list(on), how)

@@ -20,7 +20,7 @@ from logweir.functions.times import (
 )
 from logweir.operators.basics import union_all
 from logweir.operators.ordered import in_order, previous
-from logweir.sources.folders import materialize
+from logweir.sources.intermediate import materialize
 
 _Millis = TypeVar("_Millis", Column, int)
 

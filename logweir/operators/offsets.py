@@ -15,7 +15,7 @@ from logweir.functions.times import instant
 from logweir.operators.basics import last_per_group
 from logweir.operators.joins import lookup
 from logweir.operators.records import PARTITION, data_records
-from logweir.sources.folders import materialize
+from logweir.sources.intermediate import reusable
 
 GROUP_PARTITION = ("group_id", *PARTITION)
 
@@ -64,7 +64,7 @@ def resume(log: DataFrame, commits: DataFrame, reset: str = "earliest") -> DataF
         subscriptions = commits.select("group_id", "topic").distinct()
         assigned = log.select(*PARTITION).distinct().join(subscriptions, "topic")
         positions = assigned.join(positions, list(GROUP_PARTITION), "left")
-    return unread(data_records(log), materialize(positions))
+    return unread(data_records(log), reusable(positions))
 
 
 @dataclass(frozen=True)

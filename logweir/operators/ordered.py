@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logweir.session import CHUNK_ROWS
+from logweir.sources.intermediate import fits_one_task, materialize
 
 # Bounds everything that is collected or broadcast here. Beyond it, chunks grow instead.
 _MAX_CUTS = 16_384
@@ -134,8 +135,9 @@ class OrderedGroups:
             ),
         )
         same_chunk = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in chunk]
-        # One row per chunk of a cut group, so at most twice as many as there are cuts.
-        joined = self._rows.join(F.broadcast(carries), same_chunk, "left")
+        # One row per chunk of a cut group, so at most twice as many as there are cuts. Storing
+        # them spares every later reader of the result the pass that summarises the chunks.
+        joined = self._rows.join(F.broadcast(materialize(carries)), same_chunk, "left")
         return joined.drop(*(f"_of_{name}" for name in chunk))
 
 
@@ -143,8 +145,10 @@ def in_order(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column])
     """Group rows ``by`` some columns, or none, each group ascending in ``order``.
 
     Null is a key like any other. ``order`` must tell a group's rows apart. The rows are sampled
-    right away and read again later, so materialize them if they are costly to compute.
+    right away and read again later, so make them `reusable` if they are costly to compute.
     """
+    if fits_one_task(rows):
+        return OrderedGroups(rows, by, order, False)
     group = F.xxhash64(F.lit(0), *by)
     position = _position(order)
     cuts, most = _find_cuts(rows.select(group.alias("_group"), position.alias("_position")))

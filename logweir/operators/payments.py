@@ -7,7 +7,7 @@ from logweir.functions.json_fields import is_object, parse_json, typed_field
 from logweir.operators.basics import computed_once, first_per_group
 from logweir.operators.offsets import GROUP_PARTITION, bookmarks, unread
 from logweir.operators.records import RECORD, topic_or_dead_letter
-from logweir.sources.folders import materialize
+from logweir.sources.intermediate import reusable
 
 MAX_CENTS = 10**12
 
@@ -46,10 +46,10 @@ def poison_backlog(checked: DataFrame, commits: DataFrame) -> DataFrame:
     """The first record with a ``reason`` ahead of each bookmark, and what lies around it."""
     bad = F.col("reason").isNotNull()
     poison_value = F.when(bad, F.col("msg_value")).alias("poison_value")
-    verdicts = materialize(checked.select(*RECORD, "reason", poison_value))
+    verdicts = reusable(checked.select(*RECORD, "reason", poison_value))
     ahead = unread(verdicts.where(bad), bookmarks(commits))
     first = first_per_group(ahead.drop("reason"), GROUP_PARTITION, ["log_offset"])
-    blockers = materialize(first.withColumnRenamed("log_offset", "poison_offset"))
+    blockers = reusable(first.withColumnRenamed("log_offset", "poison_offset"))
 
     behind = F.col("log_offset") > F.col("poison_offset")
     counts = (

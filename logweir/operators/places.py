@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from logweir.functions.geohash import Grid
 from logweir.operators.joins import lookup
 from logweir.operators.parking import PARKED_BELOW, parked, with_cells
-from logweir.sources.folders import materialize
+from logweir.sources.intermediate import materialize, reusable
 
 # The first tiles are 2^9 cells wide, and each step makes them 2^5 times wider.
 _FIRST_TILE_BITS = 9
@@ -45,7 +45,7 @@ def parking_places(
             F.count_distinct("vehicle_id").alias("place_vehicles"),
         )
     )
-    totals = materialize(sizes.join(usage, "place_id"))
+    totals = reusable(sizes.join(usage, "place_id"))
     return lookup(places, totals, ["place_id"], spread_by="geohash").select(
         "geohash", "place_id", "place_cells", "place_parked", "place_vehicles"
     )
@@ -54,6 +54,7 @@ def parking_places(
 def label_places(cells: DataFrame, grid: Grid) -> DataFrame:
     """Give each cell the smallest ``geohash`` that it is connected to, as ``place_id``."""
     links = materialize(_links(cells))
+    widest = links.select(F.max("differing_bits")).first()[0] or 0
     places = cells.select("geohash", F.col("geohash").alias("place_id"))
     for tile_bits in _tile_sizes(grid):
         within = F.shiftright("differing_bits", tile_bits) == 0
@@ -65,10 +66,9 @@ def label_places(cells: DataFrame, grid: Grid) -> DataFrame:
             .applyInArrow(_smallest_connected, "old string, new string")
         )
         places = _rename(places, "place_id", renames, spread_by="geohash")
-        links = links.where(~within)
-        if links.isEmpty():
+        if widest >> tile_bits == 0:
             break
-        links = materialize(_rename(_rename(links, "a", renames, "x"), "b", renames, "y"))
+        links = _rename(_rename(links.where(~within), "a", renames, "x"), "b", renames, "y")
     return materialize(places)
 
 
@@ -79,7 +79,7 @@ def _tile_sizes(grid: Grid) -> list[int]:
 def _links(cells: DataFrame) -> DataFrame:
     """Each two touching cells ``a`` and ``b``. The map does not wrap around at its edges."""
     steps = F.array(
-        *(F.struct(F.lit(east).alias("dx"), F.lit(north).alias("dy")) for east, north in _NEIGHBOURS)
+        *(F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in _NEIGHBOURS)
     )
     to_x, to_y = F.col("x") + F.col("dx"), F.col("y") + F.col("dy")
     differing_bits = to_x.bitwiseXOR(F.col("x")).bitwiseOR(to_y.bitwiseXOR(F.col("y")))

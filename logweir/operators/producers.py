@@ -8,7 +8,7 @@ from logweir.functions.times import epoch_micros
 from logweir.operators.joins import lookup
 from logweir.operators.ordered import in_order, running_sum
 from logweir.operators.records import data_records
-from logweir.sources.folders import materialize
+from logweir.sources.intermediate import reusable
 
 SETTINGS = ("acks", "linger_ms", "batch_bytes", "codec")
 # The reported latency percentiles, in thousandths.
@@ -44,7 +44,7 @@ def throughput_report(sends: DataFrame) -> DataFrame:
     count over the distinct latencies, so no task has to hold all the values of a setting.
     """
     # A struct is one join key in which unset settings still match each other.
-    unique = materialize(
+    unique = reusable(
         sends.select(
             "message_id",
             F.struct(*SETTINGS).alias("setting"),

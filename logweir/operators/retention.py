@@ -10,7 +10,7 @@ from logweir.operators.basics import latest
 from logweir.operators.offsets import GROUP_PARTITION, bookmarks, unread
 from logweir.operators.ordered import in_order, running_sum
 from logweir.operators.records import PARTITION, data_records
-from logweir.sources.folders import materialize
+from logweir.sources.intermediate import reusable
 
 
 def mean_partition_bytes(log: DataFrame) -> int:
@@ -35,7 +35,7 @@ def retention_loss(
     log: DataFrame, commits: DataFrame, max_age: timedelta, as_of: datetime | None = None
 ) -> DataFrame:
     """Per bookmark: the unread records, and how many of them are older than ``max_age``."""
-    positions = materialize(bookmarks(commits))
+    positions = reusable(bookmarks(commits))
     expired = F.col("created_at") < latest(log, "created_at", as_of) - interval(max_age)
     backlog = (
         unread(data_records(log).withColumn("expired", expired), positions)

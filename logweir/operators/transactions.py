@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logweir.operators.joins import lookup
 from logweir.operators.ordered import in_order, last_known
 from logweir.operators.records import PARTITION, RECORD, data_records
-from logweir.sources.folders import materialize
+from logweir.sources.intermediate import reusable
 
 _PRODUCER = ("producer_id", *PARTITION)
 
@@ -86,5 +86,5 @@ def read_isolated(log: DataFrame, isolation: str = "read_committed") -> DataFram
         return data_records(log)
     if isolation != "read_committed":
         raise ValueError(f"unknown isolation level {isolation!r}")
-    visible, _ = split_at_stable_offset(log, materialize(uncommitted(log)))
+    visible, _ = split_at_stable_offset(log, reusable(uncommitted(log)))
     return visible

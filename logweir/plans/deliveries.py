@@ -10,12 +10,12 @@ from logweir.functions.times import instant
 from logweir.jobs import recovery
 from logweir.operators import consumers, deliveries
 from logweir.operators.deliveries import GROUP_RECORD
-from logweir.plans.scenario import after_cutover, new_sink
+from logweir.plans.scenario import CUTOVER, after_cutover, new_sink
 from logweir.sources.folders import Folder, working_folder
-from logweir.sources.tables import SCHEMAS, Table, read_table, read_tables
+from logweir.sources.tables import Table, read_table, read_tables
 from logweir.streaming import deliveries as live
-from logweir.streaming.replay import Feed, replay
-from logweir.streaming.sink import drain
+from logweir.streaming.deadlines import flag_overdue, read_overdue
+from logweir.streaming.replay import Replay
 
 _END_OF_TIME = datetime(9999, 12, 31)
 
@@ -69,12 +69,10 @@ def skip_processed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def idempotent_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process each record once per group, with a stop and restart at the cutover."""
-    feed = Feed(Folder.temporary(spark), SCHEMAS["deliveries"])
-    feed.fill(read_table(spark, data_dir, "deliveries"), after_cutover("received_at"))
+    replay = Replay(Table.within(spark, data_dir, "deliveries"), stop_at=CUTOVER)
     sink = new_sink(spark)
-    for part in (0, 1):
-        feed.release(part)
-        drain(live.process_once(feed.stream(), sink))
+    replay.run(live.process_once, sink)
+    replay.run(live.process_once, sink)
     processed = live.read_processed(spark, sink.output)
     return processed.select(*GROUP_RECORD, "delivery_id", "consumer_id", "received_at", "msg_value")
 
@@ -82,8 +80,8 @@ def idempotent_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that get past a filter which remembers each delivery for thirty days."""
     sink = new_sink(spark)
-    job = partial(live.drop_redeliveries, sink=sink, horizon=timedelta(days=30))
-    replay(job, Table.within(spark, data_dir, "deliveries"))
+    job = partial(live.drop_redeliveries, horizon=timedelta(days=30))
+    Replay(Table.within(spark, data_dir, "deliveries")).run(job, sink)
     return live.read_processed(spark, sink.output).select(*GROUP_RECORD)
 
 
@@ -96,10 +94,6 @@ def stream_overdue_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
         last_tick = spark.sql("SELECT 1").select(instant(_END_OF_TIME).alias("tick_at"))
         last_tick.write.mode("append").parquet(clock.path)
 
-    replay(
-        partial(live.flag_overdue, sink=sink, clock_ticks=clock.stream()),
-        Table.within(spark, data_dir, "topic_log"),
-        Table.within(spark, data_dir, "deliveries"),
-        before_last=close_streams,
-    )
-    return live.read_overdue(spark, sink.output).drop("topic")
+    replay = Replay(*(Table.within(spark, data_dir, name) for name in ("topic_log", "deliveries")))
+    replay.run(partial(flag_overdue, clock_ticks=clock.stream()), sink, at_end=close_streams)
+    return read_overdue(spark, sink.output).drop("topic")

@@ -1,10 +1,8 @@
 """Device health, over ``heartbeats``, ``device_installs`` and ``device_assignments``."""
 
-import logging
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +12,12 @@ from logweir.functions.times import parse_iso
 from logweir.jobs.decoding import decode_heartbeats
 from logweir.jobs.forecasting import predict_device_failures
 from logweir.operators import fleet, installs, liveness
-from logweir.plans.scenario import FIRST_SCORED, LAST_SCORED, after_cutover, new_sink
-from logweir.sources.folders import Folder, working_folder
-from logweir.sources.tables import SCHEMAS, Table, read_table, read_tables, stream_table
+from logweir.plans.scenario import CUTOVER, FIRST_SCORED, LAST_SCORED, new_sink
+from logweir.sources.folders import working_folder
+from logweir.sources.tables import Table, read_table, read_tables, stream_table
 from logweir.streaming import devices
-from logweir.streaming.replay import Feed, replay
-from logweir.streaming.sink import Sink, drain
-
-_log = logging.getLogger(__name__)
+from logweir.streaming.replay import Replay
+from logweir.streaming.sink import Sink
 
 _WARN_AFTER = timedelta(hours=2)
 _FAIL_AFTER = timedelta(hours=3)
@@ -97,7 +93,7 @@ def device_status_app(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitor_restart_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the monitor at the cutover and restart it. Returns its saved state then and at the end."""
+    """Stop the monitor at the cutover and restart it. Returns its state then and at the end."""
     sink = new_sink(spark)
     at_stop = _run_with_restart(spark, data_dir, sink)
     before = at_stop.select("device_id", F.col("last_seen").alias("seen_at_stop"))
@@ -145,18 +141,14 @@ def _replayed(
     spark: SparkSession, data_dir: str, monitor: Callable[..., StreamingQuery]
 ) -> DataFrame:
     sink = new_sink(spark)
-    replay(partial(monitor, sink=sink), Table.within(spark, data_dir, "heartbeats"))
+    Replay(Table.within(spark, data_dir, "heartbeats")).run(monitor, sink)
     return devices.read_events(spark, sink.output)
 
 
 def _run_with_restart(spark: SparkSession, data_dir: str, sink: Sink) -> DataFrame:
     """Run the monitor before and after the cutover, and return the state saved in between."""
-    feed = Feed(Folder.temporary(spark), SCHEMAS["heartbeats"])
-    feed.fill(read_table(spark, data_dir, "heartbeats"), after_cutover("arrived_at"))
-    feed.release(0)
-    drain(devices.monitor_heartbeats(feed.stream(), sink))
+    replay = Replay(Table.within(spark, data_dir, "heartbeats"), stop_at=CUTOVER)
+    replay.run(devices.monitor_heartbeats, sink)
     at_stop = devices.saved_state(spark, sink.checkpoint)
-    _log.info("restoring the state of %d devices", at_stop.count())
-    feed.release(1)
-    drain(devices.monitor_heartbeats(feed.stream(), sink))
+    replay.run(devices.monitor_heartbeats, sink)
     return at_stop

@@ -9,7 +9,8 @@ from logweir.operators import lag, offsets, retention
 from logweir.operators.offsets import Reset
 from logweir.operators.records import RECORD
 from logweir.plans.scenario import REWIND_TO
-from logweir.sources.folders import materialize, working_folder
+from logweir.sources.folders import working_folder
+from logweir.sources.intermediate import reusable
 from logweir.sources.tables import read_table, read_tables
 
 _RESETS = {
@@ -40,7 +41,7 @@ def lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commits at which lag was above 150 or had been rising for half an hour."""
-    history = materialize(lag_history(spark, data_dir))
+    history = reusable(lag_history(spark, data_dir))
     return lag.lag_alerts(history, limit=150, rising_for=timedelta(minutes=30))
 
 

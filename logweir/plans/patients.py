@@ -1,6 +1,7 @@
 """Patient care, over ``device_events``, ``device_assignments`` and ``device_installs``."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,23 +13,25 @@ from logweir.operators import installs, observations, vitals
 from logweir.operators.observations import CARE_TEAM, MEASURES
 from logweir.operators.records import from_json_values
 from logweir.plans.scenario import FIRST_SCORED, new_sink
-from logweir.sources.folders import materialize, working_folder
+from logweir.sources.folders import working_folder
+from logweir.sources.intermediate import reusable
 from logweir.sources.tables import Table, read_table, read_tables, stream_table
 from logweir.sources.topics import read_topics
 from logweir.streaming import patients
-from logweir.streaming.replay import replay
+from logweir.streaming.replay import Replay
 from logweir.streaming.sink import drain
 
 _PRESSURE = "observed_at timestamp_ntz, systolic int, diastolic int"
 _DEVICE_ALARM = f"record_id bigint, device_id string, {_PRESSURE}"
-_PATIENT_ALARM = f"record_id bigint, patient_id bigint, nurse_id bigint, hospital_id bigint, {_PRESSURE}"
+_PATIENT_ALARM = f"""
+    record_id bigint, patient_id bigint, nurse_id bigint, hospital_id bigint, {_PRESSURE}"""
 _VITALS = """
     record_id bigint, patient_id bigint, observed_at timestamp_ntz, weight_kg double, pulse int,
     systolic int, diastolic int"""
 
 
 def observation_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the valid device messages as a typed table, quarantine the rest, and return the table."""
+    """Write and return the valid device messages as a typed table, and quarantine the rest."""
     return decode_observations(read_table(spark, data_dir, "device_events"), working_folder(spark))
 
 
@@ -61,17 +64,17 @@ def bp_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bp_crossing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every move of a patient's blood pressure from normal to high."""
-    return vitals.crossings(vitals.vitals_history(materialize(_readings(spark, data_dir))))
+    return vitals.crossings(vitals.vitals_history(reusable(_readings(spark, data_dir))))
 
 
 def vitals_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's full vitals, with a row whenever one of them changed."""
-    return vitals.changes(vitals.vitals_history(materialize(_readings(spark, data_dir))))
+    return vitals.changes(vitals.vitals_history(reusable(_readings(spark, data_dir))))
 
 
 def high_pressure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spell of high blood pressure: when it began, how high it went and when it ended."""
-    return vitals.high_episodes(materialize(_readings(spark, data_dir)))
+    return vitals.high_episodes(reusable(_readings(spark, data_dir)))
 
 
 def worrisome_pattern_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +91,7 @@ def high_pressure_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def misrouted_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that today's assignments would credit to the wrong patient."""
-    valid = materialize(_valid(spark, data_dir).select("record_id", "device_id", "observed_at"))
+    valid = reusable(_valid(spark, data_dir).select("record_id", "device_id", "observed_at"))
     tables = read_tables(spark, data_dir, "device_installs", "device_assignments")
     return installs.misrouted_readings(valid, *tables)
 
@@ -138,6 +141,6 @@ def _replayed(
     """Run a live job over the device events in order of arrival, and return its output folder."""
     sink = new_sink(spark)
     assignments = read_table(spark, data_dir, "device_assignments")
-    events = Table.within(spark, data_dir, "device_events")
-    replay(lambda stream: job(stream, assignments, sink, **settings), events)
+    replay = Replay(Table.within(spark, data_dir, "device_events"))
+    replay.run(partial(job, device_assignments=assignments, **settings), sink)
     return sink.output

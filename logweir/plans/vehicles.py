@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from logweir.jobs.decoding import decode_positions
 from logweir.operators import parking, places
 from logweir.plans.scenario import new_sink
-from logweir.sources.folders import materialize, working_folder
+from logweir.sources.folders import working_folder
+from logweir.sources.intermediate import reusable
 from logweir.sources.tables import read_table, stream_table
 from logweir.streaming.counts import count_parking
 from logweir.streaming.sink import drain, latest_updates
@@ -38,7 +39,7 @@ def frequent_parking_top(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parking_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stay of a vehicle, with its arrival, departure and length."""
-    return parking.stays(materialize(_positions(spark, data_dir).drop("heading")))
+    return parking.stays(reusable(_positions(spark, data_dir).drop("heading")))
 
 
 def parking_places(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+# Stored tables up to this size get Spark's plain windows and joins, without a search for hot keys.
+ONE_TASK_BYTES = Limit("spark.logweir.oneTaskBytes", 4 * 2**20)
 # An ordered group with more rows than this is split over several tasks.
 CHUNK_ROWS = Limit("spark.logweir.chunkRows", 32_768)
 # A lookup table is broadcast only after it has been measured to be at most this large.

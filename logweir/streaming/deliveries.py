@@ -1,4 +1,4 @@
-"""Live checks on deliveries: processing each record once, and noticing those that never come."""
+"""Live consumers that process each record once, however often it is delivered."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -7,23 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.functions.times import (
-    epoch_millis,
-    event_time,
-    floor_div,
-    from_micros,
-    interval,
-    millis,
-)
+from logweir.functions.times import event_time, millis
 from logweir.operators.basics import union_all
 from logweir.operators.deliveries import GROUP_RECORD
-from logweir.operators.records import RECORD, data_records, of_topics
 from logweir.sources.tables import SCHEMAS
 from logweir.sources.topics import read_topics
 from logweir.streaming.sink import Sink
 
-_OVERDUE = """
-    topic string, partition_no int, log_offset bigint, msg_value string, due_at timestamp_ntz"""
 _SALTS = 1024
 
 
@@ -67,69 +57,3 @@ def drop_redeliveries(
         .dropDuplicatesWithinWatermark(list(ids))
     )
     return sink.append(unique.drop(*helpers))
-
-
-def flag_overdue(
-    topic_log: DataFrame,
-    deliveries: DataFrame,
-    sink: Sink,
-    clock_ticks: DataFrame | None = None,
-    topic: str = "tasks",
-    group_id: str = "workers",
-    deadline: timedelta = timedelta(seconds=5),
-    lateness: timedelta = timedelta(seconds=1),
-) -> StreamingQuery:
-    """Publish the records of a topic that a group did not receive within ``deadline``.
-
-    A record is decided once both streams have moved past its deadline by ``lateness``. A stream
-    that is idle or has ended does not move, so ``clock_ticks`` can vouch for it: each ``tick_at``
-    promises that both streams are complete up to that time.
-    """
-    tasks = data_records(topic_log, topic).select(*RECORD, "msg_value", F.col("created_at").alias("at"))
-    received = (
-        of_topics(deliveries, topic)
-        .where(F.col("group_id") == group_id)
-        .select(*RECORD, F.col("received_at").alias("at"))
-    )
-    if clock_ticks is not None:
-        # A tick enters both sides as a record outside the topic that is delivered on the spot.
-        ticks = clock_ticks.select(F.col("tick_at").alias("at")).withColumns(
-            {"topic": F.lit(f"{topic}-clock"), "partition_no": F.lit(0), "log_offset": F.lit(0)}
-        )
-        tasks, received = union_all(tasks, ticks), union_all(received, ticks)
-
-    # Joining on a time slot as well spreads out a record that is redelivered without end.
-    at = F.col("at")
-    slot, earlier_slot = (
-        floor_div(epoch_millis(time), 10 * millis(deadline) + 1)
-        for time in (at, at - interval(deadline))
-    )
-    slots = F.explode(F.array_distinct(F.array(slot, earlier_slot)))
-    delay = f"{millis(lateness) + 1} milliseconds"
-    tasks = tasks.select(*RECORD, "msg_value", slot.alias("slot"), event_time(at).alias("created"))
-    received = received.select(*RECORD, slots.alias("slot"), event_time(at).alias("received"))
-
-    due = F.col("created") + interval(deadline)
-    same_record = [F.col(f"task.{name}") == F.col(f"delivery.{name}") for name in (*RECORD, "slot")]
-    matched = (
-        tasks.withWatermark("created", delay)
-        .alias("task")
-        .join(
-            received.withWatermark("received", delay).alias("delivery"),
-            [*same_record, F.col("received") >= F.col("created"), F.col("received") <= due],
-            "left",
-        )
-    )
-    overdue = matched.where(F.col("received").isNull()).select(
-        F.lit(f"{topic}-overdue").alias("topic"),
-        "task.partition_no",
-        "task.log_offset",
-        "msg_value",
-        (from_micros(F.unix_micros("created")) + interval(deadline)).alias("due_at"),
-    )
-    return sink.append(overdue)
-
-
-def read_overdue(spark: SparkSession, output: str) -> DataFrame:
-    """The records that `flag_overdue` has published."""
-    return read_topics(spark, output, schema=_OVERDUE)

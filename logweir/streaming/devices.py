@@ -5,6 +5,7 @@ the shuffle, heartbeats that follow each other closely are merged into spells. T
 sends, the fewer spells that leaves, so a chatty device does not swamp the task that holds it.
 """
 
+import logging
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from functools import partial
@@ -21,9 +22,10 @@ from logweir.functions.times import from_micros, from_millis, millis
 from logweir.operators import liveness
 from logweir.operators.liveness import SilenceRules
 from logweir.operators.records import as_records, json_value
-from logweir.sources.folders import Folder
 from logweir.sources.topics import MESSAGE, read_topics
-from logweir.streaming.sink import Sink
+from logweir.streaming.sink import Sink, finished_batches
+
+_log = logging.getLogger(__name__)
 
 _SPELL = "device_id string, first_ms bigint, last_ms bigint"
 _GAP = "device_id string, last_ms bigint, until_ms bigint, next_ms bigint, reported int"
@@ -115,7 +117,7 @@ def read_events(spark: SparkSession, output: str) -> DataFrame:
 
 def saved_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Each device's ``last_seen`` and ``status`` as of the monitor's last finished batch."""
-    finished = (Folder(spark, checkpoint) / "commits").numbered()
+    finished = finished_batches(spark, checkpoint)
     if not finished:
         return spark.createDataFrame([], "device_id string, last_seen timestamp_ntz, status string")
     state = spark.read.format("statestore").load(checkpoint, batchId=finished[-1])
@@ -124,12 +126,11 @@ def saved_state(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 def state_changes(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Every write to the monitor's state, by ``batch_no``, as far back as the checkpoint goes."""
-    finished = (Folder(spark, checkpoint) / "commits").numbered()
+    finished = finished_batches(spark, checkpoint)
     if not finished:
         return saved_state(spark, checkpoint).select(F.lit(0).cast("bigint").alias("batch_no"), "*")
-    changes = spark.read.format("statestore").load(
-        checkpoint, readChangeFeed=True, changeStartBatchId=finished[0], changeEndBatchId=finished[-1]
-    )
+    batches = {"changeStartBatchId": finished[0], "changeEndBatchId": finished[-1]}
+    changes = spark.read.format("statestore").load(checkpoint, readChangeFeed=True, **batches)
     return changes.select(F.col("batch_id").alias("batch_no"), *_state_columns())
 
 
@@ -154,6 +155,9 @@ def _publish(
 ) -> StreamingQuery:
     if wall_clock and sink.every is None:
         raise ValueError("a monitor on the wall clock never ends, so its sink needs `every`")
+    spark = events.sparkSession
+    if finished_batches(spark, sink.checkpoint):
+        _log.info("restored the state of %d devices", saved_state(spark, sink.checkpoint).count())
     kept = ("event_at", "status", "last_seen")
     return sink.append(as_records(events, topic, F.col("device_id"), message, *kept))
 
@@ -182,8 +186,8 @@ def _spells(beats: pa.RecordBatch, tolerated_ms: int) -> pa.RecordBatch:
     order = np.lexsort((times, devices))
     breaks = (np.diff(devices[order]) != 0) | (np.diff(times[order]) > tolerated_ms)
     first, last = order[np.r_[True, breaks]], order[np.r_[breaks, True]]
-    device_ids = beats["device_id"].take(first)
-    return pa.record_batch({"device_id": device_ids, "first_ms": times[first], "last_ms": times[last]})
+    columns = [beats["device_id"].take(first), times[first], times[last]]
+    return pa.record_batch(columns, names=["device_id", "first_ms", "last_ms"])
 
 
 def _joined_spells(chunks: Iterator[pd.DataFrame], tolerated_ms: int) -> list[tuple[int, int]]:

@@ -21,6 +21,11 @@ ALARM_TOPIC = "patient-alarm"
 VITALS_TOPIC = "patient-vitals"
 REJECTED_TOPIC = dead_letter_topic("device-event")
 
+_STAMP = "observed_at: timestamp_ntz, batch: bigint, arrived_at: timestamp_ntz, record_id: bigint"
+_SAVED_VITALS = f"""
+    patient_id bigint, weight_kg struct<{_STAMP}, value: double>,
+    pulse struct<{_STAMP}, value: int>, systolic struct<{_STAMP}, value: int>,
+    diastolic struct<{_STAMP}, value: int>"""
 _HOURLY = """
     patient_id bigint, hour_start timestamp_ntz, part bigint, readings bigint,
     systolic_sum bigint, diastolic_sum bigint, high_readings bigint"""
@@ -69,15 +74,11 @@ def monitor_patients(
     busy patient's readings in one task. Instead each batch goes through `in_order`, starting
     from a table of saved vitals that is kept in the checkpoint folder.
     """
-    decoded = observations.with_care_team(
-        observations.decode(device_events), device_assignments, keep_unassigned=True
-    )
-    reason = F.coalesce("reason", F.when(F.col("patient_id").isNull(), "unassigned"))
-    saved_schema = _stamped(decoded, 0).select("patient_id", *MEASURES).schema.toNullable().toDDL()
 
-    def publish(batch: DataFrame, batch_no: int) -> None:
+    def publish(decoded: DataFrame, batch_no: int) -> None:
         path = f"{sink.checkpoint}/vitals"
-        saved = KeyedTable(batch.sparkSession, path, saved_schema, keys=["patient_id"])
+        saved = KeyedTable(decoded.sparkSession, path, _SAVED_VITALS, keys=["patient_id"])
+        batch = _assigned(decoded, device_assignments)
         readings = _stamped(batch.where(F.col("reason").isNull()), batch_no)
         with cached(batch), cached(saved.read(before=batch_no, only=readings)) as known:
             timeline = union_all(known, readings)
@@ -91,7 +92,7 @@ def monitor_patients(
             newest = (F.max(name).alias(name) for name in MEASURES)
             saved.upsert(timeline.groupBy("patient_id").agg(*newest), batch_no)
 
-    return sink.for_each_batch(decoded.withColumn("reason", reason), publish)
+    return sink.for_each_batch(observations.decode(device_events), publish)
 
 
 def summarise_pressure(
@@ -203,9 +204,18 @@ def _hourly_parts(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/hourly", _HOURLY, keys=["patient_id", "hour_start", "part"])
 
 
+def _assigned(decoded: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Add the care team, or a ``reason`` if there is none. Only rejects keep their raw message."""
+    reason = F.coalesce("reason", F.when(F.col("patient_id").isNull(), "unassigned"))
+    raw = {name: F.when(reason.isNotNull(), F.col(name)) for name in ("msg_key", "msg_value")}
+    enriched = observations.with_care_team(decoded, assignments, keep_unassigned=True)
+    return enriched.withColumns({**raw, "reason": reason}).drop("device_id", "message_type")
+
+
 def _stamped(readings: DataFrame, batch_no: int) -> DataFrame:
     """Wrap each measure in a struct that is greatest for the value that should stand."""
-    stamp = ["observed_at", F.lit(batch_no).cast("bigint").alias("batch"), "arrived_at", "record_id"]
+    batch = F.lit(batch_no).cast("bigint").alias("batch")
+    stamp = ["observed_at", batch, "arrived_at", "record_id"]
     measures = (
         F.when(F.col(name).isNotNull(), F.struct(*stamp, F.col(name).alias("value"))).alias(name)
         for name in MEASURES

@@ -27,13 +27,15 @@ def settle_payments(topic_log: DataFrame, sink: Sink, topic: str = "payments") -
 
     Each partition must arrive in offset order. Rows from its first open transaction on are held
     over to the next batch. A batch builds only on what earlier batches stored, and its totals
-    appear in one step under its number, so redoing it after a crash changes nothing.
+    appear last and in one step, so redoing it after a crash changes nothing.
     """
 
     def settle(batch: DataFrame, batch_no: int) -> None:
         spark = batch.sparkSession
         held = BatchTable(spark, f"{sink.checkpoint}/held", _HELD)
         totals = account_totals(spark, sink.output)
+        if totals.changes.has(batch_no):
+            return
         with cached(batch):
             invalid = data_records(batch).where(F.col("reason").isNotNull())
             invalid_payments(spark, sink.output).append(dead_letter_split(invalid, topic), batch_no)
@@ -43,16 +45,12 @@ def settle_payments(topic_log: DataFrame, sink: Sink, topic: str = "payments") -
             with cached(uncommitted(pending)) as undone:
                 settled, waiting = split_at_stable_offset(pending, undone)
                 held.append(waiting, batch_no)
-                added = settled.where(F.col("amount_cents").isNotNull()).select(
-                    F.col("msg_key").alias("account"),
-                    F.lit(1).alias("payments"),
-                    F.col("amount_cents").alias("total_cents"),
-                )
-                earlier = totals.read(before=batch_no, only=added)
-                sums = (F.sum(name).alias(name) for name in ("payments", "total_cents"))
-                totals.upsert(earlier.unionByName(added).groupBy("account").agg(*sums), batch_no)
+                _add_up(settled, totals, batch_no)
 
-    return sink.for_each_batch(validate(of_topics(topic_log, topic)), settle)
+    checked = validate(of_topics(topic_log, topic)).drop("created_at", "message_id")
+    # Only a dead letter still needs its text.
+    text = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
+    return sink.for_each_batch(checked.withColumn("msg_value", text), settle)
 
 
 def account_totals(spark: SparkSession, output: str) -> KeyedTable:
@@ -63,3 +61,15 @@ def account_totals(spark: SparkSession, output: str) -> KeyedTable:
 def invalid_payments(spark: SparkSession, output: str) -> BatchTable:
     """The records that `settle_payments` has set aside."""
     return BatchTable(spark, f"{output}/invalid", ROUTED_RECORD)
+
+
+def _add_up(settled: DataFrame, totals: KeyedTable, batch_no: int) -> None:
+    per_account = (
+        settled.where(F.col("amount_cents").isNotNull())
+        .groupBy(F.col("msg_key").alias("account"))
+        .agg(F.count("*").alias("payments"), F.sum("amount_cents").alias("total_cents"))
+    )
+    sums = (F.sum(name).alias(name) for name in ("payments", "total_cents"))
+    with cached(per_account) as added:
+        earlier = totals.read(before=batch_no, only=added)
+        totals.upsert(earlier.unionByName(added).groupBy("account").agg(*sums), batch_no)

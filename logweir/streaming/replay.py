@@ -5,7 +5,8 @@ the rows in them. Jobs that depend on order get the archive in slices instead, o
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from logweir.operators.basics import union_all
 from logweir.session import REPLAY_BYTES_PER_CORE
 from logweir.sources.folders import Folder
 from logweir.sources.tables import SCHEMAS, Table
-from logweir.streaming.sink import drain
+from logweir.streaming.sink import Sink, drain, running
 
 # The column by which the rows of a table came in, where it is not ``arrived_at``.
 _ARRIVAL = {"topic_log": "created_at", "deliveries": "received_at"}
@@ -62,39 +63,68 @@ class Feed:
         return reader.parquet(self._released.path, recursiveFileLookup=True)
 
 
-def replay(
-    start: Callable[..., StreamingQuery],
-    *tables: Table,
-    before_last: Callable[[], None] = lambda: None,
-) -> None:
-    """Run a job over whole tables in order of arrival, in batches sized to the cluster.
+class Replay:
+    """Whole tables as streams, in order of arrival and in batches sized to the cluster.
 
-    ``start`` gets one stream per table and is called once per batch, on the same checkpoint.
-    ``before_last`` can tell the job that its input ends. Tables that fit into a single batch are
-    read in place.
+    With ``stop_at``, a UTC time, the first `run` ends before the rows that arrived at that time,
+    and the second gets the rest. Tables that fit into a single batch are read in place.
     """
+
+    def __init__(self, *tables: Table, stop_at: datetime | None = None):
+        stops = [stop_at.replace(tzinfo=UTC).timestamp() * 1000] if stop_at else []
+        cuts = sorted({*_even_cuts(tables), *stops})
+        self._tables = tables
+        self._feeds = [_sliced(table, cuts) for table in tables] if cuts else []
+        starts = [0, *(cuts.index(stop) + 1 for stop in stops)]
+        self._runs = map(range, starts, [*starts[1:], len(cuts) + 1])
+
+    def run(
+        self,
+        job: Callable[..., StreamingQuery],
+        sink: Sink,
+        at_end: Callable[[], None] | None = None,
+    ) -> None:
+        """Start a job with a stream per table and the ``sink``, feed it and stop it.
+
+        ``at_end`` can tell the job that its input is complete.
+        """
+        if not self._feeds:
+            if at_end:
+                at_end()
+            drain(job(*(table.stream() for table in self._tables), sink=sink))
+            return
+        streams = [feed.stream() for feed in self._feeds]
+        with running(job(*streams, sink=sink.kept_running())) as catch_up:
+            for slice_no in next(self._runs, ()):
+                for feed in self._feeds:
+                    feed.release(slice_no)
+                catch_up()
+            if at_end:
+                at_end()
+                catch_up()
+
+
+def _even_cuts(tables: Sequence[Table]) -> list[float]:
+    """The arrival times that divide the tables into batches of about the wanted size."""
     spark = tables[0].spark
     batch_bytes = REPLAY_BYTES_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism
     batches = math.ceil(sum(table.size() for table in tables) / batch_bytes)
     if batches <= 1:
-        before_last()
-        drain(start(*(table.stream() for table in tables)))
-        return
-
-    timed = [table.read().withColumn("_ms", _arrival_ms(table)) for table in tables]
+        return []
+    times = union_all(*(table.read().select(_arrival_ms(table).alias("ms")) for table in tables))
     shares = [batch / batches for batch in range(1, batches)]
-    times = union_all(*(rows.select("_ms") for rows in timed))
-    cuts = sorted(set(times.approxQuantile("_ms", shares, 0.1 / batches))) or [0.0]
+    return times.approxQuantile("ms", shares, 0.1 / batches)
+
+
+def _sliced(table: Table, cuts: Sequence[float]) -> Feed:
     slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_ms", outputCol="_slice")
-    feeds = [Feed(Folder.temporary(spark), SCHEMAS[table.name]) for table in tables]
-    for feed, rows in zip(feeds, timed):
-        feed.fill(slicer.transform(rows).hint("rebalance", "_slice"), F.col("_slice"))
-    for slice_no in range(len(cuts) + 1):
-        for feed in feeds:
-            feed.release(slice_no)
-        if slice_no == len(cuts):
-            before_last()
-        drain(start(*(feed.stream() for feed in feeds)))
+    rows = slicer.transform(table.read().withColumn("_ms", _arrival_ms(table)))
+    if len(cuts) > 1:
+        # Otherwise every task would write a small file to every slice.
+        rows = rows.hint("rebalance", "_slice")
+    feed = Feed(Folder.temporary(table.spark), SCHEMAS[table.name])
+    feed.fill(rows, F.col("_slice"))
+    return feed
 
 
 def _arrival_ms(table: Table) -> Column:

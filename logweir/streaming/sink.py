@@ -3,8 +3,9 @@
 import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -24,6 +25,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_MIN_CLUSTER_PARTITIONS = 200
 
 
 @dataclass(frozen=True)
@@ -43,6 +45,10 @@ class Sink:
     every: timedelta | None = None
     before_commit: Callable[[int], None] | None = None
 
+    def kept_running(self) -> Self:
+        """The same sink for a job that takes input as soon as it appears, until it is stopped."""
+        return replace(self, every=timedelta(0))
+
     def append(self, records: DataFrame) -> StreamingQuery:
         """Append records to their topics. Spark's commit log hides the files of failed batches."""
         writer = records.writeStream.format("parquet").partitionBy("topic")
@@ -78,9 +84,8 @@ class Sink:
         return self._start(rows.sparkSession, writer)
 
     def _unfinished_batch(self, spark: SparkSession) -> int | None:
-        checkpoint = Folder(spark, self.checkpoint)
-        begun = max((checkpoint / "offsets").numbered(), default=None)
-        return None if begun in (checkpoint / "commits").numbered() else begun
+        begun = max((Folder(spark, self.checkpoint) / "offsets").numbered(), default=None)
+        return None if begun in finished_batches(spark, self.checkpoint) else begun
 
     def _claim_output(self, spark: SparkSession) -> None:
         """Batches are recognised by number, so a new job must not find an old one's output."""
@@ -95,7 +100,8 @@ class Sink:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{millis(self.every)} milliseconds")
-        with _session_defaults(spark, _STATE_DEFAULTS):
+        partitions = {"spark.sql.shuffle.partitions": str(_state_partitions(spark))}
+        with _session_defaults(spark, _STATE_DEFAULTS | partitions):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 
@@ -106,12 +112,32 @@ def drain(query: StreamingQuery, report_every_s: int = 10) -> None:
         ended = False
         while not ended:
             ended = query.awaitTermination(report_every_s)
-            if _log.isEnabledFor(logging.INFO):
-                reported = _report(query, reported)
+            reported = _report(query, reported)
+    finally:
+        query.stop()
+
+
+@contextmanager
+def running(query: StreamingQuery) -> Iterator[Callable[[], None]]:
+    """Give a function that waits until a job has handled all its input. Leaving stops the job."""
+    reported = -1
+
+    def catch_up() -> None:
+        nonlocal reported
+        query.processAllAvailable()
+        reported = _report(query, reported)
+
+    try:
+        yield catch_up
     finally:
         query.stop()
 
 
+def finished_batches(spark: SparkSession, checkpoint: str) -> list[int]:
+    """The batches whose progress and state a checkpoint still holds, in ascending order."""
+    return (Folder(spark, checkpoint) / "commits").numbered()
+
+
 def latest_updates(spark: SparkSession, output: str) -> DataFrame:
     """The last record that `Sink.update` wrote for each topic and key."""
     updates = BatchTable(spark, output, MESSAGE).read()
@@ -129,6 +155,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _report(query: StreamingQuery, reported: int) -> int:
+    """Log the batches after number ``reported``, and return the number of the last one."""
+    if not _log.isEnabledFor(logging.INFO):
+        return reported
     for batch in query.recentProgress:
         if batch.batchId > reported and "addBatch" in batch.durationMs:
             reported = batch.batchId
@@ -139,6 +168,14 @@ def _report(query: StreamingQuery, reported: int) -> int:
     return reported
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """A job keeps this number for life, so on a cluster it leaves room to add executors."""
+    cores = spark.sparkContext.defaultParallelism
+    if spark.sparkContext.master.startswith("local"):
+        return cores
+    return max(2 * cores, _MIN_CLUSTER_PARTITIONS)
+
+
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Fill in unset settings for a moment. A starting query takes a copy of them."""

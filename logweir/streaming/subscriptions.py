@@ -1,6 +1,5 @@
 """Consuming topics of a log: from a chosen start, in capped batches, or into a table."""
 
-import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,9 +17,7 @@ from logweir.sources.folders import Folder
 from logweir.sources.incremental import BatchTable, KeyedTable
 from logweir.sources.topics import STORED_RECORD
 from logweir.streaming.replay import Feed
-from logweir.streaming.sink import Sink, drain
-
-_log = logging.getLogger(__name__)
+from logweir.streaming.sink import Sink, running
 
 _COLUMNS = (*RECORD, "msg_key", "msg_value", "created_at")
 _START_OFFSETS = "topic string, partition_no int, end_offset bigint"
@@ -87,14 +84,14 @@ def drain_backlog(
     feed = Feed(Folder(spark, f"{sink.checkpoint}/backlog"), STORED_RECORD)
     if not feed.is_filled():
         backlog = in_order(data_records(topic_log, topic), [], ["log_offset", "partition_no"])
-        feed.fill(backlog.add(number=row_number()).rows(), floor_div(F.col("number") - 1, batch_limit))
-    else:
+        numbered = backlog.add(number=row_number()).rows()
+        feed.fill(numbered, floor_div(F.col("number") - 1, batch_limit))
+    with running(sink.kept_running().for_each_batch(feed.stream(), sink.store)) as catch_up:
         # The run before may have ended between releasing a slice and finishing its batch.
-        drain(sink.for_each_batch(feed.stream(), sink.store))
-    for slice_no in feed.waiting()[:max_batches]:
-        feed.release(slice_no)
-        drain(sink.for_each_batch(feed.stream(), sink.store))
-        _log.info("finished batch %d of topic %s", slice_no, topic)
+        catch_up()
+        for slice_no in feed.waiting()[:max_batches]:
+            feed.release(slice_no)
+            catch_up()
 
     batches = drained(spark, sink.output).groupBy("batch_no").agg(F.count("*").alias("records"))
     return batches.withColumn("total", F.sum("records").over(Window.orderBy("batch_no")))

@@ -19,7 +19,7 @@ TOPICS = (
     *("payments", "payments", "catalog", "tasks", "user-events", "global-events"),
     *("sensor-events", "sensor-rr", "Odd topic/é=%41:*", "", "007"),
 )
-KEYS = ("hot", "hot", "hot", "a", "A", " a", "", None, "null", "ключ", "🙂", "￿", "k" * 41)
+KEYS = ("hot", "hot", "hot", "a", "A", " a", "", None, "null", "ключ", "🙂", "\uffff", "k" * 41)
 DEVICES = ("cuff-0", "cuff-0", "cuff-0", "cuff-1", "Cuff-1", "scale-2", "scale-3", "", "é 5", None)
 GROUPS = ("workers", "workers", "settlement", "billing", "")
 CONSUMERS = ("c1", "c1", "c1", "c2", "C2", "", "ç", "🙂")
@@ -42,7 +42,7 @@ VALUES = (
     *("-reading-1", "q\n-reading-" + "9" * 18, "p-reading-" + "9" * 19, "p-reading-٣"),
 )
 NUMBERS = ("0", "0", "0.99", "1", "1.0", "-3", " .5 ", "5.", "1e-1", "+0\r", "40", "1e999", "")
-NOT_NUMBERS = ("NaN", "-Infinity", "0f", "0x0", "n/a", "0 0", " 0", "\x010", "٠", "0_0")
+NOT_NUMBERS = ("NaN", "-Infinity", "0f", "0x0", "n/a", "0 0", "\u00a00", "\x010", "٠", "0_0")
 LONGITUDES = ("0", "-1e-30", "0.0014", "0.0028", "0.703", "0.7032", "180", "-180", "180.1")
 LATITUDES = ("0", "-0.0001", "0.0014", "-0.0", "90", "-90", "22.5", "22.4999", "-90.5")
 BAD_TIMES = (
@@ -50,7 +50,7 @@ BAD_TIMES = (
     *("2025-03-08 00:00:00Z", "2025-03-08T00:00:00", "2025-03-08T00:00:00Z\n", "", "soon"),
     *("2025-03-08T00:00Z", "2025-03-08T00:00:00+0530", "2025-03-08t00:00:00z"),
 )
-WORDS = ("It's", "UP-to", "(Bo).", "ÉCOLE", "a b", "\x01", "x\x02", "\x0b", '"', "a,,b", "7")
+WORDS = ("It's", "UP-to", "(Bo).", "ÉCOLE", "a\u00a0b", "\x01", "x\x02", "\x0b", '"', "a,,b", "7")
 
 
 def write_tables(folder: Path, seed: int | None) -> Path:

@@ -11,6 +11,7 @@ from logweir.operators import consumers, deliveries, producers
 from logweir.sources.incremental import BatchTable
 from logweir.sources.tables import SCHEMAS
 from logweir.streaming import deliveries as live
+from logweir.streaming.deadlines import flag_overdue, read_overdue
 from tests.helpers import Inbox, at, crash, frame, record, rows_of, values_of
 
 
@@ -113,10 +114,10 @@ def test_waiting_tasks_survive_a_restart_and_a_tick_decides_the_last(spark, tmp_
 
     def start(_):
         streams = tasks.table.stream(), inbox.table.stream()
-        return live.flag_overdue(*streams, sink, clock_ticks=clock.table.stream())
+        return flag_overdue(*streams, sink, clock_ticks=clock.table.stream())
 
     def overdue():
-        return rows_of(live.read_overdue(spark, sink.output), "log_offset", "due_at")
+        return rows_of(read_overdue(spark, sink.output), "log_offset", "due_at")
 
     tasks.add([record(second, topic="tasks") for second in (0, 1, 2, 100)])
     inbox.run(start, poll(1, [2]))

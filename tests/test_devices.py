@@ -107,6 +107,7 @@ def test_saved_state_and_its_changes_are_tables(spark, inbox, sink, caplog):
     with caplog.at_level(logging.INFO, "logweir"):
         monitor = partial(devices.monitor_heartbeats, sink=sink)
         inbox.run(monitor, heard("d", 0) + heard("e", 1), heard("e", 15, 30))
+    assert "restored the state of 2 devices" in caplog.text
     assert "tracking 2 keys" in caplog.text
     state = [("d", at(0), "OFFLINE"), ("e", at(30), "ONLINE")]
     assert rows_of(devices.saved_state(spark, sink.checkpoint)) == state

@@ -41,8 +41,8 @@ def test_words_keep_apostrophes_brackets_and_digits(apply):
     ]
 
 
-def test_words_use_unicode_lower_case(apply):
-    assert apply(words, ["ΟΔΟΣ İ A B"]) == [["οδος", "i̇", "a b"]]
+def test_words_use_unicode_lower_case_and_only_ascii_spaces(apply):
+    assert apply(words, ["ΟΔΟΣ İ A\u00a0B"]) == [["οδος", "i\u0307", "a\u00a0b"]]
 
 
 def test_decimals_are_read_strictly(apply):

@@ -15,7 +15,7 @@ from logweir.operators.ordered import (
     running_max,
     running_sum,
 )
-from logweir.session import BROADCAST_BYTES, CHUNK_ROWS
+from logweir.session import BROADCAST_BYTES, CHUNK_ROWS, ONE_TASK_BYTES
 from tests.helpers import frame, physical_plan, rows_of
 
 ROWS = 600_000
@@ -39,7 +39,7 @@ def largest_task(rows):
 
 @pytest.mark.parametrize("chunk_rows", [1, 7, 40, 10**6])
 def test_folds_equal_a_plain_loop(spark, configure, chunk_rows):
-    configure({CHUNK_ROWS.key: chunk_rows})
+    configure({ONE_TASK_BYTES.key: -1, CHUNK_ROWS.key: chunk_rows})
     draw = random.Random(0)
     keys, values = ["hot", "hot", "hot", "", "rare", None], [None] * 9 + [-3, 0, 8]
     rows = [(n, draw.choice(keys), draw.randrange(9), draw.choice(values)) for n in range(400)]

@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from logweir.sources.folders import Folder, materialize, working_folder
+from logweir.sources.folders import Folder, working_folder
 from logweir.sources.incremental import BatchTable, KeyedTable
+from logweir.sources.intermediate import materialize, reusable
 from logweir.sources.tables import SCHEMAS, Table
 from logweir.sources.topics import MESSAGE, read_topics, write_topics
 from logweir.streaming.sink import drain
@@ -74,6 +75,12 @@ def test_working_files_go_to_the_shared_checkpoint_folder(spark):
     assert values_of(stored, "id") == [0, 1, 2]
 
 
+def test_only_results_of_large_inputs_are_stored_for_reuse(spark):
+    small, large = spark.range(10), spark.range(10**6)
+    assert not reusable(small.join(small, "id")).inputFiles()
+    assert reusable(small.join(large, "id")).inputFiles()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -13,7 +13,7 @@ from logweir.sources.topics import MESSAGE, STORED_RECORD, read_topics
 from logweir.streaming import broker, subscriptions
 from logweir.streaming.counts import count_words
 from logweir.streaming.files import ingest_lines
-from logweir.streaming.replay import replay
+from logweir.streaming.replay import Replay
 from logweir.streaming.sink import drain, latest_updates
 from tests.helpers import Inbox, at, crash, frame, record, rows_of, run_sql, values_of
 
@@ -125,11 +125,24 @@ def test_a_large_archive_replays_whole_and_in_order(spark, awkward_tables, sink,
     def note(batch, _):
         batches.append(values_of(batch, "arrived_at"))
 
-    replay(lambda rows: sink.for_each_batch(rows, note), table)
+    Replay(table).run(lambda rows, sink: sink.for_each_batch(rows, note), sink)
     assert len(batches) >= 3
     assert sum(batches, []) == values_of(table.read(), "arrived_at")
 
 
+def test_a_replay_that_stops_goes_on_with_exactly_the_rest(spark, tmp_path, sink):
+    inbox = Inbox(spark, tmp_path, "heartbeats")
+    inbox.add((n, "d", None, at(time)) for n, time in enumerate([0, 4.999999, 5, 6]))
+    replay, seen = Replay(inbox.table, stop_at=at(5)), []
+
+    def note(batch, _):
+        seen.extend(values_of(batch, "record_id"))
+
+    for expected in ([0, 1], [0, 1, 2, 3], [0, 1, 2, 3]):
+        replay.run(lambda rows, sink: sink.for_each_batch(rows, note), sink)
+        assert seen == expected
+
+
 def test_a_broker_address_becomes_connector_options():
     address = "kafka://one.invalid:1,two.invalid:2/a,b?startingOffsets=latest"
     assert broker.is_address(address) and not broker.is_address("/data/log")
