@@ -9,8 +9,12 @@ import dataclasses
 import inspect
 import logging
 import re
-from collections.abc import Callable, Sequence
+import signal
+import threading
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logweir import plans
 from logweir.jobs import decoding, forecasting, maintenance, merging, publishing, recovery
 from logweir.session import build_session
+from logweir.sources.schemas import RecordSchema
 from logweir.sources.tables import Table
 from logweir.streaming import (
     broker,
@@ -27,6 +32,7 @@ from logweir.streaming import (
     devices,
     files,
     frames,
+    lag,
     patients,
     payments,
     subscriptions,
@@ -53,6 +59,8 @@ JOBS = (
     deliveries.process_once,
     deliveries.drop_redeliveries,
     deadlines.flag_overdue,
+    lag.monitor_lag,
+    lag.read_lag,
     payments.split_payments,
     payments.settle_payments,
     frames.consume_frames,
@@ -75,6 +83,7 @@ JOBS = (
     merging.upsert_users,
     recovery.reset_bookmarks,
     recovery.recover_group,
+    recovery.redrive,
     recovery.process_topic,
     recovery.process_new,
     forecasting.predict_device_failures,
@@ -87,31 +96,20 @@ _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run a command to its end, and show its result if it has one."""
+    """Run a command to its end, and show or save its result if it has one."""
     options = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     result = _call(options["job"], options, spark or build_session())
     if isinstance(result, StreamingQuery):
-        drain(result)
+        with _stopped_by_signals(result):
+            drain(result)
+    elif options.get("save"):
+        result.write.parquet(options["save"])
     elif isinstance(result, DataFrame):
         result.show(truncate=60)
 
 
-def query(
-    spark: SparkSession, name: str, data_dir: str, output: str | None = None
-) -> DataFrame | None:
-    """Run a ready-made query over a folder of tables, and show it or write it as Parquet."""
-    known = plans.by_name()
-    if name not in known:
-        raise SystemExit(f"unknown query {name!r}; choose from {', '.join(sorted(known))}")
-    result = known[name](spark, data_dir)
-    if output is None:
-        return result
-    result.write.parquet(output)
-    return None
-
-
 def period(text: str) -> timedelta:
     """Read a period such as ``250ms``, ``20s``, ``5m``, ``2h`` or ``7d``."""
     match = re.fullmatch(rf"(\d+(?:\.\d+)?)({'|'.join(_UNITS)})", text)
@@ -127,6 +125,12 @@ def position(text: str) -> str | int | datetime:
     return int(text) if text.isdigit() else datetime.fromisoformat(text)
 
 
+def schema_file(text: str) -> RecordSchema:
+    """Read an Avro record definition from a file that is named for its id, such as ``2.avsc``."""
+    path = Path(text)
+    return RecordSchema.from_avro(int(path.stem), path.read_text(encoding="utf-8"))
+
+
 _OPTION_TYPES = {
     str: {},
     int: {"type": int},
@@ -136,6 +140,9 @@ _OPTION_TYPES = {
     datetime: {"type": datetime.fromisoformat, "metavar": "TIME"},
     str | int | datetime: {"type": position},
     Sequence[str]: {"nargs": "+"},
+    Sequence[int]: {"type": int, "nargs": "+"},
+    RecordSchema: {"type": schema_file, "metavar": "FILE"},
+    Sequence[RecordSchema]: {"type": schema_file, "metavar": "FILE", "nargs": "+"},
     DataFrame: {"metavar": "LOCATION"},
 }
 _OPTION_TYPES |= {kind | None: settings for kind, settings in _OPTION_TYPES.items()}
@@ -143,14 +150,29 @@ _OPTION_TYPES |= {kind | None: settings for kind, settings in _OPTION_TYPES.item
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="logweir")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job in (query, *JOBS):
+    commands = _add_commands(parser, JOBS, "COMMAND")
+    query = commands.add_parser("query", help="Run a ready-made query over a folder of tables.")
+    _add_commands(query, plans.by_name().values(), "QUERY")
+    return parser
+
+
+def _add_commands(
+    parser: argparse.ArgumentParser, jobs: Iterable[Callable], metavar: str
+) -> argparse.Action:
+    commands = parser.add_subparsers(required=True, metavar=metavar)
+    for job in jobs:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(_dashed(job.__name__), help=summary, description=description)
         command.set_defaults(job=job)
         _add_options(command, job)
-    return parser
+        signature = inspect.signature(job)
+        returns = signature.return_annotation
+        if returns is DataFrame:
+            command.add_argument("--save", help="write the result to this folder, as Parquet")
+        elif returns is StreamingQuery and "bytes_per_batch" not in signature.parameters:
+            command.add_argument("--bytes-per-batch", type=int, help="limit the input of a batch")
+    return commands
 
 
 def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
@@ -179,18 +201,35 @@ def _call(function: Callable, options: dict, spark: SparkSession) -> object:
         elif dataclasses.is_dataclass(kind):
             arguments[name] = _call(kind, options, spark)
         elif kind in (DataFrame, DataFrame | None) and options[name]:
-            arguments[name] = _open(spark, name, options[name], is_live)
+            arguments[name] = _open(spark, name, options, is_live)
         elif name in options:
             arguments[name] = options[name]
     return function(**arguments)
 
 
-def _open(spark: SparkSession, name: str, location: str, is_live: bool) -> DataFrame:
+def _open(spark: SparkSession, name: str, options: dict, is_live: bool) -> DataFrame:
+    location = options[name]
     if name in _STATIC_INPUTS or not is_live:
         return Table(spark, _STATIC_INPUTS.get(name, name), location).read()
     if broker.is_address(location):
         return broker.stream(spark, name, location)
-    return Table(spark, name, location).stream()
+    return Table(spark, name, location).stream(options["bytes_per_batch"])
+
+
+@contextmanager
+def _stopped_by_signals(query: StreamingQuery) -> Iterator[None]:
+    """Let Ctrl-C and a request to terminate end the job in good order."""
+
+    def stop(*_: object) -> None:
+        # The interrupted thread is in the middle of a call to the JVM, and cannot make another.
+        threading.Thread(target=query.stop).start()
+
+    earlier = {number: signal.signal(number, stop) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield
+    finally:
+        for number, handler in earlier.items():
+            signal.signal(number, handler)
 
 
 def _dashed(name: str) -> str:

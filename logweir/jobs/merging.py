@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from logweir.operators import changelog, frames
 from logweir.operators.basics import last_per_group
-from logweir.operators.frames import USER_VERSIONS, USERS_V1, RecordSchema
 from logweir.operators.records import of_topics, split_key_value
 from logweir.sources.incremental import KeyedTable
-from logweir.sources.intermediate import materialize
+from logweir.sources.intermediate import reusable
+from logweir.sources.schemas import USER_VERSIONS, USERS_V1, RecordSchema
 
 _USER_VERSION = ("arrived_at", "record_id")
 
@@ -67,7 +67,7 @@ def upsert_users(
 ) -> None:
     """Apply a load of frames to the stored users, in the schema that the reader knows."""
     spark = user_frames.sparkSession
-    decoded = materialize(frames.decode(user_frames, reader, writers))
+    decoded = reusable(frames.decode(user_frames, reader, writers))
     good = F.col("reason").isNull()
     bad_frames = decoded.where(~good).select("record_id", "frame_bytes", "reason")
     quarantined_frames(spark, output).upsert(bad_frames)

@@ -19,6 +19,8 @@ from logweir.operators.records import (
     topic_or_dead_letter,
 )
 from logweir.sources.folders import Folder
+from logweir.sources.intermediate import reusable
+from logweir.sources.schemas import USERS_V1, RecordSchema, SchemaHistory
 from logweir.sources.topics import STORED_RECORD, read_topics, write_topics
 
 _PUBLISHED = """
@@ -35,7 +37,7 @@ def publish(messages: DataFrame, output: str, partitions: int, order: Sequence[s
     spark = messages.sparkSession
     bounds = None
     if Folder(spark, output).exists():
-        bounds = partition_bounds(read_topics(spark, output, schema=STORED_RECORD))
+        bounds = reusable(partition_bounds(read_topics(spark, output, schema=STORED_RECORD)))
     records = assign_offsets(place(messages, partitions, order), order, bounds)
     write_topics(records, output, append=True)
 
@@ -57,21 +59,23 @@ def ingest_key_values(
     null_marker: str = "NULL",
 ) -> None:
     """Load ``key:value`` lines into a topic, and those without a key into its dead letters."""
-    write_topics(split_key_value(price_lines, topic, separator, null_marker).drop("raw_line"), output)
+    records = split_key_value(price_lines, topic, separator, null_marker)
+    write_topics(records.drop("raw_line"), output)
 
 
 def publish_frames(
     rows: DataFrame,
     output: str,
-    schema: frames.RecordSchema,
-    earlier: Sequence[frames.RecordSchema] = (),
+    schema: RecordSchema,
     topic: str = "users",
+    compatibility: str = "BACKWARD",
 ) -> None:
     """Append rows to a topic as frames. Rows that do not fit become dead letters, as JSON.
 
-    Nothing is written if the schema could not read what was written under the ``earlier`` ones.
+    The schema is first entered into the topic's `SchemaHistory`. If it does not have the wanted
+    compatibility with the schemas there, it is refused and nothing is written.
     """
-    frames.require_readable(schema, earlier)
+    SchemaHistory(rows.sparkSession, output, topic).register(schema, compatibility)
     fits = F.col("reason").isNull()
     records = frames.encode(rows, schema).select(
         topic_or_dead_letter(topic, fits).alias("topic"),
@@ -82,10 +86,16 @@ def publish_frames(
     write_topics(records, output, append=True)
 
 
-def publish_customers(customer: DataFrame, output: str, topic: str = "users") -> None:
-    """Publish each customer as a user record in the first schema version."""
+def publish_customers(
+    customer: DataFrame,
+    output: str,
+    schema: RecordSchema = USERS_V1,
+    topic: str = "users",
+    compatibility: str = "BACKWARD",
+) -> None:
+    """Publish each customer as a user record, refusing a schema that would break readers."""
     users = customer.select(F.col("c_custkey").alias("id"), F.col("c_name").alias("name"))
-    publish_frames(users, output, frames.USERS_V1, topic=topic)
+    publish_frames(users, output, schema, topic, compatibility)
 
 
 def publish_payment_batches(

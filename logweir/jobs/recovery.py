@@ -1,5 +1,6 @@
 """Getting consumers back on track: skipping, rewinding and catching up. All are safe to rerun."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,10 @@ from logweir.operators.basics import union_all
 from logweir.operators.deliveries import GROUP_RECORD, not_yet_processed
 from logweir.operators.offsets import Reset, bookmarks, partition_bounds, reset_offsets, unread
 from logweir.operators.payments import dead_letter_split, validate
-from logweir.operators.records import PARTITION, RECORD, data_records, of_topics
+from logweir.operators.records import PARTITION, RECORD, data_records, dead_letter_topic, of_topics
 from logweir.sources.incremental import BatchTable, KeyedTable
 from logweir.sources.tables import SCHEMAS
-from logweir.sources.topics import ROUTED_RECORD, STORED_RECORD
+from logweir.sources.topics import ROUTED_RECORD, STORED_RECORD, read_topics
 
 _BOOKMARKS = "topic string, partition_no int, next_offset bigint"
 _RANGES = f"{_BOOKMARKS}, new_offset bigint"
@@ -20,12 +21,24 @@ _LEDGER = "group_id string, topic string, partition_no int, log_offset bigint"
 
 
 def reset_bookmarks(
-    topic_log: DataFrame, offset_commits: DataFrame, reset: Reset, output: str | None = None
+    topic_log: DataFrame,
+    offset_commits: DataFrame,
+    reset: Reset,
+    output: str | None = None,
+    group_id: str | None = None,
+    topics: Sequence[str] = (),
 ) -> DataFrame:
-    """Show where a reset moves each bookmark and, given ``output``, store the new bookmarks."""
-    moves = reset_offsets(topic_log, offset_commits, {"reset": reset}).drop("reset_mode")
+    """Show where a reset moves each bookmark and, given ``output``, store the new bookmarks.
+
+    The reset covers all groups and topics, unless some are named.
+    """
+    log, commits = of_topics(topic_log, *topics), of_topics(offset_commits, *topics)
+    if group_id is not None:
+        commits = commits.where(F.col("group_id") == group_id)
+    moves = reset_offsets(log, commits, {"reset": reset}).drop("reset_mode")
     if output:
-        moves.drop("old_offset").withColumnRenamed("new_offset", "next_offset").write.parquet(output)
+        moved = moves.drop("old_offset").withColumnRenamed("new_offset", "next_offset")
+        moved.write.parquet(output)
     return moves
 
 
@@ -71,6 +84,27 @@ def recover_group(
     return report.select("partition_no", start, "processed", "dead_lettered", "new_offset")
 
 
+def redrive(
+    spark: SparkSession, source: str, output: str, repair: str, topic: str = "payments"
+) -> DataFrame:
+    """Send on the dead letters that a repair makes valid, and return those that stay dead.
+
+    ``source`` is the output of a job that dead-letters payments, and ``repair`` a SQL expression
+    for a dead letter's corrected ``msg_value``. A record is sent on once, so different repairs
+    can be tried in turn.
+    """
+    resent = BatchTable(spark, output, ROUTED_RECORD)
+    dead = read_topics(spark, source, dead_letter_topic(topic), schema=ROUTED_RECORD)
+
+    def still_dead() -> DataFrame:
+        return dead.join(resent.read(), ["partition_no", "log_offset"], "left_anti")
+
+    retried = validate(still_dead().withColumn("msg_value", F.expr(repair)))
+    repaired = dead_letter_split(retried.where(F.col("reason").isNull()), topic)
+    resent.append(repaired, resent.next_batch_no(), partition_by=["topic"])
+    return still_dead()
+
+
 def process_topic(
     topic_log: DataFrame, output: str, topic: str, run_no: int, since: datetime | None = None
 ) -> None:

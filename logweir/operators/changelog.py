@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logweir.functions.times import interval
 from logweir.operators.basics import last_per_group, latest
 from logweir.operators.joins import lookup
-from logweir.operators.records import PARTITION, RECORD, data_records
+from logweir.operators.records import PARTITION, RECORD, data_records, record_bytes
 from logweir.sources.intermediate import reusable
 
 _COLUMNS = (*RECORD, "msg_key", "msg_value", "created_at")
@@ -59,6 +59,32 @@ def compact(
     return cleaned.unionByName(placed.where(in_tail).select(*_COLUMNS))
 
 
+def compaction_savings(log: DataFrame) -> DataFrame:
+    """Per partition with keyed records: what would be left of them after a full compaction.
+
+    This shows which topics are worth compacting. Values are measured before the shuffle.
+    """
+    bytes_if_live = F.when(F.col("msg_value").isNotNull(), record_bytes())
+    per_key = (
+        data_records(log)
+        .where(F.col("msg_key").isNotNull())
+        .groupBy(*PARTITION, "msg_key")
+        .agg(
+            F.count("*").alias("versions"),
+            F.sum(record_bytes()).alias("all_bytes"),
+            F.max_by(bytes_if_live, "log_offset").alias("last_bytes"),
+        )
+    )
+    partitions = per_key.groupBy(*PARTITION).agg(
+        F.sum("versions").alias("keyed_records"),
+        F.count("last_bytes").alias("live_keys"),
+        F.count_if(F.col("last_bytes").isNull()).alias("deleted_keys"),
+        F.sum("all_bytes").alias("stored_bytes"),
+        F.coalesce(F.sum("last_bytes"), F.lit(0)).alias("live_bytes"),
+    )
+    return partitions.withColumn("saved_share", 1 - F.try_divide("live_bytes", "stored_bytes"))
+
+
 def merge_outcomes(table: DataFrame, feed: DataFrame, order: str) -> DataFrame:
     """What a feed of upserts and deletes does to each key of a ``msg_key, msg_value`` table."""
     old, new = F.col("old_value"), F.col("new_value")

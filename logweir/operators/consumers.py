@@ -10,6 +10,9 @@ from logweir.operators.ordered import in_order, previous
 from logweir.operators.records import PARTITION
 from logweir.sources.intermediate import reusable
 
+# The time that a consumer has for the records of one poll, unless its settings say otherwise.
+DEFAULT_DEADLINE_MS = 5000
+
 _MEMBER = ("group_id", "consumer_id")
 _POLL = (*_MEMBER, "received_at")
 
@@ -38,7 +41,7 @@ def fetch_delays(deliveries: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def stalled_polls(
-    deliveries: DataFrame, members: DataFrame, default_deadline_ms: int = 5000
+    deliveries: DataFrame, members: DataFrame, default_deadline_ms: int = DEFAULT_DEADLINE_MS
 ) -> DataFrame:
     """The polls, per partition, that overran their deadline or began where the last one did.
 
@@ -72,3 +75,31 @@ def stalled_polls(
         )
         .where(F.col("overran") | F.col("repeated"))
     )
+
+
+def poll_size_advice(
+    deliveries: DataFrame, members: DataFrame, default_deadline_ms: int = DEFAULT_DEADLINE_MS
+) -> DataFrame:
+    """Per group and poll settings: the two changes that would each rule out an overrun.
+
+    Both allow for a poll in which every record is as slow as the slowest one seen. Either fetch
+    at most ``safe_poll_records``, or raise the deadline to ``safe_deadline_ms``. If not even one
+    record is safe, only faster work helps.
+    """
+    settings = members.select("consumer_id", "max_poll_records", "max_poll_interval_ms")
+    deadline = F.coalesce("max_poll_interval_ms", F.lit(default_deadline_ms))
+    polls = deliveries.groupBy(*_POLL).agg(
+        F.sum("process_ms").alias("work_ms"), F.max("process_ms").alias("slowest_ms")
+    )
+    slowest = F.when(F.col("slowest_ms") > 0, F.col("slowest_ms").cast("bigint"))
+    return (
+        lookup(polls, settings, ["consumer_id"], spread_by="received_at", how="left")
+        .groupBy("group_id", "max_poll_records", deadline.alias("deadline_ms"))
+        .agg(
+            F.count("*").alias("polls"),
+            F.count_if(F.col("work_ms") > deadline).alias("overruns"),
+            F.max("slowest_ms").alias("slowest_ms"),
+        )
+        .withColumn("safe_poll_records", F.floor(F.col("deadline_ms") / slowest))
+        .withColumn("safe_deadline_ms", F.col("max_poll_records") * slowest)
+    )

@@ -67,6 +67,35 @@ def delivery_audit(log: DataFrame, deliveries: DataFrame, commits: DataFrame) ->
     return report.fillna(0, list(classes))
 
 
+def commit_exposure(deliveries: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per group and partition: the most work that a crash at the worst moment would have redone.
+
+    A stretch is the deliveries between two commits, all of which come again if the consumer dies
+    just before the second. A commit covers what was received strictly before it.
+    """
+    saves = commits.where(F.col("next_offset").isNotNull())
+    timeline = union_all(
+        deliveries.select(*GROUP_PARTITION, *_ARRIVAL, "process_ms"),
+        saves.select(*GROUP_PARTITION, F.col("committed_at").alias("received_at")).distinct(),
+    )
+    is_commit = F.col("delivery_id").isNull()
+    return (
+        in_order(timeline, GROUP_PARTITION, _ARRIVAL)
+        .add(stretch=running_sum(is_commit))
+        .rows()
+        .where(~is_commit)
+        .groupBy(*GROUP_PARTITION, "stretch")
+        .agg(F.count("*").alias("records"), F.sum("process_ms").alias("work_ms"))
+        .groupBy(*GROUP_PARTITION)
+        .agg(
+            F.count("*").alias("stretches"),
+            F.avg("records").alias("mean_records"),
+            F.max("records").alias("most_records"),
+            F.max("work_ms").alias("most_work_ms"),
+        )
+    )
+
+
 def handoffs(deliveries: DataFrame) -> DataFrame:
     """Each move of a partition to another consumer, with the pause and the work done again.
 
@@ -92,7 +121,8 @@ def handoffs(deliveries: DataFrame) -> DataFrame:
     visits = tenures.groupBy(*GROUP_RECORD, "tenure").agg(F.count("*").alias("times"))
     total = visits.groupBy(*tenure).agg(F.sum("times").alias("records"))
     fresh = (
-        first_per_group(visits, GROUP_RECORD, ["tenure"])
+        visits.groupBy(*GROUP_RECORD)
+        .agg(F.min("tenure").alias("tenure"), F.min_by("times", "tenure").alias("times"))
         .groupBy(*tenure)
         .agg(F.sum("times").alias("fresh"))
     )
@@ -117,7 +147,9 @@ def handled_by_both(
     handlers = reusable(deliveries.select(task.alias("task_id"), "consumer_id").distinct())
     ranked = in_order(handlers, ["task_id"], ["consumer_id"]).add(rank=row_number()).rows()
     block = floor_div(F.col("rank") - 1, block_size)
-    earlier = ranked.select("task_id", F.col("consumer_id").alias("consumer_a"), block.alias("block"))
+    earlier = ranked.select(
+        "task_id", F.col("consumer_id").alias("consumer_a"), block.alias("block")
+    )
     later = ranked.where(F.col("rank") > 1).select(
         "task_id",
         F.col("consumer_id").alias("consumer_b"),

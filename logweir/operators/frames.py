@@ -3,80 +3,30 @@
 A frame is a zero byte, the writer's schema id as four big-endian bytes, and a UTF-8 JSON object.
 """
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.json_fields import has_value, is_object, parse_json, typed_field
 from logweir.operators.basics import computed_once
+from logweir.sources.schemas import Field, RecordSchema, differences, obstacles, require_readable
 
 _HEADER_BYTES = 5
-_NO_DEFAULT = object()
 
 
-class IncompatibleSchema(ValueError):
-    """A reader needs a field that a writer lacks, and has no default for it."""
-
-
-@dataclass(frozen=True)
-class Field:
-    """A field of type ``string``, ``boolean``, ``int``, ``bigint`` or ``double``.
+def encode(rows: DataFrame, schema: RecordSchema) -> DataFrame:
+    """Add ``frame_bytes`` to the rows that fit the schema, and a ``reason`` to the others.
 
-    The default stands in for a field that the writer's schema lacks, never for a null.
+    A field for which the rows have no column takes its default.
     """
-
-    name: str
-    data_type: str
-    nullable: bool = False
-    default: object = _NO_DEFAULT
-
-
-class RecordSchema:
-    """One numbered version of a record's fields."""
-
-    def __init__(self, schema_id: int, *fields: Field):
-        self.schema_id = schema_id
-        self.fields = {field.name: field for field in fields}
-
-    def ddl(self) -> str:
-        return ", ".join(f"{name} {field.data_type}" for name, field in self.fields.items())
-
-
-USERS_V1 = RecordSchema(1, Field("id", "bigint"), Field("name", "string"))
-USERS_V2 = RecordSchema(2, *USERS_V1.fields.values(), Field("email", "string", True, default=""))
-USER_VERSIONS = (USERS_V1, USERS_V2)
-
-
-def differences(reader: RecordSchema, writer: RecordSchema) -> dict[str, list[str]]:
-    """The fields that a reader would have ``defaulted``, find ``missing`` or have ``dropped``."""
-    absent = reader.fields.keys() - writer.fields.keys()
-    missing = {name for name in absent if reader.fields[name].default is _NO_DEFAULT}
-    return {
-        "defaulted": sorted(absent - missing),
-        "missing": sorted(missing),
-        "dropped": sorted(writer.fields.keys() - reader.fields.keys()),
-    }
-
-
-def require_readable(reader: RecordSchema, writers: Iterable[RecordSchema]) -> None:
-    """Raise `IncompatibleSchema` unless the reader can read what every writer wrote."""
-    for writer in writers:
-        if missing := differences(reader, writer)["missing"]:
-            raise IncompatibleSchema(
-                f"schema {reader.schema_id} cannot read schema {writer.schema_id}: "
-                f"no source or default for {', '.join(missing)}"
-            )
-
-
-def encode(rows: DataFrame, schema: RecordSchema) -> DataFrame:
-    """Add ``frame_bytes`` to the rows that fit the schema, and a ``reason`` to the others."""
     values, faults = [], []
     for name, field in schema.fields.items():
-        value = F.col(name).try_cast(field.data_type)
+        takes_default = name not in rows.columns and field.has_default
+        given = F.lit(field.default) if takes_default else F.col(name)
+        value = given.try_cast(field.data_type)
         values.append(value.alias(name))
-        faults.append(_fault(field, F.col(name).isNotNull(), value))
+        faults.append(_fault(field, given.isNotNull(), value))
     header = F.lit(b"\x00" + schema.schema_id.to_bytes(4, "big"))
     body = F.to_json(F.struct(*values), {"ignoreNullFields": "false"}).cast("binary")
     frame = F.when(F.col("reason").isNull(), F.concat(header, body))
@@ -148,12 +98,13 @@ def change_impact(
     def verdict(reader: RecordSchema, writer: RecordSchema) -> Column:
         found = differences(reader, writer)
         lists = (F.lit(",".join(names)).alias(kind) for kind, names in found.items())
-        return F.when(F.col("writer_id") == writer.schema_id, F.struct(*lists))
+        readable = F.lit(not obstacles(reader, writer)).alias("readable")
+        return F.when(F.col("writer_id") == writer.schema_id, F.struct(readable, *lists))
 
     verdicts = (
         F.struct(
             F.lit(reader.schema_id).alias("reader_id"),
-            F.coalesce(*(verdict(reader, writer) for writer in writers)).alias("fields"),
+            F.coalesce(*(verdict(reader, writer) for writer in writers)).alias("verdict"),
         )
         for reader in readers
     )
@@ -162,8 +113,8 @@ def change_impact(
         .agg(F.count("*").alias("frames"))
         .where(F.col("writer_id").isNotNull())
         .select("*", F.inline(F.array(*verdicts)))
-        .withColumn("readable", F.col("fields.missing").eqNullSafe(""))
-        .select("reader_id", "writer_id", "frames", "readable", "fields.*")
+        .select("reader_id", "writer_id", "frames", "verdict.*")
+        .fillna(False, ["readable"])
     )
 
 

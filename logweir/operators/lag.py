@@ -1,12 +1,12 @@
 """How far consumer groups are behind, now and over time. Lag counts offsets, not records."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.times import interval
-from logweir.operators.basics import union_all
+from logweir.operators.basics import latest, union_all
 from logweir.operators.offsets import GROUP_PARTITION, bookmarks, partition_bounds
 from logweir.operators.ordered import in_order, last_known, previous, running_max
 from logweir.operators.records import PARTITION, RECORD
@@ -14,16 +14,53 @@ from logweir.operators.records import PARTITION, RECORD
 
 def consumer_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
     """Each group's present lag per partition. Without a position it is the whole backlog."""
+    return lag_between(bookmarks(commits), partition_bounds(log))
+
+
+def lag_between(positions: DataFrame, bounds: DataFrame) -> DataFrame:
+    """`consumer_lag` from `bookmarks` and `partition_bounds` that are already at hand."""
     position = F.coalesce("next_offset", "start_offset")
+    return positions.join(bounds, list(PARTITION), "left").select(
+        *GROUP_PARTITION,
+        F.col("next_offset").alias("current_offset"),
+        "end_offset",
+        (F.col("end_offset") - position).alias("offset_lag"),
+    )
+
+
+def catch_up_times(
+    log: DataFrame, commits: DataFrame, look_back: timedelta, as_of: datetime | None = None
+) -> DataFrame:
+    """When each group will have caught up, if its lag goes on changing as it did of late.
+
+    ``trend`` compares the lag now with the lag ``look_back`` ago, when a group without a position
+    had its whole backlog ahead. ``catch_up_s`` is null for a lag that is not shrinking.
+    """
+    now = latest(log, "created_at", as_of)
+    moments = {"earlier_lag": now - interval(look_back), "offset_lag": now}
+    ends, positions, lags = [], [], {}
+    for name, moment in moments.items():
+        stored = F.when(F.col("created_at") <= moment, F.col("log_offset") + 1)
+        commit = F.when(F.col("committed_at") <= moment, F.struct("committed_at", "next_offset"))
+        ends.append(F.max(stored).alias(f"{name}_end"))
+        positions.append(F.max(commit)["next_offset"].alias(f"{name}_position"))
+        behind = F.col(f"{name}_end") - F.coalesce(f"{name}_position", "start_offset")
+        lags[name] = F.greatest(behind, F.lit(0))
+
+    lag, gained = F.col("offset_lag"), F.col("earlier_lag") - F.col("offset_lag")
+    trend = (
+        F.when(lag == 0, "caught_up")
+        .when(gained > 0, "catching_up")
+        .when(gained == 0, "steady")
+        .otherwise("falling_behind")
+    )
+    seconds = F.when(lag == 0, 0.0).when(gained > 0, lag / gained * look_back.total_seconds())
     return (
-        bookmarks(commits)
-        .join(partition_bounds(log), list(PARTITION), "left")
-        .select(
-            *GROUP_PARTITION,
-            F.col("next_offset").alias("current_offset"),
-            "end_offset",
-            (F.col("end_offset") - position).alias("offset_lag"),
-        )
+        commits.groupBy(*GROUP_PARTITION)
+        .agg(*positions)
+        .join(partition_bounds(log, *ends), list(PARTITION))
+        .withColumns(lags)
+        .select(*GROUP_PARTITION, *lags, trend.alias("trend"), seconds.alias("catch_up_s"))
     )
 
 

@@ -124,10 +124,10 @@ def silence_events(
         status: F.when((due[status] < until) & (reported <= level), due[status])
         for level, status in enumerate(rules.alarms)
     }
-    alarmed = next(iter(due.values())) < until
-    times[rules.recovered] = F.when(F.coalesce(alarmed, F.lit(rules.announce_new)), F.col("next_ms"))
+    announced = F.coalesce(next(iter(due.values())) < until, F.lit(rules.announce_new))
+    times[rules.recovered] = F.when(announced, F.col("next_ms"))
     candidates = F.array(
-        *(F.struct(F.lit(status).alias("status"), at.alias("at_ms")) for status, at in times.items())
+        *(F.struct(F.lit(name).alias("status"), at.alias("at_ms")) for name, at in times.items())
     )
     return (
         gaps.select("device_id", "last_ms", F.inline(candidates))

@@ -20,13 +20,14 @@ from logweir.sources.intermediate import reusable
 GROUP_PARTITION = ("group_id", *PARTITION)
 
 
+def offset_range() -> tuple[Column, Column]:
+    """Aggregates for a partition's first offset and the offset that it will use next."""
+    return F.min("log_offset").alias("start_offset"), (F.max("log_offset") + 1).alias("end_offset")
+
+
 def partition_bounds(log: DataFrame, *more: Column) -> DataFrame:
-    """Each partition's first offset, the offset it will use next, and any further aggregates."""
-    return log.groupBy(*PARTITION).agg(
-        F.min("log_offset").alias("start_offset"),
-        (F.max("log_offset") + 1).alias("end_offset"),
-        *more,
-    )
+    """Each partition's `offset_range`, and any further aggregates."""
+    return log.groupBy(*PARTITION).agg(*offset_range(), *more)
 
 
 def partition_summary(log: DataFrame) -> DataFrame:

@@ -25,7 +25,9 @@ class Pattern:
 
 
 PATTERNS = (
-    Pattern("pressure_crisis", "urgent", "peak_systolic > 180 OR peak_diastolic > 120", "peak_systolic"),
+    Pattern(
+        "pressure_crisis", "urgent", "peak_systolic > 180 OR peak_diastolic > 120", "peak_systolic"
+    ),
     Pattern("sustained_high_pressure", "warning", "high_days_of_three = 3", "systolic"),
     Pattern("climbing_pressure", "notice", "systolic_rise >= 15", "systolic_rise"),
     Pattern("rapid_weight_gain", "warning", "weight_gain_kg >= 2", "weight_gain_kg"),
@@ -35,7 +37,9 @@ PATTERNS = (
         "weight_gain_kg >= 1 AND (systolic_rise >= 10 OR pulse_rise >= 10)",
         "weight_gain_kg",
     ),
-    Pattern("low_pressure_fast_pulse", "urgent", "systolic < 100 AND pulse > 0.9 * systolic", "pulse"),
+    Pattern(
+        "low_pressure_fast_pulse", "urgent", "systolic < 100 AND pulse > 0.9 * systolic", "pulse"
+    ),
 )
 
 

@@ -7,7 +7,7 @@ from logweir.functions.numbers import finite
 from logweir.functions.times import epoch_micros
 from logweir.operators.joins import lookup
 from logweir.operators.ordered import in_order, running_sum
-from logweir.operators.records import data_records
+from logweir.operators.records import PARTITION, data_records
 from logweir.sources.intermediate import reusable
 
 SETTINGS = ("acks", "linger_ms", "batch_bytes", "codec")
@@ -37,6 +37,28 @@ def ack_reconcile(sends: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def drop_retries(log: DataFrame) -> DataFrame:
+    """The records that an idempotent producer would have left: one copy of each message.
+
+    Copies share partition, producer and message id, and the first one stays. Records that lack
+    an id cannot be recognised and all stay. Only the ids are shuffled to find the retried
+    messages, which are usually few enough to broadcast.
+    """
+    message = ["message_id", "producer_id", *PARTITION]
+    records = data_records(log)
+    retried = (
+        records.dropna(subset=message)
+        .groupBy(*message)
+        .agg(F.min("log_offset").alias("first_offset"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    return (
+        lookup(records, reusable(retried), message, spread_by="log_offset", how="left")
+        .where(F.col("log_offset") == F.coalesce("first_offset", "log_offset"))
+        .select(*log.columns, F.coalesce("copies", F.lit(1)).alias("copies"))
+    )
+
+
 def throughput_report(sends: DataFrame) -> DataFrame:
     """Rates and exact latency percentiles for each combination of producer settings.
 

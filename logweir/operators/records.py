@@ -30,6 +30,12 @@ def data_records(log: DataFrame, *topics: str) -> DataFrame:
     return of_topics(log, *topics).where(F.col("marker").isNull())
 
 
+def record_bytes() -> Column:
+    """The size of a record's key and value in UTF-8. Null is 0 bytes."""
+    key, value = (F.coalesce(F.octet_length(name), F.lit(0)) for name in ("msg_key", "msg_value"))
+    return key.cast("bigint") + value
+
+
 def as_outgoing(records: DataFrame) -> DataFrame:
     """Stored records as messages to send again, with their old place as their source."""
     return records.withColumnsRenamed(

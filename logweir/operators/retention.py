@@ -2,20 +2,20 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.times import interval
 from logweir.operators.basics import latest
 from logweir.operators.offsets import GROUP_PARTITION, bookmarks, unread
 from logweir.operators.ordered import in_order, running_sum
-from logweir.operators.records import PARTITION, data_records
+from logweir.operators.records import PARTITION, data_records, record_bytes
 from logweir.sources.intermediate import reusable
 
 
 def mean_partition_bytes(log: DataFrame) -> int:
     """The size of the average partition in whole bytes of keys and values."""
-    sizes = log.groupBy(*PARTITION).agg(F.sum(_size()).alias("size"))
+    sizes = log.groupBy(*PARTITION).agg(F.sum(record_bytes()).alias("size"))
     total, partitions = sizes.select(F.sum("size"), F.count("*")).first()
     return total // partitions if partitions else 0
 
@@ -24,7 +24,7 @@ def retain(
     log: DataFrame, max_age: timedelta, max_bytes: int, as_of: datetime | None = None
 ) -> DataFrame:
     """The rows that are young enough and within the last ``max_bytes`` of their partition."""
-    sized = log.withColumn("size_bytes", _size())
+    sized = log.withColumn("size_bytes", record_bytes())
     from_the_end = in_order(sized, PARTITION, [-F.col("log_offset")])
     measured = from_the_end.add(bytes_to_end=running_sum(F.col("size_bytes"))).rows()
     young = F.col("created_at") >= latest(log, "created_at", as_of) - interval(max_age)
@@ -48,8 +48,3 @@ def retention_loss(
     )
     report = positions.select(*GROUP_PARTITION).join(backlog, list(GROUP_PARTITION), "left")
     return report.fillna(0, ["unread", "expiring"])
-
-
-def _size() -> Column:
-    key, value = (F.coalesce(F.octet_length(name), F.lit(0)) for name in ("msg_key", "msg_value"))
-    return key.cast("bigint") + value

@@ -1,15 +1,16 @@
 """Ready-made queries over a folder of the standard tables.
 
-Every public function takes ``(spark, data_dir)`` and returns a DataFrame. A query that runs
-a job gives it a new working folder and returns what the job wrote there. The ``*_sql``
-modules state the same results in DuckDB SQL, which the tests compare against.
+Every public function takes ``(spark, data_dir)``, then any optional settings, and returns a
+DataFrame. A query that runs a job gives it a new working folder and returns what the job wrote
+there. The ``*_sql`` modules state the results for the default settings in DuckDB SQL, which the
+tests compare against.
 """
 
 import importlib
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 _SUBJECTS = (
     "catalog",
@@ -26,7 +27,7 @@ _SUBJECTS = (
 )
 
 
-def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def by_name() -> dict[str, Callable[..., DataFrame]]:
     """All ready-made queries."""
     modules = [importlib.import_module(f"{__name__}.{subject}") for subject in _SUBJECTS]
     return {

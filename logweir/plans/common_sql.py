@@ -30,7 +30,8 @@ DECIDED = """(
 COMMITTED = f"""(
     SELECT * FROM {DECIDED}
     QUALIFY outcome IN ('none', 'committed')
-        AND NOT bool_or(outcome = 'open') OVER (PARTITION BY topic, partition_no ORDER BY log_offset)
+        AND NOT bool_or(outcome = 'open')
+            OVER (PARTITION BY topic, partition_no ORDER BY log_offset)
 )"""
 
 
@@ -48,7 +49,8 @@ def json_object(text: str) -> str:
 
 def json_text(document: str, path: str) -> str:
     """The JSON string at a path, or null."""
-    return f"CASE WHEN json_type({document}, '$.{path}') = 'VARCHAR' THEN {document} ->> '$.{path}' END"
+    is_text = f"json_type({document}, '$.{path}') = 'VARCHAR'"
+    return f"CASE WHEN {is_text} THEN {document} ->> '$.{path}' END"
 
 
 def json_integer(document: str, path: str, sql_type: str) -> str:

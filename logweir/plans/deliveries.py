@@ -31,15 +31,21 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.delivery_audit(*tables)
 
 
+def commit_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much work each group leaves uncommitted, and so risks doing again after a crash."""
+    tables = read_tables(spark, data_dir, "deliveries", "offset_commits")
+    return deliveries.commit_exposure(*tables)
+
+
 def rebalance_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each move of a partition to another consumer, with the pause and the work redone."""
     return deliveries.handoffs(read_table(spark, data_dir, "deliveries"))
 
 
-def reprocessed_by_both(spark: SparkSession, data_dir: str) -> DataFrame:
+def reprocessed_by_both(spark: SparkSession, data_dir: str, group_id: str = "workers") -> DataFrame:
     """The tasks that two different workers both handled."""
     handled = read_table(spark, data_dir, "deliveries")
-    return deliveries.handled_by_both(handled.where(F.col("group_id") == "workers"))
+    return deliveries.handled_by_both(handled.where(F.col("group_id") == group_id))
 
 
 def stalled_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +53,11 @@ def stalled_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumers.stalled_polls(*read_tables(spark, data_dir, "deliveries", "group_members"))
 
 
+def poll_size_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The poll size, or else the deadline, that would keep each group from being evicted."""
+    return consumers.poll_size_advice(*read_tables(spark, data_dir, "deliveries", "group_members"))
+
+
 def consumer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitions and records of each consumer, idle members included."""
     return consumers.consumer_load(*read_tables(spark, data_dir, "deliveries", "group_members"))

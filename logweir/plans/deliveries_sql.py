@@ -100,3 +100,27 @@ FROM {RECORDS} t WHERE topic = 'tasks' AND NOT EXISTS (
       AND d.log_offset = t.log_offset
       AND received_at BETWEEN t.created_at AND t.created_at + INTERVAL 5 SECOND)
 """
+
+COMMIT_EXPOSURE = """
+SELECT group_id, topic, partition_no, count(*) AS stretches, avg(records) AS mean_records,
+       max(records) AS most_records, max(work_ms)::BIGINT AS most_work_ms
+FROM (
+    SELECT d.group_id, d.topic, d.partition_no, count(*) AS records, sum(process_ms) AS work_ms
+    FROM deliveries d ASOF LEFT JOIN (FROM offset_commits WHERE next_offset IS NOT NULL) c
+        ON c.group_id = d.group_id AND c.topic = d.topic AND c.partition_no = d.partition_no
+        AND received_at >= committed_at
+    GROUP BY 1, 2, 3, committed_at)
+GROUP BY 1, 2, 3
+"""
+
+POLL_SIZE_ADVICE = """
+SELECT polls.group_id, max_poll_records, coalesce(max_poll_interval_ms, 5000) AS deadline_ms,
+       count(*) AS polls, count(*) FILTER (work_ms > coalesce(max_poll_interval_ms, 5000))
+           AS overruns,
+       max(longest) AS slowest_ms,
+       if(slowest_ms > 0, floor(deadline_ms / slowest_ms)::BIGINT, NULL) AS safe_poll_records,
+       if(slowest_ms > 0, max_poll_records * slowest_ms::BIGINT, NULL) AS safe_deadline_ms
+FROM (SELECT group_id, consumer_id, received_at, sum(process_ms) AS work_ms,
+             max(process_ms) AS longest FROM deliveries GROUP BY ALL) polls
+LEFT JOIN group_members USING (consumer_id) GROUP BY 1, 2, 3
+"""

@@ -1,6 +1,6 @@
 """Device health, over ``heartbeats``, ``device_installs`` and ``device_assignments``."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import timedelta
 
@@ -19,6 +19,7 @@ from logweir.streaming import devices
 from logweir.streaming.replay import Replay
 from logweir.streaming.sink import Sink
 
+_OFFLINE_AFTER = timedelta(seconds=60)
 _WARN_AFTER = timedelta(hours=2)
 _FAIL_AFTER = timedelta(hours=3)
 _EVENT = ("device_id", "event_at", "status")
@@ -34,10 +35,12 @@ def last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.last_seen(read_table(spark, data_dir, "heartbeats"))
 
 
-def fleet_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Online and offline devices per type, for timeouts of 20 seconds, a minute and two hours."""
+def fleet_status(
+    spark: SparkSession, data_dir: str, timeouts_s: Sequence[int] = (20, 60, 7200)
+) -> DataFrame:
+    """Online and offline devices per type, for each of several timeouts."""
     tables = read_tables(spark, data_dir, "heartbeats", "device_assignments")
-    return fleet.fleet_status(*tables, timeouts_s=(20, 60, 7200))
+    return fleet.fleet_status(*tables, timeouts_s)
 
 
 def fleet_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,14 +48,22 @@ def fleet_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.fleet_history(read_table(spark, data_dir, "heartbeats"), _WARN_AFTER, _FAIL_AFTER)
 
 
-def heartbeat_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's history of going offline for over a minute, by its own clock."""
-    return _offline_history(spark, data_dir).select(*_EVENT)
+def heartbeat_transitions(
+    spark: SparkSession,
+    data_dir: str,
+    timeout: timedelta = _OFFLINE_AFTER,
+    check_every: timedelta | None = None,
+    announce_new: bool = True,
+) -> DataFrame:
+    """Each device's history of going offline and coming back, by its own clock."""
+    rules = liveness.offline_after(timeout, check_every, announce_new)
+    return liveness.transitions(_reported_beats(spark, data_dir), rules).select(*_EVENT)
 
 
 def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """That history as the texts that people are sent, in both wordings."""
-    return _offline_history(spark, data_dir).select(
+    rules = liveness.offline_after(_OFFLINE_AFTER, announce_new=True)
+    return liveness.transitions(_reported_beats(spark, data_dir), rules).select(
         *_EVENT,
         liveness.dated_message().alias("dated_message"),
         liveness.elapsed_message().alias("elapsed_message"),
@@ -132,11 +143,6 @@ def _reported_beats(spark: SparkSession, data_dir: str) -> DataFrame:
     return liveness.beats(read_table(spark, data_dir, "heartbeats"), parse_iso(F.col("msg_value")))
 
 
-def _offline_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    rules = liveness.offline_after(timedelta(seconds=60), announce_new=True)
-    return liveness.transitions(_reported_beats(spark, data_dir), rules)
-
-
 def _replayed(
     spark: SparkSession, data_dir: str, monitor: Callable[..., StreamingQuery]
 ) -> DataFrame:

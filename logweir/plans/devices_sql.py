@@ -4,7 +4,7 @@ from logweir.plans.common_sql import iso_time
 
 
 def _gaps(time: str) -> str:
-    """Each distinct heartbeat ``t`` in ms, the device's ``next``, and ``n``: that or the present."""
+    """Each distinct heartbeat ``t`` in ms, the device's ``next``, and ``n``: that or now."""
     return f"""(
     SELECT device_id, t, lead(t) OVER w AS next, coalesce(lead(t) OVER w, max(t) OVER ()) AS n,
            row_number() OVER w = 1 AS is_first
@@ -65,7 +65,9 @@ SELECT epoch_ms(c) AS checked_at, count(*) AS tracked,
 FROM checks JOIN gaps ON t < c AND c <= coalesce(next, n + 3600000) GROUP BY c
 """
 
-HEARTBEAT_TRANSITIONS = f"SELECT device_id, epoch_ms(ms) AS event_at, status FROM {_OFFLINE_HISTORY}"
+HEARTBEAT_TRANSITIONS = f"""
+SELECT device_id, epoch_ms(ms) AS event_at, status FROM {_OFFLINE_HISTORY}
+"""
 
 ALERT_MESSAGES = f"""
 SELECT device_id, epoch_ms(ms) AS event_at, status,
@@ -116,7 +118,8 @@ WITH moves AS (
     WHERE device_id IS NOT NULL AND event_type IN ('installed', 'uninstalled')),
 latest AS (
     SELECT * FROM moves WHERE happened_at <= present
-    QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY happened_at DESC, record_id DESC) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY device_id ORDER BY happened_at DESC, record_id DESC) = 1)
 SELECT device_id, patient_id, last_seen, greatest(last_seen, happened_at) AS silent_since,
        if(silent_since < present - INTERVAL 3 HOUR, 'FAILURE', 'WARNING') AS status
 FROM latest LEFT JOIN ({LAST_SEEN}) USING (device_id)

@@ -8,10 +8,12 @@ from logweir.jobs import recovery
 from logweir.operators import lag, offsets, retention
 from logweir.operators.offsets import Reset
 from logweir.operators.records import RECORD
-from logweir.plans.scenario import REWIND_TO
+from logweir.plans.scenario import REWIND_TO, new_sink
 from logweir.sources.folders import working_folder
 from logweir.sources.intermediate import reusable
-from logweir.sources.tables import read_table, read_tables
+from logweir.sources.tables import read_table, read_tables, stream_table
+from logweir.streaming.lag import monitor_lag, read_lag
+from logweir.streaming.sink import drain
 
 _RESETS = {
     "earliest": Reset("earliest"),
@@ -23,9 +25,9 @@ _RESETS = {
 }
 
 
-def resume_from_commit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that each group has still to process."""
-    unread = offsets.resume(*_log_and_commits(spark, data_dir), reset="earliest")
+def resume_from_commit(spark: SparkSession, data_dir: str, reset: str = "earliest") -> DataFrame:
+    """What each group has still to process. Without a bookmark, ``earliest`` or ``latest``."""
+    unread = offsets.resume(*_log_and_commits(spark, data_dir), reset)
     return unread.select("group_id", *RECORD, "msg_key", "msg_value")
 
 
@@ -34,20 +36,41 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return lag.consumer_lag(*_log_and_commits(spark, data_dir))
 
 
+def lag_monitor_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lag that the live monitor shows once it has seen the log and the commits."""
+    sink = new_sink(spark)
+    streams = (stream_table(spark, data_dir, name) for name in ("topic_log", "offset_commits"))
+    drain(monitor_lag(*streams, sink))
+    return read_lag(spark, sink.output)
+
+
+def catch_up_estimate(
+    spark: SparkSession, data_dir: str, look_back: timedelta = timedelta(hours=1)
+) -> DataFrame:
+    """Whether each group is gaining on its producers, and how long it needs to catch up."""
+    return lag.catch_up_times(*_log_and_commits(spark, data_dir), look_back)
+
+
 def lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's lag at every one of its commits."""
     return lag.lag_history(*_log_and_commits(spark, data_dir))
 
 
-def lag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The commits at which lag was above 150 or had been rising for half an hour."""
-    history = reusable(lag_history(spark, data_dir))
-    return lag.lag_alerts(history, limit=150, rising_for=timedelta(minutes=30))
+def lag_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    limit: int = 150,
+    rising_for: timedelta = timedelta(minutes=30),
+) -> DataFrame:
+    """The commits at which lag was above a limit or had been rising for too long."""
+    return lag.lag_alerts(reusable(lag_history(spark, data_dir)), limit, rising_for)
 
 
-def retention_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much unread data each group would lose to a retention of seven days."""
-    return retention.retention_loss(*_log_and_commits(spark, data_dir), max_age=timedelta(days=7))
+def retention_loss(
+    spark: SparkSession, data_dir: str, max_age: timedelta = timedelta(days=7)
+) -> DataFrame:
+    """How much unread data each group would lose if older records were deleted."""
+    return retention.retention_loss(*_log_and_commits(spark, data_dir), max_age)
 
 
 def offset_reset(spark: SparkSession, data_dir: str) -> DataFrame:

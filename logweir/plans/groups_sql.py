@@ -52,8 +52,8 @@ WITH targets AS (
     SELECT *, coalesce(next_offset, start_offset) AS base,
            unnest(['earliest', 'latest', 'to_offset', 'shift_forward', 'shift_back', 'to_datetime'])
                AS reset_mode,
-           unnest([start_offset, end_offset, 200, base + 1, base - 100, coalesce(timed, end_offset)])
-               AS wanted
+           unnest([start_offset, end_offset, 200, base + 1, base - 100,
+                   coalesce(timed, end_offset)]) AS wanted
     FROM {BOOKMARKS} JOIN {BOUNDS} USING (topic, partition_no)
     LEFT JOIN (SELECT topic, partition_no, min(log_offset) AS timed FROM topic_log
                WHERE created_at >= '2025-03-12' GROUP BY ALL) USING (topic, partition_no))
@@ -64,7 +64,34 @@ FROM targets
 
 REPLAY_FROM_TIME = """
 SELECT partition_no, log_offset, msg_key, msg_value,
-       if(max(created_at) OVER (PARTITION BY partition_no ORDER BY log_offset) >= '2025-03-12', 2, 1)
-           AS run_no
+       if(max(created_at) OVER (PARTITION BY partition_no ORDER BY log_offset) >= '2025-03-12',
+          2, 1) AS run_no
 FROM topic_log WHERE topic = 'user-events' QUALIFY marker IS NULL
 """
+
+LAG_MONITOR_APP = CONSUMER_LAG
+
+
+def _lag_at(moment: str) -> str:
+    return f"""greatest(0,
+        (SELECT max(log_offset) + 1 FROM topic_log l
+         WHERE l.topic = b.topic AND l.partition_no = b.partition_no AND created_at <= {moment})
+        - coalesce(
+            (SELECT next_offset FROM offset_commits c
+             WHERE c.group_id = b.group_id AND c.topic = b.topic AND c.partition_no = b.partition_no
+               AND committed_at <= {moment}
+             ORDER BY committed_at DESC, next_offset DESC NULLS LAST LIMIT 1),
+            start_offset))"""
+
+
+CATCH_UP_ESTIMATE = f"""
+SELECT *, CASE WHEN offset_lag = 0 THEN 'caught_up' WHEN offset_lag < earlier_lag THEN 'catching_up'
+               WHEN offset_lag = earlier_lag THEN 'steady' ELSE 'falling_behind' END AS trend,
+       CASE trend WHEN 'caught_up' THEN 0
+            WHEN 'catching_up' THEN offset_lag / (earlier_lag - offset_lag) * 3600 END AS catch_up_s
+FROM (
+    SELECT group_id, topic, partition_no, {_lag_at("present - INTERVAL 1 HOUR")} AS earlier_lag,
+           {_lag_at("present")} AS offset_lag
+    FROM (SELECT *, (SELECT max(created_at) FROM topic_log) AS present
+          FROM {BOOKMARKS} JOIN {BOUNDS} USING (topic, partition_no)) b)
+"""

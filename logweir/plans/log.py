@@ -1,5 +1,7 @@
 """Reading, writing and maintaining ``topic_log``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,11 @@ _SENSOR_TOPICS = ("sensor-events", "sensor-rr")
 _CONTENT = ("msg_key", "msg_value")
 
 
-def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All records of the two event topics, read as a batch."""
-    events = records.data_records(_log(spark, data_dir), *_EVENT_TOPICS)
+def log_scan(
+    spark: SparkSession, data_dir: str, topics: Sequence[str] = _EVENT_TOPICS
+) -> DataFrame:
+    """All records of some topics, read as a batch."""
+    events = records.data_records(_log(spark, data_dir), *topics)
     return events.select(*RECORD, *_CONTENT, "created_at")
 
 
@@ -33,15 +37,23 @@ def log_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topics(spark, output, schema=SCHEMAS["topic_log"])
 
 
-def log_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fifty records of the catalog's first partition, from offset 20 on."""
-    found = records.read_range(_log(spark, data_dir), "catalog", partition_no=0, offset=20, count=50)
+def log_range_read(
+    spark: SparkSession,
+    data_dir: str,
+    topic: str = "catalog",
+    partition_no: int = 0,
+    offset: int = 20,
+    count: int = 50,
+) -> DataFrame:
+    """A number of records of one partition, from an offset on."""
+    found = records.read_range(_log(spark, data_dir), topic, partition_no, offset, count)
     return found.select("position_no", "log_offset", *_CONTENT, "created_at")
 
 
-def take_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first 200 records of the log."""
-    return records.take_first(_log(spark, data_dir), 200).select("position_no", *RECORD, *_CONTENT)
+def take_records(spark: SparkSession, data_dir: str, count: int = 200) -> DataFrame:
+    """The first records of the log, as a prefix of every partition."""
+    first = records.take_first(_log(spark, data_dir), count)
+    return first.select("position_no", *RECORD, *_CONTENT)
 
 
 def record_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +75,11 @@ def ordered_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select(*RECORD, "partition_position", "overall_position", *_CONTENT)
 
 
-def read_committed(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_committed(
+    spark: SparkSession, data_dir: str, isolation: str = "read_committed"
+) -> DataFrame:
     """The log without aborted records, up to each partition's first open transaction."""
-    return transactions.read_isolated(_log(spark, data_dir)).select(*RECORD, *_CONTENT)
+    return transactions.read_isolated(_log(spark, data_dir), isolation).select(*RECORD, *_CONTENT)
 
 
 def transaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +93,11 @@ def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.select(*PARTITION, *_CONTENT, "log_offset", "created_at")
 
 
+def compaction_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each keyed partition is superseded or deleted, and so could be compacted away."""
+    return changelog.compaction_savings(_log(spark, data_dir))
+
+
 def log_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the catalog and the user events, and return what is left."""
     output = working_folder(spark)
@@ -94,22 +113,24 @@ def retention_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topics(spark, output, schema=schema).drop(*_CONTENT)
 
 
-def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the user and global events to a new log of 50 partitions, and return that log."""
+def publish_events(spark: SparkSession, data_dir: str, partitions: int = 50) -> DataFrame:
+    """Publish the user and global events to a new log, and return that log."""
     output = working_folder(spark)
-    publishing.republish(_log(spark, data_dir), output, _EVENT_TOPICS, partitions=50)
+    publishing.republish(_log(spark, data_dir), output, _EVENT_TOPICS, partitions)
     return read_topics(spark, output, schema=STORED_RECORD)
 
 
-def key_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which keys would move if their topic went from 10 to 50 partitions."""
-    return placement.key_moves(_log(spark, data_dir), old_partitions=10, new_partitions=50)
+def key_partition(
+    spark: SparkSession, data_dir: str, old_partitions: int = 10, new_partitions: int = 50
+) -> DataFrame:
+    """Which keys would move if the number of partitions changed."""
+    return placement.key_moves(_log(spark, data_dir), old_partitions, new_partitions)
 
 
-def round_robin_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each record would land if its topic were dealt out evenly over three partitions."""
+def round_robin_partition(spark: SparkSession, data_dir: str, partitions: int = 3) -> DataFrame:
+    """Where each record would land if its topic were dealt out evenly over its partitions."""
     messages = records.as_outgoing(records.data_records(_log(spark, data_dir)))
-    placed = placement.place_in_turn(messages, 3, records.SENDING_ORDER)
+    placed = placement.place_in_turn(messages, partitions, records.SENDING_ORDER)
     return placed.select("topic", "source_partition", "source_offset", "partition_no")
 
 

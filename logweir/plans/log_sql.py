@@ -110,7 +110,8 @@ FROM {RECORDS} JOIN {key_hashes("topic_log")} USING (msg_key) GROUP BY ALL
 ROUND_ROBIN_PARTITION = f"""
 SELECT topic, source_partition, source_offset, (turn % 3)::INT AS partition_no
 FROM (SELECT topic, partition_no AS source_partition, log_offset AS source_offset,
-             row_number() OVER (PARTITION BY topic ORDER BY created_at, partition_no, log_offset) - 1
+             row_number() OVER (
+                 PARTITION BY topic ORDER BY created_at, partition_no, log_offset) - 1
                  AS turn
       FROM {RECORDS})
 """
@@ -129,3 +130,16 @@ WHERE topic IN ('sensor-events', 'sensor-rr')
 QUALIFY marker IS NULL AND '2025-03-08' <=
     min(created_at) OVER (PARTITION BY topic, partition_no ORDER BY log_offset DESC)
 """
+
+COMPACTION_SAVINGS = f"""
+SELECT topic, partition_no, count(*) AS keyed_records,
+       count(msg_value) FILTER (is_last) AS live_keys,
+       count(*) FILTER (is_last) - live_keys AS deleted_keys, sum(size)::BIGINT AS stored_bytes,
+       sum(if(is_last AND msg_value IS NOT NULL, size, 0))::BIGINT AS live_bytes,
+       1 - live_bytes / nullif(stored_bytes, 0) AS saved_share
+FROM (SELECT *, strlen(msg_key) + coalesce(strlen(msg_value), 0) AS size,
+             log_offset = max(log_offset) OVER same_key AS is_last
+      FROM {RECORDS} WHERE msg_key IS NOT NULL
+      WINDOW same_key AS (PARTITION BY topic, partition_no, msg_key))
+GROUP BY 1, 2
+"""

@@ -47,10 +47,16 @@ def current_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     return vitals.current_vitals(_readings(spark, data_dir))
 
 
-def nurse_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that the nurse with the most patients may see."""
+def nurse_view(
+    spark: SparkSession, data_dir: str, hospital_id: int | None = None, nurse_id: int | None = None
+) -> DataFrame:
+    """The readings that one nurse may see. Of those who match, it is the one with most patients."""
     assignments = read_table(spark, data_dir, "device_assignments")
     workloads = observations.nurse_workloads(assignments)
+    if hospital_id is not None:
+        workloads = workloads.where(F.col("hospital_id") == hospital_id)
+    if nurse_id is not None:
+        workloads = workloads.where(F.col("nurse_id") == nurse_id)
     viewer = workloads.orderBy(F.desc("patients"), "hospital_id", "nurse_id").first()
     hospital_id, nurse_id = (viewer.hospital_id, viewer.nurse_id) if viewer else (None, None)
     return observations.nurse_view(_valid(spark, data_dir), assignments, hospital_id, nurse_id)

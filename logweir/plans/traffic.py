@@ -1,9 +1,11 @@
 """Reports on the traffic in ``topic_log`` and on the producers behind it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.operators import producers, traffic
-from logweir.operators.records import of_topics
+from logweir.operators.records import RECORD, of_topics
 from logweir.plans.scenario import new_sink
 from logweir.sources.tables import read_table, read_tables, stream_table
 from logweir.streaming.counts import read_hot_keys, track_hot_keys
@@ -15,9 +17,11 @@ def key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.key_skew(read_table(spark, data_dir, "topic_log"))
 
 
-def partition_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The partitions that each topic needs, at 10,000 and at 10 records per second for each."""
-    return traffic.partition_sizing(read_table(spark, data_dir, "topic_log"), (10_000, 10))
+def partition_sizing(
+    spark: SparkSession, data_dir: str, capacities: Sequence[int] = (10_000, 10), headroom: int = 5
+) -> DataFrame:
+    """The partitions that each topic needs, if each can handle so many records per second."""
+    return traffic.partition_sizing(read_table(spark, data_dir, "topic_log"), capacities, headroom)
 
 
 def order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,10 +35,10 @@ def distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.distinct_keys(read_table(spark, data_dir, "topic_log"))
 
 
-def hot_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log through a sketch, and return the keys that hold 1% of their topic."""
+def hot_keys_approx(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """Stream the log through a sketch, and return the keys that hold a share of their topic."""
     sink = new_sink(spark)
-    drain(track_hot_keys(stream_table(spark, data_dir, "topic_log"), sink, share=0.01))
+    drain(track_hot_keys(stream_table(spark, data_dir, "topic_log"), sink, share))
     return read_hot_keys(spark, sink.output)
 
 
@@ -43,6 +47,12 @@ def ack_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return producers.ack_reconcile(*read_tables(spark, data_dir, "producer_sends", "topic_log"))
 
 
+def drop_producer_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log without the second copies that retried sends have left in it."""
+    unique = producers.drop_retries(read_table(spark, data_dir, "topic_log"))
+    return unique.select(*RECORD, "msg_key", "msg_value", "copies")
+
+
 def throughput_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Producer settings compared by throughput and latency."""
     return producers.throughput_report(read_table(spark, data_dir, "producer_sends"))

@@ -32,7 +32,8 @@ WITH readings AS (
 SELECT topic, entity, count(*) AS records, count(DISTINCT partition_no) AS partition_count,
        count(*) FILTER (n < earlier) AS out_of_order,
        partition_count = 1 AND out_of_order = 0 AS order_kept
-FROM (SELECT *, lag(n) OVER (PARTITION BY topic, entity, partition_no ORDER BY log_offset) AS earlier
+FROM (SELECT *, lag(n) OVER (PARTITION BY topic, entity, partition_no ORDER BY log_offset)
+                    AS earlier
       FROM readings)
 GROUP BY topic, entity
 """
@@ -66,3 +67,11 @@ SELECT acks, linger_ms, batch_bytes, codec, records, records / active AS records
        sorted[(990 * n + 999) // 1000] AS p99_ms, sorted[(999 * n + 999) // 1000] AS p999_ms
 FROM settings
 """
+
+DROP_PRODUCER_RETRIES = f"""
+SELECT topic, partition_no, log_offset, msg_key, msg_value, count(*) OVER message AS copies
+FROM {RECORDS}
+WINDOW message AS (PARTITION BY topic, partition_no, producer_id, message_id,
+                   if(producer_id IS NULL OR message_id IS NULL, log_offset, NULL))
+QUALIFY log_offset = min(log_offset) OVER message
+"""

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from logweir.jobs import merging, publishing
 from logweir.operators import frames
-from logweir.operators.frames import USER_VERSIONS, USERS_V1, USERS_V2, Field, RecordSchema
 from logweir.plans.scenario import after_cutover, new_sink
 from logweir.sources.folders import working_folder
+from logweir.sources.schemas import USER_VERSIONS, USERS_V1, USERS_V2, Field, RecordSchema
 from logweir.sources.tables import read_table, stream_table
 from logweir.sources.topics import read_topics
 from logweir.streaming.frames import consume_frames, read_consumed
@@ -43,7 +43,7 @@ def users_consume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def users_table_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the current users in the first schema, from one load before the cutover and one after."""
+    """Build the current users in the first schema, from loads before and after the cutover."""
     stored, output = read_table(spark, data_dir, "user_frames"), working_folder(spark)
     later = after_cutover("arrived_at")
     for load in (stored.where(~later), stored.where(later)):

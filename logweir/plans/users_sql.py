@@ -4,7 +4,8 @@ from logweir.plans.common_sql import json_integer, json_object, json_text
 
 _FRAMES = """(
     SELECT record_id, arrived_at, hex(frame_bytes) AS digits,
-           if(digits LIKE '00________%', TRY_CAST('0x' || digits[3:10] AS BIGINT), NULL) AS writer_id,
+           if(digits LIKE '00________%', TRY_CAST('0x' || digits[3:10] AS BIGINT), NULL)
+               AS writer_id,
            try(decode(unhex(digits[11:]))) AS body
     FROM user_frames
 )"""

@@ -22,19 +22,19 @@ def gps_parked(spark: SparkSession, data_dir: str) -> DataFrame:
     return parking.parked(_positions(spark, data_dir))
 
 
-def geohash_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seven-character geohash cell of every position."""
-    return parking.geohash_cells(_positions(spark, data_dir))
+def geohash_cells(spark: SparkSession, data_dir: str, precision: int = 7) -> DataFrame:
+    """The geohash cell of every position."""
+    return parking.geohash_cells(_positions(spark, data_dir), precision)
 
 
-def parking_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def parking_count(spark: SparkSession, data_dir: str, precision: int = 7) -> DataFrame:
     """How often each vehicle was seen parked in each cell."""
-    return parking.parking_counts(_positions(spark, data_dir))
+    return parking.parking_counts(_positions(spark, data_dir), precision)
 
 
-def frequent_parking_top(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three cells in which each vehicle parks most."""
-    return parking.favourite_cells(parking_count(spark, data_dir), top=3)
+def frequent_parking_top(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+    """The cells in which each vehicle parks most."""
+    return parking.favourite_cells(parking_count(spark, data_dir), top)
 
 
 def parking_stays(spark: SparkSession, data_dir: str) -> DataFrame:

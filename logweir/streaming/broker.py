@@ -16,7 +16,7 @@ from logweir.sources.tables import SCHEMAS
 from logweir.streaming.sink import Sink
 
 _FORMAT = "kafka"
-_READ_DEFAULTS = {"startingOffsets": "earliest", f"{_FORMAT}.isolation.level": "read_committed"}
+_READ_DEFAULTS = {"startingOffsets": "earliest", "kafka.isolation.level": "read_committed"}
 _OFFSET_BITS = 47
 
 
@@ -28,7 +28,7 @@ def is_address(location: str) -> bool:
 def connector_options(address: str) -> dict[str, str]:
     """The options that make the connector use an address."""
     parts = urlsplit(address)
-    options = {f"{_FORMAT}.bootstrap.servers": parts.netloc}
+    options = {"kafka.bootstrap.servers": parts.netloc}
     if topics := parts.path.strip("/"):
         options["subscribe"] = topics
     return options | dict(parse_qsl(parts.query))

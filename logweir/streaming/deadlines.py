@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logweir.functions.times import event_time, floor_div, from_micros, interval, millis
 from logweir.operators.basics import union_all
-from logweir.operators.records import RECORD, data_records, of_topics
+from logweir.operators.records import data_records, of_topics
 from logweir.sources.folders import Folder
 from logweir.sources.topics import read_topics
 from logweir.streaming.sink import Sink, finished_batches
@@ -42,38 +42,41 @@ def flag_overdue(
         progress = progress.unionByName(clock_ticks.withColumns(both).select(*both))
 
     def watermarked(rows: DataFrame, time: str) -> DataFrame:
-        """Progress enters a stream as a record outside the topic, which only moves its clock."""
-        place = {"topic": F.lit(f"{topic}-clock"), "partition_no": F.lit(0), "log_offset": F.lit(0)}
-        ticks = progress.select(time).dropna().withColumns(place)
-        return union_all(rows, ticks).withWatermark(time, f"{millis(lateness) + 1} milliseconds")
+        """Progress enters a stream as a row without an offset, which only moves its clock."""
+        with_ticks = union_all(rows, progress.select(time).dropna())
+        return with_ticks.withWatermark(time, f"{millis(lateness) + 1} milliseconds")
 
-    def slot(time: Column) -> Column:
-        """Joining on a time slot as well spreads out a record that is redelivered without end."""
-        return floor_div(F.unix_millis(time), _DEADLINES_PER_SLOT * millis(deadline) + 1)
+    def key(time: Column) -> Column:
+        """The record and a time slot, which spreads out a record that is redelivered without end.
+
+        It is one struct because, given plain columns, Catalyst would turn a batch that has only
+        ticks on one side into a filter that empties the other.
+        """
+        slot = floor_div(F.unix_millis(time), _DEADLINES_PER_SLOT * millis(deadline) + 1)
+        return F.struct("partition_no", "log_offset", slot.alias("slot"))
 
     created, received = F.col("created"), F.col("received")
     tasks = data_records(topic_log, topic).select(
-        *RECORD, "msg_value", event_time(F.col("created_at")).alias("created")
+        "partition_no", "log_offset", "msg_value", event_time(F.col("created_at")).alias("created")
     )
     receipts = (
         of_topics(deliveries, topic)
         .where(F.col("group_id") == group_id)
-        .select(*RECORD, event_time(F.col("received_at")).alias("received"))
+        .select("partition_no", "log_offset", event_time(F.col("received_at")).alias("received"))
     )
-    slots = F.array_distinct(F.array(slot(received), slot(received - interval(deadline))))
-    tasks = watermarked(tasks, "created").withColumn("slot", slot(created))
-    receipts = watermarked(receipts, "received").withColumn("slot", F.explode(slots))
+    keys = F.array_distinct(F.array(key(received), key(received - interval(deadline))))
+    tasks = watermarked(tasks, "created").withColumn("task", key(created))
+    receipts = watermarked(receipts, "received").select(received, F.explode(keys).alias("receipt"))
 
-    same_record = [F.col(f"task.{name}") == F.col(f"receipt.{name}") for name in (*RECORD, "slot")]
     in_time = [received >= created, received <= created + interval(deadline)]
-    matched = tasks.alias("task").join(receipts.alias("receipt"), [*same_record, *in_time], "left")
+    matched = tasks.join(receipts, [F.col("task") == F.col("receipt"), *in_time], "left")
     # One condition over both sides, so that the ticks are not filtered out before the watermark.
-    is_overdue = F.when(received.isNull(), F.col("task.topic")) == topic
+    is_overdue = F.when(received.isNull(), F.col("log_offset")).isNotNull()
     return sink.append(
         matched.where(is_overdue).select(
             F.lit(f"{topic}-overdue").alias("topic"),
-            "task.partition_no",
-            "task.log_offset",
+            "partition_no",
+            "log_offset",
             "msg_value",
             (from_micros(F.unix_micros(created)) + interval(deadline)).alias("due_at"),
         )

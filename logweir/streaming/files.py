@@ -9,8 +9,13 @@ from logweir.streaming.sink import Sink
 
 
 def ingest_lines(
-    spark: SparkSession, folder: str, sink: Sink, topic: str = "gps-locations"
+    spark: SparkSession,
+    folder: str,
+    sink: Sink,
+    topic: str = "gps-locations",
+    bytes_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Append every line of the folder's UTF-8 files as an unkeyed record, each file once."""
-    lines = spark.readStream.text(folder)
+    limit = {"maxBytesPerTrigger": bytes_per_batch} if bytes_per_batch else {}
+    lines = spark.readStream.options(**limit).text(folder)
     return sink.append(as_records(lines, topic, F.lit(None), F.col("value")))

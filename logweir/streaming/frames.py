@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.operators.frames import USER_VERSIONS, USERS_V2, RecordSchema, decode
+from logweir.operators.frames import decode
 from logweir.operators.records import topic_or_dead_letter
+from logweir.sources.schemas import USER_VERSIONS, USERS_V2, RecordSchema
 from logweir.sources.topics import read_topics
 from logweir.streaming.sink import Sink
 

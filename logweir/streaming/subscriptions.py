@@ -26,10 +26,9 @@ _START_OFFSETS = "topic string, partition_no int, end_offset bigint"
 def event_handlers() -> dict[str, Column]:
     """Handlers that describe keyed user events and unkeyed global events."""
     key, value = or_null_text(F.col("msg_key")), or_null_text(F.col("msg_value"))
-    return {
-        "user-events": F.format_string("Received user-events message - key: %s value: %s", key, value),
-        "global-events": F.format_string("Received global-events message - value: %s", value),
-    }
+    keyed = F.format_string("Received user-events message - key: %s value: %s", key, value)
+    unkeyed = F.format_string("Received global-events message - value: %s", value)
+    return {"user-events": keyed, "global-events": unkeyed}
 
 
 def subscribe(

@@ -33,11 +33,13 @@ PAYMENTS = (
     *(json.dumps({"amount_cents": bad}) for bad in (True, [5], {"amount_cents": 5})),
     *(' {"x": {"y": [1]}, "amount_cents" : 9}\n', '{"amount_cents":1e2}', '{"AMOUNT_CENTS":5}'),
     *('{"amount_cents":5}x', '{"amount_cents":5}{}', '{"amount_cents":5},"end"', "{}", "[]"),
-    *("{'amount_cents':5}", '[{"amount_cents":5}]', '{"amount_cents":5', "null", "5", "", " ", None),
+    *("{'amount_cents':5}", '[{"amount_cents":5}]', '{"amount_cents":5', "null", "5"),
+    *("", " ", None),
     *('{"amount_cents":5},"end"]', '{"amount_cents":5},0]', '{"amount_cents":05}', '"{}"'),
 )
 VALUES = (
-    *("v1", "v2", "", None, "NULL", "tab\there", "line\nbreak", "task-7", "task-07 task-", "Task-7"),
+    *("v1", "v2", "", None, "NULL", "tab\there", "line\nbreak"),
+    *("task-7", "task-07 task-", "Task-7"),
     *("p-reading-1", "p-reading-2", "p-reading-3", "p-reading-4\n", "a-reading-1-reading-5"),
     *("-reading-1", "q\n-reading-" + "9" * 18, "p-reading-" + "9" * 19, "p-reading-٣"),
 )
@@ -50,6 +52,9 @@ BAD_TIMES = (
     *("2025-03-08 00:00:00Z", "2025-03-08T00:00:00", "2025-03-08T00:00:00Z\n", "", "soon"),
     *("2025-03-08T00:00Z", "2025-03-08T00:00:00+0530", "2025-03-08t00:00:00z"),
 )
+MESSAGE_TYPES = (*["blood_pressure"] * 6, "weight", "weight", "Weight", None)
+SYSTOLICS = (*[120, 150, 151, 190] * 4, 2**31 - 1, 2**31, 151.0, "151", None)
+WEIGHTS = (70, 70.0, 72.35, 1e-7, 10**25, "70", None)
 WORDS = ("It's", "UP-to", "(Bo).", "ÉCOLE", "a\u00a0b", "\x01", "x\x02", "\x0b", '"', "a,,b", "7")
 
 
@@ -75,7 +80,8 @@ class _Maker(random.Random):
         if self.random() < 0.15:
             return self.choice(BAD_TIMES)
         odd = self.one("1969-12-31T23:59:59.9995Z", "2025-03-09T02:30:00.1234567891Z")
-        return self.one(odd, *[self.time().isoformat() + self.one("Z", "Z", "+05:30", "-02:00")] * 9)
+        usual = self.time().isoformat() + self.one("Z", "Z", "+05:30", "-02:00")
+        return self.one(odd, *[usual] * 9)
 
     def place(self) -> tuple[str, int]:
         return self.choice(TOPICS), self.one(0, 0, 0, 1, 3, -1)
@@ -107,9 +113,10 @@ class _Maker(random.Random):
     def producer_sends(self) -> list:
         sends = []
         for message_id in range(120):
-            settings = (self.one("0", "all"), self.one(0, None), self.one(1, 1, None), self.one("", None))
+            settings = [*map(self.choice, (("0", "all"), (0, None), (1, 1, None), ("", None)))]
             latency = self.one(None, math.nan, math.inf, -1.0, 2.5, 2.5, self.random())
-            outcome = (self.time(), self.one(0, 70, 2**31 - 1), latency, self.one(None, -1, -2, 0, 9))
+            sent = (self.time(), self.one(0, 70, 2**31 - 1))
+            outcome = (*sent, latency, self.one(None, -1, -2, 0, 9))
             sends.append((message_id, self.randrange(4), self.choice(TOPICS), *settings, *outcome))
         return sends + sends[:20]
 
@@ -127,7 +134,8 @@ class _Maker(random.Random):
 
     def group_members(self) -> list:
         return [
-            (name, self.choice(GROUPS), self.time(), self.one(1, None), 500, 10, self.one(None, 2500))
+            (name, self.choice(GROUPS), self.time(), self.one(1, None))
+            + (500, 10, self.one(None, 2500))
             for name in ("c1", "c2", "", "idle")
         ]
 
@@ -157,7 +165,8 @@ class _Maker(random.Random):
             numbers = [self.choice(kind) for kind in (NUMBERS, NUMBERS, LONGITUDES, LATITUDES)]
             if self.random() < 0.15:
                 numbers[self.randrange(4)] = self.choice(NOT_NUMBERS)
-            fields = [self.one("0", "0", "7", "07", "", " 7", "a@b"), self.time_text(), *numbers, "x", ""]
+            vehicle = self.one("0", "0", "7", "07", "", " 7", "a@b")
+            fields = [vehicle, self.time_text(), *numbers, "x", ""]
             line = "\t".join(fields[: self.one(6, 6, 6, 6, 7, 8, 5, 0)])
             lines.append((record_id, self.one(None, *[line] * 30), self.time()))
         return lines
@@ -174,14 +183,14 @@ class _Maker(random.Random):
         for record_id in range(600):
             pressure = {
                 "pulse": self.one(60, 60, 70, None, "70", 70.0, 2**31),
-                "systolic": self.one(*[120, 150, 151, 190] * 4, 2**31 - 1, 2**31, 151.0, "151", None),
+                "systolic": self.choice(SYSTOLICS),
                 "diastolic": self.one(80, 80, 80, 100, 101),
             }
             message = {
                 "device_id": self.one(*DEVICES, 5),
                 "observed_at": self.time_text(),
-                "message_type": self.one(*["blood_pressure"] * 6, "weight", "weight", "Weight", None),
-                "weight": self.one(*[{"kg": self.one(70, 70.0, 72.35, 1e-7, 10**25, "70", None)}] * 5, 5),
+                "message_type": self.choice(MESSAGE_TYPES),
+                "weight": self.one(*[{"kg": self.choice(WEIGHTS)}] * 5, 5),
                 "blood_pressure": self.one(*[pressure] * 12, [pressure], None),
             }
             text = json.dumps(message)
@@ -191,12 +200,13 @@ class _Maker(random.Random):
 
     def device_assignments(self) -> list:
         return [
-            (device, self.one("cuff", "", None), self.one(1, 1, 2, -3), self.one(1, 2, None), self.one(1, 2))
+            (device, self.one("cuff", "", None))
+            + (self.one(1, 1, 2, -3), self.one(1, 2, None), self.one(1, 2))
             for device in ("cuff-0", "cuff-1", "scale-2", "scale-3", "", "unheard")
         ]
 
     def device_installs(self) -> list:
-        kinds = ("installed", "installed", "installed", "uninstalled", "uninstalled", "Installed", None)
+        kinds = (*["installed"] * 3, "uninstalled", "uninstalled", "Installed", None)
         return [
             (
                 record_id,

@@ -1,10 +1,13 @@
 """The command line."""
 
+import json
+import re
 from datetime import datetime, timedelta
 
 import pytest
 
 from logweir import cli
+from logweir.sources.schemas import Field
 from logweir.streaming import devices
 from tests.helpers import Inbox, at, record, rows_of, values_of
 
@@ -45,7 +48,23 @@ def test_a_batch_job_takes_its_settings_from_options(spark, tmp_path, output):
 
 
 def test_a_ready_made_query_runs_by_name(spark, awkward_tables, capsys):
-    cli.main(["query", "--name", "last_seen", "--data-dir", str(awkward_tables)], spark)
+    cli.main(["query", "last-seen", "--data-dir", str(awkward_tables)], spark)
     assert "cuff-0" in capsys.readouterr().out
-    with pytest.raises(SystemExit, match="choose from .*last_seen"):
-        cli.main(["query", "--name", "nothing", "--data-dir", str(awkward_tables)], spark)
+    with pytest.raises(SystemExit):
+        cli.main(["query", "nothing", "--data-dir", str(awkward_tables)], spark)
+    assert re.search("choose from .*last-seen", capsys.readouterr().err)
+
+
+def test_a_ready_made_query_takes_settings_and_saves_its_result(spark, awkward_tables, output):
+    settings = ["--data-dir", str(awkward_tables), "--count", "3", "--save", output]
+    cli.main(["query", "take-records", *settings], spark)
+    assert values_of(spark.read.parquet(output), "position_no") == [1, 2, 3]
+
+
+def test_a_schema_comes_from_a_file_named_for_its_id(tmp_path):
+    age = {"name": "age", "type": ["null", "int"], "default": 0}
+    fields = [{"name": "id", "type": "long"}, age]
+    (tmp_path / "7.avsc").write_text(json.dumps({"type": "record", "fields": fields}))
+    schema = cli.schema_file(str(tmp_path / "7.avsc"))
+    assert schema.schema_id == 7
+    assert list(schema.fields.values()) == [Field("id", "bigint"), Field("age", "int", True, 0)]

@@ -93,6 +93,29 @@ def test_sends_without_a_receipt_can_be_lost_unnoticed(spark):
     assert rows_of(report) == [(0, 2, 2, 0, 0, 0, 0, 1), (1, 2, 0, 2, 0, 1, 0, 0)]
 
 
+def test_only_a_producers_own_second_copy_is_a_retry(spark, both_plans):
+    ids = [(1, 7), (1, 7), (2, 7), (None, 7), (None, 7), (1, None), (1, None), (1, 7)]
+    rows = [record(n, producer_id=who, message_id=what) for n, (who, what) in enumerate(ids)]
+    kept = rows_of(producers.drop_retries(frame(spark, "topic_log", rows)), "log_offset", "copies")
+    assert kept == [(0, 3), (2, 1), (3, 1), (4, 1), (5, 1), (6, 1)]
+
+
+def test_slow_records_call_for_smaller_polls_or_a_longer_deadline(spark):
+    members = frame(spark, "group_members", [("c", "workers", at(), 1, 500, 10, 5000)])
+    polls = table(spark, poll(0, range(10), process_ms=1500), poll(20, [0], process_ms=1))
+    advice = consumers.poll_size_advice(polls, members)
+    assert rows_of(advice) == [("workers", 10, 5000, 2, 1, 1500, 3, 15000)]
+
+
+def test_the_longest_stretch_without_a_commit_is_what_a_crash_could_cost(spark):
+    polls = [poll(second, range(3), process_ms=10) for second in (1, 2, 3, 4)]
+    commits = [("workers", "tasks", 0, 3, at(2)), ("workers", "tasks", 0, None, at(3))]
+    exposed = deliveries.commit_exposure(
+        table(spark, *polls), frame(spark, "offset_commits", commits)
+    )
+    assert rows_of(exposed) == [("workers", "tasks", 0, 2, 6.0, 9, 90)]
+
+
 def test_the_live_ledger_survives_a_crash_and_the_same_input_again(spark, inbox, sink):
     first = poll(2, [0, 1]) + poll(1, [1])
     with pytest.raises(StreamingQueryException, match="crash"):

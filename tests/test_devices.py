@@ -81,7 +81,8 @@ def test_a_restarted_monitor_reports_what_the_history_shows(spark, inbox, sink,
     draw = random.Random(1)
     times = sorted(5 * draw.randrange(80) + draw.choice([0, 0, 0.001]) for _ in range(90))
     rows = [(0, draw.choice([*"aaaabcdef", "", None]), None, at(time)) for time in times]
-    inbox.run(partial(monitor, sink=sink), *(rows[start : start + 23] for start in range(0, 90, 23)))
+    batches = [rows[start : start + 23] for start in range(0, 90, 23)]
+    inbox.run(partial(monitor, sink=sink), *batches)
     expected = history(spark, rows, rules)
     assert rows_of(devices.read_events(spark, sink.output), *expected.columns) == rows_of(expected)
 

@@ -97,6 +97,7 @@ def test_a_model_can_be_fitted_without_both_outcomes(spark, output, labels):
 
 
 def test_ranking_quality_gives_half_credit_for_ties(spark, both_plans):
-    rows = [("a", True, 0.9), ("a", True, 0.5), ("a", False, 0.5), ("a", False, 0.1), ("b", True, 1)]
-    quality = risk.ranking_quality(frame(spark, "g string, y boolean, risk double", rows), "y", ["g"])
+    rows = [("a", True, 0.9), ("a", True, 0.5), ("a", False, 0.5), ("a", False, 0.1)]
+    scored = frame(spark, "g string, y boolean, risk double", [*rows, ("b", True, 1)])
+    quality = risk.ranking_quality(scored, "y", ["g"])
     assert rows_of(quality) == [("a", 4, 2, 0.875), ("b", 1, 1, None)]

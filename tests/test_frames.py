@@ -1,14 +1,24 @@
 """Writing and reading framed records across schema versions. The users are made up."""
 
 import json
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
 
 from logweir.jobs import merging, publishing
 from logweir.operators import frames
-from logweir.operators.frames import USER_VERSIONS, USERS_V1, USERS_V2, Field, RecordSchema
 from logweir.plans.users import users_produce
+from logweir.sources.schemas import (
+    USER_VERSIONS,
+    USERS_V1,
+    USERS_V2,
+    Field,
+    IncompatibleSchema,
+    RecordSchema,
+    SchemaHistory,
+    require_compatible,
+)
 from logweir.sources.tables import read_table
 from logweir.sources.topics import read_topics
 from logweir.streaming.frames import consume_frames, read_consumed
@@ -33,7 +43,7 @@ def test_a_field_with_a_default_can_be_added_and_read_both_ways(spark, output):
     old = frame(spark, "id string, name string", [("1", "Ann"), ("2", None), ("x", "Bo")])
     new = frame(spark, USERS_V2.ddl(), [(3, "Cy", "cy@mail.invalid"), (4, "Di", None)])
     publishing.publish_frames(old, output, USERS_V1)
-    publishing.publish_frames(new, output, USERS_V2, earlier=[USERS_V1])
+    publishing.publish_frames(new, output, USERS_V2)
 
     stored = read_topics(spark, output, "users", schema=STORED).select("frame_bytes")
     users = [(1, "Ann", ""), (3, "Cy", "cy@mail.invalid"), (4, "Di", None)]
@@ -49,13 +59,49 @@ def test_a_field_with_a_default_can_be_added_and_read_both_ways(spark, output):
 
 def test_a_field_without_a_default_is_refused_before_anything_runs(spark, tmp_path, sink):
     users = frame(spark, WITH_AGE.ddl(), [(1, "Ann", 30)])
-    with pytest.raises(frames.IncompatibleSchema, match="age"):
-        publishing.publish_frames(users, sink.output, WITH_AGE, earlier=USER_VERSIONS)
-    with pytest.raises(frames.IncompatibleSchema, match="age"):
+    log = tmp_path / "log"
+    for version in USER_VERSIONS:
+        publishing.publish_frames(users, str(log), version)
+    written = set(log.rglob("*"))
+    with pytest.raises(IncompatibleSchema, match="age"):
+        publishing.publish_frames(users, str(log), WITH_AGE)
+    assert set(log.rglob("*")) == written
+    with pytest.raises(IncompatibleSchema, match="age"):
         consume_frames(Inbox(spark, tmp_path, "user_frames").table.stream(), sink, reader=WITH_AGE)
     assert not Path(sink.output).exists()
 
 
+ID, NAME = USERS_V1.fields.values()
+
+
+@pytest.mark.parametrize(
+    ("fields", "allowed_by"),
+    [
+        ([ID, NAME, Field("age", "int", True, default=None)], "BACKWARD FORWARD FULL NONE"),
+        ([ID, NAME, Field("age", "int", nullable=True)], "FORWARD NONE"),
+        ([ID], "BACKWARD NONE"),
+        ([ID, Field("name", "string", nullable=True)], "BACKWARD NONE"),
+        ([Field("id", "int"), NAME], "FORWARD NONE"),
+        ([Field("id", "string"), NAME], "NONE"),
+    ],
+)
+def test_each_compatibility_allows_its_own_changes(fields, allowed_by):
+    for compatibility in ("BACKWARD", "FORWARD", "FULL", "NONE"):
+        refusal = pytest.raises(IncompatibleSchema)
+        with nullcontext() if compatibility in allowed_by else refusal:
+            require_compatible(RecordSchema(2, *fields), [USERS_V1], compatibility)
+
+
+def test_a_topic_remembers_its_schemas_and_never_reuses_an_id(spark, output):
+    history = SchemaHistory(spark, output, "users")
+    for version in (*USER_VERSIONS, USERS_V1):
+        history.register(version)
+    assert [each.fields for each in history.versions()] == [USERS_V1.fields, USERS_V2.fields]
+    assert SchemaHistory(spark, output, "other").versions() == []
+    with pytest.raises(IncompatibleSchema, match="already registered"):
+        history.register(RecordSchema(2, ID), "NONE")
+
+
 def test_the_consumer_quarantines_bad_frames_and_resumes(spark, tmp_path, sink):
     unknown, mistyped = framed(2, 9, id=2, name="Bo"), framed(3, 2, id=3, name="Cy", email=5)
     batches = [framed(1, 1, id=1, name="Ann", email="stray"), unknown], [mistyped], []

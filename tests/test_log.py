@@ -9,7 +9,7 @@ import pytest
 from logweir.jobs import maintenance, publishing, recovery
 from logweir.operators import changelog, lag, offsets, records, retention, traffic, transactions
 from logweir.operators.offsets import Reset
-from logweir.session import CHUNK_ROWS
+from logweir.session import CHUNK_ROWS, ONE_TASK_BYTES
 from logweir.sources.topics import STORED_RECORD, read_topics
 from tests.helpers import at, frame, record, rows_of, values_of
 
@@ -36,7 +36,7 @@ def transaction(start, producer, values, marker=None):
 
 
 def test_a_range_read_counts_records_and_not_offsets(spark):
-    log = log_of(spark, [record(1), record(5), record(6, marker="COMMIT"), record(2**33), record(9)])
+    log = log_of(spark, [*map(record, (1, 5, 2**33, 9)), record(6, marker="COMMIT")])
     found = records.read_range(log, "t", 0, offset=2, count=2)
     assert rows_of(found, "position_no", "log_offset") == [(1, 5), (2, 9)]
 
@@ -141,10 +141,36 @@ def test_export_writes_a_folder_of_text_per_topic(spark, output, show_partition,
 
 
 def test_segments_read_back_in_offset_order(spark, output, configure):
-    configure({CHUNK_ROWS.key: 8})
+    configure({ONE_TASK_BYTES.key: -1, CHUNK_ROWS.key: 8})
     log = log_of(spark, [record(n * 7 % 30, created_at=at(-n)) for n in range(30)])
     maintenance.write_in_order(log, output)
     files = list(Path(output).glob("topic=t/partition_no=0/segment=*/*.parquet"))
     assert len(files) == len({path.parent for path in files}) > 1
     read_back = [pq.ParquetFile(path).read()["log_offset"].to_pylist() for path in sorted(files)]
     assert sum(read_back, []) == list(range(30))
+
+
+@pytest.mark.parametrize(
+    ("positions", "expected"),
+    [
+        ((20, 50), (80, 60, "catching_up", 3.0)),
+        ((20, 30), (80, 80, "steady", None)),
+        ((None, 5), (100, 105, "falling_behind", None)),
+        ((20, 200), (80, 0, "caught_up", 0.0)),
+    ],
+)
+def test_the_time_to_catch_up_follows_the_recent_gain(spark, positions, expected):
+    log = log_of(spark, [record(0), record(99, created_at=at(0)), record(109, created_at=at(1))])
+    estimate = lag.catch_up_times(log, commits_of(spark, *positions), timedelta(seconds=1))
+    assert rows_of(estimate) == [("g", "t", 0, *expected)]
+
+
+def test_savings_count_superseded_and_deleted_keys(spark):
+    savings = changelog.compaction_savings(price_log(spark, record(8, "a", None), record(9)))
+    assert rows_of(savings) == [("t", 0, 9, 2, 1, 25, 6, 0.76)]
+
+
+def test_a_reset_can_be_limited_to_a_group_and_topics(spark):
+    log, commits = log_of(spark, map(record, range(5))), commits_of(spark, 2)
+    for scope, moved in (({"group_id": "g"}, 1), ({"group_id": ""}, 0), ({"topics": ["u"]}, 0)):
+        assert recovery.reset_bookmarks(log, commits, Reset("latest"), **scope).count() == moved

@@ -34,7 +34,8 @@ def course():
 
 
 def published(spark, sink, topic):
-    return read_topics(spark, sink.output, topic, schema=f"{MESSAGE}, record_id long, reason string")
+    schema = f"{MESSAGE}, record_id long, reason string"
+    return read_topics(spark, sink.output, topic, schema=schema)
 
 
 @pytest.fixture

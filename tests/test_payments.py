@@ -84,6 +84,15 @@ def test_good_and_dead_letters_together_hold_each_record_once(spark, inbox, sink
     assert routed(spark, sink.output) == list(enumerate(targets))
 
 
+def test_repaired_dead_letters_are_sent_on_once(spark, tmp_path, inbox, sink):
+    inbox.run(lambda log: split_payments(log, sink), [*BLOCKED, payment(5, "'7'")])
+    resent, unquote = str(tmp_path / "resent"), "replace(msg_value, chr(39))"
+    for _ in range(2):
+        still_dead = recovery.redrive(spark, sink.output, resent, unquote)
+        assert rows_of(still_dead, "log_offset", "msg_value") == [(2, "POISON")]
+        assert rows_of(read_topics(spark, resent)) == [("payments", "a", '{"amount_cents": 7}')]
+
+
 def test_batches_are_published_whole_or_not_at_all(spark, output):
     rows = [payment(0, 1), payment(1, 2, producer_id=1), payment(2, None, producer_id=1)]
     log = frame(spark, "topic_log", rows)

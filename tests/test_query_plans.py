@@ -13,7 +13,9 @@ def plan_of(spark, data_root):
     return lambda name: physical_plan(plans.by_name()[name](spark, str(data_root / "sf0.001")))
 
 
-@pytest.mark.parametrize("name", ["parking_count", "word_count", "current_vitals", "latest_per_key"])
+@pytest.mark.parametrize(
+    "name", ["parking_count", "word_count", "current_vitals", "latest_per_key"]
+)
 def test_aggregates_stay_in_the_jvm_and_reduce_before_the_shuffle(plan_of, name):
     plan = plan_of(name)
     assert "partial_" in plan

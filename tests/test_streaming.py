@@ -13,6 +13,7 @@ from logweir.sources.topics import MESSAGE, STORED_RECORD, read_topics
 from logweir.streaming import broker, subscriptions
 from logweir.streaming.counts import count_words
 from logweir.streaming.files import ingest_lines
+from logweir.streaming.lag import monitor_lag, read_lag
 from logweir.streaming.replay import Replay
 from logweir.streaming.sink import drain, latest_updates
 from tests.helpers import Inbox, at, crash, frame, record, rows_of, run_sql, values_of
@@ -68,6 +69,19 @@ def test_a_subscription_from_latest_keeps_its_first_starting_point(spark, log, s
     assert rows_of(received, "partition_no", "log_offset") == [(0, 2), (1, 0)]
 
 
+def test_live_lag_follows_records_and_commits_across_restarts(spark, tmp_path, log, sink):
+    commits = Inbox(spark, tmp_path, "offset_commits")
+
+    def lag_after(inbox, rows):
+        inbox.run(lambda _: monitor_lag(log.table.stream(), commits.table.stream(), sink), rows)
+        return values_of(read_lag(spark, sink.output), "offset_lag")
+
+    log.add([record(999)])
+    assert lag_after(commits, [("g", "t", 0, 200, at(1))]) == [800]
+    assert lag_after(commits, [("g", "t", 0, 1000, at(2)), ("g", "t", 0, 7, at(0))]) == [0]
+    assert lag_after(log, [record(1499)]) == [500]
+
+
 def test_a_drain_that_crashes_redoes_no_finished_batch(spark, sink):
     backlog = frame(spark, "topic_log", map(record, range(10)))
     assert rows_of(subscriptions.drain_backlog(backlog, sink, "t", 3, max_batches=1)) == [(0, 3, 3)]
