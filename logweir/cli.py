@@ -213,6 +213,8 @@ def _open(spark: SparkSession, name: str, options: dict, is_live: bool) -> DataF
         return Table(spark, _STATIC_INPUTS.get(name, name), location).read()
     if broker.is_address(location):
         return broker.stream(spark, name, location)
+    if location.endswith((".txt", ".tsv")):
+        return files.stream(spark, name, location, options["bytes_per_batch"])
     return Table(spark, name, location).stream(options["bytes_per_batch"])
 
 

@@ -15,4 +15,6 @@ def finite(number: Column) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """Read a finite decimal number. Unlike a cast, this refuses ``NaN``, ``1f`` and hex."""
-    return finite(F.when(text.rlike(_DECIMAL), text).try_cast("double"))
+    number = F.when(text.rlike(_DECIMAL), text).try_cast("double")
+    # Unlike `finite`, this mentions the number once, so the text is parsed once.
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))

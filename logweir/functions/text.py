@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 _DELIMITERS = r'\s.?!;:\-/,"'
 # The control characters that are not white space. They never make a word on their own.
 _CONTROLS = r"\x00-\x08\x0e-\x1f"
-_WORD = f"(?<![{_CONTROLS}])[{_CONTROLS}]*+[^{_DELIMITERS}]++"
+_GAP = f"[{_DELIMITERS}](?:[{_DELIMITERS}{_CONTROLS}]*[{_DELIMITERS}])?"
 _PADDING = "".join(map(chr, range(ord(" ") + 1)))
 
 
 def words(text: Column) -> Column:
     """The lower-cased words of a text, in order. Apostrophes, brackets and digits stay."""
-    return F.regexp_extract_all(F.lower(F.btrim(text, F.lit(_PADDING))), F.lit(_WORD), 0)
+    return F.array_remove(F.split(F.lower(F.btrim(text, F.lit(_PADDING))), _GAP), "")
 
 
 def or_null_text(text: Column) -> Column:

@@ -38,7 +38,7 @@ def publish(messages: DataFrame, output: str, partitions: int, order: Sequence[s
     bounds = None
     if Folder(spark, output).exists():
         bounds = reusable(partition_bounds(read_topics(spark, output, schema=STORED_RECORD)))
-    records = assign_offsets(place(messages, partitions, order), order, bounds)
+    records = assign_offsets(reusable(place(messages, partitions, order)), order, bounds)
     write_topics(records, output, append=True)
 
 

@@ -73,11 +73,12 @@ def commit_exposure(deliveries: DataFrame, commits: DataFrame) -> DataFrame:
     A stretch is the deliveries between two commits, all of which come again if the consumer dies
     just before the second. A commit covers what was received strictly before it.
     """
-    saves = commits.where(F.col("next_offset").isNotNull())
-    timeline = union_all(
-        deliveries.select(*GROUP_PARTITION, *_ARRIVAL, "process_ms"),
-        saves.select(*GROUP_PARTITION, F.col("committed_at").alias("received_at")).distinct(),
+    saves = reusable(
+        commits.where(F.col("next_offset").isNotNull())
+        .select(*GROUP_PARTITION, F.col("committed_at").alias("received_at"))
+        .distinct()
     )
+    timeline = union_all(deliveries.select(*GROUP_PARTITION, *_ARRIVAL, "process_ms"), saves)
     is_commit = F.col("delivery_id").isNull()
     return (
         in_order(timeline, GROUP_PARTITION, _ARRIVAL)

@@ -10,6 +10,7 @@ from logweir.operators.basics import latest, union_all
 from logweir.operators.offsets import GROUP_PARTITION, bookmarks, partition_bounds
 from logweir.operators.ordered import in_order, last_known, previous, running_max
 from logweir.operators.records import PARTITION, RECORD
+from logweir.sources.intermediate import reusable
 
 
 def consumer_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def lag_history(log: DataFrame, commits: DataFrame) -> DataFrame:
     Commits and log rows are merged into one timeline per partition, where a running maximum
     gives the end. The log is therefore shuffled once, however many groups read it.
     """
-    samples = (
+    samples = reusable(
         commits.where(F.col("next_offset").isNotNull())
         .groupBy(*GROUP_PARTITION, F.col("committed_at").alias("time"))
         .agg(F.max("next_offset").alias("current_offset"))

@@ -98,7 +98,7 @@ class OrderedGroups:
     def add(self, **folds: Fold) -> OrderedGroups:
         """Add a column per fold. A later call may use the columns of an earlier one."""
         chunk = ["_chunk"] if self._is_cut else []
-        window = Window.partitionBy(*self._keys, *chunk).orderBy(*self._order)
+        window = Window.partitionBy(*chunk, *self._keys).orderBy(*self._order)
         carried = {name: f"_carried_{name}" for name in folds}
         if self._is_cut:
             rows = self._carry({carried[name]: fold for name, fold in folds.items()})
@@ -119,7 +119,7 @@ class OrderedGroups:
 
     def _carry(self, folds: dict[str, Fold]) -> DataFrame:
         """Give each row of a cut group the folds of all earlier chunks of that group."""
-        chunk = [*self._keys, "_chunk"]
+        chunk = ["_chunk", *self._keys]
         position = _position(self._order)
         summaries = (
             self._rows.where("_in_cut_group")
@@ -151,7 +151,7 @@ def in_order(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column])
         return OrderedGroups(rows, by, order, False)
     group = F.xxhash64(F.lit(0), *by)
     position = _position(order)
-    cuts, most = _find_cuts(rows.select(group.alias("_group"), position.alias("_position")))
+    cuts, most = _find_cuts(rows, group, position)
     if not most:
         return OrderedGroups(rows, by, order, False)
 
@@ -171,13 +171,14 @@ def _position(order: Sequence[str | Column]) -> Column:
     return F.struct(*(column.alias(f"_{index}") for index, column in enumerate(columns)))
 
 
-def _find_cuts(positions: DataFrame) -> tuple[DataFrame | None, int]:
+def _find_cuts(rows: DataFrame, group: Column, position: Column) -> tuple[DataFrame | None, int]:
     """The sorted cut positions of each large group, and the most cuts that any group has."""
-    spark = positions.sparkSession
+    spark = rows.sparkSession
     chunk_rows = CHUNK_ROWS.of(spark)
     step = min(_SAMPLES_PER_CHUNK, chunk_rows)
     sample = (
-        positions.sample(step / chunk_rows, seed=0)
+        rows.sample(step / chunk_rows, seed=0)
+        .select(group.alias("_group"), position.alias("_position"))
         .withColumn("_draw", F.xxhash64("_group", "_position"))
         # Thinning in two steps keeps the last task's input bounded too.
         .repartition(math.isqrt(spark.sparkContext.defaultParallelism), "_draw")

@@ -19,23 +19,21 @@ _FIELD_COUNT = 2 + len(_NUMBERS)
 def parse_positions(lines: DataFrame) -> DataFrame:
     """Type the lines that have all fields. A field that cannot be read is null."""
     fields = F.col("fields")
-    positions = (
-        lines.where(_is_complete())
-        .select("record_id", F.split("msg_value", "\t", _FIELD_COUNT + 1).alias("fields"))
-        .select(
-            "record_id",
-            F.get(fields, 0).alias("vehicle_id"),
-            parse_iso(F.get(fields, 1)).alias("observed_at"),
-            *(parse_decimal(F.get(fields, at)).alias(name) for at, name in enumerate(_NUMBERS, 2)),
-        )
+    positions = lines.withColumn("fields", _fields()).select(
+        "record_id",
+        F.get(fields, 0).alias("vehicle_id"),
+        parse_iso(F.get(fields, 1)).alias("observed_at"),
+        *(parse_decimal(F.get(fields, at)).alias(name) for at, name in enumerate(_NUMBERS, 2)),
+        _is_complete(fields).alias("is_complete"),
     )
-    return computed_once(positions, "speed", "longitude", "latitude")
+    positions = computed_once(positions, "speed", "longitude", "latitude", "is_complete")
+    return positions.where("is_complete").drop("is_complete")
 
 
 def incomplete_lines(lines: DataFrame) -> DataFrame:
     """The lines that `parse_positions` leaves out, unchanged and with a ``reason``."""
     reason = F.when(F.col("msg_value").isNull(), "null_value").otherwise("too_few_fields")
-    return lines.where(~_is_complete()).withColumn("reason", reason)
+    return lines.where(~_is_complete(_fields())).withColumn("reason", reason)
 
 
 def parked(positions: DataFrame, parked_below: float = PARKED_BELOW) -> DataFrame:
@@ -115,9 +113,12 @@ def stays(
     )
 
 
-def _is_complete() -> Column:
-    enough_tabs = F.col("msg_value").rlike(rf"\A(?:[^\t]*+\t){{{_FIELD_COUNT - 1}}}")
-    return F.coalesce(enough_tabs, F.lit(False))
+def _fields() -> Column:
+    return F.split("msg_value", "\t", _FIELD_COUNT + 1)
+
+
+def _is_complete(fields: Column) -> Column:
+    return F.get(fields, _FIELD_COUNT - 1).isNotNull()
 
 
 def _is_on_globe() -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.text import or_null_text
 from logweir.operators.ordered import in_order, row_number
+from logweir.sources.intermediate import reusable
 
 PARTITION = ("topic", "partition_no")
 RECORD = (*PARTITION, "log_offset")
@@ -64,7 +65,7 @@ def replay_positions(log: DataFrame) -> DataFrame:
     """
     records = data_records(log).select(*RECORD, "created_at", "msg_key", "msg_value")
     by_time = in_order(records, [], ["created_at", *RECORD]).add(overall_position=row_number())
-    by_offset = in_order(by_time.rows(), PARTITION, ["log_offset"])
+    by_offset = in_order(reusable(by_time.rows()), PARTITION, ["log_offset"])
     return by_offset.add(partition_position=row_number()).rows(chunk_as="segment")
 
 

@@ -29,7 +29,7 @@ def geohash_cells(spark: SparkSession, data_dir: str, precision: int = 7) -> Dat
 
 def parking_count(spark: SparkSession, data_dir: str, precision: int = 7) -> DataFrame:
     """How often each vehicle was seen parked in each cell."""
-    return parking.parking_counts(_positions(spark, data_dir), precision)
+    return parking.parking_counts(_positions(spark, data_dir), precision=precision)
 
 
 def frequent_parking_top(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:

@@ -37,3 +37,8 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     """Start a session with the recommended settings. Any other session works too."""
     builder = SparkSession.builder.appName("logweir").config(map=_DEFAULTS | (conf or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def replay_batch_bytes(spark: SparkSession) -> int:
+    """How much of an archive this cluster takes in one micro-batch."""
+    return REPLAY_BYTES_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism

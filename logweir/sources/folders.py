@@ -25,8 +25,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
-    def is_file(self) -> bool:
-        return self._files.isFile(self._handle)
+    def stream_path(self) -> str:
+        """This path for a file stream, which takes a folder or a pattern but no plain file name."""
+        parent, slash, name = self.path.rpartition("/")
+        return f"{parent}{slash}{{{name}}}" if self._files.isFile(self._handle) else self.path
 
     def size(self) -> int:
         """The bytes stored at or below this path."""

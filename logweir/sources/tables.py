@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from logweir.session import replay_batch_bytes
 from logweir.sources.folders import Folder
 
 SCHEMAS = {
@@ -44,8 +45,13 @@ SCHEMAS = {
     "customer": "c_custkey bigint, c_name string",
 }
 
-# Tables that cost far more to parse than to read.
-_PARSE_HEAVY = {"documents", "gps_lines", "device_events", "user_frames"}
+# Tables that cost far more to parse than to read, each with its id and its content.
+_PARSE_HEAVY = {
+    "documents": ("doc_id", "text"),
+    "gps_lines": ("record_id", "msg_value"),
+    "device_events": ("record_id", "msg_value"),
+    "user_frames": ("record_id", "frame_bytes"),
+}
 _ROW_GROUP_BYTES = 128 * 2**20
 
 
@@ -76,17 +82,14 @@ class Table:
         reader = self.spark.readStream.schema(topic_last)
         if bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-        path = self.path
-        if Folder(self.spark, path).is_file():
-            # The file source accepts a folder or a pattern, but not a plain file name.
-            parent, slash, name = path.rpartition("/")
-            path = f"{parent}{slash}{{{name}}}"
+        path = Folder(self.spark, self.path).stream_path()
         return self._spread(reader.parquet(path).select(*schema.names))
 
     def _spread(self, rows: DataFrame) -> DataFrame:
-        """Let all cores parse a table so small that a single task would read it."""
-        if self.name in _PARSE_HEAVY and self.size() < _ROW_GROUP_BYTES:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, rows.columns[0])
+        """Let all cores parse a table that may have row groups for less than half of them."""
+        cores = self.spark.sparkContext.defaultParallelism
+        if self.name in _PARSE_HEAVY and self.size() < _ROW_GROUP_BYTES * cores / 2:
+            return rows.repartition(cores, *_PARSE_HEAVY[self.name])
         return rows
 
 
@@ -101,5 +104,5 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Stream ``<data_dir>/<name>.parquet`` by its declared schema, in no particular order."""
-    return Table.within(spark, data_dir, name).stream()
+    """Stream ``<data_dir>/<name>.parquet`` in no particular order, in bounded batches."""
+    return Table.within(spark, data_dir, name).stream(replay_batch_bytes(spark))

@@ -1,38 +1,22 @@
-"""Live device monitors, which raise alarms about silence and survive restarts.
-
-A device's state is its last heartbeat and its status, with a timer for the next alarm. Before
-the shuffle, heartbeats that follow each other closely are merged into spells. The more a device
-sends, the fewer spells that leaves, so a chatty device does not swamp the task that holds it.
-"""
+"""Live device monitors, which raise alarms about silence and survive restarts."""
 
 import logging
-from collections.abc import Iterator
 from datetime import datetime, timedelta
-from functools import partial
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from logweir.functions.times import from_micros, from_millis, millis
+from logweir.functions.times import from_millis
 from logweir.operators import liveness
-from logweir.operators.liveness import SilenceRules
 from logweir.operators.records import as_records, json_value
 from logweir.sources.topics import MESSAGE, read_topics
+from logweir.streaming.silence import status_changes
 from logweir.streaming.sink import Sink, finished_batches
 
 _log = logging.getLogger(__name__)
 
-_SPELL = "device_id string, first_ms bigint, last_ms bigint"
-_GAP = "device_id string, last_ms bigint, until_ms bigint, next_ms bigint, reported int"
-_GAP_COLUMNS = pd.Index(field.split()[0] for field in _GAP.split(","))
-_STATE = "last_ms bigint, status string"
 _EVENT = f"{MESSAGE}, event_at timestamp_ntz, status string, last_seen timestamp_ntz"
-_BLOCK_BYTES = 32 * 2**20
 
 
 def monitor_devices(
@@ -80,35 +64,6 @@ def escalate_silence(
     return _publish(events, sink, topic, json_value(*events.columns), wall_clock)
 
 
-def status_changes(
-    heartbeats: DataFrame,
-    rules: SilenceRules,
-    wall_clock: bool = False,
-    lateness: timedelta = timedelta(0),
-) -> DataFrame:
-    """The stream of events that `liveness.transitions` gives for a stored table.
-
-    By default time is ``arrived_at`` and advances only with the input. That can be replayed, but
-    a fleet that falls silent all at once raises no alarm. Alarms wait for ``lateness``, and a
-    heartbeat that trails the newest one by more than that is ignored. With ``wall_clock``, a
-    heartbeat counts when it is read, and alarms are raised without any further input.
-    """
-    time = from_micros(F.unix_micros(F.current_timestamp())) if wall_clock else F.col("arrived_at")
-    merge = partial(_merge_blocks, millis(rules.tolerated))
-    spells = liveness.beats(heartbeats, time).mapInArrow(merge, _SPELL)
-    timers = GroupStateTimeout.ProcessingTimeTimeout
-    if not wall_clock:
-        timers = GroupStateTimeout.EventTimeTimeout
-        # Spark drops rows at the watermark, so it trails by 1 ms to let equal times through.
-        spells = spells.withColumn("heard_at", F.timestamp_millis("last_ms")).withWatermark(
-            "heard_at", f"{millis(lateness) + 1} milliseconds"
-        )
-    gaps = spells.groupBy("device_id").applyInPandasWithState(
-        partial(_watch_device, rules, wall_clock), _GAP, _STATE, "append", timers
-    )
-    return liveness.silence_events(gaps, rules, reported=F.col("reported"))
-
-
 def read_events(spark: SparkSession, output: str) -> DataFrame:
     """The events that a monitor has published."""
     records = read_topics(spark, output, schema=_EVENT)
@@ -165,77 +120,3 @@ def _publish(
 def _state_columns() -> list[Column]:
     last_seen = from_millis(F.col("value.groupState.last_ms")).alias("last_seen")
     return [F.col("key.device_id"), last_seen, F.col("value.groupState.status")]
-
-
-def _merge_blocks(tolerated_ms: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn one task's heartbeats into spells, a block of bounded size at a time."""
-    block, size = [], 0
-    for batch in batches:
-        block.append(batch)
-        size += batch.nbytes
-        if size >= _BLOCK_BYTES:
-            yield _spells(pa.concat_batches(block), tolerated_ms)
-            block, size = [], 0
-    if size:
-        yield _spells(pa.concat_batches(block), tolerated_ms)
-
-
-def _spells(beats: pa.RecordBatch, tolerated_ms: int) -> pa.RecordBatch:
-    devices = beats["device_id"].dictionary_encode().indices.to_numpy()
-    times = beats["at_ms"].to_numpy()
-    order = np.lexsort((times, devices))
-    breaks = (np.diff(devices[order]) != 0) | (np.diff(times[order]) > tolerated_ms)
-    first, last = order[np.r_[True, breaks]], order[np.r_[breaks, True]]
-    columns = [beats["device_id"].take(first), times[first], times[last]]
-    return pa.record_batch(columns, names=["device_id", "first_ms", "last_ms"])
-
-
-def _joined_spells(chunks: Iterator[pd.DataFrame], tolerated_ms: int) -> list[tuple[int, int]]:
-    """Join up the overlapping spells that different tasks found for one device."""
-    first = last = np.empty(0, np.int64)
-    for chunk in chunks:
-        # Starts and ends can be sorted apart: a gap is where the n-th end precedes the next start.
-        first = np.sort(np.concatenate([first, chunk["first_ms"].to_numpy()]))
-        last = np.sort(np.concatenate([last, chunk["last_ms"].to_numpy()]))
-        breaks = first[1:] - last[:-1] > tolerated_ms
-        first, last = first[np.r_[True, breaks]], last[np.r_[breaks, True]]
-    return list(zip(first.tolist(), last.tolist()))
-
-
-def _watch_device(
-    rules: SilenceRules,
-    wall_clock: bool,
-    key: tuple[str],
-    chunks: Iterator[pd.DataFrame],
-    state: GroupState,
-) -> Iterator[pd.DataFrame]:
-    """Report the silences that new spells end or that a timer finds, and set the next timer."""
-    statuses, tolerated_ms = [rules.recovered, *rules.alarms], millis(rules.tolerated)
-    last_ms, status = state.getOption or (None, rules.recovered)
-    reported = statuses.index(status)
-    now = state.getCurrentProcessingTimeMs() if wall_clock else state.getCurrentWatermarkMs() + 1
-
-    gaps = []
-    if state.hasTimedOut:
-        gaps.append((*key, last_ms, now, None, reported))
-        reported = sum(rules.due_ms(last_ms, alarm) < now for alarm in rules.alarms)
-    else:
-        for first, last in _joined_spells(chunks, tolerated_ms):
-            if last_ms is not None and last <= last_ms:
-                continue
-            if reported:
-                # An alarm cannot be taken back, so even a late heartbeat ends it afterwards.
-                first = max(first, rules.due_ms(last_ms, statuses[reported]) + 1)
-            if rules.announce_new if last_ms is None else first - last_ms > tolerated_ms:
-                gaps.append((*key, last_ms, first, first, reported))
-            last_ms, reported = max(first, last), 0
-
-    state.update((last_ms, statuses[reported]))
-    if reported < len(rules.alarms):
-        due = max(rules.due_ms(last_ms, statuses[reported + 1]), now)
-        if wall_clock:
-            state.setTimeoutDuration(max(due - now, 1))
-        else:
-            state.setTimeoutTimestamp(max(due - 1, 1))
-    if gaps:
-        yield pd.DataFrame(gaps, columns=_GAP_COLUMNS, dtype=object)

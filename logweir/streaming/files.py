@@ -1,21 +1,47 @@
-"""Loading text files into a topic as they appear."""
+"""Reading text files line by line as they appear."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.operators.records import as_records
+from logweir.operators.records import as_records, split_key_value
+from logweir.sources.folders import Folder
 from logweir.streaming.sink import Sink
 
+# The standard tables whose rows can be plain lines, each with its id and its content.
+_LINE_TABLES = {"documents": ("doc_id", "text"), "gps_lines": ("record_id", "msg_value")}
+
 
 def ingest_lines(
     spark: SparkSession,
     folder: str,
     sink: Sink,
     topic: str = "gps-locations",
+    separator: str | None = None,
+    null_marker: str = "NULL",
     bytes_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Append every line of the folder's UTF-8 files as an unkeyed record, each file once."""
+    """Append every line of the folder's UTF-8 files to a topic, each file once.
+
+    The records have no key, unless a ``separator`` splits one off as in `split_key_value`.
+    """
+    lines = _lines(spark, folder, bytes_per_batch)
+    if separator is None:
+        return sink.append(as_records(lines, topic, F.lit(None), F.col("raw_line")))
+    return sink.append(split_key_value(lines, topic, separator, null_marker).drop("raw_line"))
+
+
+def stream(
+    spark: SparkSession, table: str, pattern: str, bytes_per_batch: int | None = None
+) -> DataFrame:
+    """Stream text files as ``documents`` or ``gps_lines``, for the counting jobs. Ids are null."""
+    if table not in _LINE_TABLES:
+        raise ValueError(f"{table} cannot be read from plain text")
+    lines = _lines(spark, pattern, bytes_per_batch)
+    return lines.select(F.lit(None).cast("bigint"), "raw_line").toDF(*_LINE_TABLES[table])
+
+
+def _lines(spark: SparkSession, path: str, bytes_per_batch: int | None) -> DataFrame:
     limit = {"maxBytesPerTrigger": bytes_per_batch} if bytes_per_batch else {}
-    lines = spark.readStream.options(**limit).text(folder)
-    return sink.append(as_records(lines, topic, F.lit(None), F.col("value")))
+    reader = spark.readStream.options(**limit)
+    return reader.text(Folder(spark, path).stream_path()).toDF("raw_line")

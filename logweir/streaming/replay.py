@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logweir.functions.times import epoch_millis
 from logweir.operators.basics import union_all
-from logweir.session import REPLAY_BYTES_PER_CORE
+from logweir.session import replay_batch_bytes
 from logweir.sources.folders import Folder
 from logweir.sources.tables import SCHEMAS, Table
 from logweir.streaming.sink import Sink, drain, running
@@ -106,8 +106,7 @@ class Replay:
 
 def _even_cuts(tables: Sequence[Table]) -> list[float]:
     """The arrival times that divide the tables into batches of about the wanted size."""
-    spark = tables[0].spark
-    batch_bytes = REPLAY_BYTES_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism
+    batch_bytes = replay_batch_bytes(tables[0].spark)
     batches = math.ceil(sum(table.size() for table in tables) / batch_bytes)
     if batches <= 1:
         return []

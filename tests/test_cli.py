@@ -9,6 +9,7 @@ import pytest
 from logweir import cli
 from logweir.sources.schemas import Field
 from logweir.streaming import devices
+from logweir.streaming.sink import latest_updates
 from tests.helpers import Inbox, at, record, rows_of, values_of
 
 
@@ -38,6 +39,13 @@ def test_a_streaming_job_takes_its_settings_from_options(spark, tmp_path, sink):
     assert events == [(at(4), "OFFLINE"), (at(9), "ONLINE")]
 
 
+def test_words_are_counted_straight_from_a_text_file(spark, tmp_path, sink):
+    (tmp_path / "poem.txt").write_text("Row, row,\nrow!")
+    locations = ["--output", sink.output, "--checkpoint", sink.checkpoint]
+    cli.main(["count-words", "--documents", str(tmp_path / "poem.txt"), *locations], spark)
+    assert rows_of(latest_updates(spark, sink.output)) == [("stream-output", "row", "3")]
+
+
 def test_a_batch_job_takes_its_settings_from_options(spark, tmp_path, output):
     log, commits = Inbox(spark, tmp_path, "topic_log"), Inbox(spark, tmp_path, "offset_commits")
     log.add(map(record, range(3, 9)))

@@ -54,6 +54,13 @@ def test_each_text_file_is_loaded_once_line_by_line(spark, tmp_path, sink):
     assert rows_of(read_topics(spark, sink.output)) == [("gps-locations", None, s) for s in lines]
 
 
+def test_a_separator_gives_loaded_lines_a_key(spark, tmp_path, sink):
+    (tmp_path / "prices.txt").write_text("a=1\nb=NULL\nc\n")
+    drain(ingest_lines(spark, str(tmp_path / "*.txt"), sink, "t", separator="="))
+    expected = [("t", "a", "1"), ("t", "b", None), ("t-dlq", None, "c")]
+    assert rows_of(read_topics(spark, sink.output)) == expected
+
+
 def test_a_topic_without_a_handler_is_refused_by_name(log, sink):
     with pytest.raises(ValueError, match="no handler for topic audit"):
         subscriptions.handle_events(log.table.stream(), sink, ["user-events", "audit"])
