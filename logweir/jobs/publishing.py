@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logweir.operators import frames
+from logweir.operators.basics import no_rows
 from logweir.operators.joins import lookup
 from logweir.operators.offsets import partition_bounds
 from logweir.operators.payments import batch_verdicts, validate
@@ -144,5 +145,5 @@ def payment_verdicts(spark: SparkSession, output: str) -> DataFrame:
 
 def _read_commits(spark: SparkSession, output: str, part: str, schema: str) -> DataFrame:
     if not Folder(spark, output).numbered("commit="):
-        return spark.createDataFrame([], schema)
+        return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(f"{output}/commit=*/{part}")

@@ -4,8 +4,9 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logweir.functions.times import instant
 
@@ -15,6 +16,11 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table, which the optimizer knows to be empty."""
+    return spark.range(0).to(StructType.fromDDL(schema)).limit(0)
+
+
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each group's first row. As an aggregate, it reduces a hot group before the shuffle."""
     return _one_per_group(rows, keys, order, F.min_by)

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.operators.basics import last_per_group
+from logweir.operators.basics import last_per_group, no_rows
 from logweir.sources.folders import Folder
 
 
@@ -34,7 +34,7 @@ class BatchTable:
         folders = [self._folder] if batches is None else map(self._batch, batches)
         paths = [folder.path for folder in folders if folder.exists()]
         if not paths:
-            return self._spark.createDataFrame([], self._schema).limit(0)
+            return no_rows(self._spark, self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._folder.path)
         return reader.parquet(*paths)
 

@@ -1,23 +1,31 @@
-"""Noticing records that no consumer receives in time, by joining two live streams."""
+"""Noticing records that no consumer receives in time, by matching two live streams.
+
+A stream-stream join would keep every delivery of a record under one state key. Here both streams
+go into one aggregate instead, which reduces redeliveries before the shuffle. Time is divided into
+windows that are two deadlines long and overlap by half. A record that was created in a window's
+first half is due in its second, so two deliveries settle the matter: the last one of the first
+half, and the first one of the second.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.functions.times import event_time, floor_div, from_micros, interval, millis
+from logweir.functions.times import event_time, from_micros, interval, millis
 from logweir.operators.basics import union_all
 from logweir.operators.records import data_records, of_topics
 from logweir.sources.folders import Folder
 from logweir.sources.topics import read_topics
-from logweir.streaming.sink import Sink, finished_batches
+from logweir.streaming.sink import Sink, finished_batches, read_state
 
+_PLACE = ("log_offset", "partition_no")
 _OVERDUE = """
     topic string, partition_no int, log_offset bigint, msg_value string, due_at timestamp_ntz"""
-# The event-time column on each side of the join.
-_TIMES = {"left": "created", "right": "received"}
-_DEADLINES_PER_SLOT = 10
+# The aggregates of `_overdue`, which Spark's state keeps in this order but without their names.
+_PENDING = "struct<created: timestamp, msg_value: string, early: timestamp, late: timestamp>"
+_PROGRESS = "records_until timestamp, deliveries_until timestamp"
 
 
 def flag_overdue(
@@ -32,55 +40,28 @@ def flag_overdue(
 ) -> StreamingQuery:
     """Publish the records of a topic that a group did not receive within ``deadline``.
 
-    A record is decided once both streams have moved past its deadline by ``lateness``. A stream
-    that is idle or has ended does not move, so ``clock_ticks`` can vouch for it: each ``tick_at``
-    promises that both streams are complete up to that time.
+    A record is decided at the latest when both streams are two deadlines and ``lateness`` past
+    its creation. A stream that is idle or has ended does not move, so ``clock_ticks`` can vouch
+    for it: each ``tick_at`` promises that both streams are complete up to that time.
     """
     progress = _progress_before_restart(topic_log.sparkSession, sink.checkpoint)
     if clock_ticks is not None:
-        both = dict.fromkeys(_TIMES.values(), event_time(F.col("tick_at")))
-        progress = progress.unionByName(clock_ticks.withColumns(both).select(*both))
-
-    def watermarked(rows: DataFrame, time: str) -> DataFrame:
-        """Progress enters a stream as a row without an offset, which only moves its clock."""
-        with_ticks = union_all(rows, progress.select(time).dropna())
-        return with_ticks.withWatermark(time, f"{millis(lateness) + 1} milliseconds")
-
-    def key(time: Column) -> Column:
-        """The record and a time slot, which spreads out a record that is redelivered without end.
-
-        It is one struct because, given plain columns, Catalyst would turn a batch that has only
-        ticks on one side into a filter that empties the other.
-        """
-        slot = floor_div(F.unix_millis(time), _DEADLINES_PER_SLOT * millis(deadline) + 1)
-        return F.struct("partition_no", "log_offset", slot.alias("slot"))
-
-    created, received = F.col("created"), F.col("received")
-    tasks = data_records(topic_log, topic).select(
-        "partition_no", "log_offset", "msg_value", event_time(F.col("created_at")).alias("created")
-    )
-    receipts = (
-        of_topics(deliveries, topic)
-        .where(F.col("group_id") == group_id)
-        .select("partition_no", "log_offset", event_time(F.col("received_at")).alias("received"))
-    )
-    keys = F.array_distinct(F.array(key(received), key(received - interval(deadline))))
-    tasks = watermarked(tasks, "created").withColumn("task", key(created))
-    receipts = watermarked(receipts, "received").select(received, F.explode(keys).alias("receipt"))
-
-    in_time = [received >= created, received <= created + interval(deadline)]
-    matched = tasks.join(receipts, [F.col("task") == F.col("receipt"), *in_time], "left")
-    # One condition over both sides, so that the ticks are not filtered out before the watermark.
-    is_overdue = F.when(received.isNull(), F.col("log_offset")).isNotNull()
-    return sink.append(
-        matched.where(is_overdue).select(
-            F.lit(f"{topic}-overdue").alias("topic"),
-            "partition_no",
-            "log_offset",
-            "msg_value",
-            (from_micros(F.unix_micros(created)) + interval(deadline)).alias("due_at"),
-        )
+        tick = event_time(F.col("tick_at"))
+        progress = union_all(progress, clock_ticks.select(tick, tick).toDF(*progress.columns))
+
+    def watermarked(rows: DataFrame, time: str, until: str) -> DataFrame:
+        """Progress enters a stream as rows that have nothing but a time."""
+        timed = rows.withColumn("at", event_time(F.col(time)))
+        ticks = progress.select(F.col(until).alias("at")).dropna()
+        return union_all(timed, ticks).withWatermark("at", f"{millis(lateness) + 1} milliseconds")
+
+    records = data_records(topic_log, topic).select(*_PLACE, "msg_value", "created_at")
+    to_group = of_topics(deliveries, topic).where(F.col("group_id") == group_id)
+    events = union_all(
+        watermarked(records, "created_at", "records_until"),
+        watermarked(to_group.select(*_PLACE, "received_at"), "received_at", "deliveries_until"),
     )
+    return sink.append(_overdue(events, deadline).withColumn("topic", F.lit(f"{topic}-overdue")))
 
 
 def read_overdue(spark: SparkSession, output: str) -> DataFrame:
@@ -88,8 +69,31 @@ def read_overdue(spark: SparkSession, output: str) -> DataFrame:
     return read_topics(spark, output, schema=_OVERDUE)
 
 
+def _overdue(events: DataFrame, deadline: timedelta) -> DataFrame:
+    at, half_ms = F.col("at"), millis(deadline)
+    window = F.window(at, f"{2 * half_ms} milliseconds", f"{half_ms} milliseconds")
+    is_early = at < F.col("window.start") + interval(deadline)
+    is_record, is_delivery = F.col("created_at").isNotNull(), F.col("received_at").isNotNull()
+    created = F.col("created")
+    in_time = (F.col("early") >= created) | (F.col("late") <= created + interval(deadline))
+    return (
+        events.withColumn("window", window)
+        .where(is_early | is_delivery)
+        .groupBy(*_PLACE, "window")
+        .agg(
+            F.max(F.when(is_record, at)).alias("created"),
+            F.max("msg_value").alias("msg_value"),
+            F.max(F.when(is_delivery & is_early, at)).alias("early"),
+            F.min(F.when(is_delivery & ~is_early, at)).alias("late"),
+        )
+        .where(created.isNotNull() & ~F.coalesce(in_time, F.lit(False)))
+        .withColumn("due_at", from_micros(F.unix_micros(created)) + interval(deadline))
+        .select(*_PLACE, "msg_value", "due_at")
+    )
+
+
 def _progress_before_restart(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """A stream that reminds a restarted join of the time which each side had reached.
+    """A stream that reminds a restarted job of the time which each input had reached.
 
     Spark saves only the lower of the two watermarks. Without the reminder, a stream that was
     ahead and is now quiet would hold back every decision.
@@ -97,8 +101,10 @@ def _progress_before_restart(spark: SparkSession, checkpoint: str) -> DataFrame:
     folder = Folder(spark, checkpoint) / "progress"
     folder.create()
     if finished_batches(spark, checkpoint):
-        for side, time in _TIMES.items():
-            waiting = spark.read.format("statestore").load(checkpoint, joinSide=side)
-            reached = waiting.select(F.max(f"value.{time}").alias(time))
-            reached.write.mode("append").parquet(folder.path)
-    return spark.readStream.schema("created timestamp, received timestamp").parquet(folder.path)
+        pending = F.col("value").cast(_PENDING)
+        reached = read_state(spark, checkpoint).select(
+            F.max(pending["created"]).alias("records_until"),
+            F.max(pending["early"]).alias("deliveries_until"),
+        )
+        reached.write.mode("append").parquet(folder.path)
+    return spark.readStream.schema(_PROGRESS).parquet(folder.path)

@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logweir.functions.times import from_millis
 from logweir.operators import liveness
+from logweir.operators.basics import no_rows
 from logweir.operators.records import as_records, json_value
 from logweir.sources.topics import MESSAGE, read_topics
 from logweir.streaming.silence import status_changes
-from logweir.streaming.sink import Sink, finished_batches
+from logweir.streaming.sink import Sink, finished_batches, read_state
 
 _log = logging.getLogger(__name__)
 
@@ -74,8 +75,8 @@ def saved_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Each device's ``last_seen`` and ``status`` as of the monitor's last finished batch."""
     finished = finished_batches(spark, checkpoint)
     if not finished:
-        return spark.createDataFrame([], "device_id string, last_seen timestamp_ntz, status string")
-    state = spark.read.format("statestore").load(checkpoint, batchId=finished[-1])
+        return no_rows(spark, "device_id string, last_seen timestamp_ntz, status string")
+    state = read_state(spark, checkpoint, batchId=finished[-1])
     return state.select(*_state_columns())
 
 
@@ -85,7 +86,7 @@ def state_changes(spark: SparkSession, checkpoint: str) -> DataFrame:
     if not finished:
         return saved_state(spark, checkpoint).select(F.lit(0).cast("bigint").alias("batch_no"), "*")
     batches = {"changeStartBatchId": finished[0], "changeEndBatchId": finished[-1]}
-    changes = spark.read.format("statestore").load(checkpoint, readChangeFeed=True, **batches)
+    changes = read_state(spark, checkpoint, readChangeFeed=True, **batches)
     return changes.select(F.col("batch_id").alias("batch_no"), *_state_columns())
 
 

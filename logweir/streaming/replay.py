@@ -25,33 +25,32 @@ _ARRIVAL = {"topic_log": "created_at", "deliveries": "received_at"}
 
 
 class Feed:
-    """Numbered slices of rows, each hidden from a stream until it is released."""
+    """Loads of rows in numbered slices, each hidden from a stream until it is released."""
 
     def __init__(self, folder: Folder, schema: str):
         self._spark = folder.spark
         self._schema = schema
-        self._waiting = folder / "waiting"
+        self._folder = folder
+        self._load_no = max(folder.numbered("load-"), default=-1)
         self._released = folder / "released"
         self._released.create()
 
-    def is_filled(self) -> bool:
-        return self._waiting.exists()
-
     def fill(self, rows: DataFrame, slice_no: Column) -> None:
-        """Write all slices in one pass."""
-        with self._waiting.staged() as attempt:
+        """Write all slices of the next load in one pass."""
+        self._load_no += 1
+        with self._load().staged() as attempt:
             sliced = rows.select(*self.read().columns, slice_no.cast("bigint").alias("slice"))
             sliced.write.partitionBy("slice").parquet(attempt)
 
     def waiting(self) -> list[int]:
-        """The numbers of the slices that have rows and are still to be released."""
-        return self._waiting.numbered("slice=")
+        """The slices of the latest load that have rows and are still to be released."""
+        return self._load().numbered("slice=")
 
     def release(self, slice_no: int) -> None:
         """Let all files of a slice appear at once."""
-        name = f"slice={slice_no}"
-        if (self._waiting / name).exists():
-            (self._waiting / name).move_to(self._released / name)
+        files = self._load() / f"slice={slice_no}"
+        if files.exists():
+            files.move_to(self._released / f"{self._load_no}-{slice_no}")
 
     def stream(self) -> DataFrame:
         reader = self._spark.readStream.schema(self._schema)
@@ -62,6 +61,9 @@ class Feed:
         reader = self._spark.read.schema(self._schema)
         return reader.parquet(self._released.path, recursiveFileLookup=True)
 
+    def _load(self) -> Folder:
+        return self._folder / f"load-{self._load_no}"
+
 
 class Replay:
     """Whole tables as streams, in order of arrival and in batches sized to the cluster.

@@ -138,6 +138,13 @@ def finished_batches(spark: SparkSession, checkpoint: str) -> list[int]:
     return (Folder(spark, checkpoint) / "commits").numbered()
 
 
+def read_state(spark: SparkSession, checkpoint: str, **options: str | int) -> DataFrame:
+    """The state that a checkpoint holds, through Spark's ``statestore`` source."""
+    # The source needs the state coordinator, which a session starts only on first use of streams.
+    _ = spark.streams.active
+    return spark.read.format("statestore").load(checkpoint, **options)
+
+
 def latest_updates(spark: SparkSession, output: str) -> DataFrame:
     """The last record that `Sink.update` wrote for each topic and key."""
     updates = BatchTable(spark, output, MESSAGE).read()

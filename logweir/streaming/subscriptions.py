@@ -15,6 +15,7 @@ from logweir.operators.ordered import in_order, row_number
 from logweir.operators.records import PARTITION, RECORD, data_records, of_topics, route
 from logweir.sources.folders import Folder
 from logweir.sources.incremental import BatchTable, KeyedTable
+from logweir.sources.intermediate import reusable
 from logweir.sources.topics import STORED_RECORD
 from logweir.streaming.replay import Feed
 from logweir.streaming.sink import Sink, running
@@ -52,9 +53,7 @@ def subscribe(
     if start_after is not None:
         starts.append(partition_bounds(of_topics(start_after, *topics)), batch_no=0)
     if starts.has(0):
-        placed = lookup(records, starts.read(), PARTITION, spread_by="log_offset", how="left")
-        is_new = F.col("end_offset").isNull() | (F.col("log_offset") >= F.col("end_offset"))
-        records = placed.where(is_new).select(*records.columns)
+        records = _appended(records, starts.read())
     return sink.append(records)
 
 
@@ -73,21 +72,23 @@ def drain_backlog(
 ) -> DataFrame:
     """Work through a stored topic in offset order, at most ``batch_limit`` records at a time.
 
-    A file stream can cap files but not records, so the first run lays the backlog out in the
-    checkpoint folder, in slices of that size. A run ends after ``max_batches`` or when nothing
-    is left, and the next one goes on from there. Returns the records per batch so far.
+    A file stream can cap files but not records, so the backlog is first laid out in the checkpoint
+    folder, in slices of that size. A run ends after ``max_batches`` or when that backlog is done.
+    The next run goes on from there, or else takes on what has been appended since. Returns the
+    records per batch so far, and their running total.
     """
     if batch_limit < 1 or sink.every is not None:
         raise ValueError("a drain needs a positive batch limit and a sink without `every`")
     spark = topic_log.sparkSession
     feed = Feed(Folder(spark, f"{sink.checkpoint}/backlog"), STORED_RECORD)
-    if not feed.is_filled():
-        backlog = in_order(data_records(topic_log, topic), [], ["log_offset", "partition_no"])
-        numbered = backlog.add(number=row_number()).rows()
-        feed.fill(numbered, floor_div(F.col("number") - 1, batch_limit))
     with running(sink.kept_running().for_each_batch(feed.stream(), sink.store)) as catch_up:
         # The run before may have ended between releasing a slice and finishing its batch.
         catch_up()
+        if not feed.waiting():
+            done = reusable(partition_bounds(feed.read()))
+            backlog = _appended(data_records(topic_log, topic), done)
+            numbered = in_order(backlog, [], ["log_offset", "partition_no"]).add(n=row_number())
+            feed.fill(numbered.rows(), floor_div(F.col("n") - 1, batch_limit))
         for slice_no in feed.waiting()[:max_batches]:
             feed.release(slice_no)
             catch_up()
@@ -113,3 +114,10 @@ def mirror_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table of `mirror_topic`. Its rows and its ``changes`` have a ``deleted`` flag."""
     schema = f"{STORED_RECORD}, deleted boolean"
     return KeyedTable(spark, output, schema, keys=["msg_key", *PARTITION], version=["log_offset"])
+
+
+def _appended(records: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The records from each partition's ``end_offset`` on, and all those of other partitions."""
+    placed = lookup(records, bounds, PARTITION, spread_by="log_offset", how="left")
+    is_new = F.col("end_offset").isNull() | (F.col("log_offset") >= F.col("end_offset"))
+    return placed.where(is_new).select(*records.columns)

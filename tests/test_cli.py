@@ -2,7 +2,10 @@
 
 import json
 import re
+import subprocess
+import sys
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -39,6 +42,24 @@ def test_a_streaming_job_takes_its_settings_from_options(spark, tmp_path, sink):
     assert events == [(at(4), "OFFLINE"), (at(9), "ONLINE")]
 
 
+def test_a_monitor_resumes_in_a_new_process(spark, tmp_path, sink):
+    inbox = Inbox(spark, tmp_path, "heartbeats")
+    inbox.run(lambda beats: devices.monitor_heartbeats(beats, sink), [(1, "d", None, at(0))])
+    inbox.add([(2, "e", None, at(60))])
+    locations = [f"--{name}={getattr(sink, name)}" for name in ("output", "checkpoint")]
+    command = ["monitor-heartbeats", "--heartbeats", inbox.table.path, *locations]
+    finished = subprocess.run(
+        [sys.executable, "-m", "logweir", *command],
+        cwd=Path(cli.__file__).parents[1],
+        capture_output=True,
+        check=True,
+        timeout=300,
+    )
+    assert b"restored the state of 1 devices" in finished.stderr
+    events = rows_of(devices.read_events(spark, sink.output), "device_id", "event_at", "status")
+    assert events == [("d", at(25), "OFFLINE")]
+
+
 def test_words_are_counted_straight_from_a_text_file(spark, tmp_path, sink):
     (tmp_path / "poem.txt").write_text("Row, row,\nrow!")
     locations = ["--output", sink.output, "--checkpoint", sink.checkpoint]

@@ -100,6 +100,14 @@ def test_a_drain_that_crashes_redoes_no_finished_batch(spark, sink):
     assert written == [(offset, offset // 3) for offset in range(10)]
 
 
+def test_a_finished_drain_takes_on_what_was_appended_since(spark, sink):
+    for stored in (2, 2, 5):
+        log = frame(spark, "topic_log", map(record, range(stored)))
+        report = subscriptions.drain_backlog(log, sink, "t", 2)
+    assert rows_of(report) == [(0, 2, 2), (1, 2, 4), (2, 1, 5)]
+    assert values_of(subscriptions.drained(spark, sink.output), "log_offset") == list(range(5))
+
+
 def test_the_tasks_drain_in_ordered_quarters(spark, awkward_tables, both_plans):
     written = rows_of(stream_bounded_drain(spark, str(awkward_tables)))
     backlog = run_sql(
