@@ -23,8 +23,9 @@ def parse_json(text: Column) -> Column:
 
 def is_object(document: Column) -> Column:
     """Whether the parsed text was one well-formed JSON object and nothing else."""
-    opening, closing = (F.try_variant_get(document, f"$[{at}]", "bigint") for at in (0, 2))
-    return F.try_variant_get(document, "$[1]", "struct<>").isNotNull() & opening.eqNullSafe(closing)
+    opening, closing = (F.try_variant_get(document, f"$[{at}]", "variant") for at in (0, 2))
+    is_sealed = F.to_json(opening).eqNullSafe(F.to_json(closing))
+    return F.try_variant_get(document, "$[1]", "struct<>").isNotNull() & is_sealed
 
 
 def has_value(document: Column, path: str) -> Column:
@@ -43,7 +44,9 @@ def typed_field(document: Column, path: str, data_type: str) -> Column:
     if data_type == "double":
         is_number = found.isin("BIGINT", "DOUBLE") | found.startswith("DECIMAL")
         return F.when(is_number, finite(value.try_cast("double")))
-    return F.when(found == _VARIANT_TYPES[data_type], value.try_cast(data_type))
+    # Casting a variant builds an expression per value, which costs more than going through text.
+    source = value if data_type == "string" else F.to_json(value)
+    return F.when(found == _VARIANT_TYPES[data_type], source.try_cast(data_type))
 
 
 def _value(document: Column, path: str) -> Column:

@@ -5,16 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.operators.sampling import KeySample
 from logweir.session import BROADCAST_BYTES
-from logweir.sources.intermediate import fits_one_task
+from logweir.sources.intermediate import fits_one_task, materialize
 
-_SALTS = 32
+_STREAM_SALTS = 32
 _ROW_OVERHEAD_BYTES = 32
-_ADAPTIVE_SKEW_SETTINGS = (
-    "spark.sql.adaptive.enabled",
-    "spark.sql.adaptive.skewJoin.enabled",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin",
-)
 
 
 def lookup(
@@ -22,9 +18,10 @@ def lookup(
 ) -> DataFrame:
     """Join without sending a hot key's rows to one task.
 
-    The table is measured first, and broadcast if it is small. Otherwise both sides are shuffled.
-    Adaptive execution then splits hot keys where it can; in streams and in sessions that do not
-    allow it, every key is salted with a hash of the column ``spread_by`` of ``rows``.
+    The table is measured first, and broadcast if it is small. Otherwise both sides are shuffled,
+    and a hot key's rows are spread by their column ``spread_by`` over as many salts as they need.
+    Only the table's rows for those keys are copied. A stream cannot be sampled, so there every
+    key gets a fixed number of salts.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Measuring evaluates the table,
     so make it `reusable` if it is costly to compute.
@@ -34,12 +31,32 @@ def lookup(
     spark = rows.sparkSession
     if _measured_bytes(table) <= BROADCAST_BYTES.of(spark):
         return rows.join(F.broadcast(table), list(on), how)
-    adaptive = all(spark.conf.get(key).lower() == "true" for key in _ADAPTIVE_SKEW_SETTINGS)
-    if adaptive and not rows.isStreaming:
-        return rows.join(table.hint("merge"), list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    if rows.isStreaming:
+        rows, table = (side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in (rows, table))
+    else:
+        hot = _hot_keys(rows, on)
+        rows, table = (_with_salts(side, hot, on) for side in (rows, table))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), "_salts")).drop("_salts")
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return salted.join(copies.drop("_salts").hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys that need several ``_salts``. They are stored, so that both sides agree on them."""
+    sample = KeySample.of(rows)
+    counts = materialize(sample.rows.groupBy(*on).count())
+    share = F.col("count") / counts.select(F.sum("count")).scalar()
+    salts = F.ceil(F.least(F.col("count") / sample.per_chunk, share * sample.pieces))
+    return materialize(counts.select(*on, salts.alias("_salts")).where(F.col("_salts") > 1))
+
+
+def _with_salts(side: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A null key matches nothing, but it can be hot all the same."""
+    names = {name: f"_hot_{name}" for name in on}
+    same_key = [F.col(name).eqNullSafe(F.col(hot_name)) for name, hot_name in names.items()]
+    # Each hot key is more than one of `KeySample.pieces`, which bounds their number.
+    marked = side.join(F.broadcast(hot.withColumnsRenamed(names)), same_key, "left")
+    return marked.drop(*names.values()).fillna(1, ["_salts"])
 
 
 def _measured_bytes(table: DataFrame) -> int:

@@ -7,8 +7,7 @@ holds a large share of the rows. `OrderedGroups` gives the same results as that
 2. The window runs per group and chunk, so the rows are still shuffled only once.
 3. Each chunk is summarised, and what the earlier chunks add up to is carried into it.
 
-Small groups are never cut, and if there is no large one the plan is the plain window. The sample
-decides only where work is divided, so it has no effect on the result.
+Small groups are never cut, and if there is no large one the plan is the plain window.
 """
 
 from __future__ import annotations
@@ -17,15 +16,15 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from logweir.session import CHUNK_ROWS
+from logweir.operators.sampling import KeySample
 from logweir.sources.intermediate import fits_one_task, materialize
 
 # Bounds everything that is collected or broadcast here. Beyond it, chunks grow instead.
 _MAX_CUTS = 16_384
-_SAMPLES_PER_CHUNK = 16
 
 
 @dataclass(frozen=True)
@@ -174,26 +173,30 @@ def _position(order: Sequence[str | Column]) -> Column:
 def _find_cuts(rows: DataFrame, group: Column, position: Column) -> tuple[DataFrame | None, int]:
     """The sorted cut positions of each large group, and the most cuts that any group has."""
     spark = rows.sparkSession
-    chunk_rows = CHUNK_ROWS.of(spark)
-    step = min(_SAMPLES_PER_CHUNK, chunk_rows)
-    sample = (
-        rows.sample(step / chunk_rows, seed=0)
-        .select(group.alias("_group"), position.alias("_position"))
+    sample = KeySample.of(rows)
+    positions = (
+        sample.rows.select(group.alias("_group"), position.alias("_position"))
         .withColumn("_draw", F.xxhash64("_group", "_position"))
         # Thinning in two steps keeps the last task's input bounded too.
         .repartition(math.isqrt(spark.sparkContext.defaultParallelism), "_draw")
         .orderBy("_draw")
-        .limit(step * _MAX_CUTS)
+        .limit(sample.per_chunk * _MAX_CUTS)
     )
     rank = F.row_number().over(Window.partitionBy("_group").orderBy("_position"))
+    is_cut = F.col("_rank") % sample.per_chunk == 0
     cuts = (
-        sample.withColumn("_rank", rank)
-        .where(F.col("_rank") % step == 0)
-        .groupBy("_group")
-        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+        positions.withColumn("_rank", rank)
+        .groupBy(F.when(is_cut, F.col("_group")).alias("_group"))
+        .agg(
+            F.sort_array(F.collect_list(F.when(is_cut, F.col("_position")))).alias("_cuts"),
+            F.count("*").alias("_samples"),
+        )
     )
     # Fixed as values, because a retried task could draw another sample and disagree on chunks.
     fixed = cuts.toArrow()
-    if not fixed.num_rows:
+    cut_counts = pc.list_value_length(fixed["_cuts"]).to_numpy().astype(int)
+    is_hot = cut_counts * sample.per_chunk > fixed["_samples"].to_numpy().sum() / sample.pieces
+    if not is_hot.any():
         return None, 0
-    return spark.createDataFrame(fixed, cuts.schema), max(map(len, fixed["_cuts"]))
+    hot = spark.createDataFrame(fixed.filter(is_hot), cuts.schema)
+    return hot.drop("_samples"), int(cut_counts.max())

@@ -18,8 +18,10 @@ class Limit:
 
 # Stored tables up to this size get Spark's plain windows and joins, without a search for hot keys.
 ONE_TASK_BYTES = Limit("spark.logweir.oneTaskBytes", 4 * 2**20)
-# An ordered group with more rows than this is split over several tasks.
+# A key is split over several tasks only if it has more rows than this,
 CHUNK_ROWS = Limit("spark.logweir.chunkRows", 32_768)
+# and if this many keys of its size would be more than a task's fair share.
+KEYS_PER_TASK = Limit("spark.logweir.keysPerTask", 2)
 # A lookup table is broadcast only after it has been measured to be at most this large.
 BROADCAST_BYTES = Limit("spark.logweir.broadcastBytes", 64 * 2**20)
 # An archive is replayed in micro-batches of about this many stored bytes per core.

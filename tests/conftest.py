@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from logweir.session import BROADCAST_BYTES, CHUNK_ROWS, ONE_TASK_BYTES, build_session
+from logweir.session import BROADCAST_BYTES, build_session
 from logweir.streaming.sink import Sink
 from tests.awkward_tables import write_tables
+from tests.helpers import split_above
 
 
 @pytest.fixture(scope="session")
@@ -64,7 +65,7 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
 def both_plans(request, configure) -> None:
     """Run a test as usual, and again with the plans for data too large to sort or broadcast."""
     if request.param == "large_plan":
-        configure({ONE_TASK_BYTES.key: -1, CHUNK_ROWS.key: 2, BROADCAST_BYTES.key: -1})
+        configure(split_above(2) | {BROADCAST_BYTES.key: -1})
 
 
 @pytest.fixture

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from logweir.session import CHUNK_ROWS, KEYS_PER_TASK, ONE_TASK_BYTES
 from logweir.sources.tables import SCHEMAS, Table
 from logweir.streaming.sink import drain
 
@@ -50,6 +51,11 @@ def values_of(result: DataFrame, column: str) -> list:
     return [value for (value,) in rows_of(result, column)]
 
 
+def split_above(rows: int) -> dict[str, int]:
+    """Settings under which every key with more than so many rows counts as hot."""
+    return {ONE_TASK_BYTES.key: -1, CHUNK_ROWS.key: rows, KEYS_PER_TASK.key: 10**6}
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

@@ -9,9 +9,8 @@ import pytest
 from logweir.jobs import maintenance, publishing, recovery
 from logweir.operators import changelog, lag, offsets, records, retention, traffic, transactions
 from logweir.operators.offsets import Reset
-from logweir.session import CHUNK_ROWS, ONE_TASK_BYTES
 from logweir.sources.topics import STORED_RECORD, read_topics
-from tests.helpers import at, frame, record, rows_of, values_of
+from tests.helpers import at, frame, record, rows_of, split_above, values_of
 
 PRICES = ["a:10", "b:20", "a:11", "a:12", "b:21", "c:30", "c:31", "c:32"]
 
@@ -141,7 +140,7 @@ def test_export_writes_a_folder_of_text_per_topic(spark, output, show_partition,
 
 
 def test_segments_read_back_in_offset_order(spark, output, configure):
-    configure({ONE_TASK_BYTES.key: -1, CHUNK_ROWS.key: 8})
+    configure(split_above(8))
     log = log_of(spark, [record(n * 7 % 30, created_at=at(-n)) for n in range(30)])
     maintenance.write_in_order(log, output)
     files = list(Path(output).glob("topic=t/partition_no=0/segment=*/*.parquet"))

@@ -11,14 +11,13 @@ import pyarrow as pa
 import pytest
 
 from logweir import plans
-from logweir.session import BROADCAST_BYTES, CHUNK_ROWS, ONE_TASK_BYTES, REPLAY_BYTES_PER_CORE
-from tests.helpers import assert_same_rows, physical_plan, run_sql
+from logweir.session import BROADCAST_BYTES, REPLAY_BYTES_PER_CORE
+from tests.helpers import assert_same_rows, physical_plan, run_sql, split_above
 
 QUERIES = plans.by_name()
 # With these, groups are cut into chunks, joins are salted and archives replay in several batches.
 PLANS_FOR_LARGE_DATA = {
-    ONE_TASK_BYTES.key: -1,
-    CHUNK_ROWS.key: 5,
+    **split_above(5),
     BROADCAST_BYTES.key: -1,
     REPLAY_BYTES_PER_CORE.key: 6_000 // os.cpu_count(),
     "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -1,6 +1,7 @@
 """The building blocks give exact results while spreading a hot key over many tasks."""
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -15,8 +16,8 @@ from logweir.operators.ordered import (
     running_max,
     running_sum,
 )
-from logweir.session import BROADCAST_BYTES, CHUNK_ROWS, ONE_TASK_BYTES
-from tests.helpers import frame, physical_plan, rows_of
+from logweir.session import BROADCAST_BYTES, CHUNK_ROWS
+from tests.helpers import frame, physical_plan, rows_of, split_above
 
 ROWS = 600_000
 
@@ -39,7 +40,7 @@ def largest_task(rows):
 
 @pytest.mark.parametrize("chunk_rows", [1, 7, 40, 10**6])
 def test_folds_equal_a_plain_loop(spark, configure, chunk_rows):
-    configure({ONE_TASK_BYTES.key: -1, CHUNK_ROWS.key: chunk_rows})
+    configure(split_above(chunk_rows))
     draw = random.Random(0)
     keys, values = ["hot", "hot", "hot", "", "rare", None], [None] * 9 + [-3, 0, 8]
     rows = [(n, draw.choice(keys), draw.randrange(9), draw.choice(values)) for n in range(400)]
@@ -90,13 +91,20 @@ def test_without_a_hot_group_the_plan_is_a_plain_window(skewed):
     assert "Join" not in plan
 
 
+def test_large_groups_that_balance_well_are_not_cut(spark):
+    even = spark.range(2_000_000).withColumn("key", F.col("id") % 40)
+    assert "Join" not in physical_plan(in_order(even, ["key"], ["id"]).add(n=row_number()).rows())
+
+
 def test_a_lookup_table_is_broadcast_only_while_it_measures_small(spark, skewed, configure):
     configure({BROADCAST_BYTES.key: 100_000})
     keys = spark.range(-1, 99).select(F.col("id").alias("key"))
     for width, is_broadcast in ((10, True), (2000, False)):
         table = keys.withColumn("text", F.repeat(F.lit("x"), width))
-        joined = lookup(skewed, table, ["key"], spread_by="id")
-        assert ("Broadcast" in physical_plan(joined)) == is_broadcast
+        plan = physical_plan(lookup(skewed, table, ["key"], spread_by="id"))
+        # The table is joined by the one inner join. The outer ones add the list of hot keys.
+        strategy = "BroadcastHashJoin" if is_broadcast else "SortMergeJoin"
+        assert re.findall(r"(\w+Join) .*Inner", plan) == [strategy]
 
 
 def test_a_large_lookup_spreads_the_hot_key_and_loses_no_row(spark, skewed, configure):
@@ -105,3 +113,20 @@ def test_a_large_lookup_spreads_the_hot_key_and_loses_no_row(spark, skewed, conf
     joined = lookup(skewed, table, ["key"], spread_by="id")
     assert joined.count() == ROWS
     assert largest_task(joined) < ROWS / 5
+
+
+def test_a_large_lookup_spreads_a_hot_null_key_too(spark, skewed, configure):
+    configure({BROADCAST_BYTES.key: 0, "spark.sql.adaptive.enabled": False})
+    rows = skewed.withColumn("key", F.nullif("key", F.lit(-1)))
+    joined = lookup(rows, spark.range(5000).toDF("key"), ["key"], spread_by="id", how="left")
+    assert joined.count() == ROWS
+    assert largest_task(joined) < ROWS / 5
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_equals_a_plain_join(spark, configure, how):
+    configure(split_above(3) | {BROADCAST_BYTES.key: -1})
+    keys = [*["hot", "unmatched", None] * 20, "rare", "stray"]
+    rows = frame(spark, "n int, key string", enumerate(keys))
+    table = frame(spark, "value int, key string", enumerate(["hot", "hot", "rare", "unused", None]))
+    assert rows_of(lookup(rows, table, ["key"], "n", how)) == rows_of(rows.join(table, "key", how))
