@@ -144,6 +144,5 @@ def payment_verdicts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _read_commits(spark: SparkSession, output: str, part: str, schema: str) -> DataFrame:
-    if not Folder(spark, output).numbered("commit="):
-        return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(f"{output}/commit=*/{part}")
+    paths = [f"{output}/commit={n}/{part}" for n in Folder(spark, output).numbered("commit=")]
+    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)

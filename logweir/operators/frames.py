@@ -59,7 +59,7 @@ def decode(frames: DataFrame, reader: RecordSchema, writers: Sequence[RecordSche
     document, written_as = F.col("_document"), F.col("schema_id")
 
     def value(field: Field) -> Column:
-        return typed_field(document, field.name, field.data_type)
+        return F.col(_value_column(field))
 
     def first_fault(writer: RecordSchema) -> Column:
         fields = writer.fields.values()
@@ -77,15 +77,22 @@ def decode(frames: DataFrame, reader: RecordSchema, writers: Sequence[RecordSche
     )
     for writer in writers:
         reason = reason.when(written_as == writer.schema_id, first_fault(writer))
+    # Versions share most fields, and each is read only once.
+    values = {
+        _value_column(field): typed_field(document, name, field.data_type)
+        for writer in writers
+        for name, field in writer.fields.items()
+    }
     resolved = {
         name: F.when(F.col("reason").isNull(), F.coalesce(*(resolve(field, w) for w in writers)))
         for name, field in reader.fields.items()
     }
     decoded = (
         frames.withColumns({"schema_id": writer_id(), "_document": parse_json(frame_body())})
+        .withColumns(values)
         .withColumn("reason", reason)
         .withColumns({**resolved, "schema_id": written_as.try_cast("int")})
-        .drop("_document")
+        .drop("_document", *values)
     )
     return computed_once(decoded, "schema_id", "reason", *reader.fields)
 
@@ -118,7 +125,11 @@ def change_impact(
     )
 
 
+def _value_column(field: Field) -> str:
+    return f"_{field.name}_as_{field.data_type}"
+
+
 def _fault(field: Field, present: Column, value: Column) -> Column:
     """What is wrong with a field, given its value as the declared type, or null."""
-    fault = F.when(present & value.isNull(), f"mistyped_{field.name}")
-    return fault if field.nullable else fault.when(~present, f"missing_{field.name}")
+    fault = F.when(value.isNotNull(), None).when(present, f"mistyped_{field.name}")
+    return fault if field.nullable else fault.otherwise(f"missing_{field.name}")

@@ -146,7 +146,8 @@ def in_order(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column])
     Null is a key like any other. ``order`` must tell a group's rows apart. The rows are sampled
     right away and read again later, so make them `reusable` if they are costly to compute.
     """
-    if fits_one_task(rows):
+    # Without keys all rows are one group, which is always worth a look.
+    if by and fits_one_task(rows):
         return OrderedGroups(rows, by, order, False)
     group = F.xxhash64(F.lit(0), *by)
     position = _position(order)

@@ -75,8 +75,9 @@ def split_at_stable_offset(log: DataFrame, undone: DataFrame) -> tuple[DataFrame
     waits = F.coalesce(F.col("log_offset") >= F.col("stable_offset"), F.lit(False))
     decided = data_records(placed.where(~waits))
     # Only transactional records take part in the join, so the others are never shuffled.
-    committed = decided.where(F.col("in_txn")).join(undone, list(RECORD), "left_anti")
-    visible = decided.where(~F.col("in_txn")).unionByName(committed)
+    in_txn = F.col("in_txn").eqNullSafe(True)
+    committed = decided.where(in_txn).join(undone, list(RECORD), "left_anti")
+    visible = decided.where(~in_txn).unionByName(committed)
     return visible.select(*log.columns), placed.where(waits).select(*log.columns)
 
 

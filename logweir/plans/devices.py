@@ -14,6 +14,7 @@ from logweir.jobs.forecasting import predict_device_failures
 from logweir.operators import fleet, installs, liveness
 from logweir.plans.scenario import CUTOVER, FIRST_SCORED, LAST_SCORED, new_sink
 from logweir.sources.folders import working_folder
+from logweir.sources.intermediate import materialize
 from logweir.sources.tables import Table, read_table, read_tables, stream_table
 from logweir.streaming import devices
 from logweir.streaming.replay import Replay
@@ -105,8 +106,11 @@ def device_status_app(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_restart_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the monitor at the cutover and restart it. Returns its state then and at the end."""
-    sink = new_sink(spark)
-    at_stop = _run_with_restart(spark, data_dir, sink)
+    sink, replay = new_sink(spark), _stopping_replay(spark, data_dir)
+    replay.run(devices.monitor_heartbeats, sink)
+    # A checkpoint forgets old batches, so the state at the stop is copied out before going on.
+    at_stop = materialize(devices.saved_state(spark, sink.checkpoint))
+    replay.run(devices.monitor_heartbeats, sink)
     before = at_stop.select("device_id", F.col("last_seen").alias("seen_at_stop"))
     both = devices.saved_state(spark, sink.checkpoint).join(before, "device_id", "left")
     return both.select("device_id", "seen_at_stop", "last_seen", "status")
@@ -114,15 +118,13 @@ def monitor_restart_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change that the same two runs make to the monitor's state, batch by batch."""
-    sink = new_sink(spark)
-    _run_with_restart(spark, data_dir, sink)
+    sink = _run_with_restart(spark, data_dir)
     return devices.state_changes(spark, sink.checkpoint)
 
 
 def stream_monitor_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the same two runs publish together, alarms that were pending at the stop included."""
-    sink = new_sink(spark)
-    _run_with_restart(spark, data_dir, sink)
+    sink = _run_with_restart(spark, data_dir)
     return devices.read_events(spark, sink.output).select(*_EVENT, "message")
 
 
@@ -151,10 +153,12 @@ def _replayed(
     return devices.read_events(spark, sink.output)
 
 
-def _run_with_restart(spark: SparkSession, data_dir: str, sink: Sink) -> DataFrame:
-    """Run the monitor before and after the cutover, and return the state saved in between."""
-    replay = Replay(Table.within(spark, data_dir, "heartbeats"), stop_at=CUTOVER)
+def _stopping_replay(spark: SparkSession, data_dir: str) -> Replay:
+    return Replay(Table.within(spark, data_dir, "heartbeats"), stop_at=CUTOVER)
+
+
+def _run_with_restart(spark: SparkSession, data_dir: str) -> Sink:
+    sink, replay = new_sink(spark), _stopping_replay(spark, data_dir)
     replay.run(devices.monitor_heartbeats, sink)
-    at_stop = devices.saved_state(spark, sink.checkpoint)
     replay.run(devices.monitor_heartbeats, sink)
-    return at_stop
+    return sink

@@ -77,9 +77,11 @@ class Table:
         """Read the files that are there and those that appear later, oldest first."""
         schema = StructType.fromDDL(SCHEMAS[self.name])
         # Spark puts folder columns last. A stream that starts on an empty folder cannot see yet
-        # that the topic will be one, so it is declared last from the start.
+        # that the topic will be one, so it is declared last from the start, or else ignored.
         topic_last = StructType(sorted(schema, key=lambda field: field.name == "topic"))
         reader = self.spark.readStream.schema(topic_last)
+        if "topic" not in schema.names:
+            reader = reader.option("recursiveFileLookup", True)
         if bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         path = Folder(self.spark, self.path).stream_path()

@@ -9,6 +9,7 @@ import pytest
 from logweir.jobs import maintenance, publishing, recovery
 from logweir.operators import changelog, lag, offsets, records, retention, traffic, transactions
 from logweir.operators.offsets import Reset
+from logweir.sources.tables import Table
 from logweir.sources.topics import STORED_RECORD, read_topics
 from tests.helpers import at, frame, record, rows_of, split_above, values_of
 
@@ -122,6 +123,11 @@ def test_publishing_keeps_keys_together_and_continues_offsets(spark, output):
     ]
 
 
+def test_a_log_published_without_transactions_reads_as_committed(spark, output):
+    publishing.republish(price_log(spark), output, ["t"], partitions=2)
+    assert transactions.read_isolated(Table(spark, "topic_log", output).read()).count() == 8
+
+
 def test_the_separator_and_null_marker_are_settings(spark, output):
     lines = frame(spark, "price_lines", enumerate(["a.*1.*2", "b.*-", "a:1"]))
     publishing.ingest_key_values(lines, output, topic="t", separator=".*", null_marker="-")

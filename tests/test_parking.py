@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from logweir.functions.geohash import Grid
 from logweir.jobs.decoding import decode_positions
 from logweir.operators import parking, places
+from logweir.sources.tables import Table
 from logweir.streaming.counts import count_parking
-from logweir.streaming.sink import latest_updates
+from logweir.streaming.files import ingest_lines
+from logweir.streaming.sink import Sink, drain, latest_updates, running
 from tests.helpers import Inbox, at, frame, rows_of, values_of
 
 
@@ -44,6 +46,19 @@ def test_the_live_count_goes_on_after_a_restart(spark, tmp_path, sink):
     assert counts == [("7@9uftzw3", "1"), ("88@9uftzw3", "2")]
 
 
+def test_a_running_count_picks_up_what_the_file_loader_publishes(spark, tmp_path, sink):
+    loader = Sink(str(tmp_path / "topic"), str(tmp_path / "loader"))
+    (tmp_path / "topic").mkdir()
+    lines = Table(spark, "gps_lines", loader.output).stream()
+    with running(count_parking(lines, sink.kept_running())) as catch_up:
+        for name in "ab":
+            (tmp_path / f"{name}.tsv").write_text(f"{line()}\n{line('30')}\n")
+            drain(ingest_lines(spark, str(tmp_path / "*.tsv"), loader))
+            catch_up()
+    counts = rows_of(latest_updates(spark, sink.output), "msg_key", "msg_value")
+    assert counts == [("88@9uftzw3", "2")]
+
+
 def flood_fill(names):
     unvisited, labels = set(names), {}
     for start in sorted(names, key=names.get):
