@@ -78,7 +78,7 @@ def daily_facts(days: DataFrame, limits: PressureLimits = USUAL_LIMITS) -> DataF
 def emerging_patterns(facts: DataFrame, patterns: Sequence[Pattern] = PATTERNS) -> DataFrame:
     """One alert for the day a pattern emerges, and none while it lasts.
 
-    A day without the readings to judge a pattern neither starts nor ends it.
+    A day without the readings to assess a pattern neither starts nor ends it.
     """
     earlier = (
         Window.partitionBy("patient_id")

@@ -1,5 +1,6 @@
 """What consumers really did, over ``deliveries`` and ``group_members``."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -20,9 +21,15 @@ from logweir.streaming.replay import Replay
 _END_OF_TIME = datetime(9999, 12, 31)
 
 
-def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that a group processed more than once."""
-    return deliveries.duplicate_report(read_table(spark, data_dir, "deliveries"))
+def duplicate_report(
+    spark: SparkSession, data_dir: str, other_runs: Sequence[str] = ()
+) -> DataFrame:
+    """The records that a group processed more than once.
+
+    ``other_runs`` are the locations of further deliveries to merge in, duplicates and all.
+    """
+    others = (Table(spark, "deliveries", path).read() for path in other_runs)
+    return deliveries.duplicate_report(read_table(spark, data_dir, "deliveries"), *others)
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -175,14 +175,14 @@ def watch_patterns(
 ) -> StreamingQuery:
     """Alert the doctors as soon as a patient's readings so far show a worrisome pattern.
 
-    Each batch updates the daily summaries and judges the patients it touched again, so late
+    Each batch updates the daily summaries and assesses the patients it touched again, so late
     readings count too. A pattern is reported once per patient and day. See `pattern_alerts`.
     """
     valid = observations.valid_observations(device_events)
     summaries = patterns.daily_summaries(observations.with_care_team(valid, device_assignments))
     schema = summaries.schema.toNullable().toDDL()
 
-    def judge(batch: DataFrame, batch_no: int) -> None:
+    def assess(batch: DataFrame, batch_no: int) -> None:
         spark = batch.sparkSession
         days = KeyedTable(spark, f"{sink.checkpoint}/days", schema, keys=["patient_id", "day"])
         days.upsert(batch, batch_no)
@@ -192,7 +192,7 @@ def watch_patterns(
         alerts = pattern_alerts(spark, sink.output)
         alerts.upsert(found.join(alerts.read(before=batch_no), _ALERT_KEY, "left_anti"), batch_no)
 
-    return sink.for_each_batch(summaries, judge, mode="update")
+    return sink.for_each_batch(summaries, assess, mode="update")
 
 
 def pattern_alerts(spark: SparkSession, output: str) -> KeyedTable:

@@ -22,7 +22,9 @@ from logweir.functions.times import from_micros, millis
 from logweir.operators import liveness
 from logweir.operators.liveness import SilenceRules
 
-_SPELL = "device_id string, first_ms bigint, last_ms bigint, clock_ms bigint"
+# A row holds some spells of one device: the first and the last time of each, in turn.
+_SPELLS = "device_id string, spells array<bigint>, clock_ms bigint"
+_SPELLS_PER_ROW = 256
 _GAP = "device_id string, last_ms bigint, until_ms bigint, next_ms bigint, reported int"
 _GAP_COLUMNS = pd.Index(field.split()[0] for field in _GAP.split(","))
 _STATE = "last_ms bigint, status string"
@@ -44,7 +46,7 @@ def status_changes(
     """
     time = from_micros(F.unix_micros(F.current_timestamp())) if wall_clock else F.col("arrived_at")
     merge = partial(_merge_blocks, millis(rules.tolerated))
-    spells = liveness.beats(heartbeats, time).mapInArrow(merge, _SPELL)
+    spells = liveness.beats(heartbeats, time).mapInArrow(merge, _SPELLS)
     timers = GroupStateTimeout.ProcessingTimeTimeout
     if not wall_clock:
         timers = GroupStateTimeout.EventTimeTimeout
@@ -77,9 +79,17 @@ def _spells(beats: pa.RecordBatch, tolerated_ms: int) -> pa.RecordBatch:
     order = np.lexsort((times, devices))
     breaks = (np.diff(devices[order]) != 0) | (np.diff(times[order]) > tolerated_ms)
     first, last = order[np.r_[True, breaks]], order[np.r_[breaks, True]]
-    clock = np.full(len(first), times.max())
-    columns = [beats["device_id"].take(first), times[first], times[last], clock]
-    return pa.record_batch(columns, names=["device_id", "first_ms", "last_ms", "clock_ms"])
+
+    is_new_device = np.r_[True, np.diff(devices[first]) != 0]
+    rows = np.flatnonzero(is_new_device | (np.arange(len(first)) % _SPELLS_PER_ROW == 0))
+    bounds = np.column_stack([times[first], times[last]]).ravel()
+    return pa.record_batch(
+        {
+            "device_id": beats["device_id"].take(first[rows]),
+            "spells": pa.ListArray.from_arrays(2 * np.r_[rows, len(first)], bounds),
+            "clock_ms": np.full(len(rows), times.max()),
+        }
+    )
 
 
 def _joined_spells(
@@ -89,9 +99,10 @@ def _joined_spells(
     first = last = np.empty(0, np.int64)
     clocks = []
     for chunk in chunks:
+        times = np.concatenate(chunk["spells"].to_numpy())
         # Starts and ends can be sorted apart: a gap is where the n-th end precedes the next start.
-        first = np.sort(np.concatenate([first, chunk["first_ms"].to_numpy()]))
-        last = np.sort(np.concatenate([last, chunk["last_ms"].to_numpy()]))
+        first = np.sort(np.concatenate([first, times[0::2]]))
+        last = np.sort(np.concatenate([last, times[1::2]]))
         breaks = first[1:] - last[:-1] > tolerated_ms
         first, last = first[np.r_[True, breaks]], last[np.r_[breaks, True]]
         clocks.append(chunk["clock_ms"].to_numpy().max())
