@@ -9,6 +9,8 @@ from logweir.operators.sampling import KeySample
 from logweir.session import BROADCAST_BYTES
 from logweir.sources.intermediate import fits_one_task, materialize
 
+# Salts fall on tasks at random, so many small ones balance better than a few large ones.
+_SALTS_PER_PIECE = 16
 _STREAM_SALTS = 32
 _ROW_OVERHEAD_BYTES = 32
 
@@ -46,8 +48,10 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     sample = KeySample.of(rows)
     counts = materialize(sample.rows.groupBy(*on).count())
     share = F.col("count") / counts.select(F.sum("count")).scalar()
-    salts = F.ceil(F.least(F.col("count") / sample.per_chunk, share * sample.pieces))
-    return materialize(counts.select(*on, salts.alias("_salts")).where(F.col("_salts") > 1))
+    pieces = share * sample.pieces
+    hot = counts.where((F.col("count") > sample.per_chunk) & (pieces > 1))
+    salts = F.least(F.ceil(pieces * _SALTS_PER_PIECE), "count")
+    return materialize(hot.select(*on, salts.alias("_salts")))
 
 
 def _with_salts(side: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
