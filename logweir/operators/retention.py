@@ -24,10 +24,12 @@ def retain(
     log: DataFrame, max_age: timedelta, max_bytes: int, as_of: datetime | None = None
 ) -> DataFrame:
     """The rows that are young enough and within the last ``max_bytes`` of their partition."""
-    sized = log.withColumn("size_bytes", record_bytes())
+    young = F.col("created_at") >= latest(log, "created_at", as_of) - interval(max_age)
+    # Expired rows still count towards the size, but their content need not be shuffled.
+    content = {name: F.when(young, F.col(name)) for name in ("msg_key", "msg_value")}
+    sized = log.withColumns({"size_bytes": record_bytes(), **content})
     from_the_end = in_order(sized, PARTITION, [-F.col("log_offset")])
     measured = from_the_end.add(bytes_to_end=running_sum(F.col("size_bytes"))).rows()
-    young = F.col("created_at") >= latest(log, "created_at", as_of) - interval(max_age)
     return measured.where(young & (F.col("bytes_to_end") <= max_bytes))
 
 

@@ -30,6 +30,9 @@ class Folder:
         parent, slash, name = self.path.rpartition("/")
         return f"{parent}{slash}{{{name}}}" if self._files.isFile(self._handle) else self.path
 
+    def uri(self) -> str:
+        return self._files.makeQualified(self._handle).toUri().toString()
+
     def size(self) -> int:
         """The bytes stored at or below this path."""
         return self._files.getContentSummary(self._handle).getLength()

@@ -18,7 +18,8 @@ from logweir.operators.basics import union_all
 from logweir.operators.records import data_records, of_topics
 from logweir.sources.folders import Folder
 from logweir.sources.topics import read_topics
-from logweir.streaming.sink import Sink, finished_batches, read_state
+from logweir.streaming.checkpoints import has_readable_state, read_state
+from logweir.streaming.sink import Sink
 
 _PLACE = ("log_offset", "partition_no")
 _OVERDUE = """
@@ -100,7 +101,7 @@ def _progress_before_restart(spark: SparkSession, checkpoint: str) -> DataFrame:
     """
     folder = Folder(spark, checkpoint) / "progress"
     folder.create()
-    if finished_batches(spark, checkpoint):
+    if has_readable_state(spark, checkpoint):
         pending = F.col("value").cast(_PENDING)
         reached = read_state(spark, checkpoint).select(
             F.max(pending["created"]).alias("records_until"),

@@ -12,8 +12,9 @@ from logweir.operators import liveness
 from logweir.operators.basics import no_rows
 from logweir.operators.records import as_records, json_value
 from logweir.sources.topics import MESSAGE, read_topics
+from logweir.streaming.checkpoints import finished_batches, has_readable_state, read_state
 from logweir.streaming.silence import status_changes
-from logweir.streaming.sink import Sink, finished_batches, read_state
+from logweir.streaming.sink import Sink
 
 _log = logging.getLogger(__name__)
 
@@ -112,7 +113,7 @@ def _publish(
     if wall_clock and sink.every is None:
         raise ValueError("a monitor on the wall clock never ends, so its sink needs `every`")
     spark = events.sparkSession
-    if finished_batches(spark, sink.checkpoint):
+    if has_readable_state(spark, sink.checkpoint):
         _log.info("restored the state of %d devices", saved_state(spark, sink.checkpoint).count())
     kept = ("event_at", "status", "last_seen")
     return sink.append(as_records(events, topic, F.col("device_id"), message, *kept))

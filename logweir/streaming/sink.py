@@ -15,6 +15,7 @@ from logweir.operators.basics import last_per_group
 from logweir.sources.folders import Folder
 from logweir.sources.incremental import BatchTable
 from logweir.sources.topics import MESSAGE
+from logweir.streaming.checkpoints import begun_batches, unfinished_batch
 
 _log = logging.getLogger(__name__)
 
@@ -66,7 +67,7 @@ class Sink:
         self, rows: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """Hand each batch and its number to a function that is safe to repeat."""
-        unfinished = self._unfinished_batch(rows.sparkSession)
+        unfinished = unfinished_batch(rows.sparkSession, self.checkpoint)
 
         def handle(batch: DataFrame, batch_no: int) -> None:
             if batch_no == unfinished:
@@ -83,15 +84,11 @@ class Sink:
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
         return self._start(rows.sparkSession, writer)
 
-    def _unfinished_batch(self, spark: SparkSession) -> int | None:
-        begun = max((Folder(spark, self.checkpoint) / "offsets").numbered(), default=None)
-        return None if begun in finished_batches(spark, self.checkpoint) else begun
-
     def _claim_output(self, spark: SparkSession) -> None:
         """Batches are recognised by number, so a new job must not find an old one's output."""
         output = Folder(spark, self.output)
         output.create()
-        if not (Folder(spark, self.checkpoint) / "offsets").numbered() and output.size():
+        if not begun_batches(spark, self.checkpoint) and output.size():
             raise ValueError(f"{self.output} holds output that {self.checkpoint} did not write")
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
@@ -133,18 +130,6 @@ def running(query: StreamingQuery) -> Iterator[Callable[[], None]]:
         query.stop()
 
 
-def finished_batches(spark: SparkSession, checkpoint: str) -> list[int]:
-    """The batches whose progress and state a checkpoint still holds, in ascending order."""
-    return (Folder(spark, checkpoint) / "commits").numbered()
-
-
-def read_state(spark: SparkSession, checkpoint: str, **options: str | int) -> DataFrame:
-    """The state that a checkpoint holds, through Spark's ``statestore`` source."""
-    # The source needs the state coordinator, which a session starts only on first use of streams.
-    _ = spark.streams.active
-    return spark.read.format("statestore").load(checkpoint, **options)
-
-
 def latest_updates(spark: SparkSession, output: str) -> DataFrame:
     """The last record that `Sink.update` wrote for each topic and key."""
     updates = BatchTable(spark, output, MESSAGE).read()

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from logweir import cli
+from logweir import cli, plans
 from logweir.sources.schemas import Field
 from logweir.streaming import devices
 from logweir.streaming.sink import latest_updates
@@ -23,6 +23,12 @@ def test_every_job_has_a_command_with_help(job, capsys):
     assert job.__doc__.split()[0] in capsys.readouterr().out
 
 
+def test_the_help_lists_every_ready_made_query(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        cli.main(["query", "--help"])
+    assert set(capsys.readouterr().out.replace("-", "_").split()) >= plans.by_name().keys()
+
+
 def test_periods_and_positions_are_parsed():
     assert [cli.period(text) for text in ("250ms", "1.5h")] == [
         timedelta(milliseconds=250),

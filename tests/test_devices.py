@@ -2,6 +2,7 @@
 
 import logging
 import random
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -119,6 +120,12 @@ def test_saved_state_and_its_changes_are_tables(spark, inbox, sink, caplog):
     ]
 
 
+def test_a_monitor_restarts_from_a_folder_with_a_space_in_its_name(spark, inbox, sink):
+    spaced = replace(sink, checkpoint=f"{sink.checkpoint} one")
+    inbox.run(partial(devices.monitor_heartbeats, sink=spaced), heard("d", 0), heard("d", 30))
+    assert timeline(devices.read_events(spark, sink.output)) == [(25, "OFFLINE"), (30, "ONLINE")]
+
+
 def test_the_last_state_changes_are_the_final_state(spark, awkward_tables):
     changes = rows_of(monitor_state_table(spark, str(awkward_tables)))
     final = {device: (last_seen, status) for _, device, last_seen, status in changes}

@@ -1,0 +1,32 @@
+"""Merging heartbeats into spells loses no silence, however they are divided among tasks."""
+
+from itertools import pairwise
+
+import pyarrow as pa
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
+
+from logweir.streaming.silence import _joined_spells, _spells
+
+TOLERATED_MS = 5
+
+heartbeats = st.tuples(st.sampled_from(["a", "b", ""]), st.integers(-40, 40))
+blocks_of_heartbeats = st.lists(st.lists(heartbeats, min_size=1), min_size=1, max_size=4)
+
+
+def block_of(beats):
+    return pa.record_batch(list(map(list, zip(*beats))), names=["device_id", "at_ms"])
+
+
+@settings(deadline=None, database=None)
+@given(blocks_of_heartbeats)
+@example([[("a", 10 * n) for n in range(700)], [("a", 20 * n + 5) for n in range(300)]])
+def test_spells_end_exactly_at_the_long_gaps(blocks):
+    merged = [_spells(block_of(block), TOLERATED_MS).to_pandas() for block in blocks]
+    for device in {device for block in blocks for device, _ in block}:
+        chunks = (rows[rows["device_id"] == device] for rows in merged)
+        spells, _ = _joined_spells(filter(len, chunks), TOLERATED_MS)
+
+        times = sorted(time for block in blocks for name, time in block if name == device)
+        gaps = [gap for gap in pairwise(times) if gap[1] - gap[0] > TOLERATED_MS]
+        assert sum(spells, ()) == (times[0], *sum(gaps, ()), times[-1])
