@@ -96,7 +96,8 @@ class OrderedGroups:
 
     def add(self, **folds: Fold) -> OrderedGroups:
         """Add a column per fold. A later call may use the columns of an earlier one."""
-        chunk = ["_chunk"] if self._is_cut else []
+        # With the flag in the window, a later call's summaries shuffle only the cut groups.
+        chunk = ["_chunk", "_in_cut_group"] if self._is_cut else []
         window = Window.partitionBy(*chunk, *self._keys).orderBy(*self._order)
         carried = {name: f"_carried_{name}" for name in folds}
         if self._is_cut:

@@ -112,6 +112,7 @@ def stream_overdue_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
         last_tick = spark.sql("SELECT 1").select(instant(_END_OF_TIME).alias("tick_at"))
         last_tick.write.mode("append").parquet(clock.path)
 
-    replay = Replay(*(Table.within(spark, data_dir, name) for name in ("topic_log", "deliveries")))
+    tables = (Table.within(spark, data_dir, name) for name in ("topic_log", "deliveries"))
+    replay = Replay(*tables, topics=["tasks"])
     replay.run(partial(flag_overdue, clock_ticks=clock.stream()), sink, at_end=close_streams)
     return read_overdue(spark, sink.output).drop("topic")

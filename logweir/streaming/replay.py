@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logweir.functions.times import epoch_millis
 from logweir.operators.basics import union_all
+from logweir.operators.records import of_topics
 from logweir.session import replay_batch_bytes
 from logweir.sources.folders import Folder
 from logweir.sources.tables import SCHEMAS, Table
@@ -69,14 +70,15 @@ class Replay:
     """Whole tables as streams, in order of arrival and in batches sized to the cluster.
 
     With ``stop_at``, a UTC time, the first `run` ends before the rows that arrived at that time,
-    and the second gets the rest. Tables that fit into a single batch are read in place.
+    and the second gets the rest. Tables that fit into a single batch are read in place. Others
+    are copied in slices, so a job that reads only some ``topics`` should name them.
     """
 
-    def __init__(self, *tables: Table, stop_at: datetime | None = None):
+    def __init__(self, *tables: Table, stop_at: datetime | None = None, topics: Sequence[str] = ()):
         stops = [stop_at.replace(tzinfo=UTC).timestamp() * 1000] if stop_at else []
-        cuts = sorted({*_even_cuts(tables), *stops})
+        cuts = sorted({*_even_cuts(tables, topics), *stops})
         self._tables = tables
-        self._feeds = [_sliced(table, cuts) for table in tables] if cuts else []
+        self._feeds = [_sliced(table, topics, cuts) for table in tables] if cuts else []
         starts = [0, *(cuts.index(stop) + 1 for stop in stops)]
         self._runs = map(range, starts, [*starts[1:], len(cuts) + 1])
 
@@ -106,20 +108,20 @@ class Replay:
                 catch_up()
 
 
-def _even_cuts(tables: Sequence[Table]) -> list[float]:
+def _even_cuts(tables: Sequence[Table], topics: Sequence[str]) -> list[float]:
     """The arrival times that divide the tables into batches of about the wanted size."""
     batch_bytes = replay_batch_bytes(tables[0].spark)
     batches = math.ceil(sum(table.size() for table in tables) / batch_bytes)
     if batches <= 1:
         return []
-    times = union_all(*(table.read().select(_arrival_ms(table).alias("ms")) for table in tables))
+    times = union_all(*(_timed(table, topics).select("_ms") for table in tables))
     shares = [batch / batches for batch in range(1, batches)]
-    return times.approxQuantile("ms", shares, 0.1 / batches)
+    return times.approxQuantile("_ms", shares, 0.1 / batches)
 
 
-def _sliced(table: Table, cuts: Sequence[float]) -> Feed:
+def _sliced(table: Table, topics: Sequence[str], cuts: Sequence[float]) -> Feed:
     slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_ms", outputCol="_slice")
-    rows = slicer.transform(table.read().withColumn("_ms", _arrival_ms(table)))
+    rows = slicer.transform(_timed(table, topics))
     if len(cuts) > 1:
         # Otherwise every task would write a small file to every slice.
         rows = rows.hint("rebalance", "_slice")
@@ -128,5 +130,6 @@ def _sliced(table: Table, cuts: Sequence[float]) -> Feed:
     return feed
 
 
-def _arrival_ms(table: Table) -> Column:
-    return epoch_millis(F.col(_ARRIVAL.get(table.name, "arrived_at"))).cast("double")
+def _timed(table: Table, topics: Sequence[str]) -> DataFrame:
+    arrival = epoch_millis(F.col(_ARRIVAL.get(table.name, "arrived_at")))
+    return of_topics(table.read(), *topics).withColumn("_ms", arrival.cast("double"))
