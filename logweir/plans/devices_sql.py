@@ -125,3 +125,13 @@ SELECT device_id, patient_id, last_seen, greatest(last_seen, happened_at) AS sil
 FROM latest LEFT JOIN ({LAST_SEEN}) USING (device_id)
 WHERE event_type = 'installed' AND silent_since < present - INTERVAL 2 HOUR
 """
+
+# The rows of the failure prediction without their risk, which SQL cannot state.
+FAILURE_LABELS = """
+SELECT *, EXISTS (
+    SELECT 1 FROM device_installs i WHERE i.device_id = e.device_id AND event_type = 'uninstalled'
+        AND reason = 'fault' AND happened_at::DATE = cut_at) AS failed
+FROM (SELECT DISTINCT msg_key AS device_id, (arrived_at::DATE + 1)::TIMESTAMP AS cut_at
+      FROM heartbeats WHERE msg_key IS NOT NULL) e
+WHERE cut_at BETWEEN '2025-03-09' AND '2025-03-12'
+"""

@@ -170,3 +170,12 @@ SELECT patient_id,
        sum(till - since)::BIGINT AS device_ms, count(DISTINCT device_id) AS devices
 FROM periods GROUP BY patient_id
 """
+
+# The rows of the pressure forecast without their risk, which SQL cannot state.
+PRESSURE_LABELS = f"""
+SELECT patient_id, observed_at::DATE::TIMESTAMP AS cut_at,
+       bool_or(systolic > 150 OR diastolic > 100) AS went_high
+FROM ({PATIENT_ENRICH}) WHERE patient_id IS NOT NULL AND systolic IS NOT NULL GROUP BY 1, 2
+QUALIFY cut_at >= '2025-03-09'
+    AND lag(cut_at) OVER (PARTITION BY patient_id ORDER BY cut_at) = cut_at - INTERVAL 1 DAY
+"""

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from logweir.functions.times import instant
 from logweir.jobs import forecasting
 from logweir.operators import risk
-from logweir.plans.patients_sql import PATIENT_ENRICH
+from logweir.plans.devices_sql import FAILURE_LABELS
+from logweir.plans.patients_sql import PRESSURE_LABELS
 from logweir.plans.scenario import FIRST_SCORED, LAST_SCORED
 from logweir.sources.tables import read_tables
 from tests.helpers import assert_same_rows, frame, rows_of, run_sql, values_of
@@ -14,23 +15,6 @@ from tests.helpers import assert_same_rows, frame, rows_of, run_sql, values_of
 DEVICE_TABLES = ("heartbeats", "device_installs", "device_assignments")
 PATIENT_TABLES = ("device_events", "device_assignments")
 
-FAILURE_LABELS = """
-SELECT *, EXISTS (
-    SELECT 1 FROM device_installs i WHERE i.device_id = e.device_id AND event_type = 'uninstalled'
-        AND reason = 'fault' AND happened_at::DATE = cut_at) AS failed
-FROM (SELECT DISTINCT msg_key AS device_id, (arrived_at::DATE + 1)::TIMESTAMP AS cut_at
-      FROM heartbeats WHERE msg_key IS NOT NULL) e
-WHERE cut_at BETWEEN '2025-03-09' AND '2025-03-12'
-"""
-
-PRESSURE_LABELS = f"""
-SELECT patient_id, observed_at::DATE::TIMESTAMP AS cut_at,
-       bool_or(systolic > 150 OR diastolic > 100) AS went_high
-FROM ({PATIENT_ENRICH}) WHERE patient_id IS NOT NULL AND systolic IS NOT NULL GROUP BY 1, 2
-QUALIFY cut_at >= '2025-03-09'
-    AND lag(cut_at) OVER (PARTITION BY patient_id ORDER BY cut_at) = cut_at - INTERVAL 1 DAY
-"""
-
 
 def roc_auc(scores):
     """The share of pairs of a positive and a negative example that are ranked correctly."""
