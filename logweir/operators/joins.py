@@ -64,9 +64,11 @@ def _with_salts(side: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame
 
 
 def _measured_bytes(table: DataFrame) -> int:
-    """The uncompressed size of a table of flat columns, counted from its rows."""
+    """The uncompressed size of a table, counted from its rows. Nested values count generously."""
     row_bytes = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns))
     for name, data_type in table.dtypes:
         if data_type in ("string", "binary"):
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+        elif data_type.startswith(("array", "map", "struct")):
+            row_bytes += 4 * F.coalesce(F.octet_length(F.to_json(name)), F.lit(0))
     return table.select(F.sum(row_bytes)).first()[0] or 0

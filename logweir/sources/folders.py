@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,11 @@ class Folder:
         self._handle = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    def of_uri(cls, spark: SparkSession, uri: str) -> Folder:
+        """The path for a percent-encoded URI, such as `DataFrame.inputFiles` gives."""
+        return cls(spark, unquote(uri))
+
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
@@ -31,7 +37,7 @@ class Folder:
         return f"{parent}{slash}{{{name}}}" if self._files.isFile(self._handle) else self.path
 
     def uri(self) -> str:
-        return self._files.makeQualified(self._handle).toUri().toString()
+        return self._files.makeQualified(self._handle).toUri().toASCIIString()
 
     def size(self) -> int:
         """The bytes stored at or below this path."""
@@ -85,5 +91,4 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="logweir-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"

@@ -18,11 +18,11 @@ def fits_one_task(rows: DataFrame) -> bool:
     return max(sizes) <= ONE_TASK_BYTES.of(rows.sparkSession)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once into shared storage, where they outlive any executor."""
     spark = rows.sparkSession
     path = working_folder(spark)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
