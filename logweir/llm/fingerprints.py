@@ -104,7 +104,7 @@ def entropy_classes(data: np.ndarray, offsets: np.ndarray, start: int, stop: int
         later[:-distance] += same
         earlier[distance:] += same
     steps = _GAINS.take(earlier[WINDOW:]) - _GAINS.take(later[:-WINDOW])
-    classes = (np.cumsum(steps, dtype=np.int32) + _GAINS.sum(dtype=np.int32)) >> 16
+    classes = (np.cumsum(steps, dtype=np.int32)[WINDOW - 1 :] + _GAINS.sum(dtype=np.int32)) >> 16
 
     ends = offsets[slice(*offsets.searchsorted([start, stop + WINDOW]))]
     cut = (ends[:, None] - start - np.arange(1, WINDOW)).ravel()
