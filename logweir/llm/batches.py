@@ -60,10 +60,14 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def list_lengths(lists: pa.Array) -> np.ndarray:
+    """The length of each list. A null list is empty."""
+    return pc.list_value_length(lists).fill_null(0).to_numpy()
+
+
 def list_view(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of all lists end to end, and the lists' offsets. A null list is empty."""
-    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-    return lists.flatten().to_numpy(), offsets_of(lengths)
+    """The numbers of all lists end to end, and the lists' offsets."""
+    return lists.flatten().to_numpy(), offsets_of(list_lengths(lists))
 
 
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:

@@ -24,7 +24,9 @@ from logweir.llm.batches import (
     PerWorker,
     binary_array,
     byte_view,
+    list_lengths,
     list_view,
+    offsets_of,
     portions,
     whole_text,
     with_fields,
@@ -195,8 +197,7 @@ def with_decoded(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("string")
     def decoded(token_ids: pa.Array) -> pa.Array:
-        lengths = np.diff(list_view(token_ids)[1])
-        parts = portions(lengths, 2**20)
+        parts = portions(list_lengths(token_ids), 2**20)
         return pa.concat_arrays([_decode(token_ids[part], table.get()) for part in parts])
 
     return rows.withColumn("decoded", decoded("token_ids"))
@@ -214,11 +215,9 @@ def as_bytes(token_ids: Column | str) -> Column:
 
 
 def _decode(token_ids: pa.Array, table: pa.Array) -> pa.Array:
-    ids, offsets = list_view(token_ids)
-    is_known = (ids >= 0) & (ids < len(table))
-    places = pa.array(np.where(is_known, ids, 0).astype(np.int32), mask=~is_known)
-    data, ends = byte_view(table.take(places))
-    texts = binary_array(data, ends[offsets])
+    ids = token_ids.flatten().fill_null(-1).to_numpy()
+    data, ends = byte_view(table.take(pa.array(ids, mask=(ids < 0) | (ids >= len(table)))))
+    texts = binary_array(data, ends[offsets_of(list_lengths(token_ids))])
     try:
         return texts.cast(pa.string())
     except pa.ArrowInvalid:
