@@ -1,9 +1,10 @@
 """Telling good text from junk by which of two Zstandard dictionaries compresses it better."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,22 +16,28 @@ from logweir.llm.training import Calibration, labelled_sample
 # Compressing passage by passage makes the measure the same for short and long texts.
 _PASSAGE_BYTES = 1024
 _LEVEL = 3
-# Added to a text's length, so that a byte or two on a tiny text is not taken for evidence.
-_DAMPING_BYTES = 128
+# Every text counts as if this many bytes of usual text were appended. Otherwise a tiny text, on
+# which neither dictionary saves anything, would be judged by a byte or two.
+_PRIOR_BYTES = 64
 _CALIBRATION_SHARE = 3
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The dictionaries of bad and good text, and the curve from advantage to probability."""
+    """The dictionaries of bad and good text, and the curve from advantage to probability.
+
+    A text's advantage is how many bytes the good dictionary saves over the bad one, per byte.
+    """
 
     bad: bytes
     good: bytes
-    calibration: Calibration
+    usual_advantage: float = 0.0
+    calibration: Calibration = Calibration(0.0, np.inf)
 
 
 class _Compressors:
     def __init__(self, model: QualityModel):
+        self._prior = _PRIOR_BYTES * model.usual_advantage
         self._bad, self._good = (
             zstandard.ZstdCompressor(
                 _LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False
@@ -39,9 +46,8 @@ class _Compressors:
         )
 
     def advantage(self, text: bytes) -> float:
-        """How many bytes the good dictionary saves over the bad one, per byte of text."""
         saved = sum(len(self._bad(part)) - len(self._good(part)) for part in _passages(text))
-        return saved / (len(text) + _DAMPING_BYTES)
+        return (saved + self._prior) / (len(text) + _PRIOR_BYTES)
 
 
 def fit_quality(
@@ -50,14 +56,14 @@ def fit_quality(
     *,
     docs_per_class: int = 6_000,
     passages_per_class: int = 6_000,
-    dictionary_bytes: int = 2**16,
+    dictionary_bytes: int = 2**18,
 ) -> QualityModel:
     """Learn from the documents that ``labels`` gives a ``label`` of 1 (good) or 0 (bad).
 
     Of a sample of ``docs_per_class``, two thirds supply the dictionaries, which are trained in one
     place on at most ``passages_per_class`` passages of 1 KiB. The other third calibrates the
     score, weighted back to the classes' real shares. Unless both classes have examples, nothing
-    speaks against any text, and all score 1.
+    speaks against a text, and all but empty ones score 1.
     """
     labels = labels.where(F.col("label").isin(0, 1))
     sample = labelled_sample(docs, labels, docs_per_class)
@@ -67,22 +73,22 @@ def fit_quality(
         for label in (0, 1)
     )
     if not bad or not good:
-        return QualityModel(b"", b"", Calibration(0, np.inf))
+        return QualityModel(b"", b"")
     # With unequal sizes, the larger dictionary would win on any text.
     size = min(dictionary_bytes, *(sum(map(len, passages)) // 2 + 1 for passages in (bad, good)))
-    raw = QualityModel(_dictionary(bad, size), _dictionary(good, size), Calibration(0, 0))
-    measured = score_quality(sample.where(calibrates), raw)
-    rows = measured.select("doc_id", "advantage", "label", "weight").toArrow().sort_by("doc_id")
-    columns = (rows[name].to_numpy() for name in ("advantage", "label", "weight"))
-    return QualityModel(raw.bad, raw.good, Calibration.fit(*columns))
+    model = QualityModel(_dictionary(bad, size), _dictionary(good, size))
+    advantages, _, weights = _measured(sample.where(calibrates), model)
+    if len(advantages):
+        median = np.quantile(advantages, 0.5, weights=weights, method="inverted_cdf")
+        model = replace(model, usual_advantage=float(median))
+    return replace(model, calibration=Calibration.fit(*_measured(sample.where(calibrates), model)))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
     """Add or replace ``score``, ``predicted`` (1 from ``threshold`` up) and ``advantage``.
 
-    ``score`` is the probability that the whole ``text`` is good. A null or empty text has an
-    advantage of 0 and the score that goes with that. Every row is scored by itself, without a
-    shuffle.
+    ``score`` is the probability that the whole ``text`` is good. A null or empty text scores 0.
+    Every row is scored by itself, without a shuffle.
     """
     compressors = PerWorker(docs.sparkSession, lambda: _Compressors(model))
     calibration = model.calibration
@@ -91,13 +97,20 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7)
     def quality(texts: pa.Array) -> pa.Array:
         measure = compressors.get().advantage
         advantage = np.array([measure(text.as_py()) for text in texts], float)
-        score = calibration(advantage)
+        score = calibration(advantage) * (pc.binary_length(texts).to_numpy() > 0)
         columns = [score, (score >= threshold).astype(np.int32), advantage]
         return pa.StructArray.from_arrays(columns, ["score", "predicted", "advantage"])
 
     return with_fields(docs, quality(whole_text("text").cast("binary")))
 
 
+def _measured(sample: DataFrame, model: QualityModel) -> list[np.ndarray]:
+    """The advantages, labels and weights of a bounded sample."""
+    columns = ("advantage", "label", "weight")
+    rows = score_quality(sample, model).select("doc_id", *columns).toArrow().sort_by("doc_id")
+    return [rows[name].to_numpy() for name in columns]
+
+
 def _passages(text: bytes) -> list[bytes]:
     """The whole text in pieces of equal length."""
     count = -(-len(text) // _PASSAGE_BYTES)
@@ -114,7 +127,7 @@ def _passages_of(text: Column) -> Column:
 
 def _drawn_passages(sample: DataFrame, count: int) -> list[bytes]:
     passages = sample.select(F.explode(_passages_of(F.col("text"))).alias("passage"))
-    drawn = passages.orderBy(F.xxhash64("passage")).limit(count)
+    drawn = passages.distinct().orderBy(F.xxhash64("passage")).limit(count)
     return [bytes(row.passage) for row in drawn.collect()]
 
 

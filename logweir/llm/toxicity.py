@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.batches import PerWorker, list_view, whole_text, with_fields
@@ -64,7 +64,7 @@ def learn_lexicon(
     """
     sample = labelled_sample(docs, labels.where(F.col("label").isin(0, 1)), docs_per_class)
     texts = sample.dropDuplicates(["label", "text"])
-    terms = materialize(texts.select("label", "weight", _terms_udf()("text").alias("terms")))
+    terms = materialize(texts.select("label", "weight", _terms_of("text").alias("terms")))
     classes = terms.groupBy("label").agg(F.max("weight"), F.sum(F.size("terms"))).collect()
     if len(classes) < 2:
         return Lexicon({}, exceptions)
@@ -74,13 +74,8 @@ def learn_lexicon(
 
     numbers = {row.term: number for number, row in enumerate(candidates)}
     in_clean = np.array([row.clean for row in candidates]) * clean_weight / toxic_weight
-    weights = _fit_noisy_or(_candidates_per_text(terms.where("label = 1"), numbers), in_clean)
-    kept = {
-        term: round(float(weight), 6)
-        for term, weight in zip(numbers, weights)
-        if weight >= _LEAST_WEIGHT
-    }
-    return Lexicon(kept, exceptions)
+    chances = _fit_noisy_or(_candidates_per_text(terms.where("label = 1"), numbers), in_clean)
+    return Lexicon(_with_stems(dict(zip(numbers, chances.tolist()))), exceptions)
 
 
 def score_toxicity(
@@ -111,13 +106,13 @@ def score_toxicity(
     return with_fields(docs, toxicity(whole_text("text")))
 
 
-def _terms_udf():
+def _terms_of(text: str) -> Column:
     @F.arrow_udf("array<string>")
     def terms(texts: pa.Array) -> pa.Array:
-        per_text = [pa.array([_terms(text.as_py())], pa.list_(pa.string())) for text in texts]
+        per_text = [pa.array([_terms(each.as_py())], pa.list_(pa.string())) for each in texts]
         return pa.concat_arrays(per_text)
 
-    return terms
+    return terms(text)
 
 
 def _terms(text: str) -> list[str]:
@@ -165,3 +160,15 @@ def _fit_noisy_or(toxic_texts: pa.Array, in_clean: np.ndarray) -> np.ndarray:
         explained = -np.expm1(np.bincount(text, np.log1p(-chances[term])))
         chances = np.bincount(term, chances[term] / explained[text], len(in_clean)) / occurrences
     return chances
+
+
+def _with_stems(chances: dict[str, float]) -> dict[str, float]:
+    """Each term's chance together with those of its stems, which match wherever it does."""
+    weights = {}
+    for term in chances:
+        word = term.removesuffix("*")
+        stems = (f"{word[:length]}*" for length in _STEM_LENGTHS if len(word) >= length)
+        weight = 1 - math.prod(1 - chances.get(each, 0) for each in sorted({term, *stems}))
+        if weight >= _LEAST_WEIGHT:
+            weights[term] = round(weight, 6)
+    return weights
