@@ -89,7 +89,8 @@ def _suspects(docs: DataFrame, windows: DataFrame, width: int) -> DataFrame:
     The first ones carry every document's length into the report, so the texts are read once.
     """
     n_hashes, lengths = windows.select(F.count_distinct("hash"), F.collect_set("length")).first()
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _words("text").alias("words"))
+    text_hash = F.xxhash64("text").alias("text_hash")
+    rows = docs.select("doc_id", text_hash, _words("text").alias("words"))
     last_start = F.greatest(F.size("words") - min(lengths, default=width), F.lit(0))
     rows = rows.withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
     rows = rows.withColumn("length", F.explode(F.lit(sorted(lengths) or [width])))
