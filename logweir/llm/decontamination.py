@@ -123,4 +123,4 @@ def _with_hit_words(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFr
     found = _findings(docs, benchmark, width).where(F.size("hit_words") > 0)
     hits = materialize(found.select(id_hash, "text_hash", "hit_words"))
     rows = docs.select(id_hash, F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
-    return lookup(rows, hits, ["id_hash", "text_hash"], spread_by="row", how="left")
+    return lookup(rows, hits, ["id_hash", "text_hash"], spread_by="row.text", how="left")

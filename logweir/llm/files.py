@@ -7,7 +7,6 @@ one. Which files belong to an output is settled by its index, a Parquet table th
 import os
 import uuid
 from dataclasses import dataclass
-from typing import Self
 
 import pyarrow as pa
 import xxhash
@@ -24,18 +23,6 @@ class BinaryFolder:
 
     uri: str
 
-    @classmethod
-    def at(cls, spark: SparkSession, path: str) -> Self:
-        return cls(Folder(spark, path).uri())
-
-    @classmethod
-    def for_output(cls, spark: SparkSession, path: str) -> Self:
-        """Make the folder. What a failed run left there does no harm, but a whole output stays."""
-        if Folder(spark, index_path(path)).exists():
-            raise FileExistsError(f"{path} already holds an output")
-        Folder(spark, path).create()
-        return cls.at(spark, path)
-
     def add(self, suffix: str, content: bytes, number: int = 0) -> str:
         """Write this task's file of the given number, whole or not at all, and return its name."""
         task = TaskContext.get()
@@ -53,5 +40,17 @@ class BinaryFolder:
         return files.open_input_file(os.path.join(folder, name))
 
 
+def binary_folder(spark: SparkSession, path: str) -> BinaryFolder:
+    return BinaryFolder(Folder(spark, path).uri())
+
+
+def output_folder(spark: SparkSession, path: str) -> BinaryFolder:
+    """Make the folder. What a failed run left there does no harm, but a whole output stays."""
+    if Folder(spark, index_path(path)).exists():
+        raise FileExistsError(f"{path} already holds an output")
+    Folder(spark, path).create()
+    return binary_folder(spark, path)
+
+
 def index_path(folder: str) -> str:
     return f"{folder}/index"

@@ -77,7 +77,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     groups = near_duplicates(docs, threshold, width)
     surplus = materialize(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    kept = lookup(rows, surplus, ["doc_id"], spread_by="row", how="left_anti")
+    kept = lookup(rows, surplus, ["doc_id"], spread_by="row.text", how="left_anti")
     if _has_repeated_ids(docs):
         has_id = F.col("doc_id").isNotNull()
         greatest = F.max_by("row", F.struct("row.text", F.to_json("row"))).alias("row")

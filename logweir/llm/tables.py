@@ -17,7 +17,7 @@ def on_all_cores(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = rows.inputFiles()
-    if len(files) >= cores / 2:
+    if not 0 < len(files) < cores / 2:
         return rows
     stored = sum(Folder.of_uri(spark, file).size() for file in files)
     return rows.repartition(cores, key) if stored < _ROW_GROUP_BYTES * cores / 2 else rows

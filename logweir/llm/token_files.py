@@ -36,7 +36,7 @@ from logweir.llm.batches import (
     portions,
     whole_text,
 )
-from logweir.llm.files import BinaryFolder, index_path
+from logweir.llm.files import BinaryFolder, binary_folder, index_path, output_folder
 from logweir.llm.rans import RansCoder
 from logweir.llm.word_cache import ID_LISTS, WordCache
 from logweir.operators.ordered import in_order, running_sum
@@ -81,7 +81,7 @@ def write_token_files(
             split where `WordCache` does.
     """
     spark = docs.sparkSession
-    output = BinaryFolder.for_output(spark, folder)
+    output = output_folder(spark, folder)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     n_ids = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
     id_type = np.min_scalar_type(n_ids - 1).newbyteorder("<")
@@ -116,7 +116,7 @@ def read_token_files(
     Given the first and last of the wanted ``doc_ids``, only their blocks are read. A block that
     fails its checksum stops the job.
     """
-    source = BinaryFolder.at(spark, folder)
+    source = binary_folder(spark, folder)
 
     def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = None

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from logweir.llm.batches import text_portions
-from logweir.llm.files import BinaryFolder, index_path
+from logweir.llm.files import binary_folder, index_path, output_folder
 from logweir.llm.seekable import BundleReader, BundleWriter
 from logweir.operators.joins import lookup
 from logweir.sources.folders import Folder
@@ -77,7 +77,7 @@ def write_archive(
         bundle_bytes: The compressed size at which a task starts another file.
     """
     spark = pages.sparkSession
-    output = BinaryFolder.for_output(spark, folder)
+    output = output_folder(spark, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_bundles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +106,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     A revisit has no ``payload``, but the ``payload_bytes`` and ``payload_digest`` (SHA-1 in
     base 32) of the response that it refers to, by record and by page.
     """
-    source = BinaryFolder.at(spark, folder)
+    source = binary_folder(spark, folder)
 
     def read_bundles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name in (name for batch in batches for name in batch["bundle"].to_pylist()):

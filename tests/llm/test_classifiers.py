@@ -68,7 +68,8 @@ def test_a_learnt_lexicon_finds_held_out_rants(spark):
     texts = [(rant if label else prose)(30 + n, n) for n, label in enumerate(toxic)]
     docs = documents(spark, [*texts, rant(50_000, 1), prose(50_000), *ODD_TEXTS])
     lexicon = learn_lexicon(docs, labels_of(spark, toxic[:300]))
-    assert column(score_toxicity(docs, lexicon), "predicted") == [*toxic, 1, 0, *[0] * len(ODD_TEXTS)]
+    predicted = column(score_toxicity(docs, lexicon), "predicted")
+    assert predicted == [*toxic, 1, 0, *[0] * len(ODD_TEXTS)]
     assert learn_lexicon(docs.repartition(5), labels_of(spark, toxic[:300])) == lexicon
 
 
@@ -122,7 +123,8 @@ def test_a_sample_is_bounded_weighted_and_the_same_for_any_partitioning(spark):
     docs = documents(spark, ["text"] * 2_000)
     labels = labels_of(spark, [int(n < 20) for n in range(3_000)])
     sample = rows_of(labelled_sample(docs, labels, 99), "label", "weight", "doc_id")
-    assert sample == rows_of(labelled_sample(docs.coalesce(1), labels, 99), "label", "weight", "doc_id")
+    again = labelled_sample(docs.coalesce(1), labels, 99)
+    assert rows_of(again, "label", "weight", "doc_id") == sample
     assert [row[2] for row in sample if row[:2] == (1, 1.0)] == list(range(20))
     assert 70 < sum(row[:2] == (0, 20.0) for row in sample) == len(sample) - 20 < 130
 

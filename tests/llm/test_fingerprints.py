@@ -44,7 +44,7 @@ def test_features_are_the_windows_with_enough_votes(monkeypatch, span):
     expected = []
     for text, offset in zip(texts, offsets):
         ranks = RARITY[classes_of(text)]
-        runs = (range(max(n, 0), min(n + WINDOW, len(ranks))) for n in range(1 - WINDOW, len(ranks)))
+        runs = (range(len(ranks))[max(n, 0) : n + WINDOW] for n in range(1 - WINDOW, len(ranks)))
         votes = Counter(min(run, key=ranks.__getitem__) for run in runs)
         expected += [offset + place for place, count in votes.items() if count >= MIN_VOTES]
     assert fingerprints.feature_positions(data, offsets, RARITY).tolist() == sorted(expected)

@@ -55,7 +55,8 @@ def test_files_hold_each_document_s_ids_in_id_order(spark, tmp_path, by_word):
     texts = [*ODD_TEXTS, prose(30_000), *(prose(50, seed) for seed in range(40))]
     rows = [((-7) ** (n % 20) + n, text) for n, text in enumerate(texts)]
     folder = str(tmp_path / "with space é")
-    write(frame(spark, DOCUMENTS, rows), folder, by_word=by_word, block_tokens=99, blocks_per_file=3)
+    docs = frame(spark, DOCUMENTS, rows)
+    write(docs, folder, by_word=by_word, block_tokens=99, blocks_per_file=3)
 
     expected, start = [], 0
     for doc_id, text in sorted(rows):

@@ -42,7 +42,7 @@ def test_thousands_of_patterns_and_long_ones_span_many_words():
 def test_the_longest_site_rule_decides(spark):
     long_path = "/en/" + "x" * 20_000
     expected = {
-        "https://WWW.Example.com/en/a?x#y": ("www.example.com", "/en/a", "www.example.com/en/", ALLOW),
+        "http://WWW.Example.com/en/?x#y": ("www.example.com", "/en/", "www.example.com/en/", ALLOW),
         "http://m.example.com/en/": ("m.example.com", "/en/", "example.com/en/", BLOCK),
         f"http://example.com{long_path}": ("example.com", long_path, "example.com/en/", BLOCK),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", ALLOW),

@@ -26,7 +26,8 @@ def pages_of(spark, bodies):
 
 
 def test_pages_read_back_with_repeats_as_revisits(spark, output, both_plans):
-    bodies = [*ODD_TEXTS, LOOKS_LIKE_A_RECORD, prose(200_000), *(prose(90, n % 9) for n in range(40))]
+    repeated = [prose(90, n % 9) for n in range(40)]
+    bodies = [*ODD_TEXTS, LOOKS_LIKE_A_RECORD, prose(200_000), *repeated]
     write_archive(pages_of(spark, bodies), output, frame_bytes=2_000, bundle_bytes=3_000)
 
     payloads, expected = [(body or "").encode() for body in bodies], []
