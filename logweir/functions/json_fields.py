@@ -4,21 +4,32 @@
 broken ones. Validating a message needs the opposite, so these functions go through variants.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.numbers import finite
 
 # The variant type that a JSON value must have to be read as each Spark type.
 _VARIANT_TYPES = {"string": "STRING", "boolean": "BOOLEAN", "int": "BIGINT", "bigint": "BIGINT"}
+# The parser refuses numbers of over 1,000 characters. No type here holds even 320 digits, so longer
+# runs of digits are cut, except within strings.
+_LONGEST_NUMBER = 1_000
+_STRING_OR_LONG_DIGITS = r'("(?:[^"\\]++|\\.)*+"?)|(?<!\d)(\d{320})\d+'
 
 
-def parse_json(text: Column) -> Column:
-    """Parse text that is exactly one JSON value, for use with the functions below."""
+def parse_json(spark: SparkSession, text: Column) -> Column:
+    """Parse text that is exactly one JSON value, for use with the functions below.
+
+    An object may repeat a name, and then the last value counts. Spark has only a session setting
+    for that, which this turns on.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    shortened = F.regexp_replace(text, _STRING_OR_LONG_DIGITS, "$1$2")
+    value = F.when(F.octet_length(text) > _LONGEST_NUMBER, shortened).otherwise(text)
     # The parser stops after one value. Inside an array it must read on, and so meets any junk.
     # The text stands between two copies of its own hash, which junk has no way to imitate.
     seal = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), F.concat_ws(",", seal, text, seal), F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), F.concat_ws(",", seal, value, seal), F.lit("]")))
 
 
 def is_object(document: Column) -> Column:

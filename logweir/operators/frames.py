@@ -88,7 +88,8 @@ def decode(frames: DataFrame, reader: RecordSchema, writers: Sequence[RecordSche
         for name, field in reader.fields.items()
     }
     decoded = (
-        frames.withColumns({"schema_id": writer_id(), "_document": parse_json(frame_body())})
+        frames.withColumn("schema_id", writer_id())
+        .withColumn("_document", parse_json(frames.sparkSession, frame_body()))
         .withColumns(values)
         .withColumn("reason", reason)
         .withColumns({**resolved, "schema_id": written_as.try_cast("int")})

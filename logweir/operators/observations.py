@@ -43,7 +43,7 @@ def decode(events: DataFrame) -> DataFrame:
             if required:
                 reason = reason.when((kind == body) & F.col(name).isNull(), f"bad_{name}")
     decoded = (
-        events.withColumn("_document", parse_json(F.col("msg_value")))
+        events.withColumn("_document", parse_json(events.sparkSession, F.col("msg_value")))
         .withColumns({name: typed_field(document, name, "string") for name in _HEADER})
         .withColumns({"observed_at": parse_iso(F.col("observed_at")), **measures})
         .withColumn("reason", reason)

@@ -22,7 +22,7 @@ def validate(records: DataFrame) -> DataFrame:
         .when(~F.coalesce(amount, F.lit(0)).between(1, MAX_CENTS), "bad_amount")
     )
     checked = (
-        records.withColumn("_document", parse_json(F.col("msg_value")))
+        records.withColumn("_document", parse_json(records.sparkSession, F.col("msg_value")))
         .withColumn("reason", reason)
         .withColumn("amount_cents", F.when(F.col("reason").isNull(), amount))
         .drop("_document")
@@ -65,10 +65,11 @@ def poison_backlog(checked: DataFrame, commits: DataFrame) -> DataFrame:
     return blockers.join(counts, list(GROUP_PARTITION))
 
 
-def batch_verdicts(checked: DataFrame) -> DataFrame:
-    """Per producer: its number of records and of invalid ones. A single one aborts the batch."""
-    counts = checked.groupBy("producer_id").agg(
-        F.count("*").alias("records"), F.count("reason").alias("invalid")
-    )
+def batch_verdicts(checked: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per producer: its records and invalid ones, added to ``earlier`` verdicts. One aborts it."""
+    is_invalid = F.col("reason").isNotNull().cast("int").alias("invalid")
+    each = checked.select("producer_id", F.lit(1).alias("records"), is_invalid)
+    sums = (F.sum(name).alias(name) for name in ("records", "invalid"))
+    counts = each.unionByName(earlier.drop("outcome")).groupBy("producer_id").agg(*sums)
     outcome = F.when(F.col("invalid") == 0, "committed").otherwise("aborted")
     return counts.withColumn("outcome", outcome)

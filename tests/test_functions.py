@@ -74,10 +74,10 @@ def test_a_zoned_moment_becomes_a_utc_literal(apply):
     assert apply(lambda _: times.instant(moment), [None]) == [datetime(2025, 3, 9, 2)]
 
 
-def test_only_a_whole_well_formed_object_is_an_object(apply):
+def test_only_a_whole_well_formed_object_is_an_object(spark, apply):
     # The broken documents are made up for the test.
     bad = ["{} x", "{},{}", "{},1]", "{'a':1}", '{"a":NaN}', '{"a":{"b":}}', "[{}]", "1", "", None]
-    verdicts = apply(lambda text: is_object(parse_json(text)), [" {}\n", *bad])
+    verdicts = apply(lambda text: is_object(parse_json(spark, text)), [" {}\n", *bad])
     assert verdicts == [True, *[False] * len(bad)]
 
 
@@ -91,15 +91,17 @@ def test_only_a_whole_well_formed_object_is_an_object(apply):
         ("boolean", [None, None, None, None, None, True, None]),
     ],
 )
-def test_json_values_are_never_coerced(apply, data_type, expected):
+def test_json_values_are_never_coerced(spark, apply, data_type, expected):
     values = ["1", "1.0", '"1"', str(2**31), "1e999", "true", "[1]"]
     texts = [f'{{"a": {{"b": {value}}}}}' for value in values]
-    assert apply(lambda text: typed_field(parse_json(text), "a.b", data_type), texts) == expected
+    found = apply(lambda text: typed_field(parse_json(spark, text), "a.b", data_type), texts)
+    assert found == expected
 
 
-def test_null_and_absent_fields_have_no_value(apply):
+def test_null_and_absent_fields_have_no_value(spark, apply):
     texts = ['{"a": 0}', '{"a": null}', '{"A": 0}']
-    assert apply(lambda text: has_value(parse_json(text), "a"), texts) == [True, False, False]
+    found = apply(lambda text: has_value(parse_json(spark, text), "a"), texts)
+    assert found == [True, False, False]
 
 
 def geohashes(apply, positions, precision):
