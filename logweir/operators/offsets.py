@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.times import instant
-from logweir.operators.basics import last_per_group
+from logweir.operators.basics import last_per_group, union_all
 from logweir.operators.joins import lookup
 from logweir.operators.records import PARTITION, data_records
 from logweir.sources.intermediate import reusable
@@ -30,6 +30,20 @@ def partition_bounds(log: DataFrame, *more: Column) -> DataFrame:
     return log.groupBy(*PARTITION).agg(*offset_range(), *more)
 
 
+def partition_ends(log: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each partition's ``end_offset``, given more of its rows and the ends before these."""
+    both = union_all(earlier, partition_bounds(log))
+    return both.groupBy(*PARTITION).agg(F.max("end_offset").alias("end_offset"))
+
+
+def appended(records: DataFrame, ends: DataFrame) -> DataFrame:
+    """The records from each partition's ``end_offset`` on, and all those of other partitions."""
+    ends = ends.select(*PARTITION, "end_offset")
+    placed = lookup(records, ends, PARTITION, spread_by="log_offset", how="left")
+    is_new = F.col("end_offset").isNull() | (F.col("log_offset") >= F.col("end_offset"))
+    return placed.where(is_new).select(*records.columns)
+
+
 def partition_summary(log: DataFrame) -> DataFrame:
     """`partition_bounds` with the numbers of records and markers."""
     return partition_bounds(

@@ -27,6 +27,7 @@ BROADCAST_BYTES = Limit("spark.logweir.broadcastBytes", 64 * 2**20)
 # An archive is replayed in micro-batches of about this many stored bytes per core.
 REPLAY_BYTES_PER_CORE = Limit("spark.logweir.replayBytesPerCore", 128 * 2**20)
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -38,7 +39,13 @@ _DEFAULTS = {
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Any other session works too."""
     builder = SparkSession.builder.appName("logweir").config(map=_DEFAULTS | (conf or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        # Spark merges shuffle partitions that turn out small, but never adds any.
+        tasks = 4 * spark.sparkContext.defaultParallelism
+        if tasks > int(spark.conf.get(_SHUFFLE_PARTITIONS)):
+            spark.conf.set(_SHUFFLE_PARTITIONS, tasks)
+    return spark
 
 
 def replay_batch_bytes(spark: SparkSession) -> int:

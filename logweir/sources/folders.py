@@ -6,10 +6,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+_scratch: ContextVar[list[Folder] | None] = ContextVar("scratch", default=None)
+
 
 class Folder:
     """A path on any file system that the session can reach."""
@@ -72,15 +75,31 @@ class Folder:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Folder:
-        """Make a new folder in shared storage that lasts as long as the application."""
+        """Make a new folder in shared storage, for this `scratch_scope` or else the application."""
         folder = cls(spark, _shared_root(spark)) / f"logweir-{uuid.uuid4()}"
         folder.create()
-        folder._files.deleteOnExit(folder._handle)
+        if (made := _scratch.get()) is None:
+            folder._files.deleteOnExit(folder._handle)
+        else:
+            made.append(folder)
         return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the temporary folders that this thread has made inside the block."""
+    made: list[Folder] = []
+    outer = _scratch.set(made)
+    try:
+        yield
+    finally:
+        _scratch.reset(outer)
+        for folder in made:
+            folder._files.delete(folder._handle, True)
+
+
 def working_folder(spark: SparkSession) -> str:
-    """An unused path that every executor can reach, and that lasts as long as the application."""
+    """An unused path that every executor can reach, inside a new `Folder.temporary`."""
     return f"{Folder.temporary(spark).path}/data"
 
 

@@ -2,11 +2,15 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.operators.basics import last_per_group, no_rows
 from logweir.sources.folders import Folder
+from logweir.sources.intermediate import fits_one_task
+
+# Up to so many wanted keys are handed to the scan as a filter.
+_MAX_FILTER_KEYS = 1_000
 
 
 class BatchTable:
@@ -48,7 +52,8 @@ class KeyedTable:
     Of a key's rows, the one that is greatest in ``version`` and then in batch number is current.
     An upsert writes only what changed. Every ``snapshot_every`` batches the current rows are
     written out, so a read merges one snapshot with a bounded number of batches. Deletes are
-    rows too, which keeps a replayed older value from bringing its key back.
+    rows too, which keeps a replayed older value from bringing its key back. Files are sorted by
+    key, so that a read of a few keys skips the others' pages.
     """
 
     def __init__(
@@ -70,12 +75,20 @@ class KeyedTable:
         """Apply at most one row per key. A batch number that is already stored is skipped."""
         if batch_no is None:
             batch_no = self.changes.next_batch_no()
-        self.changes.append(rows, batch_no)
+        self.changes.append(rows.sortWithinPartitions(*self._keys), batch_no)
         if (batch_no + 1) % self._snapshot_every == 0:
-            self._snapshots.append(self.read(before=batch_no + 1), batch_no)
+            self._snapshots.append(self.read(before=batch_no + 1).sort(*self._keys), batch_no)
+
+    def accumulate(self, rows: DataFrame, batch_no: int, totals: Sequence[Column]) -> None:
+        """Fold any number of rows per key into the current ones, with some aggregates."""
+        both = self.read(before=batch_no, only=rows).unionByName(rows)
+        self.upsert(both.groupBy(*self._keys).agg(*totals), batch_no)
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The rows that are current, or were before a batch, for all keys or ``only`` some."""
+        """The rows that are current, or were before a batch.
+
+        They can be limited to the keys of the rows in ``only``, which needs the first key column.
+        """
         if before is None:
             before = self.changes.next_batch_no()
         due = range(self._snapshot_every - 1, before, self._snapshot_every)
@@ -85,8 +98,18 @@ class KeyedTable:
         if snapshot >= 0:
             rows = rows.unionByName(self._snapshots.read([snapshot]))
         if only is not None:
-            wanted = only.select(F.struct(*self._keys).alias("_key")).distinct()
-            rows = rows.join(wanted, F.struct(*self._keys) == F.col("_key"), "left_semi")
+            rows = _of_keys(rows, only.select(*(k for k in self._keys if k in only.columns)))
         if len(later) + (snapshot >= 0) > 1:
             rows = last_per_group(rows, self._keys, [*self._version, "batch_no"])
         return rows.drop("batch_no")
+
+
+def _of_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    if not fits_one_task(rows):
+        leading = F.col(keys.columns[0])
+        values = keys.select(leading).distinct().limit(_MAX_FILTER_KEYS + 1).collect()
+        if len(values) <= _MAX_FILTER_KEYS:
+            named = [value for (value,) in values if value is not None]
+            rows = rows.where(leading.isin(named) | (leading.isNull() & (len(named) < len(values))))
+    wanted = keys.select(F.struct("*").alias("_key")).distinct()
+    return rows.join(wanted, F.struct(*keys.columns) == F.col("_key"), "left_semi")

@@ -40,6 +40,9 @@ SCHEMAS = {
     "device_installs": """
         record_id bigint, device_id string, patient_id bigint, event_type string,
         reason string, happened_at timestamp_ntz""",
+    "payment_corrections": """
+        correction_id bigint, partition_no int, log_offset bigint, corrected_value string,
+        corrected_at timestamp_ntz""",
     "clock_ticks": "tick_at timestamp_ntz",
     "documents": "doc_id bigint, text string",
     "customer": "c_custkey bigint, c_name string",

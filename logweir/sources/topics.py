@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MESSAGE = "topic string, msg_key string, msg_value string"
+PARTITION_END = "topic string, partition_no int, end_offset bigint"
 STORED_RECORD = """
     topic string, partition_no int, log_offset bigint, msg_key string, msg_value string,
     created_at timestamp_ntz"""

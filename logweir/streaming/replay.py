@@ -9,11 +9,11 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.functions.times import epoch_millis
+from logweir.functions.times import epoch_millis, instant
 from logweir.operators.basics import union_all
 from logweir.operators.records import of_topics
 from logweir.session import replay_batch_bytes
@@ -22,7 +22,13 @@ from logweir.sources.tables import SCHEMAS, Table
 from logweir.streaming.sink import Sink, drain, running
 
 # The column by which the rows of a table came in, where it is not ``arrived_at``.
-_ARRIVAL = {"topic_log": "created_at", "deliveries": "received_at"}
+_ARRIVAL = {
+    "topic_log": "created_at",
+    "offset_commits": "committed_at",
+    "deliveries": "received_at",
+    "device_installs": "happened_at",
+}
+_END_OF_TIME = datetime(9999, 12, 31)
 
 
 class Feed:
@@ -69,18 +75,31 @@ class Feed:
 class Replay:
     """Whole tables as streams, in order of arrival and in batches sized to the cluster.
 
-    With ``stop_at``, a UTC time, the first `run` ends before the rows that arrived at that time,
-    and the second gets the rest. Tables that fit into a single batch are read in place. Others
-    are copied in slices, so a job that reads only some ``topics`` should name them.
+    The UTC times ``stops`` divide the rows into parts, and each `run` or `append` takes the next
+    part. Tables that fit into a single batch are read in place. Others are copied in slices, so a
+    job that reads only some ``topics`` should name them. With ``by_offset``, a log comes in the
+    order of its offsets and not of its times.
     """
 
-    def __init__(self, *tables: Table, stop_at: datetime | None = None, topics: Sequence[str] = ()):
-        stops = [stop_at.replace(tzinfo=UTC).timestamp() * 1000] if stop_at else []
-        cuts = sorted({*_even_cuts(tables, topics), *stops})
+    def __init__(
+        self,
+        *tables: Table,
+        stops: Sequence[datetime] = (),
+        topics: Sequence[str] = (),
+        by_offset: bool = False,
+    ):
+        stops_ms = [stop.replace(tzinfo=UTC).timestamp() * 1000 for stop in stops]
+        placed = [_placed(table, topics, by_offset) for table in tables]
+        cuts = sorted({*_even_cuts(tables, placed), *stops_ms})
         self._tables = tables
-        self._feeds = [_sliced(table, topics, cuts) for table in tables] if cuts else []
-        starts = [0, *(cuts.index(stop) + 1 for stop in stops)]
-        self._runs = map(range, starts, [*starts[1:], len(cuts) + 1])
+        self._feeds = [_sliced(*each, cuts) for each in zip(tables, placed)] if cuts else []
+        starts = [0, *(cuts.index(stop) + 1 for stop in stops_ms)]
+        self._parts = map(range, starts, [*starts[1:], len(cuts) + 1])
+
+    def append(self) -> None:
+        """Let the next part arrive while no job is running."""
+        for slice_no in next(self._parts):
+            self._release(slice_no)
 
     def run(
         self,
@@ -93,35 +112,69 @@ class Replay:
         ``at_end`` can tell the job that its input is complete.
         """
         if not self._feeds:
-            if at_end:
-                at_end()
-            drain(job(*(table.stream() for table in self._tables), sink=sink))
+            self.run_in_step(job, sink, at_end)
             return
-        streams = [feed.stream() for feed in self._feeds]
-        with running(job(*streams, sink=sink.kept_running())) as catch_up:
-            for slice_no in next(self._runs, ()):
-                for feed in self._feeds:
-                    feed.release(slice_no)
+        with running(job(*self._streams(), sink=sink.kept_running())) as catch_up:
+            for slice_no in next(self._parts, ()):
+                self._release(slice_no)
                 catch_up()
             if at_end:
                 at_end()
                 catch_up()
 
+    def run_in_step(
+        self,
+        job: Callable[..., StreamingQuery],
+        sink: Sink,
+        at_end: Callable[[], None] | None = None,
+    ) -> None:
+        """Like `run`, for a job whose streams share one clock.
+
+        A running job could see one table's slice before another's, so it is started per slice.
+        """
+        slices = next(self._parts)
+        for slice_no in slices:
+            self._release(slice_no)
+            if at_end and slice_no == slices[-1]:
+                at_end()
+            drain(job(*self._streams(), sink=sink))
+
+    def _streams(self) -> list[DataFrame]:
+        return [source.stream() for source in self._feeds or self._tables]
+
+    def _release(self, slice_no: int) -> None:
+        for feed in self._feeds:
+            feed.release(slice_no)
+
+
+class EndOfInput:
+    """A stream of ``clock_ticks`` whose single tick says that all input is complete."""
+
+    def __init__(self, spark: SparkSession):
+        self._ticks = Table(spark, "clock_ticks", Folder.temporary(spark).path)
+
+    def stream(self) -> DataFrame:
+        return self._ticks.stream()
+
+    def announce(self) -> None:
+        tick = self._ticks.spark.sql("SELECT 1").select(instant(_END_OF_TIME).alias("tick_at"))
+        tick.write.mode("append").parquet(self._ticks.path)
+
 
-def _even_cuts(tables: Sequence[Table], topics: Sequence[str]) -> list[float]:
-    """The arrival times that divide the tables into batches of about the wanted size."""
+def _even_cuts(tables: Sequence[Table], placed: Sequence[DataFrame]) -> list[float]:
+    """The places that divide the tables into batches of about the wanted size."""
     batch_bytes = replay_batch_bytes(tables[0].spark)
     batches = math.ceil(sum(table.size() for table in tables) / batch_bytes)
     if batches <= 1:
         return []
-    times = union_all(*(_timed(table, topics).select("_ms") for table in tables))
+    places = union_all(*(rows.select("_place") for rows in placed))
     shares = [batch / batches for batch in range(1, batches)]
-    return times.approxQuantile("_ms", shares, 0.1 / batches)
+    return places.approxQuantile("_place", shares, 0.1 / batches)
 
 
-def _sliced(table: Table, topics: Sequence[str], cuts: Sequence[float]) -> Feed:
-    slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_ms", outputCol="_slice")
-    rows = slicer.transform(_timed(table, topics))
+def _sliced(table: Table, placed: DataFrame, cuts: Sequence[float]) -> Feed:
+    slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_place", outputCol="_slice")
+    rows = slicer.transform(placed)
     if len(cuts) > 1:
         # Otherwise every task would write a small file to every slice.
         rows = rows.hint("rebalance", "_slice")
@@ -130,6 +183,7 @@ def _sliced(table: Table, topics: Sequence[str], cuts: Sequence[float]) -> Feed:
     return feed
 
 
-def _timed(table: Table, topics: Sequence[str]) -> DataFrame:
+def _placed(table: Table, topics: Sequence[str], by_offset: bool) -> DataFrame:
     arrival = epoch_millis(F.col(_ARRIVAL.get(table.name, "arrived_at")))
-    return of_topics(table.read(), *topics).withColumn("_ms", arrival.cast("double"))
+    place = F.col("log_offset") if by_offset else arrival
+    return of_topics(table.read(), *topics).withColumn("_place", place.cast("double"))

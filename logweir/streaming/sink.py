@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logweir.functions.times import millis
 from logweir.operators.basics import last_per_group
-from logweir.sources.folders import Folder
+from logweir.sources.folders import Folder, scratch_scope
 from logweir.sources.incremental import BatchTable
 from logweir.sources.topics import MESSAGE
 from logweir.streaming.checkpoints import begun_batches, unfinished_batch
@@ -27,6 +27,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _MIN_CLUSTER_PARTITIONS = 200
+_SNAPSHOT_EVERY = 32
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,23 @@ class Sink:
         """The same sink for a job that takes input as soon as it appears, until it is stopped."""
         return replace(self, every=timedelta(0))
 
+    def until_done(self) -> Self:
+        """The same sink for a job that handles the input that is there, and then stops."""
+        return replace(self, every=None)
+
+    def start_at(self, rows: DataFrame, position: str) -> None:
+        """Fix where a `for_each_batch` job over these rows starts: ``earliest`` or ``latest``.
+
+        For the latter, the present input is entered in the checkpoint as done, without being read.
+        Only a job's first start counts. A restart always goes on from its saved progress.
+        """
+        if position not in ("earliest", "latest"):
+            raise ValueError(f"a job starts from 'earliest' or 'latest', not {position!r}")
+        started = Folder(rows.sparkSession, self.checkpoint) / "started"
+        if position == "latest" and not started.exists():
+            drain(self.until_done().for_each_batch(rows, lambda _batch, _batch_no: None))
+        started.create()
+
     def append(self, records: DataFrame) -> StreamingQuery:
         """Append records to their topics. Spark's commit log hides the files of failed batches."""
         writer = records.writeStream.format("parquet").partitionBy("topic")
@@ -57,7 +75,14 @@ class Sink:
 
     def update(self, records: DataFrame) -> StreamingQuery:
         """Append the changed rows of an aggregate to their topics. See `latest_updates`."""
-        return self.for_each_batch(records, self.store, mode="update")
+
+        def store(batch: DataFrame, batch_no: int) -> None:
+            spark = batch.sparkSession
+            self.store(batch, batch_no)
+            if (batch_no + 1) % _SNAPSHOT_EVERY == 0:
+                _snapshots(spark, self.output).append(latest_updates(spark, self.output), batch_no)
+
+        return self.for_each_batch(records, store, mode="update")
 
     def store(self, records: DataFrame, batch_no: int) -> None:
         """Append one batch of records to their topics, unless it is there already."""
@@ -66,9 +91,13 @@ class Sink:
     def for_each_batch(
         self, rows: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
-        """Hand each batch and its number to a function that is safe to repeat."""
+        """Hand each batch and its number to a function that is safe to repeat.
+
+        Whatever the function stores for the time being is removed when the batch ends.
+        """
         unfinished = unfinished_batch(rows.sparkSession, self.checkpoint)
 
+        @scratch_scope()
         def handle(batch: DataFrame, batch_no: int) -> None:
             if batch_no == unfinished:
                 # The function may find its output in place and read nothing, but Spark saves the
@@ -132,8 +161,11 @@ def running(query: StreamingQuery) -> Iterator[Callable[[], None]]:
 
 def latest_updates(spark: SparkSession, output: str) -> DataFrame:
     """The last record that `Sink.update` wrote for each topic and key."""
-    updates = BatchTable(spark, output, MESSAGE).read()
-    newest = last_per_group(updates, ["msg_key", "topic"], ["batch_no"])
+    updates, snapshots = BatchTable(spark, output, MESSAGE), _snapshots(spark, output)
+    since = snapshots.next_batch_no()
+    recent = updates.read(range(since, updates.next_batch_no()))
+    both = recent.unionByName(snapshots.read([since - 1]))
+    newest = last_per_group(both, ["msg_key", "topic"], ["batch_no"])
     return newest.select("topic", "msg_key", "msg_value")
 
 
@@ -146,6 +178,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _snapshots(spark: SparkSession, output: str) -> BatchTable:
+    """Readers of the topics pass over this folder, because its name begins with an underscore."""
+    return BatchTable(spark, f"{output}/_snapshots", MESSAGE)
+
+
 def _report(query: StreamingQuery, reported: int) -> int:
     """Log the batches after number ``reported``, and return the number of the last one."""
     if not _log.isEnabledFor(logging.INFO):

@@ -9,19 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from logweir.functions.text import or_null_text
 from logweir.functions.times import floor_div
 from logweir.operators.changelog import latest_records
-from logweir.operators.joins import lookup
-from logweir.operators.offsets import partition_bounds
+from logweir.operators.offsets import appended, partition_bounds
 from logweir.operators.ordered import in_order, row_number
 from logweir.operators.records import PARTITION, RECORD, data_records, of_topics, route
 from logweir.sources.folders import Folder
 from logweir.sources.incremental import BatchTable, KeyedTable
 from logweir.sources.intermediate import reusable
-from logweir.sources.topics import STORED_RECORD
+from logweir.sources.topics import PARTITION_END, STORED_RECORD
 from logweir.streaming.replay import Feed
 from logweir.streaming.sink import Sink, running
 
 _COLUMNS = (*RECORD, "msg_key", "msg_value", "created_at")
-_START_OFFSETS = "topic string, partition_no int, end_offset bigint"
 
 
 def event_handlers() -> dict[str, Column]:
@@ -49,11 +47,11 @@ def subscribe(
         records = data_records(topic_log, *topics).select(*_COLUMNS)
     else:
         records = route(topic_log, topics, handlers).select(*_COLUMNS, "message")
-    starts = BatchTable(topic_log.sparkSession, f"{sink.checkpoint}/start", _START_OFFSETS)
+    starts = BatchTable(topic_log.sparkSession, f"{sink.checkpoint}/start", PARTITION_END)
     if start_after is not None:
         starts.append(partition_bounds(of_topics(start_after, *topics)), batch_no=0)
     if starts.has(0):
-        records = _appended(records, starts.read())
+        records = appended(records, starts.read())
     return sink.append(records)
 
 
@@ -86,7 +84,7 @@ def drain_backlog(
         catch_up()
         if not feed.waiting():
             done = reusable(partition_bounds(feed.read()))
-            backlog = _appended(data_records(topic_log, topic), done)
+            backlog = appended(data_records(topic_log, topic), done)
             numbered = in_order(backlog, [], ["log_offset", "partition_no"]).add(n=row_number())
             feed.fill(numbered.rows(), floor_div(F.col("n") - 1, batch_limit))
         for slice_no in feed.waiting()[:max_batches]:
@@ -114,10 +112,3 @@ def mirror_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table of `mirror_topic`. Its rows and its ``changes`` have a ``deleted`` flag."""
     schema = f"{STORED_RECORD}, deleted boolean"
     return KeyedTable(spark, output, schema, keys=["msg_key", *PARTITION], version=["log_offset"])
-
-
-def _appended(records: DataFrame, bounds: DataFrame) -> DataFrame:
-    """The records from each partition's ``end_offset`` on, and all those of other partitions."""
-    placed = lookup(records, bounds, PARTITION, spread_by="log_offset", how="left")
-    is_new = F.col("end_offset").isNull() | (F.col("log_offset") >= F.col("end_offset"))
-    return placed.where(is_new).select(*records.columns)

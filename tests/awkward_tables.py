@@ -34,7 +34,7 @@ PAYMENTS = (
     *(' {"x": {"y": [1]}, "amount_cents" : 9}\n', '{"amount_cents":1e2}', '{"AMOUNT_CENTS":5}'),
     *('{"amount_cents":5}x', '{"amount_cents":5}{}', '{"amount_cents":5},"end"', "{}", "[]"),
     *("{'amount_cents':5}", '[{"amount_cents":5}]', '{"amount_cents":5', "null", "5"),
-    *("", " ", None),
+    *("", " ", None, '{"amount_cents":5,"x":1,"x":2}'),
     *('{"amount_cents":5},"end"]', '{"amount_cents":5},0]', '{"amount_cents":05}', '"{}"'),
 )
 VALUES = (
@@ -132,6 +132,14 @@ class _Maker(random.Random):
             handled.append((*who, *what, self.one(row[5] + wait, self.time()), work))
         return handled
 
+    def payment_corrections(self) -> list:
+        origins = [row[1:3] for row in self.log if row[0] == "payments"]
+        origins += [*origins[:1] * 20, (9, 9)]
+        return [
+            (number, *self.choice(origins), self.choice(PAYMENTS), self.time())
+            for number in range(-2, 200)
+        ]
+
     def group_members(self) -> list:
         return [
             (name, self.choice(GROUPS), self.time(), self.one(1, None))

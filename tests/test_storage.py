@@ -6,13 +6,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from logweir.sources.folders import Folder, working_folder
+from logweir.session import ONE_TASK_BYTES
+from logweir.sources.folders import Folder, scratch_scope, working_folder
 from logweir.sources.incremental import BatchTable, KeyedTable
 from logweir.sources.intermediate import materialize, reusable
 from logweir.sources.tables import SCHEMAS, Table
 from logweir.sources.topics import MESSAGE, read_topics, write_topics
 from logweir.streaming.sink import drain
-from tests.helpers import frame, record, rows_of, values_of
+from tests.helpers import frame, physical_plan, record, rows_of, values_of
 
 ENTRY = "key string, version int, value string"
 
@@ -68,11 +69,24 @@ def test_a_keyed_table_keeps_the_greatest_version_at_every_batch(spark, output,
     assert values_of(table.read(only=frame(spark, ENTRY, loads[-1])), "value") == ["again"]
 
 
-def test_working_files_go_to_the_shared_checkpoint_folder(spark):
-    stored = materialize(spark.range(3))
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
-    assert values_of(stored, "id") == [0, 1, 2]
+def test_a_few_keys_are_read_without_scanning_the_others(spark, output, configure):
+    table = KeyedTable(spark, output, ENTRY, ["key", "version"], snapshot_every=2)
+    for load in ([("a", 1, "x"), (None, 1, "y")], [("b", 1, "z")], [("a", 2, "w")]):
+        table.upsert(frame(spark, ENTRY, load))
+    configure({ONE_TASK_BYTES.key: -1})
+    found = table.read(only=frame(spark, "key string", [("a",)]))
+    assert physical_plan(found).count("EqualTo(key,a)") == 2
+    assert values_of(found, "value") == ["w", "x"]
+    assert values_of(table.read(only=frame(spark, "key string", [(None,)])), "value") == ["y"]
+
+
+def test_working_files_go_to_the_shared_folder_and_leave_with_their_scope(spark):
+    lasting = materialize(spark.range(3))
+    with scratch_scope():
+        files = materialize(spark.range(3)).inputFiles()
+    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
+    assert files and not any(Folder.of_uri(spark, path).exists() for path in files)
+    assert values_of(lasting, "id") == [0, 1, 2]
 
 
 def test_only_results_of_large_inputs_are_stored_for_reuse(spark):

@@ -162,7 +162,7 @@ def test_a_large_archive_replays_whole_and_in_order(spark, awkward_tables, sink,
 def test_a_replay_that_stops_goes_on_with_exactly_the_rest(spark, tmp_path, sink):
     inbox = Inbox(spark, tmp_path, "heartbeats")
     inbox.add((n, "d", None, at(time)) for n, time in enumerate([0, 4.999999, 5, 6]))
-    replay, seen = Replay(inbox.table, stop_at=at(5)), []
+    replay, seen = Replay(inbox.table, stops=[at(5)]), []
 
     def note(batch, _):
         seen.extend(values_of(batch, "record_id"))
