@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +21,6 @@ from logweir.operators.basics import union_all
 from logweir.operators.ordered import in_order, previous
 from logweir.sources.intermediate import materialize
 
-_Millis = TypeVar("_Millis", Column, int)
-
 
 @dataclass(frozen=True)
 class SilenceRules:
@@ -52,13 +49,13 @@ class SilenceRules:
         """The longest silence that can never raise an alarm."""
         return min(self.alarms.values())
 
-    def due_ms(self, last_ms: _Millis, status: str) -> _Millis:
+    def due_ms(self, last_ms: Column, status: str) -> Column:
         """When the alarm is raised if nothing follows the heartbeat at ``last_ms`` by then."""
         deadline = last_ms + millis(self.alarms[status])
         if not self.check_every:
             return deadline
         step = millis(self.check_every)
-        return deadline + step - (deadline % step + step) % step
+        return floor_to(deadline, step) + step
 
 
 def offline_after(
@@ -81,29 +78,36 @@ def beats(heartbeats: DataFrame, time: Column) -> DataFrame:
     return known.select(F.col("msg_key").alias("device_id"), epoch_millis(time).alias("at_ms"))
 
 
-def transitions(
-    device_beats: DataFrame, rules: SilenceRules, as_of: datetime | None = None
-) -> DataFrame:
-    """Every status change as ``device_id, event_at, status, last_seen``, given `beats`.
+def slots(device_beats: DataFrame, rules: SilenceRules) -> DataFrame:
+    """`beats` reduced to the ``first_ms`` and ``last_ms`` of each device in each short slot.
 
-    Silences are followed up to ``as_of``, or else to the latest heartbeat of any device.
+    No alarm fits between two heartbeats of the same slot, so these two stand for all of them.
+    That shrinks the input before the shuffle, a chatty device's most of all.
     """
-    # No alarm fits between two heartbeats of the same slot, so a slot's first and last one stand
-    # for all of them. That shrinks the input before the shuffle, a chatty device's most of all.
-    slots = materialize(
+    return (
         device_beats.groupBy("device_id", floor_to(F.col("at_ms"), millis(rules.tolerated)))
         .agg(F.min("at_ms").alias("first_ms"), F.max("at_ms").alias("last_ms"))
         .select("device_id", "first_ms", "last_ms")
         .where(F.col("first_ms").isNotNull())
     )
+
+
+def transitions(
+    device_beats: DataFrame, rules: SilenceRules, as_of: datetime | None = None
+) -> DataFrame:
+    """Every status change as ``device_id, event_at, status, last_seen``, given `beats`.
+
+    Silences are followed up to ``as_of``, or else to the latest heartbeat of any device.
+    """
+    heard = materialize(slots(device_beats, rules))
     closed = (
-        in_order(slots, ["device_id"], ["first_ms"])
+        in_order(heard, ["device_id"], ["first_ms"])
         .add(before=previous("last_ms"))
         .rows()
         .select("device_id", "before.last_ms", F.col("first_ms").alias("next_ms"))
     )
-    ongoing = slots.groupBy("device_id").agg(F.max("last_ms").alias("last_ms"))
-    now_ms = epoch_millis(instant(as_of)) if as_of else slots.select(F.max("last_ms")).scalar()
+    ongoing = heard.groupBy("device_id").agg(F.max("last_ms").alias("last_ms"))
+    now_ms = epoch_millis(instant(as_of)) if as_of else heard.select(F.max("last_ms")).scalar()
     gaps = union_all(closed, ongoing).withColumn("until_ms", F.coalesce("next_ms", now_ms))
     events = silence_events(gaps, rules)
     return events.where(F.col("event_at") <= instant(as_of)) if as_of else events

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,10 @@ from logweir.jobs.forecasting import predict_device_failures
 from logweir.operators import fleet, installs, liveness
 from logweir.plans.scenario import CUTOVER, FIRST_SCORED, LAST_SCORED, new_sink
 from logweir.sources.folders import working_folder
-from logweir.sources.intermediate import materialize
 from logweir.sources.tables import Table, read_table, read_tables, stream_table
 from logweir.streaming import devices
 from logweir.streaming.replay import Replay
+from logweir.streaming.silence import Clock
 from logweir.streaming.sink import Sink
 
 _OFFLINE_AFTER = timedelta(seconds=60)
@@ -108,8 +109,7 @@ def monitor_restart_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the monitor at the cutover and restart it. Returns its state then and at the end."""
     sink, replay = new_sink(spark), _stopping_replay(spark, data_dir)
     replay.run(devices.monitor_heartbeats, sink)
-    # A checkpoint forgets old batches, so the state at the stop is copied out before going on.
-    at_stop = materialize(devices.saved_state(spark, sink.checkpoint))
+    at_stop = devices.saved_state(spark, sink.checkpoint)
     replay.run(devices.monitor_heartbeats, sink)
     before = at_stop.select("device_id", F.col("last_seen").alias("seen_at_stop"))
     both = devices.saved_state(spark, sink.checkpoint).join(before, "device_id", "left")
@@ -117,9 +117,9 @@ def monitor_restart_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitor_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change that the same two runs make to the monitor's state, batch by batch."""
+    """Every status that each device has had in the same two runs, from its first heartbeat on."""
     sink = _run_with_restart(spark, data_dir)
-    return devices.state_changes(spark, sink.checkpoint)
+    return devices.state_changes(spark, sink.checkpoint).drop("batch_no")
 
 
 def stream_monitor_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,16 +128,31 @@ def stream_monitor_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return devices.read_events(spark, sink.output).select(*_EVENT, "message")
 
 
-def wall_clock_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def heartbeat_monitor_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a monitor publishes that first starts at the cutover, and is later down for a day."""
+    down_from = CUTOVER + timedelta(days=2)
+    stops = [CUTOVER, down_from, down_from + timedelta(days=1)]
+    sink, replay = new_sink(spark), Replay(Table.within(spark, data_dir, "heartbeats"), stops=stops)
+    for _ in range(2):
+        replay.append()
+        replay.run(partial(devices.monitor_heartbeats, start="latest"), sink)
+    return devices.read_events(spark, sink.output).select(*_EVENT, "message")
+
+
+def wall_clock_silence_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    timeout: timedelta = timedelta(seconds=1),
+    check_every: timedelta = timedelta(milliseconds=250),
+) -> DataFrame:
     """Feed all heartbeats to a monitor on the wall clock, then let the whole fleet fall silent.
 
-    Every device is reported offline although no further input arrives. The timeout is one second.
+    Every device is reported offline once, although no further input arrives.
     """
-    timeout, check_every = timedelta(seconds=1), timedelta(milliseconds=250)
-    sink = replace(new_sink(spark), every=timedelta(seconds=1))
+    sink, clock = replace(new_sink(spark), every=check_every), Clock(wall_clock=True)
     heartbeats = stream_table(spark, data_dir, "heartbeats")
-    monitor = devices.monitor_heartbeats(heartbeats, sink, timeout, check_every, wall_clock=True)
-    devices.stop_when_quiet(monitor, timeout + check_every)
+    monitor = devices.monitor_heartbeats(heartbeats, sink, timeout, check_every, clock=clock)
+    devices.stop_after(monitor, timeout + check_every)
     return devices.read_events(spark, sink.output).select(*_EVENT, "message")
 
 
@@ -154,7 +169,7 @@ def _replayed(
 
 
 def _stopping_replay(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(Table.within(spark, data_dir, "heartbeats"), stop_at=CUTOVER)
+    return Replay(Table.within(spark, data_dir, "heartbeats"), stops=[CUTOVER])
 
 
 def _run_with_restart(spark: SparkSession, data_dir: str) -> Sink:

@@ -3,13 +3,13 @@
 from logweir.plans.common_sql import iso_time
 
 
-def _gaps(time: str) -> str:
+def _gaps(time: str, heartbeats: str = "heartbeats") -> str:
     """Each distinct heartbeat ``t`` in ms, the device's ``next``, and ``n``: that or now."""
     return f"""(
     SELECT device_id, t, lead(t) OVER w AS next, coalesce(lead(t) OVER w, max(t) OVER ()) AS n,
            row_number() OVER w = 1 AS is_first
     FROM (SELECT DISTINCT msg_key AS device_id, floor(epoch_us({time}) / 1000)::BIGINT AS t
-          FROM heartbeats WHERE msg_key IS NOT NULL AND t IS NOT NULL)
+          FROM {heartbeats} WHERE msg_key IS NOT NULL AND t IS NOT NULL)
     WINDOW w AS (PARTITION BY device_id ORDER BY t)
 )"""
 
@@ -93,8 +93,11 @@ FROM (SELECT device_id, t FROM gaps WHERE is_first
       UNION ALL SELECT device_id, next FROM gaps WHERE noticed < next)
 """
 
-HEARTBEAT_MONITOR_APP = f"""
-WITH gaps AS (SELECT *, ((t + 20000) // 5000 + 1) * 5000 AS noticed FROM {_gaps("arrived_at")})
+
+def _monitor_events(heartbeats: str) -> str:
+    return f"""
+WITH gaps AS (
+    SELECT *, ((t + 20000) // 5000 + 1) * 5000 AS noticed FROM {_gaps("arrived_at", heartbeats)})
 SELECT device_id, epoch_ms(noticed) AS event_at, 'OFFLINE' AS status,
        device_id || ' is OFFLINE (last heartbeat ' || ((noticed - t) // 1000) || 's ago)' AS message
 FROM gaps WHERE noticed < n
@@ -103,8 +106,23 @@ SELECT device_id, epoch_ms(next), 'ONLINE', device_id || ' is back ONLINE'
 FROM gaps WHERE noticed < next
 """
 
+
+HEARTBEAT_MONITOR_APP = _monitor_events("heartbeats")
+
+HEARTBEAT_MONITOR_FROM_LATEST = _monitor_events(
+    "(FROM heartbeats WHERE arrived_at >= '2025-03-08')"
+)
+
 STREAM_MONITOR_RESUME = HEARTBEAT_MONITOR_APP
 
+MONITOR_STATE_TABLE = f"""
+WITH gaps AS (SELECT *, ((t + 20000) // 5000 + 1) * 5000 AS noticed FROM {_gaps("arrived_at")})
+SELECT device_id, epoch_ms(noticed) AS changed_at, 'OFFLINE' AS status, epoch_ms(t) AS last_seen
+FROM gaps WHERE noticed < n
+UNION ALL SELECT device_id, epoch_ms(next), 'ONLINE', epoch_ms(t) FROM gaps WHERE noticed < next
+UNION ALL SELECT device_id, epoch_ms(t), 'ONLINE', NULL FROM gaps WHERE is_first
+"""
+
 MONITOR_RESTART_STATE = f"""
 SELECT device_id, max(epoch_ms(t)) FILTER (epoch_ms(t) < '2025-03-08') AS seen_at_stop,
        max(epoch_ms(t)) AS last_seen,

@@ -1,23 +1,33 @@
-"""Live device monitors, which raise alarms about silence and survive restarts."""
+"""Live device monitors, which raise alarms about silence and survive restarts.
+
+With ``start="latest"``, the input that is there at a monitor's very first start has no effect.
+A heartbeat that comes after alarms have been decided for its time still counts, and is also
+copied to the topic ``device-heartbeat-late``.
+"""
 
 import logging
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.functions.times import from_millis
+from logweir.functions.times import from_micros, from_millis
 from logweir.operators import liveness
-from logweir.operators.basics import no_rows
+from logweir.operators.basics import union_all
+from logweir.operators.liveness import SilenceRules
 from logweir.operators.records import as_records, json_value
+from logweir.sources.intermediate import materialize
 from logweir.sources.topics import MESSAGE, read_topics
-from logweir.streaming.checkpoints import finished_batches, has_readable_state, read_state
-from logweir.streaming.silence import status_changes
-from logweir.streaming.sink import Sink
+from logweir.streaming.checkpoints import finished_batches
+from logweir.streaming.silence import Clock, advance, device_states, status_changes
+from logweir.streaming.sink import Sink, drain
 
 _log = logging.getLogger(__name__)
 
+LATE_TOPIC = "device-heartbeat-late"
+_BY_ARRIVAL = Clock()
 _EVENT = f"{MESSAGE}, event_at timestamp_ntz, status string, last_seen timestamp_ntz"
 
 
@@ -27,13 +37,12 @@ def monitor_devices(
     timeout: timedelta = timedelta(seconds=60),
     check_every: timedelta = timedelta(seconds=5),
     topic: str = "device-event",
-    wall_clock: bool = False,
-    lateness: timedelta = timedelta(0),
+    clock: Clock = _BY_ARRIVAL,
+    start: str = "earliest",
 ) -> StreamingQuery:
     """Announce new devices, report each silence once and announce recovery, with dated texts."""
     rules = liveness.offline_after(timeout, check_every, announce_new=True)
-    events = status_changes(heartbeats, rules, wall_clock, lateness)
-    return _publish(events, sink, topic, liveness.dated_message(), wall_clock)
+    return _watch(heartbeats, sink, rules, topic, liveness.dated_message(), clock, start)
 
 
 def monitor_heartbeats(
@@ -42,13 +51,12 @@ def monitor_heartbeats(
     timeout: timedelta = timedelta(seconds=20),
     check_every: timedelta = timedelta(seconds=5),
     topic: str = "device-event",
-    wall_clock: bool = False,
-    lateness: timedelta = timedelta(0),
+    clock: Clock = _BY_ARRIVAL,
+    start: str = "earliest",
 ) -> StreamingQuery:
     """Report devices going offline and coming back. A new device raises nothing."""
     rules = liveness.offline_after(timeout, check_every)
-    events = status_changes(heartbeats, rules, wall_clock, lateness)
-    return _publish(events, sink, topic, liveness.elapsed_message(), wall_clock)
+    return _watch(heartbeats, sink, rules, topic, liveness.elapsed_message(), clock, start)
 
 
 def escalate_silence(
@@ -57,68 +65,108 @@ def escalate_silence(
     warn_after: timedelta = timedelta(hours=2),
     fail_after: timedelta = timedelta(hours=3),
     topic: str = "device-status",
-    wall_clock: bool = False,
-    lateness: timedelta = timedelta(0),
+    clock: Clock = _BY_ARRIVAL,
+    start: str = "earliest",
 ) -> StreamingQuery:
     """Tell technicians of a silent device: a warning, then a failure, then that it is back."""
     rules = liveness.escalation(warn_after, fail_after)
-    events = status_changes(heartbeats, rules, wall_clock, lateness)
-    return _publish(events, sink, topic, json_value(*events.columns), wall_clock)
+    message = json_value("device_id", "event_at", "status", "last_seen")
+    return _watch(heartbeats, sink, rules, topic, message, clock, start)
 
 
 def read_events(spark: SparkSession, output: str) -> DataFrame:
     """The events that a monitor has published."""
-    records = read_topics(spark, output, schema=_EVENT)
+    records = read_topics(spark, output, schema=_EVENT).where(F.col("topic") != LATE_TOPIC)
     return records.withColumnsRenamed({"msg_key": "device_id", "msg_value": "message"})
 
 
 def saved_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Each device's ``last_seen`` and ``status`` as of the monitor's last finished batch."""
-    finished = finished_batches(spark, checkpoint)
-    if not finished:
-        return no_rows(spark, "device_id string, last_seen timestamp_ntz, status string")
-    state = read_state(spark, checkpoint, batchId=finished[-1])
-    return state.select(*_state_columns())
+    """Each device's ``last_seen`` and ``status`` as of the monitor's last batch."""
+    last_seen = from_millis(F.col("last_ms")).alias("last_seen")
+    return device_states(spark, checkpoint).read().select("device_id", last_seen, "status")
 
 
 def state_changes(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Every write to the monitor's state, by ``batch_no``, as far back as the checkpoint goes."""
-    finished = finished_batches(spark, checkpoint)
-    if not finished:
-        return saved_state(spark, checkpoint).select(F.lit(0).cast("bigint").alias("batch_no"), "*")
-    batches = {"changeStartBatchId": finished[0], "changeEndBatchId": finished[-1]}
-    changes = read_state(spark, checkpoint, readChangeFeed=True, **batches)
-    return changes.select(F.col("batch_id").alias("batch_no"), *_state_columns())
-
-
-def stop_when_quiet(query: StreamingQuery, quiet_for: timedelta) -> None:
-    """Let a job run until it has finished a batch that began this long after its last input."""
-    last_input = None
+    """Every change of a device's saved status since the monitor's first start.
+
+    Apart from ``batch_no``, the rows do not depend on how the input was cut into batches.
+    ``last_seen`` is the heartbeat before the change, and null when a device is first tracked.
+    """
+    return status_changes(spark, checkpoint).read().withColumnRenamed("event_at", "changed_at")
+
+
+def stop_after(query: StreamingQuery, period: timedelta) -> None:
+    """Let a job run until it has finished a batch that began at least this long from now."""
+    deadline = datetime.now(UTC) + period
     try:
         while not query.awaitTermination(0.1):
-            for batch in query.recentProgress:
-                began = datetime.fromisoformat(batch.timestamp)
-                if batch.numInputRows or not last_input:
-                    ended = began + timedelta(milliseconds=batch.batchDuration)
-                    last_input = max(ended, last_input or ended)
-                elif began > last_input + quiet_for:
-                    return
+            batch = query.lastProgress
+            if batch and batch.numInputRows and datetime.fromisoformat(batch.timestamp) > deadline:
+                return
     finally:
         query.stop()
 
 
-def _publish(
-    events: DataFrame, sink: Sink, topic: str, message: Column, wall_clock: bool
+def _watch(
+    heartbeats: DataFrame,
+    sink: Sink,
+    rules: SilenceRules,
+    topic: str,
+    message: Column,
+    clock: Clock,
+    start: str,
 ) -> StreamingQuery:
-    if wall_clock and sink.every is None:
+    if clock.wall_clock and sink.every is None:
         raise ValueError("a monitor on the wall clock never ends, so its sink needs `every`")
-    spark = events.sparkSession
-    if has_readable_state(spark, sink.checkpoint):
-        _log.info("restored the state of %d devices", saved_state(spark, sink.checkpoint).count())
-    kept = ("event_at", "status", "last_seen")
-    return sink.append(as_records(events, topic, F.col("device_id"), message, *kept))
-
-
-def _state_columns() -> list[Column]:
-    last_seen = from_millis(F.col("value.groupState.last_ms")).alias("last_seen")
-    return [F.col("key.device_id"), last_seen, F.col("value.groupState.status")]
+    spark = heartbeats.sparkSession
+    if finished_batches(spark, sink.checkpoint):
+        _report(spark, sink, "restored the state of %d devices")
+
+    def publish(beats: DataFrame, batch_no: int, hold_alarms: bool = False) -> None:
+        table = device_states(beats.sparkSession, sink.checkpoint)
+        states, slots = table.read(before=batch_no), materialize(liveness.slots(beats, rules))
+        times = union_all(slots, states.withColumn("known_ms", F.col("last_ms")))
+        bounds = times.select(F.min("first_ms"), F.max("last_ms"), F.max("known_ms"))
+        oldest_ms, newest_ms, known_ms = bounds.first()
+
+        now_ms = None if hold_alarms else clock.decided_ms(newest_ms)
+        heard = slots.where(F.col("device_id").isNotNull())
+        changes, new_states = advance(states, heard, rules, now_ms, clock.wall_clock)
+        history = status_changes(beats.sparkSession, sink.checkpoint)
+        history.append(changes, batch_no)
+
+        events = history.read([batch_no]).where(F.col("last_seen").isNotNull() | rules.announce_new)
+        kept = ("event_at", "status", "last_seen")
+        records = as_records(events, topic, F.col("device_id"), message, *kept)
+        if None not in (oldest_ms, known_ms) and oldest_ms < clock.decided_ms(known_ms):
+            records = union_all(records, _late(beats, clock.decided_ms(known_ms)))
+        sink.store(records, batch_no)
+        table.upsert(new_states, batch_no)
+        _report(spark, sink, "tracking %d devices")
+
+    beats = _timed(heartbeats, clock)
+    sink.start_at(beats, start)
+    if clock.wall_clock:
+        drain(sink.until_done().for_each_batch(beats, partial(publish, hold_alarms=True)))
+    return sink.for_each_batch(beats, publish)
+
+
+def _timed(heartbeats: DataFrame, clock: Clock) -> DataFrame:
+    """The stream as `liveness.beats`. The wall clock ticks as beats without a device."""
+    if not clock.wall_clock:
+        return liveness.beats(heartbeats, F.col("arrived_at"))
+    ticks = heartbeats.sparkSession.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+    now = F.current_timestamp()
+    beats = liveness.beats(heartbeats, from_micros(F.unix_micros(now)))
+    return union_all(beats, ticks.select(F.unix_millis(now).alias("at_ms")))
+
+
+def _late(beats: DataFrame, decided_ms: int) -> DataFrame:
+    late = beats.where(F.col("at_ms") < decided_ms)
+    timed = late.withColumn("arrived_at", from_millis(F.col("at_ms")))
+    return as_records(timed, LATE_TOPIC, F.col("device_id"), json_value("arrived_at"))
+
+
+def _report(spark: SparkSession, sink: Sink, text: str) -> None:
+    if _log.isEnabledFor(logging.INFO):
+        _log.info(text, saved_state(spark, sink.checkpoint).count())

@@ -1,153 +1,123 @@
-"""Detecting silence in a stream of heartbeats.
+"""Detecting silence in a stream of heartbeats, without leaving the JVM.
 
-A device's state is its last heartbeat and its status, with a timer for the next alarm. Before
-the shuffle, heartbeats that follow each other closely are merged into spells. The more a device
-sends, the fewer spells that leaves, so a chatty device does not swamp the task that holds it.
-Each spell also tells the latest time that its task had seen. An alarm that is due by then is
-raised at once, which spares a backfill a timer call for nearly every device.
+A device's state is its last heartbeat and its status. Each batch is reduced to slots before the
+shuffle and continues every device's history from that state, by the same rules as
+`liveness.transitions`. The state is a table to which a batch appends the rows that it changed.
 """
 
-from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from datetime import timedelta
-from functools import partial
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from logweir.functions.times import from_micros, millis
+from logweir.functions.times import millis
 from logweir.operators import liveness
+from logweir.operators.basics import union_all
 from logweir.operators.liveness import SilenceRules
+from logweir.operators.ordered import in_order, running_max
+from logweir.sources.incremental import BatchTable, KeyedTable
+from logweir.sources.intermediate import reusable
 
-# A row holds some spells of one device: the first and the last time of each, in turn.
-_SPELLS = "device_id string, spells array<bigint>, clock_ms bigint"
-_SPELLS_PER_ROW = 256
-_GAP = "device_id string, last_ms bigint, until_ms bigint, next_ms bigint, reported int"
-_GAP_COLUMNS = pd.Index(field.split()[0] for field in _GAP.split(","))
-_STATE = "last_ms bigint, status string"
-_BLOCK_BYTES = 32 * 2**20
+_STATE = "device_id string, last_ms bigint, status string"
+_CHANGE = "device_id string, event_at timestamp_ntz, status string, last_seen timestamp_ntz"
 
 
-def status_changes(
-    heartbeats: DataFrame,
-    rules: SilenceRules,
-    wall_clock: bool = False,
-    lateness: timedelta = timedelta(0),
-) -> DataFrame:
-    """The stream of events that `liveness.transitions` gives for a stored table.
+@dataclass(frozen=True)
+class Clock:
+    """How a monitor tells the time.
 
     By default time is ``arrived_at`` and advances only with the input. That can be replayed, but
-    a fleet that falls silent all at once raises no alarm. Alarms wait for ``lateness``, and a
-    heartbeat that trails the newest one by more than that may be ignored. With ``wall_clock``, a
-    heartbeat counts when it is read, and alarms are raised without any further input.
+    a fleet that falls silent all at once raises no alarm.
+
+    Attributes:
+        wall_clock: A heartbeat counts when it is read, and alarms need no further input. None is
+            raised until the input that was waiting at the start has been read.
+        lateness: How long alarms wait for heartbeats that are still on their way.
     """
-    time = from_micros(F.unix_micros(F.current_timestamp())) if wall_clock else F.col("arrived_at")
-    merge = partial(_merge_blocks, millis(rules.tolerated))
-    spells = liveness.beats(heartbeats, time).mapInArrow(merge, _SPELLS)
-    timers = GroupStateTimeout.ProcessingTimeTimeout
-    if not wall_clock:
-        timers = GroupStateTimeout.EventTimeTimeout
-        # Spark drops rows at the watermark, so it trails by 1 ms to let equal times through.
-        spells = spells.withColumn("clock", F.timestamp_millis("clock_ms")).withWatermark(
-            "clock", f"{millis(lateness) + 1} milliseconds"
+
+    wall_clock: bool = False
+    lateness: timedelta = timedelta(0)
+
+    def decided_ms(self, newest_ms: int | None) -> int | None:
+        """The time up to which alarms are raised, once the clock has reached ``newest_ms``."""
+        return None if newest_ms is None else newest_ms - millis(self.lateness)
+
+
+def device_states(spark: SparkSession, checkpoint: str) -> KeyedTable:
+    """Each device's ``last_ms`` and ``status``."""
+    return KeyedTable(spark, f"{checkpoint}/devices", _STATE, keys=["device_id"], snapshot_every=8)
+
+
+def status_changes(spark: SparkSession, checkpoint: str) -> BatchTable:
+    """Every status that each device has taken on, stamped with the time at which it did."""
+    return BatchTable(spark, f"{checkpoint}/statuses", _CHANGE)
+
+
+def advance(
+    states: DataFrame, slots: DataFrame, rules: SilenceRules, now_ms: int | None, wall_clock: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The `status_changes` that new `liveness.slots` and passing time cause, and the new states.
+
+    A heartbeat counts however late it is, unless its device is known to have a newer one. An alarm
+    cannot be taken back, so a heartbeat that should have prevented it ends it just afterwards.
+    """
+    statuses = F.lit([rules.recovered, *rules.alarms])
+    # A device's level is the number of alarms that its present silence has raised.
+    level = (F.array_position(statuses, F.col("status")) - 1).cast("int").alias("known_level")
+    saved = states.select("device_id", "last_ms", F.col("last_ms").alias("known_ms"), level)
+    timeline = union_all(saved, slots.withColumn("known_level", F.lit(0)))
+
+    ended = _ended_silences(timeline, rules)
+    if wall_clock:
+        # The time between two batches says nothing against a device that both of them heard.
+        ended = ended.where((F.col("reported") > 0) | F.col("last_ms").isNull())
+    ongoing = reusable(_ongoing_silences(timeline, rules, now_ms))
+    gaps, with_firsts = union_all(ended, ongoing), replace(rules, announce_new=True)
+    changes = liveness.silence_events(gaps, with_firsts, F.col("reported"))
+    return changes, ongoing.select("device_id", "last_ms", F.get(statuses, "level").alias("status"))
+
+
+def _ended_silences(timeline: DataFrame, rules: SilenceRules) -> DataFrame:
+    """The gap before each slot that brings news of its device."""
+    known = {name: running_max(F.col(name)) for name in ("known_ms", "known_level")}
+    before = running_max(F.col("last_ms"), inclusive=False)
+    is_first = F.col("before").eqNullSafe(F.col("known_ms"))
+    earliest = _alarm_ms(rules, "known_ms", "known_level") + 1
+    return (
+        in_order(timeline, ["device_id"], ["first_ms"])
+        .add(before=before, **known)
+        .rows()
+        .where(F.col("known_ms").isNull() | (F.col("last_ms") > F.col("known_ms")))
+        .select(
+            "device_id",
+            F.greatest("before", F.when(~is_first, earliest)).alias("last_ms"),
+            F.greatest("first_ms", earliest).alias("until_ms"),
+            F.greatest("first_ms", earliest).alias("next_ms"),
+            F.when(is_first, F.col("known_level")).otherwise(0).alias("reported"),
         )
-    gaps = spells.groupBy("device_id").applyInPandasWithState(
-        partial(_watch_device, rules, wall_clock, millis(lateness)), _GAP, _STATE, "append", timers
     )
-    return liveness.silence_events(gaps, rules, reported=F.col("reported"))
-
-
-def _merge_blocks(tolerated_ms: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn one task's heartbeats into spells, a block of bounded size at a time."""
-    block, size = [], 0
-    for batch in batches:
-        block.append(batch)
-        size += batch.nbytes
-        if size >= _BLOCK_BYTES:
-            yield _spells(pa.concat_batches(block), tolerated_ms)
-            block, size = [], 0
-    if size:
-        yield _spells(pa.concat_batches(block), tolerated_ms)
-
-
-def _spells(beats: pa.RecordBatch, tolerated_ms: int) -> pa.RecordBatch:
-    devices = beats["device_id"].dictionary_encode().indices.to_numpy()
-    times = beats["at_ms"].to_numpy()
-    order = np.lexsort((times, devices))
-    breaks = (np.diff(devices[order]) != 0) | (np.diff(times[order]) > tolerated_ms)
-    first, last = order[np.r_[True, breaks]], order[np.r_[breaks, True]]
-
-    is_new_device = np.r_[True, np.diff(devices[first]) != 0]
-    rows = np.flatnonzero(is_new_device | (np.arange(len(first)) % _SPELLS_PER_ROW == 0))
-    bounds = np.column_stack([times[first], times[last]]).ravel()
-    return pa.record_batch(
-        {
-            "device_id": beats["device_id"].take(first[rows]),
-            "spells": pa.ListArray.from_arrays(2 * np.r_[rows, len(first)], bounds),
-            "clock_ms": np.full(len(rows), times.max()),
-        }
+
+
+def _ongoing_silences(timeline: DataFrame, rules: SilenceRules, now_ms: int | None) -> DataFrame:
+    """The silence up to now of each device that was heard, or is due for another alarm."""
+    known_level, last_ms = F.col("known_level"), F.col("last_ms")
+    earliest = _alarm_ms(rules, "known_ms", "known_level") + 1
+    now = F.lit(now_ms).cast("bigint")
+    due = sum((rules.due_ms(last_ms, alarm) < now).cast("int") for alarm in rules.alarms)
+    return (
+        timeline.groupBy("device_id")
+        .agg(*(F.max(name).alias(name) for name in ("last_ms", "known_ms", "known_level")))
+        .withColumn("heard", ~last_ms.eqNullSafe(F.col("known_ms")))
+        .withColumn("last_ms", F.greatest(last_ms, F.when(F.col("heard"), earliest)))
+        .withColumn("reported", F.when(F.col("heard"), 0).otherwise(known_level))
+        .withColumn("level", F.greatest("reported", due))
+        .where(F.col("heard") | (F.col("level") > known_level))
+        .select("device_id", "last_ms", "reported", "level", now.alias("until_ms"))
     )
 
 
-def _joined_spells(
-    chunks: Iterator[pd.DataFrame], tolerated_ms: int
-) -> tuple[Iterator[tuple[int, int]], int]:
-    """Join up the spells that different tasks found for one device. Also gives their clock."""
-    first = last = np.empty(0, np.int64)
-    clocks = []
-    for chunk in chunks:
-        times = np.concatenate(chunk["spells"].to_numpy())
-        # Starts and ends can be sorted apart: a gap is where the n-th end precedes the next start.
-        first = np.sort(np.concatenate([first, times[0::2]]))
-        last = np.sort(np.concatenate([last, times[1::2]]))
-        breaks = first[1:] - last[:-1] > tolerated_ms
-        first, last = first[np.r_[True, breaks]], last[np.r_[breaks, True]]
-        clocks.append(chunk["clock_ms"].to_numpy().max())
-    return zip(first.tolist(), last.tolist()), int(max(clocks))
-
-
-def _watch_device(
-    rules: SilenceRules,
-    wall_clock: bool,
-    lateness_ms: int,
-    key: tuple[str],
-    chunks: Iterator[pd.DataFrame],
-    state: GroupState,
-) -> Iterator[pd.DataFrame]:
-    """Report the silences that new spells end and the one that goes on, and set the next timer."""
-    statuses, tolerated_ms = [rules.recovered, *rules.alarms], millis(rules.tolerated)
-    last_ms, status = state.getOption or (None, rules.recovered)
-    reported = statuses.index(status)
-    now = state.getCurrentProcessingTimeMs() if wall_clock else state.getCurrentWatermarkMs() + 1
-
-    gaps = []
-    if not state.hasTimedOut:
-        spells, clock_ms = _joined_spells(chunks, tolerated_ms)
-        now = max(now, clock_ms - lateness_ms)
-        for first, last in spells:
-            if last_ms is not None and last <= last_ms:
-                continue
-            if reported:
-                # An alarm cannot be taken back, so even a late heartbeat ends it afterwards.
-                first = max(first, rules.due_ms(last_ms, statuses[reported]) + 1)
-            is_news = rules.announce_new if last_ms is None else first - last_ms > tolerated_ms
-            if is_news:
-                gaps.append((*key, last_ms, first, first, reported))
-            last_ms, reported = max(first, last), 0
-
-    raised = sum(rules.due_ms(last_ms, alarm) < now for alarm in rules.alarms)
-    if raised > reported:
-        gaps.append((*key, last_ms, now, None, reported))
-        reported = raised
-    state.update((last_ms, statuses[reported]))
-    if reported < len(rules.alarms):
-        due = rules.due_ms(last_ms, statuses[reported + 1])
-        if wall_clock:
-            state.setTimeoutDuration(max(due - now, 1))
-        else:
-            state.setTimeoutTimestamp(max(due - 1, 1))
-    if gaps:
-        yield pd.DataFrame(gaps, columns=_GAP_COLUMNS, dtype=object)
+def _alarm_ms(rules: SilenceRules, last_ms: str, level: str) -> Column:
+    """When the latest of ``level`` alarms was due, or null for none."""
+    due = F.array(*(rules.due_ms(F.col(last_ms), alarm) for alarm in rules.alarms))
+    return F.get(due, F.col(level) - 1)

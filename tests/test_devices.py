@@ -7,13 +7,17 @@ from datetime import timedelta
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from logweir.operators import liveness
 from logweir.plans.devices import monitor_state_table, wall_clock_silence_alerts
 from logweir.plans.devices_sql import MONITOR_RESTART_STATE
+from logweir.session import REPLAY_BYTES_PER_CORE
+from logweir.sources.topics import read_topics
 from logweir.streaming import devices
-from tests.helpers import START, Inbox, at, frame, rows_of, run_sql
+from logweir.streaming.silence import Clock
+from tests.helpers import START, Inbox, at, crash, frame, rows_of, run_sql
 
 TIMEOUT = timedelta(seconds=20)
 CHECK = timedelta(seconds=5)
@@ -99,7 +103,7 @@ def test_an_alarm_waits_until_time_is_strictly_past_it(spark, inbox, sink):
 
 
 def test_lateness_lets_a_delayed_heartbeat_prevent_an_alarm(spark, inbox, sink):
-    monitor = partial(devices.monitor_heartbeats, sink=sink, lateness=timedelta(seconds=30))
+    monitor = partial(devices.monitor_heartbeats, sink=sink, clock=Clock(lateness=6 * CHECK))
     inbox.run(monitor, heard("d", 0) + heard("clock", 45), heard("d", 19) + heard("clock", 71))
     assert timeline(devices.read_events(spark, sink.output)) == [(40, "OFFLINE")]
 
@@ -110,16 +114,77 @@ def test_saved_state_and_its_changes_are_tables(spark, inbox, sink, caplog):
         monitor = partial(devices.monitor_heartbeats, sink=sink)
         inbox.run(monitor, heard("d", 0) + heard("e", 1), heard("e", 15, 30))
     assert "restored the state of 2 devices" in caplog.text
-    assert "tracking 2 keys" in caplog.text
+    assert "tracking 2 devices" in caplog.text
     state = [("d", at(0), "OFFLINE"), ("e", at(30), "ONLINE")]
     assert rows_of(devices.saved_state(spark, sink.checkpoint)) == state
-    changes = rows_of(devices.state_changes(spark, sink.checkpoint))
-    assert [change[1:] for change in changes] == [
-        *[("d", at(0), "ONLINE"), ("e", at(1), "ONLINE")],
-        *reversed(state),
+    assert rows_of(devices.state_changes(spark, sink.checkpoint)) == [
+        ("d", at(0), "ONLINE", None, 0),
+        ("d", at(25), "OFFLINE", at(0), 1),
+        ("e", at(1), "ONLINE", None, 0),
     ]
 
 
+@pytest.mark.parametrize("batches", [1, 9])
+def test_status_changes_are_all_kept_whatever_the_cuts(spark, inbox, sink, configure, batches):
+    configure({"spark.sql.streaming.minBatchesToRetain": 2})
+    beats = heard("d", 0, 10, 50, 60, 100, 110, 120, 160, 170)
+    cut = [beats] if batches == 1 else [[beat] for beat in beats]
+    inbox.run(partial(devices.monitor_heartbeats, sink=sink), *cut)
+    changes = rows_of(devices.state_changes(spark, sink.checkpoint), "changed_at", "status")
+    times = map(at, (0, 35, 50, 85, 100, 145, 160))
+    assert changes == list(zip(times, ["ONLINE", "OFFLINE"] * 4))
+
+
+def test_late_heartbeats_count_and_are_reported(spark, inbox, sink, both_plans):
+    first = heard("d", 0) + heard("clock", 90, 100)
+    late = heard("new", 99) + heard("d", 5, 22) + heard("clock", 50)
+    inbox.run(partial(devices.monitor_heartbeats, sink=sink), first, late)
+    assert rows_of(devices.saved_state(spark, sink.checkpoint)) == [
+        *[("clock", at(100), "ONLINE"), ("d", at(25.001), "OFFLINE"), ("new", at(99), "ONLINE")]
+    ]
+    events = devices.read_events(spark, sink.output)
+    assert timeline(events) == [(25, "OFFLINE"), (25.001, "ONLINE"), (50, "OFFLINE")]
+    reported = read_topics(spark, sink.output, devices.LATE_TOPIC)
+    assert rows_of(reported, "msg_key") == sorted((beat[1],) for beat in late)
+
+
+def test_a_batch_that_is_redone_repeats_no_event(spark, inbox, sink):
+    with pytest.raises(StreamingQueryException, match="crash"):
+        failing = replace(sink, before_commit=crash)
+        inbox.run(partial(devices.monitor_heartbeats, sink=failing), heard("d", 0, 30))
+    inbox.run(partial(devices.monitor_heartbeats, sink=sink), heard("d", 40))
+    assert timeline(devices.read_events(spark, sink.output)) == [(25, "OFFLINE"), (30, "ONLINE")]
+
+
+def test_from_latest_only_the_first_start_skips_a_backlog(spark, inbox, sink):
+    monitor = partial(devices.monitor_heartbeats, sink=sink, start="latest")
+    inbox.run(monitor, heard("dead", 0) + heard("d", 1), heard("d", 100), heard("d", 130))
+    assert rows_of(devices.saved_state(spark, sink.checkpoint)) == [("d", at(130), "ONLINE")]
+    assert timeline(devices.read_events(spark, sink.output)) == [(125, "OFFLINE"), (130, "ONLINE")]
+
+
+def test_on_the_wall_clock_a_skipped_backlog_looks_neither_alive_nor_dead(spark, inbox, sink):
+    short = timedelta(milliseconds=100)
+    settings = {"clock": Clock(wall_clock=True), "start": "latest"}
+    for device in ("dead", "d"):
+        inbox.add(heard(device, 0))
+        live = replace(sink, every=short)
+        monitor = devices.monitor_heartbeats(inbox.table.stream(), live, short, short, **settings)
+        devices.stop_after(monitor, 2 * short)
+    events = devices.read_events(spark, sink.output)
+    assert rows_of(events, "device_id", "status") == [("d", "OFFLINE")]
+
+
+def test_a_backlog_of_several_batches_makes_no_device_flap(spark, tmp_path, configure):
+    inbox = Inbox(spark, tmp_path, "heartbeats")
+    for device in "abab":
+        inbox.add(heard(device, 0))
+    (tmp_path / "heartbeats.parquet").symlink_to(inbox.table.path)
+    configure({REPLAY_BYTES_PER_CORE.key: 1})
+    alerts = wall_clock_silence_alerts(spark, str(tmp_path), timeout=timedelta(milliseconds=1))
+    assert rows_of(alerts, "device_id", "status") == [("a", "OFFLINE"), ("b", "OFFLINE")]
+
+
 def test_a_monitor_restarts_from_a_folder_with_a_space_in_its_name(spark, inbox, sink):
     spaced = replace(sink, checkpoint=f"{sink.checkpoint} one")
     inbox.run(partial(devices.monitor_heartbeats, sink=spaced), heard("d", 0), heard("d", 30))
@@ -128,9 +193,9 @@ def test_a_monitor_restarts_from_a_folder_with_a_space_in_its_name(spark, inbox,
 
 def test_the_last_state_changes_are_the_final_state(spark, awkward_tables):
     changes = rows_of(monitor_state_table(spark, str(awkward_tables)))
-    final = {device: (last_seen, status) for _, device, last_seen, status in changes}
+    final = {device: status for device, _, status, _ in changes}
     expected = run_sql(MONITOR_RESTART_STATE, awkward_tables).to_pylist()
-    assert final == {row["device_id"]: (row["last_seen"], row["status"]) for row in expected}
+    assert final == {row["device_id"]: row["status"] for row in expected}
 
 
 def test_on_the_wall_clock_a_wholly_silent_fleet_raises_alarms(spark, awkward_tables):
@@ -141,4 +206,4 @@ def test_on_the_wall_clock_a_wholly_silent_fleet_raises_alarms(spark, awkward_ta
 
 def test_the_wall_clock_needs_a_job_that_keeps_running(inbox, sink):
     with pytest.raises(ValueError, match="every"):
-        devices.monitor_heartbeats(inbox.table.stream(), sink, wall_clock=True)
+        devices.monitor_heartbeats(inbox.table.stream(), sink, clock=Clock(wall_clock=True))
