@@ -24,7 +24,7 @@ def technician_worklist(
 ) -> DataFrame:
     """The devices in service that have been silent too long since their last sign of life."""
     now = latest(heartbeats, "arrived_at", as_of)
-    happened = _moves(installs).where(F.col("happened_at") <= now)
+    happened = moves(installs).where(F.col("happened_at") <= now)
     in_service = last_per_group(happened, ["device_id"], _ORDER).where(_is_install())
     silence = now - F.col("silent_since")
     return (
@@ -47,12 +47,12 @@ def service_periods(installs: DataFrame, as_of: datetime | None = None) -> DataF
     Repeated installs and removals change nothing. A period that is still open ends now.
     """
     now = latest(installs, "happened_at", as_of)
-    moves = _moves(installs).where(F.col("patient_id").isNotNull())
+    known = moves(installs).where(F.col("patient_id").isNotNull())
     if as_of:
-        moves = moves.where(F.col("happened_at") <= now)
+        known = known.where(F.col("happened_at") <= now)
     time = F.col("happened_at")
     return (
-        in_order(moves, ["patient_id", "device_id"], _ORDER)
+        in_order(known, ["patient_id", "device_id"], _ORDER)
         .add(removals=running_sum(~_is_install(), inclusive=False))
         .rows()
         .groupBy("patient_id", "device_id", "removals")
@@ -88,26 +88,33 @@ def monitored_time(installs: DataFrame, as_of: datetime | None = None) -> DataFr
     )
 
 
-def misrouted_readings(
-    observations: DataFrame, installs: DataFrame, assignments: DataFrame
-) -> DataFrame:
-    """The readings whose device was, at the time, with another patient than it is assigned to.
+def with_holder(readings: DataFrame, installs: DataFrame, at: Column) -> DataFrame:
+    """Add the ``patient_id`` who had each reading's device ``at`` a time, or null for nobody.
 
     This is an as-of join, done by merging readings and moves into one timeline per device.
     """
-    holder = F.struct(F.when(_is_install(), F.col("patient_id")).alias("installed_patient"))
-    moves = _moves(installs).select(
-        "record_id", "device_id", F.col("happened_at").alias("observed_at"), holder.alias("move")
+    holder = F.struct(F.when(_is_install(), F.col("patient_id")).alias("patient_id"))
+    moved = moves(installs).select(
+        "record_id", "device_id", F.col("happened_at").alias("_at"), holder.alias("_move")
     )
-    timeline = union_all(moves, observations.select("record_id", "device_id", "observed_at"))
-    is_reading = F.col("move").isNull()
-    readings = (
-        in_order(timeline, ["device_id"], ["observed_at", is_reading, "record_id"])
-        .add(last_move=last_known(F.col("move")))
+    timeline = union_all(moved, readings.withColumn("_at", at))
+    is_reading = F.col("_move").isNull()
+    return (
+        in_order(timeline, ["device_id"], ["_at", is_reading, "record_id"])
+        .add(_last_move=last_known(F.col("_move")))
         .rows()
         .where(is_reading)
-        .select("record_id", "device_id", "observed_at", "last_move.installed_patient")
+        .select(*readings.columns, "_last_move.patient_id")
     )
+
+
+def misrouted_readings(
+    observations: DataFrame, installs: DataFrame, assignments: DataFrame
+) -> DataFrame:
+    """The readings whose device was, at the time, with another patient than it is assigned to."""
+    readings = with_holder(
+        observations.select("record_id", "device_id", "observed_at"), installs, F.col("observed_at")
+    ).withColumnRenamed("patient_id", "installed_patient")
     assigned = assignments.select("device_id", F.col("patient_id").alias("assigned_patient"))
     return (
         lookup(readings, assigned, ["device_id"], spread_by="record_id", how="left")
@@ -116,7 +123,8 @@ def misrouted_readings(
     )
 
 
-def _moves(installs: DataFrame) -> DataFrame:
+def moves(installs: DataFrame) -> DataFrame:
+    """The events that put a named device into a home or take it out."""
     is_move = F.col("event_type").isin("installed", "uninstalled")
     return installs.where(is_move & F.col("device_id").isNotNull())
 

@@ -13,6 +13,13 @@ from pyspark.sql import functions as F
 from logweir.operators.observations import MEASURES
 from logweir.operators.vitals import USUAL_LIMITS, PressureLimits
 
+_MEASURE, _SUM = "decimal(18, 6)", "decimal(28, 6)"
+TOTALS = (
+    *(f"CAST(sum({name}_sum) AS {_SUM}) AS {name}_sum" for name in MEASURES),
+    *(f"sum({name}_count) AS {name}_count" for name in MEASURES),
+    *(f"max({name}) AS {name}" for name in ("peak_systolic", "peak_diastolic", "last")),
+)
+
 
 @dataclass(frozen=True)
 class Pattern:
@@ -43,16 +50,32 @@ PATTERNS = (
 )
 
 
-def daily_summaries(readings: DataFrame) -> DataFrame:
-    """Each patient's mean measures, peak pressures and last carers per UTC day of observation."""
-    order = F.struct("observed_at", "record_id")
-    return readings.groupBy("patient_id", F.col("observed_at").cast("date").alias("day")).agg(
-        *(F.avg(name).alias(name) for name in MEASURES),
-        F.max("systolic").alias("peak_systolic"),
-        F.max("diastolic").alias("peak_diastolic"),
-        F.max_by("hospital_id", order).alias("hospital_id"),
-        F.max_by("nurse_id", order).alias("nurse_id"),
+def daily_totals(readings: DataFrame) -> DataFrame:
+    """Sums, counts and peaks per patient and UTC day, which `TOTALS` can add more readings to.
+
+    Sums are decimals, so that they do not depend on the order in which readings are added.
+    """
+    sums = {f"{name}_sum": F.col(name).try_cast(_MEASURE) for name in MEASURES}
+    counts = {f"{name}_count": sums[f"{name}_sum"].isNotNull().cast("bigint") for name in MEASURES}
+    each = readings.withColumns(sums | counts).withColumns(
+        {
+            "day": F.col("observed_at").cast("date"),
+            "peak_systolic": F.col("systolic"),
+            "peak_diastolic": F.col("diastolic"),
+            "last": F.struct("observed_at", "record_id", "hospital_id", "nurse_id"),
+        }
+    )
+    return each.groupBy("patient_id", "day").agg(*map(F.expr, TOTALS))
+
+
+def daily_summaries(totals: DataFrame) -> DataFrame:
+    """Each day's mean measures, peak pressures and last carers, from `daily_totals`."""
+    means = (
+        F.try_divide(F.col(f"{name}_sum").cast("double"), f"{name}_count").alias(name)
+        for name in MEASURES
     )
+    carers = ("last.hospital_id", "last.nurse_id")
+    return totals.select("patient_id", "day", *means, "peak_systolic", "peak_diastolic", *carers)
 
 
 def daily_facts(days: DataFrame, limits: PressureLimits = USUAL_LIMITS) -> DataFrame:

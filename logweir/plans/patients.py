@@ -18,6 +18,7 @@ from logweir.sources.intermediate import reusable
 from logweir.sources.tables import Table, read_table, read_tables, stream_table
 from logweir.sources.topics import read_topics
 from logweir.streaming import patients
+from logweir.streaming.device_map import read_routed, route_readings
 from logweir.streaming.replay import Replay
 from logweir.streaming.sink import drain
 
@@ -86,7 +87,7 @@ def high_pressure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def worrisome_pattern_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that doctors get when a worrisome pattern emerges in a patient's live readings."""
     output = _replayed(spark, data_dir, patients.watch_patterns)
-    return patients.pattern_alerts(spark, output).read()
+    return patients.standing_alerts(spark, output)
 
 
 def high_pressure_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,6 +133,15 @@ def stream_pressure_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return patients.read_hourly_pressure(spark, output)
 
 
+def device_map_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading as the live job routes it, while it follows installs and removals."""
+    names = ("device_installs", "device_events", "device_assignments")
+    *streamed, assignments = (Table.within(spark, data_dir, name) for name in names)
+    sink = new_sink(spark)
+    Replay(*streamed).run_in_step(partial(route_readings, device_assignments=assignments), sink)
+    return read_routed(spark, sink.output).drop(*MEASURES)
+
+
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations.valid_observations(read_table(spark, data_dir, "device_events"))
 
@@ -146,7 +156,7 @@ def _replayed(
 ) -> str:
     """Run a live job over the device events in order of arrival, and return its output folder."""
     sink = new_sink(spark)
-    assignments = read_table(spark, data_dir, "device_assignments")
+    assignments = Table.within(spark, data_dir, "device_assignments")
     replay = Replay(Table.within(spark, data_dir, "device_events"))
     replay.run(partial(job, device_assignments=assignments, **settings), sink)
     return sink.output

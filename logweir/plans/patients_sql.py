@@ -179,3 +179,26 @@ FROM ({PATIENT_ENRICH}) WHERE patient_id IS NOT NULL AND systolic IS NOT NULL GR
 QUALIFY cut_at >= '2025-03-09'
     AND lag(cut_at) OVER (PARTITION BY patient_id ORDER BY cut_at) = cut_at - INTERVAL 1 DAY
 """
+
+DEVICE_MAP_APP = f"""
+WITH routed AS (
+    SELECT v.*, systolic > 150 OR diastolic > 100 AS high, (
+        SELECT if(event_type = 'installed', patient_id, NULL) FROM device_installs i
+        WHERE i.device_id = v.device_id AND event_type IN ('installed', 'uninstalled')
+          AND happened_at <= least(observed_at, arrived_at)
+        ORDER BY happened_at DESC, i.record_id DESC LIMIT 1) AS patient_id
+    FROM {_VALID} v),
+accepted AS (
+    SELECT * FROM routed WHERE patient_id IS NOT NULL AND systolic IS NOT NULL
+    QUALIFY observed_at
+        = max(observed_at) OVER (PARTITION BY patient_id ORDER BY arrived_at, record_id)),
+alarms AS (
+    SELECT record_id FROM accepted QUALIFY high
+        AND NOT lag(high, 1, false) OVER (PARTITION BY patient_id ORDER BY arrived_at, record_id)),
+teams AS (
+    SELECT patient_id, nurse_id, hospital_id FROM device_assignments
+    QUALIFY device_id = min(device_id) OVER (PARTITION BY patient_id))
+SELECT record_id, device_id, observed_at, patient_id, nurse_id, hospital_id,
+       record_id IN (FROM alarms) AS alarm
+FROM routed LEFT JOIN teams USING (patient_id)
+"""

@@ -1,4 +1,7 @@
-"""Live patient monitoring. Messages that cannot be used go to a dead-letter topic."""
+"""Live patient monitoring. Messages that cannot be used go to a dead-letter topic.
+
+``device_assignments`` is read anew for each batch, so a device counts as soon as it is assigned.
+"""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -6,8 +9,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from logweir.functions.times import event_time, interval, millis, truncate
+from logweir.functions.times import interval, truncate
 from logweir.operators import observations, patterns, vitals
 from logweir.operators.basics import union_all
 from logweir.operators.observations import CARE_TEAM, MEASURES
@@ -15,7 +19,9 @@ from logweir.operators.ordered import in_order, running_max
 from logweir.operators.records import as_records, dead_letter_topic, json_value
 from logweir.operators.vitals import USUAL_LIMITS, PressureLimits
 from logweir.sources.incremental import BatchTable, KeyedTable
-from logweir.streaming.sink import Sink, cached
+from logweir.sources.intermediate import materialize, reusable
+from logweir.sources.tables import Table
+from logweir.streaming.sink import Sink
 
 ALARM_TOPIC = "patient-alarm"
 VITALS_TOPIC = "patient-vitals"
@@ -26,8 +32,9 @@ _SAVED_VITALS = f"""
     patient_id bigint, weight_kg struct<{_STAMP}, value: double>,
     pulse struct<{_STAMP}, value: int>, systolic struct<{_STAMP}, value: int>,
     diastolic struct<{_STAMP}, value: int>"""
+_PRESSURES = ("systolic", "diastolic")
 _HOURLY = """
-    patient_id bigint, hour_start timestamp_ntz, part bigint, readings bigint,
+    patient_id bigint, hour_start timestamp_ntz, readings bigint,
     systolic_sum bigint, diastolic_sum bigint, high_readings bigint"""
 _TOO_LATE = """
     patient_id bigint, record_id bigint, observed_at timestamp_ntz, arrived_at timestamp_ntz,
@@ -60,7 +67,7 @@ def alarm_on_high_pressure(
 
 def monitor_patients(
     device_events: DataFrame,
-    device_assignments: DataFrame,
+    device_assignments: Table,
     sink: Sink,
     limits: PressureLimits = USUAL_LIMITS,
     publish_alarms: bool = True,
@@ -80,85 +87,58 @@ def monitor_patients(
         saved = KeyedTable(decoded.sparkSession, path, _SAVED_VITALS, keys=["patient_id"])
         batch = _assigned(decoded, device_assignments)
         readings = _stamped(batch.where(F.col("reason").isNull()), batch_no)
-        with cached(batch), cached(saved.read(before=batch_no, only=readings)) as known:
-            timeline = union_all(known, readings)
-            history = _history(timeline)
-            records = [_rejected(batch)]
-            if publish_alarms:
-                records.append(_by_patient(vitals.crossings(history, limits), ALARM_TOPIC))
-            if publish_vitals:
-                records.append(_by_patient(vitals.changes(history), VITALS_TOPIC))
-            sink.store(union_all(*records), batch_no)
-            newest = (F.max(name).alias(name) for name in MEASURES)
-            saved.upsert(timeline.groupBy("patient_id").agg(*newest), batch_no)
+        timeline = union_all(reusable(saved.read(before=batch_no, only=readings)), readings)
+        history = _history(timeline)
+        records = [rejected(batch)]
+        if publish_alarms:
+            records.append(_by_patient(vitals.crossings(history, limits), ALARM_TOPIC))
+        if publish_vitals:
+            records.append(_by_patient(vitals.changes(history), VITALS_TOPIC))
+        sink.store(union_all(*records), batch_no)
+        newest = (F.max(name).alias(name) for name in MEASURES)
+        saved.upsert(timeline.groupBy("patient_id").agg(*newest), batch_no)
 
     return sink.for_each_batch(observations.decode(device_events), publish)
 
 
 def summarise_pressure(
     device_events: DataFrame,
-    device_assignments: DataFrame,
+    device_assignments: Table,
     sink: Sink,
     limits: PressureLimits = USUAL_LIMITS,
     max_delay: timedelta = timedelta(hours=2),
-    lateness: timedelta = timedelta(minutes=10),
 ) -> StreamingQuery:
     """Keep hourly blood-pressure figures per patient, and set aside readings that came too late.
 
-    A reading is too late if it arrived more than ``max_delay`` after it was observed. The stream
-    may be out of arrival order by up to ``lateness``. Finished hours leave the state.
+    A reading is too late if it arrived more than ``max_delay`` after it was observed. Every other
+    one is added to its hour, in whatever order the stream brings it.
     """
-    valid = observations.valid_observations(device_events)
-    readings = observations.with_care_team(vitals.pressure_readings(valid), device_assignments)
-    observed, arrived = F.col("observed_at"), F.col("arrived_at")
-    too_late = arrived - observed > interval(max_delay)
-    # A device clock that runs ahead must not drag the watermark along and close other patients'
-    # hours. Its readings are filed under their arrival, as a further part of their hour.
-    filed_at = F.when(too_late, arrived).otherwise(F.least(observed, arrived))
-    # A reading that is too late forms a group of its own, so one pass serves both outputs.
-    late = F.when(too_late, F.struct("record_id", observed, arrived, "systolic", "diastolic"))
-    groups = (
-        readings.withColumn("filed_at", event_time(filed_at))
-        .withWatermark("filed_at", f"{millis(max_delay + lateness) + 1} milliseconds")
-        .groupBy(
+
+    def store(decoded: DataFrame, batch_no: int) -> None:
+        spark = decoded.sparkSession
+        readings = _assigned(decoded, device_assignments).where(F.col("reason").isNull())
+        too_late = F.col("arrived_at") - F.col("observed_at") > interval(max_delay)
+        set_aside = readings.where(too_late).to(StructType.fromDDL(_TOO_LATE))
+        too_late_readings(spark, sink.output).append(set_aside, batch_no)
+        each = readings.where(~too_late).select(
             "patient_id",
-            truncate(observed, timedelta(hours=1)).alias("hour_start"),
-            F.window("filed_at", "1 hour"),
-            late.alias("late"),
-        )
-        .agg(
-            F.count("*").alias("readings"),
-            F.sum("systolic").alias("systolic_sum"),
-            F.sum("diastolic").alias("diastolic_sum"),
-            F.count_if(limits.exceeded()).alias("high_readings"),
+            truncate(F.col("observed_at"), timedelta(hours=1)).alias("hour_start"),
+            F.lit(1).alias("readings"),
+            F.col("systolic").alias("systolic_sum"),
+            F.col("diastolic").alias("diastolic_sum"),
+            limits.exceeded().cast("int").alias("high_readings"),
         )
-        .withColumn("part", F.unix_seconds("window.start"))
-        .drop("window")
-    )
-
-    def store(batch: DataFrame, batch_no: int) -> None:
-        spark, counted = batch.sparkSession, F.col("late").isNull()
-        with cached(batch):
-            set_aside = batch.where(~counted).select("patient_id", "late.*")
-            too_late_readings(spark, sink.output).append(set_aside, batch_no)
-            _hourly_parts(spark, sink.output).upsert(batch.where(counted).drop("late"), batch_no)
+        sums = [F.sum(name).alias(name) for name in each.columns[2:]]
+        _hourly_sums(spark, sink.output).accumulate(each, batch_no, sums)
 
-    return sink.for_each_batch(groups, store, mode="update")
+    return sink.for_each_batch(vitals.pressure_readings(observations.decode(device_events)), store)
 
 
 def read_hourly_pressure(spark: SparkSession, output: str) -> DataFrame:
     """The present figures of `summarise_pressure`."""
-    return (
-        _hourly_parts(spark, output)
-        .read()
-        .groupBy("patient_id", "hour_start")
-        .agg(
-            F.sum("readings").alias("readings"),
-            (F.sum("systolic_sum") / F.sum("readings")).alias("mean_systolic"),
-            (F.sum("diastolic_sum") / F.sum("readings")).alias("mean_diastolic"),
-            F.sum("high_readings").alias("high_readings"),
-        )
-    )
+    means = (F.try_divide(f"{name}_sum", "readings").alias(f"mean_{name}") for name in _PRESSURES)
+    hours = _hourly_sums(spark, output).read()
+    return hours.select("patient_id", "hour_start", "readings", *means, "high_readings")
 
 
 def too_late_readings(spark: SparkSession, output: str) -> BatchTable:
@@ -168,48 +148,70 @@ def too_late_readings(spark: SparkSession, output: str) -> BatchTable:
 
 def watch_patterns(
     device_events: DataFrame,
-    device_assignments: DataFrame,
+    device_assignments: Table,
     sink: Sink,
     rules: Sequence[patterns.Pattern] = patterns.PATTERNS,
     limits: PressureLimits = USUAL_LIMITS,
 ) -> StreamingQuery:
     """Alert the doctors as soon as a patient's readings so far show a worrisome pattern.
 
-    Each batch updates the daily summaries and assesses the patients it touched again, so late
-    readings count too. A pattern is reported once per patient and day. See `pattern_alerts`.
+    Each batch adds to the daily totals and assesses the patients it touched again. An alert about
+    an unfinished day can turn out wrong, so later readings correct it or withdraw it. The alerts
+    that stand are therefore those of all readings together, however they came in batches.
     """
-    valid = observations.valid_observations(device_events)
-    summaries = patterns.daily_summaries(observations.with_care_team(valid, device_assignments))
-    schema = summaries.schema.toNullable().toDDL()
 
-    def assess(batch: DataFrame, batch_no: int) -> None:
-        spark = batch.sparkSession
+    def assess(decoded: DataFrame, batch_no: int) -> None:
+        spark = decoded.sparkSession
+        readings = _assigned(decoded, device_assignments).where(F.col("reason").isNull())
+        added, touched = patterns.daily_totals(readings), readings.select("patient_id")
+        schema = added.schema.toNullable().toDDL()
         days = KeyedTable(spark, f"{sink.checkpoint}/days", schema, keys=["patient_id", "day"])
-        days.upsert(batch, batch_no)
-        touched = days.changes.read([batch_no])
-        history = days.read(before=batch_no + 1).join(touched, "patient_id", "left_semi")
-        found = patterns.emerging_patterns(patterns.daily_facts(history, limits), rules)
+        days.accumulate(added, batch_no, list(map(F.expr, patterns.TOTALS)))
+
+        history = patterns.daily_summaries(days.read(before=batch_no + 1, only=touched))
+        facts = patterns.daily_facts(history, limits)
+        found = materialize(patterns.emerging_patterns(facts, rules))
         alerts = pattern_alerts(spark, sink.output)
-        alerts.upsert(found.join(alerts.read(before=batch_no), _ALERT_KEY, "left_anti"), batch_no)
+        standing = _standing(alerts.read(before=batch_no, only=touched))
+        raised = found.subtract(standing).withColumn("withdrawn", F.lit(False))
+        gone = standing.join(found, _ALERT_KEY, "left_anti").withColumn("withdrawn", F.lit(True))
+        alerts.upsert(raised.unionByName(gone), batch_no)
 
-    return sink.for_each_batch(summaries, assess, mode="update")
+    return sink.for_each_batch(observations.decode(device_events), assess)
 
 
 def pattern_alerts(spark: SparkSession, output: str) -> KeyedTable:
-    """The alerts of `watch_patterns`. Its ``changes`` hold the new ones of each batch."""
-    return KeyedTable(spark, output, _ALERT, keys=_ALERT_KEY)
+    """The table of `watch_patterns`. Its ``changes`` are new, corrected or ``withdrawn`` alerts."""
+    return KeyedTable(spark, output, f"{_ALERT}, withdrawn boolean", keys=_ALERT_KEY)
+
 
+def standing_alerts(spark: SparkSession, output: str) -> DataFrame:
+    """The alerts of `watch_patterns` that have not been withdrawn."""
+    return _standing(pattern_alerts(spark, output).read())
 
-def _hourly_parts(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/hourly", _HOURLY, keys=["patient_id", "hour_start", "part"])
 
+def rejected(messages: DataFrame) -> DataFrame:
+    """The messages that have a ``reason``, as dead letters."""
+    unusable = messages.where(F.col("reason").isNotNull())
+    key, value = F.col("msg_key"), F.col("msg_value")
+    return as_records(unusable, REJECTED_TOPIC, key, value, "record_id", "reason")
+
+
+def _standing(alerts: DataFrame) -> DataFrame:
+    return alerts.where(~F.col("withdrawn")).drop("withdrawn")
+
+
+def _hourly_sums(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/hourly", _HOURLY, keys=["patient_id", "hour_start"])
 
-def _assigned(decoded: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Add the care team, or a ``reason`` if there is none. Only rejects keep their raw message."""
+
+def _assigned(decoded: DataFrame, assignments: Table) -> DataFrame:
+    """Store a batch with each care team, or else a ``reason``. Only rejects keep their message."""
     reason = F.coalesce("reason", F.when(F.col("patient_id").isNull(), "unassigned"))
     raw = {name: F.when(reason.isNotNull(), F.col(name)) for name in ("msg_key", "msg_value")}
-    enriched = observations.with_care_team(decoded, assignments, keep_unassigned=True)
-    return enriched.withColumns({**raw, "reason": reason}).drop("device_id", "message_type")
+    enriched = observations.with_care_team(decoded, assignments.read(), keep_unassigned=True)
+    judged = enriched.withColumns({**raw, "reason": reason})
+    return materialize(judged.drop("device_id", "message_type"))
 
 
 def _stamped(readings: DataFrame, batch_no: int) -> DataFrame:
@@ -234,9 +236,3 @@ def _history(timeline: DataFrame) -> DataFrame:
 
 def _by_patient(rows: DataFrame, topic: str) -> DataFrame:
     return as_records(rows, topic, F.col("patient_id"), json_value(*rows.columns), "record_id")
-
-
-def _rejected(batch: DataFrame) -> DataFrame:
-    rejected = batch.where(F.col("reason").isNotNull())
-    key, value = F.col("msg_key"), F.col("msg_value")
-    return as_records(rejected, REJECTED_TOPIC, key, value, "record_id", "reason")

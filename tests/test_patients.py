@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -9,7 +10,8 @@ from logweir.jobs import decoding
 from logweir.operators import observations, patterns, vitals
 from logweir.operators.vitals import PressureLimits
 from logweir.sources.topics import MESSAGE, read_topics
-from logweir.streaming import patients
+from logweir.streaming import device_map, patients
+from logweir.streaming.sink import running
 from tests.helpers import Inbox, at, frame, rows_of, values_of
 
 COURSE = [(150, 100), (151, 90), (160, 105), (120, 80), (140, 101)]
@@ -39,16 +41,22 @@ def published(spark, sink, topic):
 
 
 @pytest.fixture
-def assignments(spark):
-    rows = [("cuff", None, 1, 7, 10), ("scale", None, 1, None, 10), ("other", None, 1, 7, 20)]
-    return frame(spark, "device_assignments", rows)
+def assigned(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "device_assignments")
+    inbox.add([("cuff", None, 1, 7, 10), ("scale", None, 1, None, 10), ("other", None, 1, 7, 20)])
+    return inbox
+
+
+@pytest.fixture
+def assignments(assigned):
+    return assigned.table
 
 
 @pytest.fixture
 def readings(spark, assignments):
     def decode(events):
         valid = observations.valid_observations(frame(spark, "device_events", events))
-        return observations.with_care_team(valid, assignments)
+        return observations.with_care_team(valid, assignments.read())
 
     return decode
 
@@ -90,11 +98,11 @@ def test_hospitals_and_nurses_get_only_their_own_readings(spark, assignments, ou
     sources = ["cuff", "scale", "other", "stray"]
     rows = [pressure(n, at(), 120, device=device) for n, device in enumerate(sources)]
     events = frame(spark, "device_events", rows)
-    decoding.deliver_to_hospitals(events, assignments, f"{output}/all")
+    decoding.deliver_to_hospitals(events, assignments.read(), f"{output}/all")
     for hospital, expected in {10: [0, 1], 20: [2], "unassigned": [3]}.items():
         folder = spark.read.parquet(f"{output}/all/hospital={hospital}")
         assert values_of(folder, "record_id") == expected
-    seen = decoding.deliver_to_nurse(events, assignments, f"{output}/nurse", 10, nurse_id=7)
+    seen = decoding.deliver_to_nurse(events, assignments.read(), f"{output}/nurse", 10, nurse_id=7)
     assert values_of(seen, "record_id") == [0, 1]
 
 
@@ -154,7 +162,7 @@ def test_hourly_figures_allow_for_late_readings_and_wrong_clocks(spark, inbox, s
 def test_a_pattern_alerts_on_the_day_it_emerges(readings, systolic, kilograms, expected):
     events = [pressure(day, at(days=day), value, pulse=90) for day, value in enumerate(systolic)]
     events += [weight(10 + day, at(days=day), kg) for day, kg in enumerate(kilograms)]
-    facts = patterns.daily_facts(patterns.daily_summaries(readings(events)))
+    facts = patterns.daily_facts(patterns.daily_summaries(patterns.daily_totals(readings(events))))
     alerts = rows_of(patterns.emerging_patterns(facts), "emerged_on", "pattern")
     assert alerts == [(at(days=day).date(), name) for day, name in expected]
 
@@ -167,3 +175,62 @@ def test_a_late_reading_can_complete_a_live_pattern_once(spark, inbox, sink, ass
     assert rows_of(alerts, "batch_no", "emerged_on", "pattern", "nurse_id") == [
         (1, date(2025, 3, 5), "sustained_high_pressure", 7)
     ]
+
+
+@pytest.mark.parametrize("batches", [1, 7])
+def test_the_alerts_that_stand_do_not_depend_on_the_cuts(spark, inbox, sink, assignments, batches):
+    # The second day's first weight looks like a rapid gain, but its mean does not.
+    events = [weight(0, at(), 70), weight(1, at(days=1), 72.5), weight(2, at(9, days=1), 70.5)]
+    events += [pressure(3 + n, at(n, days=2), value) for n, value in enumerate([185, 195, 90, 90])]
+    cut = [events] if batches == 1 else [[event] for event in events]
+    inbox.run(lambda stream: patients.watch_patterns(stream, assignments, sink), *cut)
+    standing = rows_of(patients.standing_alerts(spark, sink.output), "pattern", "evidence_value")
+    assert standing == [("pressure_crisis", 195.0)]
+    withdrawn = patients.pattern_alerts(spark, sink.output).changes.read().where("withdrawn")
+    assert values_of(withdrawn, "pattern") == ["rapid_weight_gain"] * (batches > 1)
+
+
+def test_a_reading_far_out_of_arrival_order_still_counts(spark, inbox, sink, assignments):
+    batches = [[pressure(0, at(days=day), value)] for day, value in ((5, 120), (6, 130), (0, 99))]
+    inbox.run(lambda events: patients.summarise_pressure(events, assignments, sink), *batches)
+    hours = patients.read_hourly_pressure(spark, sink.output)
+    assert values_of(hours, "mean_systolic") == [99.0, 120.0, 130.0]
+
+
+def test_a_device_that_is_assigned_mid_run_alerts_its_nurse(spark, inbox, sink, assigned):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    working_folders = set(shared.iterdir())
+    monitor = patients.monitor_patients(inbox.table.stream(), assigned.table, sink.kept_running())
+    with running(monitor) as catch_up:
+        inbox.add([pressure(1, at(1), 120)])
+        catch_up()
+        assigned.add([("new", None, 2, 8, 10)])
+        inbox.add([pressure(2, at(2), 200, device="new")])
+        catch_up()
+    (alarm,) = values_of(published(spark, sink, "patient-alarm"), "msg_value")
+    assert json.loads(alarm)["nurse_id"] == 8
+    assert set(shared.iterdir()) == working_folders
+
+
+def test_readings_follow_a_device_from_patient_to_patient(spark, tmp_path, inbox, sink, assigned):
+    assigned.add([("z", None, 2, 9, 20), ("a", None, 2, 8, 30)])
+    moves = Inbox(spark, tmp_path, "device_installs")
+
+    def start(events):
+        return device_map.route_readings(moves.table.stream(), events, assigned.table, sink)
+
+    moves.add([(1, "cuff", 1, "installed", None, at(10))])
+    inbox.run(start, [pressure(1, at(9), 160), pressure(2, at(10), 160), (3, "x", "junk", at(11))])
+    moves.add([(2, "cuff", 1, "uninstalled", None, at(20))])
+    moves.add([(3, "cuff", 2, "installed", None, at(20))])
+    late, stale = pressure(4, at(15), 170, arrived=at(30)), pressure(6, at(25), 99, arrived=at(32))
+    inbox.run(start, [late, pressure(5, at(31), 160), stale, pressure(7, at(33), 160)])
+
+    routed = device_map.read_routed(spark, sink.output)
+    assert rows_of(routed, "record_id", "patient_id", "nurse_id", "alarm") == [
+        *[(1, None, None, False), (2, 1, 7, True), (4, 1, 7, False)],
+        *[(5, 2, 8, True), (6, 2, 8, False), (7, 2, 8, False)],
+    ]
+    assert values_of(published(spark, sink, "patient-alarm"), "msg_key") == ["1", "2"]
+    for topic, reason in (("patient-reading-dlq", "no_patient"), ("device-event-dlq", "malformed")):
+        assert values_of(published(spark, sink, topic), "reason") == [reason]
