@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.times import interval
 from logweir.operators.basics import latest, union_all
+from logweir.operators.joins import lookup
 from logweir.operators.offsets import GROUP_PARTITION, bookmarks, partition_bounds
 from logweir.operators.ordered import in_order, last_known, previous, running_max
 from logweir.operators.records import PARTITION, RECORD
@@ -35,9 +36,10 @@ def catch_up_times(
     """When each group will have caught up, if its lag goes on changing as it did of late.
 
     ``trend`` compares the lag now with the lag ``look_back`` ago, when a group without a position
-    had its whole backlog ahead. ``catch_up_s`` is null for a lag that is not shrinking.
+    had its whole backlog ahead. ``catch_up_s`` is null for a lag that is not shrinking. Now is
+    ``as_of``, or else the time of the latest record or commit.
     """
-    now = latest(log, "created_at", as_of)
+    now = F.greatest(latest(log, "created_at", as_of), latest(commits, "committed_at", as_of))
     moments = {"earlier_lag": now - interval(look_back), "offset_lag": now}
     ends, positions, lags = [], [], {}
     for name, moment in moments.items():
@@ -69,14 +71,16 @@ def lag_history(log: DataFrame, commits: DataFrame) -> DataFrame:
     """The lag at every commit, against the end that the partition had at that moment.
 
     Commits and log rows are merged into one timeline per partition, where a running maximum
-    gives the end. The log is therefore shuffled once, however many groups read it.
+    gives the end. A partition is shuffled once however many groups read it, or not if none does.
     """
     samples = reusable(
         commits.where(F.col("next_offset").isNotNull())
         .groupBy(*GROUP_PARTITION, F.col("committed_at").alias("time"))
         .agg(F.max("next_offset").alias("current_offset"))
     )
-    timeline = union_all(samples, log.select(*RECORD, F.col("created_at").alias("time")))
+    watched = samples.select(*PARTITION).distinct()
+    rows = lookup(log, watched, PARTITION, spread_by="log_offset", how="left_semi")
+    timeline = union_all(samples, rows.select(*RECORD, F.col("created_at").alias("time")))
     # Log rows have no group, so at equal times they sort before the commits.
     with_ends = (
         in_order(timeline, PARTITION, ["time", "group_id", "log_offset"])

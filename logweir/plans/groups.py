@@ -1,18 +1,23 @@
 """Where consumer groups stand, over ``topic_log`` and ``offset_commits``."""
 
+from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.jobs import recovery
+from logweir.jobs.repartitioning import repartition_topics
 from logweir.operators import lag, offsets, retention
 from logweir.operators.offsets import Reset
 from logweir.operators.records import RECORD
 from logweir.plans.scenario import REWIND_TO, new_sink
 from logweir.sources.folders import working_folder
 from logweir.sources.intermediate import reusable
-from logweir.sources.tables import read_table, read_tables, stream_table
+from logweir.sources.tables import Table, read_table, read_tables, stream_table
 from logweir.streaming.lag import monitor_lag, read_lag
+from logweir.streaming.lag_alarms import alarm_on_lag, read_lag_alarms
+from logweir.streaming.replay import EndOfInput, Replay
 from logweir.streaming.sink import drain
 
 _RESETS = {
@@ -66,6 +71,26 @@ def lag_alerts(
     return lag.lag_alerts(reusable(lag_history(spark, data_dir)), limit, rising_for)
 
 
+def lag_alert_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lag alarms that the live job raises and clears over the log and the commits."""
+    sink, end = new_sink(spark), EndOfInput(spark)
+    tables = (Table.within(spark, data_dir, name) for name in ("topic_log", "offset_commits"))
+    job = partial(alarm_on_lag, clock_ticks=end.stream())
+    Replay(*tables).run_in_step(job, sink, at_end=end.announce)
+    return read_lag_alarms(spark, sink.output)
+
+
+def topic_repartition(
+    spark: SparkSession,
+    data_dir: str,
+    topics: Sequence[str] = ("user-events", "catalog"),
+    partitions: int = 50,
+) -> DataFrame:
+    """Move topics to another number of partitions, and return every group's new bookmarks."""
+    tables = _log_and_commits(spark, data_dir)
+    return repartition_topics(*tables, working_folder(spark), topics, partitions)
+
+
 def retention_loss(
     spark: SparkSession, data_dir: str, max_age: timedelta = timedelta(days=7)
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The consumer-group queries in DuckDB SQL."""
 
-from logweir.plans.common_sql import BOOKMARKS, BOUNDS, RECORDS
+from logweir.plans.common_sql import BOOKMARKS, BOUNDS, RECORDS, key_hashes
 
 RESUME_FROM_COMMIT = f"""
 SELECT group_id, topic, partition_no, log_offset, msg_key, msg_value
@@ -92,6 +92,72 @@ SELECT *, CASE WHEN offset_lag = 0 THEN 'caught_up' WHEN offset_lag < earlier_la
 FROM (
     SELECT group_id, topic, partition_no, {_lag_at("present - INTERVAL 1 HOUR")} AS earlier_lag,
            {_lag_at("present")} AS offset_lag
-    FROM (SELECT *, (SELECT max(created_at) FROM topic_log) AS present
+    FROM (SELECT *, greatest((SELECT max(created_at) FROM topic_log),
+                             (SELECT max(committed_at) FROM offset_commits)) AS present
           FROM {BOOKMARKS} JOIN {BOUNDS} USING (topic, partition_no)) b)
 """
+
+# Measures at every single check, whether or not anything has happened.
+LAG_ALERT_APP = """
+WITH commits AS (
+    SELECT group_id, topic, partition_no, committed_at, max(next_offset) AS next_offset
+    FROM offset_commits WHERE next_offset IS NOT NULL GROUP BY ALL),
+ends AS (
+    SELECT DISTINCT topic, partition_no, created_at,
+           max(log_offset) OVER (PARTITION BY topic, partition_no ORDER BY created_at) AS highest
+    FROM topic_log),
+checks AS (
+    SELECT group_id, topic, partition_no, unnest(generate_series(
+        time_bucket(INTERVAL 10 MINUTE, min(committed_at)),
+        greatest(max(committed_at), (SELECT max(created_at) FROM ends)) + INTERVAL 10 MINUTE,
+        INTERVAL 10 MINUTE)) AS checked_at
+    FROM commits GROUP BY 1, 2, 3),
+lags AS (
+    SELECT k.*, greatest(highest + 1 - next_offset, 0) AS offset_lag
+    FROM checks k
+    ASOF JOIN commits c ON c.group_id = k.group_id AND c.topic = k.topic
+        AND c.partition_no = k.partition_no AND checked_at >= committed_at
+    ASOF JOIN ends e ON e.topic = k.topic AND e.partition_no = k.partition_no
+        AND checked_at >= created_at),
+changes AS (
+    SELECT *, offset_lag - lag(offset_lag)
+        OVER (PARTITION BY group_id, topic, partition_no ORDER BY checked_at) AS change FROM lags),
+runs AS (
+    SELECT *, if(change > 0, checked_at, NULL) AS rose_at, count(*) FILTER (change < 0)
+        OVER (PARTITION BY group_id, topic, partition_no ORDER BY checked_at) AS run FROM changes),
+spans AS (
+    SELECT *, coalesce(max(rose_at) OVER w >= min(rose_at) OVER w + INTERVAL 30 MINUTE, false)
+        AS rising
+    FROM runs WINDOW w AS (PARTITION BY group_id, topic, partition_no, run ORDER BY checked_at))
+SELECT group_id, topic, partition_no, alert_rule, checked_at,
+       if(holds, 'RAISED', 'CLEARED') AS status, offset_lag
+FROM (SELECT *, 'rising' AS alert_rule, rising AS holds FROM spans
+      UNION ALL SELECT *, 'over_limit', offset_lag > 150 FROM spans)
+QUALIFY holds <> lag(holds, 1, false)
+    OVER (PARTITION BY group_id, topic, partition_no, alert_rule ORDER BY checked_at)
+"""
+
+TOPIC_REPARTITION = f"""
+WITH copied AS (FROM {RECORDS} WHERE topic IN ('user-events', 'catalog')),
+placed AS (
+    SELECT *, ((coalesce(key_hash, partition_no) % 50 + 50) % 50)::INT AS target,
+           max(created_at) OVER (PARTITION BY topic, partition_no ORDER BY log_offset) AS turn
+    FROM copied LEFT JOIN {key_hashes("copied")} USING (msg_key)),
+moved AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY topic, target ORDER BY turn, partition_no, log_offset) - 1 AS place
+    FROM placed),
+readers AS (
+    SELECT DISTINCT group_id, topic, unnest(range(50))::INT AS target FROM offset_commits
+    WHERE topic IN ('user-events', 'catalog')),
+judged AS (
+    SELECT group_id, topic, target, place, coalesce(log_offset < next_offset, false) AS is_read,
+           min(if(is_read, NULL, place)) OVER (PARTITION BY group_id, topic, target) AS first_unread
+    FROM readers LEFT JOIN moved USING (topic, target)
+    LEFT JOIN {BOOKMARKS} USING (group_id, topic, partition_no))
+SELECT group_id, topic, target AS partition_no, count(place) AS end_offset,
+       coalesce(min(first_unread), end_offset) AS new_offset,
+       count(place) FILTER (NOT is_read) AS unread,
+       count(*) FILTER (is_read AND place > first_unread) AS reread
+FROM judged GROUP BY 1, 2, 3
+"""
