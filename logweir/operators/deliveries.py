@@ -11,12 +11,20 @@ from logweir.functions.times import epoch_micros, floor_div
 from logweir.operators.basics import first_per_group, union_all
 from logweir.operators.joins import lookup
 from logweir.operators.offsets import GROUP_PARTITION, bookmarks
-from logweir.operators.ordered import in_order, previous, row_number, running_sum
+from logweir.operators.ordered import (
+    in_order,
+    last_known,
+    previous,
+    row_number,
+    running_max,
+    running_sum,
+)
 from logweir.operators.records import PARTITION, RECORD, data_records
 from logweir.sources.intermediate import reusable
 
 GROUP_RECORD = ("group_id", *RECORD)
 _ARRIVAL = ("received_at", "delivery_id")
+_TASK_ID = r"task-[0-9]*"
 
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -70,23 +78,32 @@ def delivery_audit(log: DataFrame, deliveries: DataFrame, commits: DataFrame) ->
 def commit_exposure(deliveries: DataFrame, commits: DataFrame) -> DataFrame:
     """Per group and partition: the most work that a crash at the worst moment would have redone.
 
-    A stretch is the deliveries between two commits, all of which come again if the consumer dies
-    just before the second. A commit covers what was received strictly before it.
+    A stretch is the deliveries between two commits. If the consumer dies at its end, the group
+    goes back to its bookmark and handles again all its records from there up to the furthest one
+    so far, which takes as long as each took the first time. A commit that does not move the
+    bookmark therefore saves nothing, and one without a position is ignored.
     """
     saves = reusable(
         commits.where(F.col("next_offset").isNotNull())
-        .select(*GROUP_PARTITION, F.col("committed_at").alias("received_at"))
-        .distinct()
+        .groupBy(*GROUP_PARTITION, F.col("committed_at").alias("received_at"))
+        .agg(F.max("next_offset").alias("next_offset"))
     )
-    timeline = union_all(deliveries.select(*GROUP_PARTITION, *_ARRIVAL, "process_ms"), saves)
+    timeline = union_all(deliveries.select(*GROUP_RECORD, *_ARRIVAL), saves)
     is_commit = F.col("delivery_id").isNull()
-    return (
+    stretches = reusable(
         in_order(timeline, GROUP_PARTITION, _ARRIVAL)
-        .add(stretch=running_sum(is_commit))
+        .add(
+            stretch=running_sum(is_commit),
+            bookmark=last_known(F.col("next_offset")),
+            reached=running_max(F.col("log_offset") + 1),
+        )
         .rows()
         .where(~is_commit)
-        .groupBy(*GROUP_PARTITION, "stretch")
-        .agg(F.count("*").alias("records"), F.sum("process_ms").alias("work_ms"))
+        .groupBy(*GROUP_PARTITION, "stretch", "bookmark")
+        .agg(F.max("reached").alias("reached"))
+    )
+    return (
+        _work_between(stretches, "bookmark", "reached", first_deliveries(deliveries))
         .groupBy(*GROUP_PARTITION)
         .agg(
             F.count("*").alias("stretches"),
@@ -97,6 +114,24 @@ def commit_exposure(deliveries: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def _work_between(stretches: DataFrame, low: str, high: str, handled: DataFrame) -> DataFrame:
+    """Each stretch's ``records`` and ``work_ms`` between two offsets, from their running totals."""
+    edge = F.posexplode(F.array(low, high)).alias("is_high", "log_offset")
+    edges = stretches.select(*GROUP_PARTITION, "stretch", edge)
+    line = union_all(edges, reusable(handled.select(*GROUP_RECORD, "process_ms")))
+    is_record = F.col("stretch").isNull()
+    totals = {"records": running_sum(is_record), "work_ms": running_sum(F.col("process_ms"))}
+    sign = 2 * F.col("is_high") - 1
+    return (
+        in_order(line, GROUP_PARTITION, ["log_offset", is_record, "stretch", "is_high"])
+        .add(**totals)
+        .rows()
+        .where(~is_record)
+        .groupBy(*GROUP_PARTITION, "stretch")
+        .agg(*(F.greatest(F.sum(sign * F.col(name)), F.lit(0)).alias(name) for name in totals))
+    )
+
+
 def handoffs(deliveries: DataFrame) -> DataFrame:
     """Each move of a partition to another consumer, with the pause and the work done again.
 
@@ -136,16 +171,23 @@ def handoffs(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def shared_task_handlers(deliveries: DataFrame, id_pattern: str = _TASK_ID) -> DataFrame:
+    """Each consumer of each task id that several received, with the number of ``consumers``."""
+    handlers = _task_handlers(deliveries, id_pattern)
+    counts = handlers.groupBy("task_id").agg(F.count("*").alias("consumers"))
+    shared = reusable(counts.where(F.col("consumers") > 1))
+    return lookup(handlers, shared, ["task_id"], spread_by="consumer_id")
+
+
 def handled_by_both(
-    deliveries: DataFrame, id_pattern: str = r"task-[0-9]*", block_size: int = 256
+    deliveries: DataFrame, id_pattern: str = _TASK_ID, block_size: int = 256
 ) -> DataFrame:
     """Each task id found in the messages, with every two consumers that both received it.
 
     The pairs are the result, so their number is as large as it has to be. Repeats are removed
     first, and a task's consumers are paired block by block so that no one task forms them all.
     """
-    task = F.explode(F.regexp_extract_all("msg_value", F.lit(id_pattern), 0))
-    handlers = reusable(deliveries.select(task.alias("task_id"), "consumer_id").distinct())
+    handlers = _task_handlers(deliveries, id_pattern)
     ranked = in_order(handlers, ["task_id"], ["consumer_id"]).add(rank=row_number()).rows()
     block = floor_div(F.col("rank") - 1, block_size)
     earlier = ranked.select(
@@ -161,3 +203,8 @@ def handled_by_both(
         .where(F.col("consumer_a") < F.col("consumer_b"))
         .drop("block")
     )
+
+
+def _task_handlers(deliveries: DataFrame, id_pattern: str) -> DataFrame:
+    task = F.explode(F.regexp_extract_all("msg_value", F.lit(id_pattern), 0))
+    return reusable(deliveries.select(task.alias("task_id"), "consumer_id").distinct())

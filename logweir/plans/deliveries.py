@@ -1,24 +1,21 @@
 """What consumers really did, over ``deliveries`` and ``group_members``."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.functions.times import instant
 from logweir.jobs import recovery
-from logweir.operators import consumers, deliveries
+from logweir.operators import consumers, deliveries, tracing
 from logweir.operators.deliveries import GROUP_RECORD
 from logweir.plans.scenario import CUTOVER, after_cutover, new_sink
-from logweir.sources.folders import Folder, working_folder
+from logweir.sources.folders import working_folder
 from logweir.sources.tables import Table, read_table, read_tables
 from logweir.streaming import deliveries as live
 from logweir.streaming.deadlines import flag_overdue, read_overdue
-from logweir.streaming.replay import Replay
-
-_END_OF_TIME = datetime(9999, 12, 31)
+from logweir.streaming.replay import EndOfInput, Replay
 
 
 def duplicate_report(
@@ -55,6 +52,20 @@ def reprocessed_by_both(spark: SparkSession, data_dir: str, group_id: str = "wor
     return deliveries.handled_by_both(handled.where(F.col("group_id") == group_id))
 
 
+def shared_task_handlers(
+    spark: SparkSession, data_dir: str, group_id: str = "workers"
+) -> DataFrame:
+    """The same tasks with one row per worker, which stays small however many workers had one."""
+    handled = read_table(spark, data_dir, "deliveries")
+    return deliveries.shared_task_handlers(handled.where(F.col("group_id") == group_id))
+
+
+def message_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each sent message was lost or doubled on its way to each group, and its delay."""
+    names = ("producer_sends", "topic_log", "deliveries", "offset_commits")
+    return tracing.trace_messages(*read_tables(spark, data_dir, *names))
+
+
 def stalled_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polls that overran their deadline or started again from the same offset."""
     return consumers.stalled_polls(*read_tables(spark, data_dir, "deliveries", "group_members"))
@@ -87,7 +98,7 @@ def skip_processed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def idempotent_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process each record once per group, with a stop and restart at the cutover."""
-    replay = Replay(Table.within(spark, data_dir, "deliveries"), stop_at=CUTOVER)
+    replay = Replay(Table.within(spark, data_dir, "deliveries"), stops=[CUTOVER])
     sink = new_sink(spark)
     replay.run(live.process_once, sink)
     replay.run(live.process_once, sink)
@@ -105,14 +116,8 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_overdue_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the streams of tasks and deliveries, and return the tasks not received in time."""
-    sink = new_sink(spark)
-    clock = Table(spark, "clock_ticks", Folder.temporary(spark).path)
-
-    def close_streams() -> None:
-        last_tick = spark.sql("SELECT 1").select(instant(_END_OF_TIME).alias("tick_at"))
-        last_tick.write.mode("append").parquet(clock.path)
-
+    sink, end = new_sink(spark), EndOfInput(spark)
     tables = (Table.within(spark, data_dir, name) for name in ("topic_log", "deliveries"))
     replay = Replay(*tables, topics=["tasks"])
-    replay.run(partial(flag_overdue, clock_ticks=clock.stream()), sink, at_end=close_streams)
+    replay.run(partial(flag_overdue, clock_ticks=end.stream()), sink, at_end=end.announce)
     return read_overdue(spark, sink.output).drop("topic")

@@ -102,17 +102,58 @@ FROM {RECORDS} t WHERE topic = 'tasks' AND NOT EXISTS (
 """
 
 COMMIT_EXPOSURE = """
+WITH progress AS (
+    SELECT *, max(log_offset) OVER (PARTITION BY group_id, topic, partition_no ORDER BY received_at)
+        AS furthest
+    FROM deliveries),
+stretches AS (
+    SELECT d.group_id, d.topic, d.partition_no, committed_at, bookmark, max(furthest) AS furthest
+    FROM progress d ASOF LEFT JOIN (
+        SELECT * EXCLUDE (next_offset), max(next_offset) AS bookmark FROM offset_commits
+        WHERE next_offset IS NOT NULL GROUP BY ALL) c
+        ON c.group_id = d.group_id AND c.topic = d.topic AND c.partition_no = d.partition_no
+        AND received_at >= committed_at
+    GROUP BY ALL),
+firsts AS (
+    SELECT * FROM deliveries QUALIFY 1 = row_number() OVER (
+        PARTITION BY group_id, topic, partition_no, log_offset ORDER BY received_at, delivery_id))
 SELECT group_id, topic, partition_no, count(*) AS stretches, avg(records) AS mean_records,
        max(records) AS most_records, max(work_ms)::BIGINT AS most_work_ms
 FROM (
-    SELECT d.group_id, d.topic, d.partition_no, count(*) AS records, sum(process_ms) AS work_ms
-    FROM deliveries d ASOF LEFT JOIN (FROM offset_commits WHERE next_offset IS NOT NULL) c
-        ON c.group_id = d.group_id AND c.topic = d.topic AND c.partition_no = d.partition_no
-        AND received_at >= committed_at
+    SELECT s.group_id, s.topic, s.partition_no, count(log_offset) AS records,
+           greatest(sum(process_ms), 0) AS work_ms
+    FROM stretches s LEFT JOIN firsts f
+        ON f.group_id = s.group_id AND f.topic = s.topic AND f.partition_no = s.partition_no
+        AND log_offset BETWEEN coalesce(bookmark, -9223372036854775807) AND furthest
     GROUP BY 1, 2, 3, committed_at)
 GROUP BY 1, 2, 3
 """
 
+SHARED_TASK_HANDLERS = """
+SELECT *, count(*) OVER (PARTITION BY task_id) AS consumers
+FROM (SELECT DISTINCT unnest(regexp_extract_all(msg_value, 'task-[0-9]*')) AS task_id, consumer_id
+      FROM deliveries WHERE group_id = 'workers')
+QUALIFY consumers > 1
+"""
+
+MESSAGE_TRACE = f"""
+SELECT message_id, group_id, topic,
+       count(DISTINCT [partition_no, log_offset]) FILTER (log_offset IS NOT NULL) AS copies,
+       count(delivery_id) AS handled,
+       (floor(epoch_us(min(received_at)) / 1000) - floor(epoch_us(min(sent_at)) / 1000))::BIGINT
+           AS end_to_end_ms,
+       CASE WHEN copies = 0 THEN 'lost' WHEN handled = 1 THEN 'once'
+            WHEN handled > 1 THEN 'repeated'
+            WHEN bool_and(coalesce(log_offset < next_offset, false)) THEN 'skipped'
+            ELSE 'pending' END AS outcome
+FROM (SELECT DISTINCT message_id, topic, sent_at FROM producer_sends)
+LEFT JOIN (SELECT DISTINCT group_id, topic FROM deliveries) USING (topic)
+LEFT JOIN {RECORDS} USING (message_id, topic)
+LEFT JOIN deliveries USING (group_id, topic, partition_no, log_offset)
+LEFT JOIN {BOOKMARKS} USING (group_id, topic, partition_no)
+GROUP BY 1, 2, 3
+"""
+
 POLL_SIZE_ADVICE = """
 SELECT polls.group_id, max_poll_records, coalesce(max_poll_interval_ms, 5000) AS deadline_ms,
        count(*) AS polls, count(*) FILTER (work_ms > coalesce(max_poll_interval_ms, 5000))

@@ -7,14 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.functions.times import event_time, millis
-from logweir.operators.basics import union_all
+from logweir.functions.times import event_time, interval, millis
+from logweir.operators.basics import latest, union_all
 from logweir.operators.deliveries import GROUP_RECORD
+from logweir.operators.records import dead_letter_topic
+from logweir.sources.incremental import BatchTable
+from logweir.sources.intermediate import materialize
 from logweir.sources.tables import SCHEMAS
 from logweir.sources.topics import read_topics
 from logweir.streaming.sink import Sink
 
 _SALTS = 1024
+_CLOCK = "received_at timestamp_ntz"
 
 
 def process_once(deliveries: DataFrame, sink: Sink) -> StreamingQuery:
@@ -41,13 +45,22 @@ def process_once(deliveries: DataFrame, sink: Sink) -> StreamingQuery:
 
 def read_processed(spark: SparkSession, output: str) -> DataFrame:
     """The deliveries that `process_once` or `drop_redeliveries` has passed on."""
-    return read_topics(spark, output, schema=SCHEMAS["deliveries"])
+    return _written(spark, output).where(F.col("reason").isNull()).drop("reason")
+
+
+def read_too_late(spark: SparkSession, output: str) -> DataFrame:
+    """The deliveries that `drop_redeliveries` has set aside."""
+    return _written(spark, output).where(F.col("reason").isNotNull())
 
 
 def drop_redeliveries(
     deliveries: DataFrame, sink: Sink, horizon: timedelta, ids: Sequence[str] = GROUP_RECORD
 ) -> StreamingQuery:
-    """Pass on one delivery per id, with state that forgets an id after ``horizon``."""
+    """Pass on one delivery per id, with state that forgets an id after ``horizon``.
+
+    If a delivery trails those of earlier batches by that much, nothing tells whether it is the
+    first. It goes to its topic's dead letters with the reason ``too_late``.
+    """
     helpers = {"_time": event_time(F.col("received_at")), "_salt": F.hash("delivery_id") % _SALTS}
     # Streaming deduplication has no map-side step, so a salted pass first thins out a hot id.
     unique = (
@@ -55,5 +68,24 @@ def drop_redeliveries(
         .withWatermark("_time", f"{millis(horizon)} milliseconds")
         .dropDuplicatesWithinWatermark([*ids, "_salt"])
         .dropDuplicatesWithinWatermark(list(ids))
+        .select(*deliveries.columns, F.lit(True).alias("_passed"))
     )
-    return sink.append(unique.drop(*helpers))
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        clock = BatchTable(batch.sparkSession, f"{sink.checkpoint}/clock", _CLOCK)
+        earlier, batch = clock.read([batch_no - 1]), materialize(batch)
+        forgotten = latest(earlier, "received_at") - interval(horizon)
+        is_late = F.coalesce(F.col("received_at") <= forgotten, F.lit(False))
+        dead_letters = F.format_string(dead_letter_topic("%s"), "topic")
+        aside = {"topic": dead_letters, "reason": F.lit("too_late")}
+        late = batch.where(F.col("_passed").isNull() & is_late).withColumns(aside)
+        passed = batch.where(F.col("_passed") & ~is_late)
+        sink.store(union_all(passed, late).drop("_passed"), batch_no)
+        newest = F.max("received_at").alias("received_at")
+        clock.append(union_all(earlier, batch).select(newest), batch_no)
+
+    return sink.for_each_batch(union_all(unique, deliveries), store)
+
+
+def _written(spark: SparkSession, output: str) -> DataFrame:
+    return read_topics(spark, output, schema=f"{SCHEMAS['deliveries']}, reason string")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from logweir.jobs import recovery
-from logweir.operators import consumers, deliveries, producers
+from logweir.operators import consumers, deliveries, producers, tracing
 from logweir.sources.incremental import BatchTable
 from logweir.sources.tables import SCHEMAS
 from logweir.streaming import deliveries as live
@@ -107,13 +107,43 @@ def test_slow_records_call_for_smaller_polls_or_a_longer_deadline(spark):
     assert rows_of(advice) == [("workers", 10, 5000, 2, 1, 1500, 3, 15000)]
 
 
-def test_the_longest_stretch_without_a_commit_is_what_a_crash_could_cost(spark):
-    polls = [poll(second, range(3), process_ms=10) for second in (1, 2, 3, 4)]
-    commits = [("workers", "tasks", 0, 3, at(2)), ("workers", "tasks", 0, None, at(3))]
-    exposed = deliveries.commit_exposure(
-        table(spark, *polls), frame(spark, "offset_commits", commits)
+@pytest.mark.parametrize(
+    ("bookmarks", "mean", "most"),
+    [(range(1, 11), 1.0, 1), ([0] * 10, 5.5, 10), ([1, 2, 3, 4, 4, 4, 5, 8, 2, 10], 2.2, 8)],
+)
+def test_a_crash_redoes_everything_from_the_bookmark_on(spark, both_plans, bookmarks, mean, most):
+    polls = [poll(n, [n], process_ms=7) for n in range(10)]
+    commits = [("workers", "tasks", 0, offset, at(n + 0.5)) for n, offset in enumerate(bookmarks)]
+    commits = frame(spark, "offset_commits", [*commits, ("workers", "tasks", 0, None, at(3))])
+    exposed = deliveries.commit_exposure(table(spark, *polls), commits)
+    assert rows_of(exposed) == [("workers", "tasks", 0, 10, mean, most, 7 * most)]
+
+
+def test_a_task_of_three_workers_gives_three_rows(spark, both_plans):
+    polls = poll(0, [1, 1, 2], "a"), poll(1, [1, 3, 3], "b"), poll(2, [1], "c")
+    shared = deliveries.shared_task_handlers(table(spark, *polls))
+    assert rows_of(shared) == [("task-1", worker, 3) for worker in "abc"]
+
+
+def test_a_trace_tells_where_each_message_got_to(spark, both_plans):
+    sends = [{"message_id": n, "topic": "tasks", "sent_at": at(1.0009)} for n in (0, 1, 1, 2, 3, 4)]
+    sends.append({"message_id": 5, "topic": "unread", "sent_at": at()})
+    stored = [record(n, topic="tasks", message_id=of) for n, of in enumerate([1, 2, 2, 3, 4, 4])]
+    stored += [record(6, topic="tasks", message_id=0, marker="COMMIT")]
+    traces = tracing.trace_messages(
+        frame(spark, "producer_sends", sends),
+        frame(spark, "topic_log", [*stored, record(0, topic="unread", message_id=5)]),
+        table(spark, poll(0.5, [0]), poll(2, [1]), poll(3, [2])),
+        frame(spark, "offset_commits", [("workers", "tasks", 0, 5, at())]),
     )
-    assert rows_of(exposed) == [("workers", "tasks", 0, 2, 6.0, 9, 90)]
+    assert rows_of(traces.drop("topic")) == [
+        (0, "workers", 0, 0, None, "lost"),
+        (1, "workers", 1, 1, -500, "once"),
+        (2, "workers", 2, 2, 1000, "repeated"),
+        (3, "workers", 1, 0, None, "skipped"),
+        (4, "workers", 2, 0, None, "pending"),
+        (5, None, 1, 0, None, "pending"),
+    ]
 
 
 def test_the_live_ledger_survives_a_crash_and_the_same_input_again(spark, inbox, sink):
@@ -132,6 +162,14 @@ def test_with_a_horizon_a_record_is_forgotten_in_the_end(spark, inbox, sink):
     assert processed == [(0, at(0)), (0, at(1001)), (1, at(1000))]
 
 
+def test_a_first_delivery_from_beyond_the_horizon_is_set_aside(spark, inbox, sink):
+    batches = poll(1000, [0]), poll(940, [1]) + poll(941, [2]), poll(5, [3])
+    inbox.run(lambda rows: live.drop_redeliveries(rows, sink, timedelta(minutes=1)), *batches)
+    assert values_of(live.read_processed(spark, sink.output), "log_offset") == [0, 2]
+    aside = rows_of(live.read_too_late(spark, sink.output), "log_offset", "topic", "reason")
+    assert aside == [(1, "tasks-dlq", "too_late"), (3, "tasks-dlq", "too_late")]
+
+
 def test_waiting_tasks_survive_a_restart_and_a_tick_decides_the_last(spark, tmp_path, inbox, sink):
     tasks, clock = Inbox(spark, tmp_path, "topic_log"), Inbox(spark, tmp_path, "clock_ticks")
 
