@@ -1,17 +1,19 @@
 """Writing messages to topics."""
 
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logweir.functions.times import instant
 from logweir.operators import frames
 from logweir.operators.basics import no_rows
 from logweir.operators.joins import lookup
-from logweir.operators.offsets import partition_bounds
+from logweir.operators.offsets import appended, partition_ends
 from logweir.operators.payments import batch_verdicts, validate
-from logweir.operators.placement import assign_offsets, place
+from logweir.operators.placement import sequence
 from logweir.operators.records import (
     SENDING_ORDER,
     as_outgoing,
@@ -20,9 +22,8 @@ from logweir.operators.records import (
     topic_or_dead_letter,
 )
 from logweir.sources.folders import Folder
-from logweir.sources.intermediate import reusable
 from logweir.sources.schemas import USERS_V1, RecordSchema, SchemaHistory
-from logweir.sources.topics import STORED_RECORD, read_topics, write_topics
+from logweir.sources.topics import PARTITION_END, read_topics, write_topics
 
 _PUBLISHED = """
     source_partition int, source_offset bigint, producer_id bigint, msg_key string,
@@ -30,17 +31,33 @@ _PUBLISHED = """
 _VERDICTS = "producer_id bigint, records bigint, invalid bigint, outcome string"
 
 
-def publish(messages: DataFrame, output: str, partitions: int, order: Sequence[str]) -> None:
+def publish(
+    messages: DataFrame,
+    output: str,
+    partitions: int,
+    order: Sequence[str],
+    producer_id: int | None = None,
+    sent_at: datetime | None = None,
+) -> None:
     """Append messages to a log in the given order, continuing each partition's offsets.
 
-    Messages name their ``topic``. Equal keys share a partition and unkeyed messages take turns.
+    Messages name their ``topic``, and ``order`` must tell them apart. Equal keys share a partition
+    and unkeyed messages take turns. One without ``created_at`` gets ``sent_at``, by default now.
+    With a ``producer_id``, a retry appends only what the earlier attempt has not.
     """
     spark = messages.sparkSession
-    bounds = None
+    own_time = F.col("created_at") if "created_at" in messages.columns else F.lit(None)
+    envelope = {
+        "created_at": F.coalesce(own_time, instant(sent_at or datetime.now(UTC))),
+        "producer_id": F.lit(producer_id).cast("bigint"),
+        "in_txn": F.lit(False),
+    }
+    messages = messages.withColumns(envelope)
+    stored = None
     if Folder(spark, output).exists():
-        bounds = reusable(partition_bounds(read_topics(spark, output, schema=STORED_RECORD)))
-    records = assign_offsets(reusable(place(messages, partitions, order)), order, bounds)
-    write_topics(records, output, append=True)
+        schema = f"{messages.schema.toNullable().toDDL()}, partition_no int, log_offset bigint"
+        stored = read_topics(spark, output, schema=schema)
+    write_topics(sequence(messages, partitions, order, stored), output, append=True)
 
 
 def republish(
@@ -107,27 +124,28 @@ def publish_payment_batches(
 ) -> DataFrame:
     """Publish each producer's payments whole or not at all, and return the aborted batches.
 
-    Records and verdicts become visible together, in one rename. Batches that have a verdict are
-    skipped, so running again adds nothing. ``before_commit`` gets the number of the commit when
-    all is written; if it raises, nothing is published.
+    Records, verdicts and the offsets that they cover become visible together, in one rename. A
+    later run takes only what the log has gained since, as a further batch of each producer. Once a
+    producer has aborted, its later payments are counted but never published. ``before_commit``
+    gets the number of the commit when all is written; if it raises, nothing is published.
     """
     spark = topic_log.sparkSession
+    commits = Folder(spark, output).numbered("commit=")
+    covered = _read_commits(spark, output, "ends", PARTITION_END, commits[-1:])
     # A struct is a join key under which the unnamed producer matches itself.
     batch = F.struct("producer_id").alias("batch")
-    payments = data_records(topic_log, topic).select("*", batch)
-    commits = Folder(spark, output).numbered("commit=")
-    if commits:
-        decided = payment_verdicts(spark, output).select(batch)
-        payments = lookup(payments, decided, ["batch"], spread_by="log_offset", how="left_anti")
+    payments = appended(data_records(topic_log, topic), covered).select("*", batch)
 
     if not commits or not payments.isEmpty():
         with Folder(spark, f"{output}/commit={len(commits)}").staged() as attempt:
-            batch_verdicts(validate(payments)).write.parquet(f"{attempt}/verdicts")
+            so_far = batch_verdicts(validate(payments), payment_verdicts(spark, output))
+            so_far.write.parquet(f"{attempt}/verdicts")
             verdicts = spark.read.schema(_VERDICTS).parquet(f"{attempt}/verdicts")
             aborted = verdicts.where(F.col("outcome") == "aborted").select(batch)
             accepted = lookup(payments, aborted, ["batch"], spread_by="log_offset", how="left_anti")
             records = as_outgoing(accepted).to(StructType.fromDDL(_PUBLISHED))
             records.write.parquet(f"{attempt}/records")
+            partition_ends(payments, covered).write.parquet(f"{attempt}/ends")
             if before_commit:
                 before_commit(len(commits))
     return payment_verdicts(spark, output).where(F.col("outcome") == "aborted")
@@ -135,14 +153,18 @@ def publish_payment_batches(
 
 def committed_payments(spark: SparkSession, output: str) -> DataFrame:
     """What a reader sees of `publish_payment_batches`."""
-    return _read_commits(spark, output, "records", _PUBLISHED)
+    commits = Folder(spark, output).numbered("commit=")
+    return _read_commits(spark, output, "records", _PUBLISHED, commits)
 
 
 def payment_verdicts(spark: SparkSession, output: str) -> DataFrame:
-    """The outcome of every batch that `publish_payment_batches` has decided."""
-    return _read_commits(spark, output, "verdicts", _VERDICTS)
+    """Each producer's payments so far, and the outcome that `publish_payment_batches` gave them."""
+    commits = Folder(spark, output).numbered("commit=")
+    return _read_commits(spark, output, "verdicts", _VERDICTS, commits[-1:])
 
 
-def _read_commits(spark: SparkSession, output: str, part: str, schema: str) -> DataFrame:
-    paths = [f"{output}/commit={n}/{part}" for n in Folder(spark, output).numbered("commit=")]
+def _read_commits(
+    spark: SparkSession, output: str, part: str, schema: str, commits: Sequence[int]
+) -> DataFrame:
+    paths = [f"{output}/commit={number}/{part}" for number in commits]
     return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)

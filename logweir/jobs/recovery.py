@@ -6,15 +6,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.operators.basics import union_all
+from logweir.operators.basics import first_per_group, union_all
 from logweir.operators.deliveries import GROUP_RECORD, not_yet_processed
+from logweir.operators.joins import lookup
 from logweir.operators.offsets import Reset, bookmarks, partition_bounds, reset_offsets, unread
 from logweir.operators.payments import dead_letter_split, validate
 from logweir.operators.records import PARTITION, RECORD, data_records, dead_letter_topic, of_topics
 from logweir.sources.incremental import BatchTable, KeyedTable
+from logweir.sources.intermediate import reusable
 from logweir.sources.tables import SCHEMAS
 from logweir.sources.topics import ROUTED_RECORD, STORED_RECORD, read_topics
 
+_ORIGIN = ["partition_no", "log_offset"]
 _BOOKMARKS = "topic string, partition_no int, next_offset bigint"
 _RANGES = f"{_BOOKMARKS}, new_offset bigint"
 _LEDGER = "group_id string, topic string, partition_no int, log_offset bigint"
@@ -97,7 +100,7 @@ def redrive(
     dead = read_topics(spark, source, dead_letter_topic(topic), schema=ROUTED_RECORD)
 
     def still_dead() -> DataFrame:
-        return dead.join(resent.read(), ["partition_no", "log_offset"], "left_anti")
+        return dead.join(of_topics(resent.read(), topic), _ORIGIN, "left_anti")
 
     retried = validate(still_dead().withColumn("msg_value", F.expr(repair)))
     repaired = dead_letter_split(retried.where(F.col("reason").isNull()), topic)
@@ -105,6 +108,47 @@ def redrive(
     return still_dead()
 
 
+def redrive_corrected(
+    payment_corrections: DataFrame, source: str, output: str, topic: str = "payments"
+) -> DataFrame:
+    """Send on each dead letter's first valid correction, and list what was sent and what waits.
+
+    ``source`` is the output of a job that dead-letters payments, and is only read. Corrections
+    that send nothing go to ``<topic>-corrections-dlq`` with a reason. A run's records appear in
+    one step and tell the next run what is done, so a rerun loses and repeats nothing.
+    """
+    spark = payment_corrections.sparkSession
+    written = BatchTable(spark, output, f"{ROUTED_RECORD}, correction_id bigint")
+    dead = read_topics(spark, source, dead_letter_topic(topic), schema=ROUTED_RECORD)
+
+    def sent_and_waiting() -> tuple[DataFrame, DataFrame]:
+        sent = of_topics(written.read(), topic)
+        return sent, dead.join(sent, _ORIGIN, "left_anti")
+
+    proposed = payment_corrections.withColumnRenamed("corrected_value", "msg_value")
+    checked = reusable(validate(proposed))
+    valid = checked.where(F.col("reason").isNull())
+    first = first_per_group(valid, _ORIGIN, ["corrected_at", "correction_id"])
+    waiting = sent_and_waiting()[1].select(*_ORIGIN, "msg_key")
+    repaired = reusable(first.join(waiting, _ORIGIN).withColumn("topic", F.lit(topic)))
+
+    accounted = union_all(written.read(), repaired).select("correction_id")
+    letters = dead.select(*_ORIGIN, "msg_key", F.lit("already_repaired").alias("otherwise"))
+    unused = checked.join(accounted, "correction_id", "left_anti")
+    unused = lookup(unused, letters, _ORIGIN, spread_by="correction_id", how="left").withColumns(
+        {
+            "topic": F.lit(dead_letter_topic(f"{topic}-corrections")),
+            "reason": F.coalesce("reason", "otherwise", F.lit("no_dead_letter")),
+        }
+    )
+    records = union_all(repaired, unused).select(*dead.columns, "correction_id")
+    written.append(records, written.next_batch_no(), partition_by=["topic"])
+
+    target = F.col("topic").alias("target_topic")
+    report = union_all(*sent_and_waiting())
+    return report.select(*_ORIGIN, target, "msg_key", "msg_value", "correction_id")
+
+
 def process_topic(
     topic_log: DataFrame, output: str, topic: str, run_no: int, since: datetime | None = None
 ) -> None:

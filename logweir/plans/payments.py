@@ -9,10 +9,10 @@ from logweir.jobs import publishing, recovery
 from logweir.operators import payments
 from logweir.operators.joins import lookup
 from logweir.operators.records import PARTITION, data_records, of_topics
-from logweir.plans.scenario import crash_drill, new_sink
+from logweir.plans.scenario import after_cutover, crash_drill, new_sink
 from logweir.sources.folders import Folder, working_folder
 from logweir.sources.tables import SCHEMAS, read_table, read_tables, stream_table
-from logweir.sources.topics import ROUTED_RECORD, read_topics
+from logweir.sources.topics import ROUTED_RECORD, read_topics, write_topics
 from logweir.streaming.payments import account_totals, settle_payments, split_payments
 from logweir.streaming.replay import Feed
 from logweir.streaming.sink import drain
@@ -27,6 +27,17 @@ def dead_letter_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select("partition_no", "log_offset", target, "reason", "msg_key", "msg_value")
 
 
+def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the dead letters with the corrections before the cutover, then twice with all."""
+    log, corrections = read_tables(spark, data_dir, "topic_log", "payment_corrections")
+    source, output = working_folder(spark), working_folder(spark)
+    invalid = payments.validate(data_records(log, "payments")).where(F.col("reason").isNotNull())
+    write_topics(payments.dead_letter_split(invalid, "payments"), source)
+    for known in (corrections.where(~after_cutover("corrected_at")), corrections, corrections):
+        report = recovery.redrive_corrected(known, source, output)
+    return report
+
+
 def poison_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first bad payment ahead of each group, and the good ones stuck behind it."""
     log, commits = read_tables(spark, data_dir, "topic_log", "offset_commits")

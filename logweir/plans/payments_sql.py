@@ -9,12 +9,17 @@ from logweir.plans.common_sql import (
     json_object,
 )
 
-_PAYMENTS = f"""(
+
+def _validated(rows: str, value: str) -> str:
+    return f"""(
     SELECT *, {json_integer("j", "amount_cents", "BIGINT")} AS cents,
            coalesce(cents BETWEEN 1 AND 1000000000000, false) AS is_valid
-    FROM (SELECT *, {json_object("msg_value")} AS j FROM {RECORDS} WHERE topic = 'payments')
+    FROM (SELECT *, {json_object(value)} AS j FROM {rows})
 )"""
 
+
+_PAYMENTS = _validated(f"{RECORDS} WHERE topic = 'payments'", "msg_value")
+
 DEAD_LETTER_SPLIT = f"""
 SELECT partition_no, log_offset, if(is_valid, 'payments', 'payments-dlq') AS target_topic,
        CASE WHEN is_valid THEN NULL WHEN msg_value IS NULL THEN 'null_value'
@@ -23,6 +28,17 @@ SELECT partition_no, log_offset, if(is_valid, 'payments', 'payments-dlq') AS tar
 FROM {_PAYMENTS}
 """
 
+DEAD_LETTER_REDRIVE = f"""
+WITH repairs AS (
+    SELECT * FROM {_validated("payment_corrections", "corrected_value")} WHERE is_valid
+    QUALIFY row_number() OVER (
+        PARTITION BY partition_no, log_offset ORDER BY corrected_at, correction_id) = 1)
+SELECT partition_no, log_offset,
+       if(correction_id IS NULL, 'payments-dlq', 'payments') AS target_topic, msg_key,
+       coalesce(corrected_value, msg_value) AS msg_value, correction_id
+FROM {_PAYMENTS} p LEFT JOIN repairs USING (partition_no, log_offset) WHERE NOT p.is_valid
+"""
+
 POISON_BACKLOG = f"""
 SELECT group_id, partition_no, poison_offset,
        max(msg_value) FILTER (log_offset = poison_offset) AS poison_value,

@@ -4,16 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logweir.operators.basics import union_all
+from logweir.operators.joins import lookup
 from logweir.operators.payments import dead_letter_split, validate
-from logweir.operators.records import data_records, of_topics
+from logweir.operators.records import PARTITION, data_records, of_topics
 from logweir.operators.transactions import split_at_stable_offset, uncommitted
 from logweir.sources.incremental import BatchTable, KeyedTable
+from logweir.sources.intermediate import materialize
 from logweir.sources.topics import ROUTED_RECORD
-from logweir.streaming.sink import Sink, cached
+from logweir.streaming.sink import Sink
 
 _HELD = """
     topic string, partition_no int, log_offset bigint, producer_id bigint, in_txn boolean,
     marker string, msg_key string, amount_cents bigint"""
+# A partition's first open record: its producer, its offset, and the batch in which it came.
+_BLOCKERS = "topic string, partition_no int, producer_id bigint, stable bigint, since bigint"
+_SUMS = ("payments", "total_cents")
 _TOTALS = "account string, payments bigint, total_cents bigint"
 
 
@@ -25,27 +31,23 @@ def split_payments(topic_log: DataFrame, sink: Sink, topic: str = "payments") ->
 def settle_payments(topic_log: DataFrame, sink: Sink, topic: str = "payments") -> StreamingQuery:
     """Total the committed, valid payments of each account, exactly once.
 
-    Each partition must arrive in offset order. Rows from its first open transaction on are held
-    over to the next batch. A batch builds only on what earlier batches stored, and its totals
-    appear last and in one step, so redoing it after a crash changes nothing.
+    Each partition must arrive in offset order. Rows from its first open transaction on are stored
+    once, and read again only when that transaction ends. A batch builds only on what earlier
+    batches stored, and its totals appear last and in one step, so redoing it changes nothing.
     """
 
     def settle(batch: DataFrame, batch_no: int) -> None:
         spark = batch.sparkSession
-        held = BatchTable(spark, f"{sink.checkpoint}/held", _HELD)
         totals = account_totals(spark, sink.output)
         if totals.changes.has(batch_no):
             return
-        with cached(batch):
-            invalid = data_records(batch).where(F.col("reason").isNotNull())
-            invalid_payments(spark, sink.output).append(dead_letter_split(invalid, topic), batch_no)
-
-            held_over = held.read([batch_no - 1]).drop("batch_no")
-            pending = held_over.unionByName(batch.select(*held_over.columns))
-            with cached(uncommitted(pending)) as undone:
-                settled, waiting = split_at_stable_offset(pending, undone)
-                held.append(waiting, batch_no)
-                _add_up(settled, totals, batch_no)
+        batch = materialize(batch)
+        invalid = data_records(batch).where(F.col("reason").isNotNull())
+        invalid_payments(spark, sink.output).append(dead_letter_split(invalid, topic), batch_no)
+        paid = _settled(batch, batch_no, sink.checkpoint).where(F.col("amount_cents").isNotNull())
+        each = paid.select("msg_key", F.lit(1), "amount_cents").toDF("account", *_SUMS)
+        sums = [F.sum(name).alias(name) for name in _SUMS]
+        totals.accumulate(materialize(each.groupBy("account").agg(*sums)), batch_no, sums)
 
     checked = validate(of_topics(topic_log, topic)).drop("created_at", "message_id")
     # Only a dead letter still needs its text.
@@ -63,13 +65,36 @@ def invalid_payments(spark: SparkSession, output: str) -> BatchTable:
     return BatchTable(spark, f"{output}/invalid", ROUTED_RECORD)
 
 
-def _add_up(settled: DataFrame, totals: KeyedTable, batch_no: int) -> None:
-    per_account = (
-        settled.where(F.col("amount_cents").isNotNull())
-        .groupBy(F.col("msg_key").alias("account"))
-        .agg(F.count("*").alias("payments"), F.sum("amount_cents").alias("total_cents"))
+def _settled(batch: DataFrame, batch_no: int, checkpoint: str) -> DataFrame:
+    """The records that a batch makes visible. Stores those that have to wait, and for what."""
+    spark = batch.sparkSession
+    held = BatchTable(spark, f"{checkpoint}/held", _HELD)
+    blockers = BatchTable(spark, f"{checkpoint}/blockers", _BLOCKERS)
+    arrived = batch.drop("reason", "msg_value").withColumn("batch_no", F.lit(batch_no))
+
+    # A struct is a join key under which the unnamed producer matches itself.
+    producer = F.struct(*PARTITION, "producer_id").alias("producer")
+    markers = arrived.where(F.col("marker").isNotNull()).select(producer).distinct()
+    earlier = blockers.read([batch_no - 1]).drop("batch_no").select("*", producer)
+    ended = earlier.join(markers, "producer", "left_semi").select(*PARTITION, "stable", "since")
+    still_open = earlier.join(markers, "producer", "left_anti").drop("producer")
+
+    pending = lookup(arrived, still_open, PARTITION, spread_by="log_offset", how="left_anti")
+    since = ended.select(F.min("since")).first()[0]
+    if since is not None:
+        pending = union_all(_behind(held.read(range(since, batch_no)), ended), pending)
+    settled, waiting = split_at_stable_offset(pending, materialize(uncommitted(pending)))
+
+    newly_open = waiting.groupBy(*PARTITION).agg(
+        F.min_by("producer_id", "log_offset").alias("producer_id"),
+        F.min("log_offset").alias("stable"),
+        F.min("batch_no").alias("since"),
     )
-    sums = (F.sum(name).alias(name) for name in ("payments", "total_cents"))
-    with cached(per_account) as added:
-        earlier = totals.read(before=batch_no, only=added)
-        totals.upsert(earlier.unionByName(added).groupBy("account").agg(*sums), batch_no)
+    blockers.append(union_all(still_open, newly_open), batch_no)
+    held.append(_behind(arrived, blockers.read([batch_no])).drop("batch_no"), batch_no)
+    return settled
+
+
+def _behind(rows: DataFrame, blockers: DataFrame) -> DataFrame:
+    placed = lookup(rows, blockers.select(*PARTITION, "stable"), PARTITION, spread_by="log_offset")
+    return placed.where(F.col("log_offset") >= F.col("stable")).drop("stable")

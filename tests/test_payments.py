@@ -107,6 +107,44 @@ def test_batches_are_published_whole_or_not_at_all(spark, output):
         assert values_of(publishing.committed_payments(spark, output), "source_offset") == visible
 
 
+def test_a_producer_s_later_payments_are_published_or_reported(spark, output):
+    rows = [payment(0, 1), payment(1, 2), payment(2, None, producer_id=1)]
+    publishing.publish_payment_batches(frame(spark, "topic_log", rows), output)
+    rows += [payment(3, 3), payment(4, 4, producer_id=1), payment(0, 5, partition_no=1)]
+    aborted = publishing.publish_payment_batches(frame(spark, "topic_log", rows), output)
+    assert rows_of(aborted) == [(1, 2, 1, "aborted")]
+    visible = publishing.committed_payments(spark, output)
+    assert rows_of(visible, "source_partition", "source_offset") == [(0, 0), (0, 1), (0, 3), (1, 0)]
+
+
+def test_each_correction_is_sent_or_set_aside_once(spark, tmp_path, inbox, sink, both_plans):
+    inbox.run(lambda log: split_payments(log, sink), [*BLOCKED, payment(5, None, account="b")])
+    good, better, bad = ('{"amount_cents": %s}' % cents for cents in (7, 8, 0))
+    rows = [(1, 0, 2, bad, at(1)), (3, 0, 2, good, at(2)), (4, 0, 2, better, at(2))]
+    rows += [(2, 0, 2, better, at(3)), (5, 0, 1, good, at(3)), (6, 0, 5, None, at(3))]
+    resent = str(tmp_path / "resent")
+    for known in (rows[:3], rows, rows):
+        corrections = frame(spark, "payment_corrections", known)
+        assert rows_of(recovery.redrive_corrected(corrections, sink.output, resent)) == [
+            *[(0, 2, "payments", "a", good, 3), (0, 5, "payments-dlq", "b", "POISON", None)]
+        ]
+    written = read_topics(spark, resent, schema=f"{ROUTED_RECORD}, correction_id bigint")
+    assert rows_of(written, "correction_id", "reason") == [
+        *[(1, "bad_amount"), (2, "already_repaired"), (3, None), (4, "already_repaired")],
+        *[(5, "no_dead_letter"), (6, "null_value")],
+    ]
+
+
+def test_rows_behind_a_hanging_transaction_are_stored_once(spark, inbox, sink, both_plans):
+    batches = [[payment(0, 1, in_txn=True)], [payment(1, 10, producer_id=1, in_txn=True)]]
+    batches += [[marker(2, "COMMIT", 1), payment(0, 100, partition_no=1)]]
+    inbox.run(lambda log: settle_payments(log, sink), *batches)
+    assert rows_of(account_totals(spark, sink.output).read()) == [("a", 1, 100)]
+    inbox.run(lambda log: settle_payments(log, sink), [marker(3, "COMMIT", None)])
+    assert rows_of(account_totals(spark, sink.output).read()) == [("a", 3, 111)]
+    assert values_of(spark.read.parquet(f"{sink.checkpoint}/held"), "log_offset") == [0, 1, 2]
+
+
 def test_settlement_waits_for_markers_and_survives_a_crash(spark, inbox, sink):
     def totals():
         return rows_of(account_totals(spark, sink.output).read())
