@@ -7,8 +7,10 @@ from logweir.jobs import merging, publishing
 from logweir.operators.records import of_topics, split_key_value
 from logweir.plans.scenario import new_sink
 from logweir.sources.folders import working_folder
-from logweir.sources.tables import read_table, read_tables, stream_table
+from logweir.sources.tables import Table, read_table, read_tables, stream_table
 from logweir.sources.topics import MESSAGE, STORED_RECORD, read_topics, write_topics
+from logweir.streaming.history import keep_history, read_history
+from logweir.streaming.replay import Replay
 from logweir.streaming.sink import drain
 from logweir.streaming.subscriptions import mirror_table, mirror_topic
 
@@ -52,3 +54,10 @@ def stream_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     drain(mirror_topic(stream_table(spark, data_dir, "topic_log"), sink, "catalog"))
     entries = mirror_table(spark, sink.output).read()
     return entries.select("partition_no", "msg_key", "msg_value", "log_offset", "deleted")
+
+
+def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the catalog topic into a table of every value that each key has had."""
+    sink, log = new_sink(spark), Table.within(spark, data_dir, "topic_log")
+    Replay(log, topics=["catalog"], by_offset=True).run(keep_history, sink)
+    return read_history(spark, sink.output)

@@ -48,3 +48,17 @@ SELECT partition_no, msg_key, msg_value, log_offset FROM {_LATEST} WHERE msg_val
 STREAM_LATEST_PER_KEY = f"""
 SELECT partition_no, msg_key, msg_value, log_offset, msg_value IS NULL AS deleted FROM {_LATEST}
 """
+
+CATALOG_HISTORY = f"""
+WITH changes AS (
+    SELECT * FROM {RECORDS} WHERE topic = 'catalog' AND msg_key IS NOT NULL
+    QUALIFY msg_value IS DISTINCT FROM
+        lag(msg_value) OVER (PARTITION BY partition_no, msg_key ORDER BY log_offset))
+SELECT partition_no, msg_key, msg_value, log_offset AS from_offset,
+       lead(log_offset) OVER w AS to_offset, created_at AS valid_from,
+       lead(created_at) OVER w AS valid_to,
+       CASE WHEN to_offset IS NULL THEN 'current'
+            WHEN lead(msg_value) OVER w IS NULL THEN 'deleted' ELSE 'replaced' END AS status
+FROM changes WINDOW w AS (PARTITION BY partition_no, msg_key ORDER BY log_offset)
+QUALIFY msg_value IS NOT NULL
+"""
