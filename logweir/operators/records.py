@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.text import or_null_text
-from logweir.operators.ordered import in_order, row_number
+from logweir.operators.basics import union_all
+from logweir.operators.ordered import in_order, last_known, row_number, running_sum
 from logweir.sources.intermediate import reusable
 
 PARTITION = ("topic", "partition_no")
@@ -61,12 +62,18 @@ def take_first(log: DataFrame, count: int) -> DataFrame:
 def replay_positions(log: DataFrame) -> DataFrame:
     """Number the records by offset within their partition, and by time over the whole log.
 
-    ``segment`` divides each partition into consecutive pieces that one task can write.
+    ``segment`` divides each partition into consecutive pieces that one task can write. The order
+    by time is found without the records' content, which is shuffled only once: each position
+    travels as a row of its own, and is sorted in just before its record.
     """
     records = data_records(log).select(*RECORD, "created_at", "msg_key", "msg_value")
-    by_time = in_order(records, [], ["created_at", *RECORD]).add(overall_position=row_number())
-    by_offset = in_order(reusable(by_time.rows()), PARTITION, ["log_offset"])
-    return by_offset.add(partition_position=row_number()).rows(chunk_as="segment")
+    by_time = in_order(records, [], ["created_at", *RECORD]).add(position=row_number())
+    both = union_all(records, reusable(by_time.rows().select(*RECORD, "position")))
+    is_record = F.col("position").isNull()
+    by_offset = in_order(both, PARTITION, ["log_offset", is_record]).add(
+        overall_position=last_known(F.col("position")), partition_position=running_sum(is_record)
+    )
+    return by_offset.rows(chunk_as="segment").where(is_record).drop("position")
 
 
 def text_line(show_partition: bool = True, show_key: bool = True) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.text import words
 from logweir.operators.ordered import in_order, row_number
+from logweir.sources.intermediate import reusable
 
 
 def tokenize(documents: DataFrame) -> DataFrame:
@@ -21,5 +22,5 @@ def word_counts(messages: DataFrame, column: str = "text") -> DataFrame:
 
 def running_word_counts(documents: DataFrame) -> DataFrame:
     """Every update that a word count goes through: the count after each single occurrence."""
-    occurrences = in_order(tokenize(documents), ["word"], ["doc_id", "word_no"])
+    occurrences = in_order(reusable(tokenize(documents)), ["word"], ["doc_id", "word_no"])
     return occurrences.add(running_count=row_number()).rows()
