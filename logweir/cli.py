@@ -1,6 +1,6 @@
 """The command line: one command per job, with the job's parameters as its options.
 
-A DataFrame parameter becomes the location of the table it is named after. A parameter that
+A DataFrame or `Table` parameter becomes the location of the table it is named after. One that
 groups settings, such as `Sink`, contributes an option for each of them.
 """
 
@@ -20,7 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir import plans
-from logweir.jobs import decoding, forecasting, maintenance, merging, publishing, recovery
+from logweir.jobs import (
+    decoding,
+    forecasting,
+    maintenance,
+    merging,
+    publishing,
+    recovery,
+    repartitioning,
+)
 from logweir.session import build_session
 from logweir.sources.schemas import RecordSchema
 from logweir.sources.tables import Table
@@ -29,10 +37,13 @@ from logweir.streaming import (
     counts,
     deadlines,
     deliveries,
+    device_map,
     devices,
     files,
     frames,
+    history,
     lag,
+    lag_alarms,
     patients,
     payments,
     subscriptions,
@@ -52,15 +63,20 @@ JOBS = (
     patients.monitor_patients,
     patients.summarise_pressure,
     patients.watch_patterns,
+    patients.standing_alerts,
+    device_map.route_readings,
     subscriptions.subscribe,
     subscriptions.handle_events,
     subscriptions.drain_backlog,
     subscriptions.mirror_topic,
+    history.keep_history,
+    history.read_history,
     deliveries.process_once,
     deliveries.drop_redeliveries,
     deadlines.flag_overdue,
     lag.monitor_lag,
     lag.read_lag,
+    lag_alarms.alarm_on_lag,
     payments.split_payments,
     payments.settle_payments,
     frames.consume_frames,
@@ -84,14 +100,16 @@ JOBS = (
     recovery.reset_bookmarks,
     recovery.recover_group,
     recovery.redrive,
+    recovery.redrive_corrected,
     recovery.process_topic,
     recovery.process_new,
+    repartitioning.repartition_topics,
     forecasting.predict_device_failures,
     forecasting.forecast_high_pressure,
 )
 
 # The inputs of streaming jobs that are read as they are stored, and the table that each holds.
-_STATIC_INPUTS = {"device_assignments": "device_assignments", "start_after": "topic_log"}
+_STATIC_INPUTS = {"start_after": "topic_log"}
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
@@ -144,6 +162,7 @@ _OPTION_TYPES = {
     RecordSchema: {"type": schema_file, "metavar": "FILE"},
     Sequence[RecordSchema]: {"type": schema_file, "metavar": "FILE", "nargs": "+"},
     DataFrame: {"metavar": "LOCATION"},
+    Table: {"metavar": "LOCATION"},
 }
 _OPTION_TYPES |= {kind | None: settings for kind, settings in _OPTION_TYPES.items()}
 
@@ -178,7 +197,7 @@ def _add_commands(
 def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
     for name, parameter in inspect.signature(function).parameters.items():
         kind = parameter.annotation
-        if dataclasses.is_dataclass(kind):
+        if dataclasses.is_dataclass(kind) and kind is not Table:
             _add_options(command, kind)
         elif kind in _OPTION_TYPES:
             if parameter.default is parameter.empty:
@@ -196,6 +215,8 @@ def _call(function: Callable, options: dict, spark: SparkSession) -> object:
         kind = parameter.annotation
         if kind is SparkSession:
             arguments[name] = spark
+        elif kind is Table:
+            arguments[name] = Table(spark, name, options[name])
         elif kind is Sink and broker.is_address(options["output"]):
             arguments[name] = _call(broker.BrokerSink, options, spark)
         elif dataclasses.is_dataclass(kind):
