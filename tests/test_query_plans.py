@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from logweir import plans
-from tests.helpers import physical_plan
+from tests.helpers import physical_plan, split_above
 
 
 @pytest.fixture
@@ -41,3 +42,36 @@ def test_filters_and_columns_reach_the_scan(plan_of, configure):
 
 def test_top_cells_are_limited_before_the_shuffle(plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of("frequent_parking_top"))
+
+
+@pytest.fixture
+def large_plans_of(spark, data_root, configure, monkeypatch):
+    """The plans of everything that a query writes and returns, when its groups count as hot."""
+    configure(split_above(100) | {"spark.sql.autoBroadcastJoinThreshold": -1})
+    seen, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, *arguments, **options):
+        seen.append(writer._df)
+        write(writer, *arguments, **options)
+
+    def run(name):
+        seen.append(plans.by_name()[name](spark, str(data_root / "sf0.001")))
+        explain = spark._jvm.PythonSQLUtils.explainString
+        return "".join(explain(rows._jdf.queryExecution(), "formatted") for rows in seen)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    return run
+
+
+@pytest.mark.parametrize("name", ["publish_events", "ordered_replay", "topic_repartition"])
+def test_message_content_is_shuffled_once(large_plans_of, name):
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", large_plans_of(name))
+    assert sum("msg_value" in columns for columns in shuffled) == 1
+
+
+def test_running_word_counts_tokenise_once(large_plans_of):
+    assert large_plans_of("count_changelog").count("documents.parquet") == 1
+
+
+def test_the_device_monitor_stays_in_the_jvm(large_plans_of):
+    assert not re.search("EvalPython|InPandas|InArrow", large_plans_of("heartbeat_monitor_app"))
