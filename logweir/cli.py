@@ -114,8 +114,15 @@ _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one of the jobs or ready-made queries."""
+    run_command(_parser(), argv, spark)
+
+
+def run_command(
+    parser: argparse.ArgumentParser, argv: Sequence[str] | None, spark: SparkSession | None
+) -> None:
     """Run a command to its end, and show or save its result if it has one."""
-    options = vars(_parser().parse_args(argv))
+    options = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     result = _call(options["job"], options, spark or build_session())
@@ -169,15 +176,16 @@ _OPTION_TYPES |= {kind | None: settings for kind, settings in _OPTION_TYPES.item
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="logweir")
-    commands = _add_commands(parser, JOBS, "COMMAND")
+    commands = add_commands(parser, JOBS, "COMMAND")
     query = commands.add_parser("query", help="Run a ready-made query over a folder of tables.")
-    _add_commands(query, plans.by_name().values(), "QUERY")
+    add_commands(query, plans.by_name().values(), "QUERY")
     return parser
 
 
-def _add_commands(
+def add_commands(
     parser: argparse.ArgumentParser, jobs: Iterable[Callable], metavar: str
 ) -> argparse.Action:
+    """Give the parser one command per job."""
     commands = parser.add_subparsers(required=True, metavar=metavar)
     for job in jobs:
         description = inspect.getdoc(job)

@@ -141,18 +141,21 @@ class OrderedGroups:
         return joined.drop(*(f"_of_{name}" for name in chunk))
 
 
-def in_order(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> OrderedGroups:
+def in_order(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], wide: bool = False
+) -> OrderedGroups:
     """Group rows ``by`` some columns, or none, each group ascending in ``order``.
 
     Null is a key like any other. ``order`` must tell a group's rows apart. The rows are sampled
     right away and read again later, so make them `reusable` if they are costly to compute.
+    Rows of several kilobytes each are ``wide``, and get smaller chunks.
     """
     # Without keys all rows are one group, which is always worth a look.
     if by and fits_one_task(rows):
         return OrderedGroups(rows, by, order, False)
     group = F.xxhash64(F.lit(0), *by)
     position = _position(order)
-    cuts, most = _find_cuts(rows, group, position)
+    cuts, most = _find_cuts(KeySample.of(rows, wide), group, position)
     if not most:
         return OrderedGroups(rows, by, order, False)
 
@@ -172,10 +175,9 @@ def _position(order: Sequence[str | Column]) -> Column:
     return F.struct(*(column.alias(f"_{index}") for index, column in enumerate(columns)))
 
 
-def _find_cuts(rows: DataFrame, group: Column, position: Column) -> tuple[DataFrame | None, int]:
+def _find_cuts(sample: KeySample, group: Column, position: Column) -> tuple[DataFrame | None, int]:
     """The sorted cut positions of each large group, and the most cuts that any group has."""
-    spark = rows.sparkSession
-    sample = KeySample.of(rows)
+    spark = sample.rows.sparkSession
     positions = (
         sample.rows.select(group.alias("_group"), position.alias("_position"))
         .withColumn("_draw", F.xxhash64("_group", "_position"))

@@ -1,5 +1,6 @@
 """Finding hot keys by sampling. A sample decides where work is divided, never what is returned."""
 
+import math
 from dataclasses import dataclass
 from typing import Self
 
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame
 from logweir.session import CHUNK_ROWS, KEYS_PER_TASK
 
 _SAMPLES_PER_CHUNK = 16
+# A wide row counts as this many ordinary ones.
+_WIDE_ROW = 128
 _TASK_COUNTS = (
     "spark.sql.shuffle.partitions",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
@@ -29,9 +32,9 @@ class KeySample:
     pieces: int
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Self:
+    def of(cls, rows: DataFrame, wide: bool = False) -> Self:
         spark = rows.sparkSession
-        chunk_rows = CHUNK_ROWS.of(spark)
+        chunk_rows = math.ceil(CHUNK_ROWS.of(spark) / (_WIDE_ROW if wide else 1))
         per_chunk = min(_SAMPLES_PER_CHUNK, chunk_rows)
         tasks = max(int(spark.conf.get(key) or 0) for key in _TASK_COUNTS)
         sampled = rows.sample(per_chunk / chunk_rows, seed=0)
