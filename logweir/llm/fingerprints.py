@@ -72,10 +72,11 @@ def fingerprint(text: Column | str, rarity: np.ndarray) -> Column:
 
     @F.arrow_udf("binary")
     def digest(texts: pa.Array) -> pa.Array:
+        texts = texts.fill_null("")
         parts = text_portions(texts, 16 * _SPAN)
         return pa.concat_arrays([fingerprints_of(texts[part], rarity) for part in parts])
 
-    return digest(whole_text(text))
+    return digest(text)
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
