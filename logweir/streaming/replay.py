@@ -132,7 +132,7 @@ class Replay:
 
         A running job could see one table's slice before another's, so it is started per slice.
         """
-        slices = next(self._parts)
+        slices = next(self._parts) if self._feeds else range(1)
         for slice_no in slices:
             self._release(slice_no)
             if at_end and slice_no == slices[-1]:

@@ -102,7 +102,7 @@ class Sink:
             if batch_no == unfinished:
                 # The function may find its output in place and read nothing, but Spark saves the
                 # state of a batch only when the batch is evaluated.
-                with cached(batch):
+                with _cached(batch):
                     batch.count()
                     write(batch, batch_no)
             else:
@@ -170,7 +170,7 @@ def latest_updates(spark: SparkSession, output: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows at hand for the several uses that one batch makes of them."""
     try:
         yield rows.persist()
