@@ -14,14 +14,20 @@ from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class PerWorker(Generic[T]):
     """An object that each Python worker builds once and keeps from task to task.
 
-    ``build`` and everything it refers to is broadcast, so it must be of bounded size.
+    ``build`` and everything it refers to is broadcast, so it must be of bounded size. To leave
+    the workers room for it, the session's Arrow batches are limited to 4 MiB unless it has a limit
+    of its own. A batch of texts is held several times over, in Python and outside the JVM's heap.
     """
 
     def __init__(self, spark: SparkSession, build: Callable[[], T]):
+        if spark.conf.get(_BATCH_BYTES, None) is None:
+            spark.conf.set(_BATCH_BYTES, "4m")
         self._slot = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
 
     def get(self) -> T:

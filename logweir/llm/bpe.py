@@ -39,7 +39,7 @@ _INVISIBLE = [byte for byte in range(256) if byte not in _VISIBLE]
 _BYTE_OF_LETTER = {0x100 + place: byte for place, byte in enumerate(_INVISIBLE)}
 _SPACE_LETTER = chr(0x100 + _INVISIBLE.index(ord(" ")))
 _PLAIN_WORD = re.compile(" [A-Za-z]+")
-_REMEMBERED_PAIRS = 2**19
+_REMEMBERED_PAIRS = 2**18
 
 
 @dataclass(frozen=True)

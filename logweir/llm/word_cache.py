@@ -4,12 +4,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from logweir.llm.batches import binary_array, byte_view, list_array, text_portions
 
 ID_LISTS = pa.list_(pa.int32())
 
-_PORTION_BYTES = 12 * 2**20
+_PORTION_BYTES = 5 * 2**20
 _CACHED_BYTES = 12 * 2**20
 _NEW_BYTES_PER_CALL = 2**12
 
@@ -34,22 +35,33 @@ class WordCache:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of token ids per text."""
-        parts = text_portions(texts, _PORTION_BYTES)
-        return pa.concat_arrays([self._encode_portion(texts[part]) for part in parts])
+        encoded = []
+        for part in text_portions(texts, _PORTION_BYTES):
+            encoded.append(self._encode_portion(texts[part]))
+            # Arrow would otherwise hold on to the portion's buffers for the worker's life.
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(encoded)
 
     def _encode_portion(self, texts: pa.Array) -> pa.Array:
         words, first_words = _split(texts)
-        known = len(self._words)
-        # Values are numbered in order of appearance, so the known words keep their places.
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = numbered.dictionary[known:]
+        numbered = words.dictionary_encode()
+        per_word = self._ids_of(numbered.dictionary).take(numbered.indices)
+        return list_array(per_word.values, per_word.offsets.to_numpy()[first_words])
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        # Looking the known words up among these, and not the reverse, needs the smaller hash table.
+        matches = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid())
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+
         calls = text_portions(new, _NEW_BYTES_PER_CALL)
         new_ids = (self._encode_words(new[part].to_pylist()) for part in calls)
         ids = pa.concat_arrays([self._ids, *new_ids])
-        kept = text_portions(numbered.dictionary, _CACHED_BYTES)[0]
-        self._words, self._ids = numbered.dictionary[kept], ids[kept]
-        per_word = ids.take(numbered.indices[known:])
-        return list_array(per_word.values, per_word.offsets.to_numpy()[first_words])
+        if self._words.nbytes + new.nbytes <= _CACHED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places)
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
