@@ -14,7 +14,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from logweir.llm.batches import offsets_of, run_starts
@@ -121,10 +121,10 @@ def _ordered_sets(elements: DataFrame, distinct: DataFrame, similarity: Fraction
         F.sum("weight").alias("shared"),
     )
 
-    def suffices(weight):
+    def suffices(weight: Column) -> Column:
         return weight * similarity.denominator >= F.col("n_shingles") * similarity.numerator
 
-    def step(so_far, element):
+    def step(so_far: Column, element: Column) -> Column:
         length = so_far["length"] + suffices(so_far["left"]).cast("int")
         return F.struct((so_far["left"] - element["weight"]).alias("left"), length.alias("length"))
 
@@ -139,12 +139,12 @@ def _in_blocks(sets: DataFrame, block_size: int) -> DataFrame:
     end = F.element_at("elements", F.col("prefix"))
     sets = sets.withColumns({"end": end, "load": F.size("elements") + _SET_OVERHEAD})
     before = running_sum(F.col("load"), inclusive=False)
-    placed = in_order(sets, [], ["end", "doc_id"]).add(before=before).rows()
+    placed = in_order(sets, [], ["end", "doc_id"], wide=True).add(before=before).rows()
     block = F.floor(F.col("before") / block_size)
     return materialize(placed.withColumn("block", block).drop("end", "before"))
 
 
-def _meetings(blocks: DataFrame, block_size: int):
+def _meetings(blocks: DataFrame, block_size: int) -> GroupedData:
     """Groups of a block's sets with one batch of its visitors. Batch 0 is the block by itself."""
     prefixes = blocks.select(
         "doc_id", "load", "block", F.inline(F.slice("elements", 1, F.col("prefix")))
