@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from logweir.llm.batches import whole_text
 from logweir.sources.intermediate import materialize
 
+_MAX_CLASSES = 1_000
+
 
 def fold_of(doc_id: str, folds: int) -> Column:
     """A stable number below ``folds``: the CRC-32 of the id as text, modulo ``folds``."""
@@ -29,7 +31,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataF
     present = materialize(
         present.toDF("doc_id", "label").join(docs.select("doc_id").distinct(), "doc_id")
     )
-    sizes = dict(present.groupBy("label").count().collect())
+    sizes = dict(present.groupBy("label").count().limit(_MAX_CLASSES + 1).collect())
+    if len(sizes) > _MAX_CLASSES:
+        raise ValueError(f"the labels have more than {_MAX_CLASSES} different values")
     size_of = F.create_map(*(F.lit(each) for pair in sizes.items() for each in pair))
     class_size = size_of[F.col("label")] if sizes else F.lit(0)
     # The place that a document is expected to have in its class, if that is sorted by hash.
