@@ -159,7 +159,10 @@ def in_order(
     if not most:
         return OrderedGroups(rows, by, order, False)
 
-    rows = rows.withColumn("_group", group).join(F.broadcast(cuts), "_group", "left")
+    if by:
+        rows = rows.withColumn("_group", group).join(F.broadcast(cuts), "_group", "left")
+    else:
+        rows = rows.withColumn("_cuts", cuts.select("_cuts").scalar())
     rows = rows.withColumns(
         {"_in_cut_group": F.col("_cuts").isNotNull(), "_position": position, "_chunk": F.lit(0)}
     )

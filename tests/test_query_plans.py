@@ -65,8 +65,10 @@ def large_plans_of(spark, data_root, configure, monkeypatch):
 
 @pytest.mark.parametrize("name", ["publish_events", "ordered_replay", "topic_repartition"])
 def test_message_content_is_shuffled_once(large_plans_of, name):
-    shuffled = re.findall(r"\) Exchange\nInput (.*)", large_plans_of(name))
+    all_plans = large_plans_of(name)
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", all_plans)
     assert sum("msg_value" in columns for columns in shuffled) == 1
+    assert "NestedLoop" not in all_plans
 
 
 def test_running_word_counts_tokenise_once(large_plans_of):
