@@ -30,8 +30,9 @@ HARMLESS_PHRASES = (
 
 _STEM_LENGTHS = (4, 5, 6, 7)
 _LONGEST_WORD = 40
-# Every term is taken to occur in this many more clean documents than it does.
-_DOUBT = 1.0
+# Every term is taken to occur in one more clean text of the sample than it does, and in one more
+# for each so many toxic texts, among which harmless words also pile up by chance or in near copies.
+_TOXIC_TEXTS_PER_DOUBT = 1_000
 _FITTING_STEPS = 8
 _LEAST_WEIGHT = 0.05
 
@@ -73,7 +74,7 @@ def learn_lexicon(
     candidates = _candidates(terms, toxic_share, max_terms).collect()
 
     numbers = {row.term: number for number, row in enumerate(candidates)}
-    in_clean = np.array([row.clean for row in candidates]) * clean_weight / toxic_weight
+    in_clean = np.array([row.clean + 1 for row in candidates]) * clean_weight / toxic_weight
     chances = _fit_noisy_or(_candidates_per_text(terms.where("label = 1"), numbers), in_clean)
     return Lexicon(_with_stems(dict(zip(numbers, chances.tolist()))), exceptions)
 
@@ -154,7 +155,7 @@ def _fit_noisy_or(toxic_texts: pa.Array, in_clean: np.ndarray) -> np.ndarray:
     term, offsets = list_view(toxic_texts)
     text = np.repeat(np.arange(len(toxic_texts)), np.diff(offsets))
     in_toxic = np.bincount(term, minlength=len(in_clean))
-    occurrences = in_toxic + in_clean + _DOUBT
+    occurrences = in_toxic + in_clean + len(toxic_texts) / _TOXIC_TEXTS_PER_DOUBT
     chances = in_toxic / occurrences
     for _ in range(_FITTING_STEPS):
         explained = -np.expm1(np.bincount(text, np.log1p(-chances[term])))

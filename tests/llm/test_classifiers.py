@@ -73,6 +73,15 @@ def test_a_learnt_lexicon_finds_held_out_rants(spark):
     assert learn_lexicon(docs.repartition(5), labels_of(spark, toxic[:300])) == lexicon
 
 
+def test_near_copies_of_a_rant_do_not_taint_its_other_words(spark):
+    copies = [f"{rant(60, 1)} picnic {n}" for n in range(20)]
+    texts = [*copies, *(rant(60, n) for n in range(2, 82)), *(prose(60, n) for n in range(90, 990))]
+    labels = labels_of(spark, [int(n < 100) for n in range(len(texts))])
+    lexicon = learn_lexicon(documents(spark, texts), labels, docs_per_class=100)
+    unseen = documents(spark, [f"{prose(60, 999)} picnic", rant(60, 999)])
+    assert column(score_toxicity(unseen, lexicon), "predicted") == [0, 1]
+
+
 def test_dictionaries_tell_held_out_prose_from_junk(spark):
     good = [int(n % 4 > 0) for n in range(400)]
     texts = [(prose if label else junk)(40 + n, n) for n, label in enumerate(good)]
