@@ -52,11 +52,8 @@ def token_file_contents(
     """Write the corpus as token files, and list where each document's ids lie in them."""
     folder, tokenizer = working_folder(spark), tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
     token_files.write_token_files(_documents(spark, data_dir), folder, tokenizer, END_OF_DOCUMENT)
-    return token_files.read_token_files(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.crc32(bpe.as_bytes("token_ids")).alias("ids_crc32"),
+    return token_files.read_token_files(spark, folder, packed=True).select(
+        "doc_id", "start", _n_tokens("token_ids"), F.crc32("token_ids").alias("ids_crc32")
     )
 
 
@@ -130,6 +127,10 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_corpus_table(spark, data_dir, "documents")).select("doc_id", "text")
 
 
+def _n_tokens(packed_ids: str) -> Column:
+    return (F.length(packed_ids) / 4).cast("bigint").alias("n_tokens")
+
+
 def _label_held_out() -> Column:
     return (fold_of("doc_id", 4) == 2).alias("held_out")
 

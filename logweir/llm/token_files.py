@@ -109,12 +109,13 @@ def write_token_files(
 
 
 def read_token_files(
-    spark: SparkSession, folder: str, doc_ids: tuple[int, int] | None = None
+    spark: SparkSession, folder: str, doc_ids: tuple[int, int] | None = None, packed: bool = False
 ) -> DataFrame:
     """Each document's ``doc_id``, ``start`` (the number of ids before it) and ``token_ids``.
 
     Given the first and last of the wanted ``doc_ids``, only their blocks are read. A block that
-    fails its checksum stops the job.
+    fails its checksum stops the job. With ``packed``, the ids are not an array but the bytes of
+    little-endian unsigned 32-bit integers.
     """
     source = binary_folder(spark, folder)
 
@@ -130,7 +131,7 @@ def read_token_files(
                 {
                     "doc_id": block.doc_ids,
                     "start": checkpoint["start"] + offsets[:-1],
-                    "token_ids": list_array(block.tokens, offsets),
+                    "token_ids": (binary_array if packed else list_array)(block.tokens, offsets),
                 }
             )
 
@@ -142,7 +143,7 @@ def read_token_files(
         wanted = F.col("doc_id").between(first, last)
     tasks = max(spark.sparkContext.defaultParallelism, index.count() // 8)
     blocks = index.repartition(tasks)
-    schema = "doc_id bigint, start bigint, token_ids array<int>"
+    schema = f"doc_id bigint, start bigint, token_ids {'binary' if packed else 'array<int>'}"
     return blocks.mapInArrow(read_blocks, schema).where(wanted)
 
 
