@@ -16,7 +16,7 @@ from typing import Self
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -40,6 +40,7 @@ _BYTE_OF_LETTER = {0x100 + place: byte for place, byte in enumerate(_INVISIBLE)}
 _SPACE_LETTER = chr(0x100 + _INVISIBLE.index(ord(" ")))
 _PLAIN_WORD = re.compile(" [A-Za-z]+")
 _REMEMBERED_PAIRS = 2**18
+_DECODED_TOGETHER = 2**20
 
 
 @dataclass(frozen=True)
@@ -172,12 +173,7 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     An added token such as ``<|endoftext|>`` gets its own id wherever a text spells it out.
     Every row is encoded by itself, without a shuffle.
     """
-
-    def build() -> WordCache:
-        encode = BacktrackingEncoder(vocabulary).encode
-        return WordCache(lambda words: pa.array(list(map(encode, words)), ID_LISTS))
-
-    encoder = PerWorker(docs.sparkSession, build)
+    encoder = PerWorker(docs.sparkSession, lambda: _cached_encoder(vocabulary))
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
@@ -197,24 +193,41 @@ def with_decoded(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("string")
     def decoded(token_ids: pa.Array) -> pa.Array:
-        parts = portions(list_lengths(token_ids), 2**20)
-        return pa.concat_arrays([_decode(token_ids[part], table.get()) for part in parts])
+        return _decode(token_ids, table.get())
 
     return rows.withColumn("decoded", decoded("token_ids"))
 
 
-def as_bytes(token_ids: Column | str) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, end to end."""
+def with_round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`with_token_ids` and then `with_decoded`, in one pass through Python.
+
+    Adds or replaces ``packed_ids``, as little-endian unsigned 32-bit integers, and ``decoded``.
+    """
+    codec = PerWorker(
+        docs.sparkSession, lambda: (_cached_encoder(vocabulary), vocabulary.offset_table())
+    )
 
-    @F.arrow_udf("binary")
-    def packed(lists: pa.Array) -> pa.Array:
-        ids, offsets = list_view(lists)
-        return binary_array(ids.astype("<i4", copy=False), offsets)
+    @F.arrow_udf("packed_ids binary, decoded string")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        encoder, table = codec.get()
+        token_ids = encoder.encode(texts)
+        columns = [binary_array(*list_view(token_ids)), _decode(token_ids, table)]
+        return pa.StructArray.from_arrays(columns, ["packed_ids", "decoded"])
 
-    return packed(token_ids)
+    return with_fields(docs, round_trip(whole_text("text")))
+
+
+def _cached_encoder(vocabulary: Vocabulary) -> WordCache:
+    encode = BacktrackingEncoder(vocabulary).encode
+    return WordCache(lambda words: pa.array(list(map(encode, words)), ID_LISTS))
 
 
 def _decode(token_ids: pa.Array, table: pa.Array) -> pa.Array:
+    parts = portions(list_lengths(token_ids), _DECODED_TOGETHER)
+    return pa.concat_arrays([_decode_portion(token_ids[part], table) for part in parts])
+
+
+def _decode_portion(token_ids: pa.Array, table: pa.Array) -> pa.Array:
     ids = token_ids.flatten().fill_null(-1).to_numpy()
     data, ends = byte_view(table.take(pa.array(ids, mask=(ids < 0) | (ids >= len(table)))))
     texts = binary_array(data, ends[offsets_of(list_lengths(token_ids))])

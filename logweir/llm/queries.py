@@ -98,11 +98,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document and decode it again, and give digests of both results."""
     vocabulary = bpe.Vocabulary.from_file(tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
-    encoded = bpe.with_token_ids(_documents(spark, data_dir), vocabulary)
-    return bpe.with_decoded(encoded, vocabulary).select(
+    return bpe.with_round_trip(_documents(spark, data_dir), vocabulary).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(bpe.as_bytes("token_ids"), 256).alias("ids_sha256"),
+        _n_tokens("packed_ids"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
