@@ -1,6 +1,7 @@
 """Ready-made queries that apply one corpus operator each to a folder of tables.
 
-A query that writes files gives them a new working folder, and reports on what it reads back.
+A query that writes files reports on what it reads back. They go to ``output``, or else to a working
+folder that lasts as long as the application.
 """
 
 import os
@@ -8,7 +9,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.llm import bpe, decontamination, jaccard_join, language, token_files, warc
+from logweir.llm import (
+    bpe,
+    decontamination,
+    fingerprints,
+    jaccard_join,
+    language,
+    token_files,
+    warc,
+)
 from logweir.llm.quality import QualityModel, fit_quality, score_quality
 from logweir.llm.tables import on_all_cores, read_corpus_table
 from logweir.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
@@ -47,10 +56,11 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 
 
 def token_file_contents(
-    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Write the corpus as token files, and list where each document's ids lie in them."""
-    folder, tokenizer = working_folder(spark), tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
+    folder = output or working_folder(spark)
+    tokenizer = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
     token_files.write_token_files(_documents(spark, data_dir), folder, tokenizer, END_OF_DOCUMENT)
     return token_files.read_token_files(spark, folder, packed=True).select(
         "doc_id", "start", _n_tokens("token_ids"), F.crc32("token_ids").alias("ids_crc32")
@@ -74,6 +84,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.near_duplicates(_documents(spark, data_dir))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's similarity digest, which `fingerprints.likeness` compares with others."""
+    docs = _documents(spark, data_dir)
+    digest = fingerprints.fingerprint("text", fingerprints.measure_rarity(docs))
+    return docs.select("doc_id", digest.alias("fingerprint"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words belong to benchmark passages, and to which items."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
@@ -114,9 +131,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out, "lang_pred", "score", "rejected")
 
 
-def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the pages as a WARC archive, and list the records that it then holds."""
-    folder = working_folder(spark)
+    folder = output or working_folder(spark)
     warc.write_archive(read_corpus_table(spark, data_dir, "pages"), folder)
     records = warc.read_archive(spark, folder)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

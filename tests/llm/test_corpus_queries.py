@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from logweir.llm import queries, queries_sql
+from logweir.llm.__main__ import main
 from logweir.sources.intermediate import materialize
 from tests.helpers import assert_same_rows, frame, rows_of, run_sql, values_of
 from tests.llm.corpora import DOCUMENTS, library_ids
@@ -53,9 +54,19 @@ def test_encoding_gives_the_library_s_ids_and_decoding_the_text(spark, tables):
     assert rows_of(queries.bpe_digests(spark, str(tables))) == expected
 
 
-def test_every_page_is_archived_whole(spark, tables):
+def test_the_command_line_archives_every_page_whole(spark, tables, tmp_path):
+    archive, report = tmp_path / "archive", tmp_path / "report"
+    locations = [f"--data-dir={tables}", f"--output={archive}", f"--save={report}"]
+    main(["archived-pages", *locations], spark)
     sizes = [(page, len(html.encode())) for page, html in by_id(tables, "pages", "html").items()]
-    assert rows_of(queries.archived_pages(spark, str(tables)), "page_id", "payload_bytes") == sizes
+    assert rows_of(spark.read.parquet(str(report)), "page_id", "payload_bytes") == sizes
+    assert list(archive.glob("*.warc.zst"))
+
+
+def test_equal_texts_have_equal_fingerprints(spark, tables):
+    texts = by_id(tables, "documents", "text")
+    found = rows_of(queries.document_fingerprints(spark, str(tables)))
+    assert len({(texts[n], digest) for n, digest in found}) == len(set(texts.values())) < len(found)
 
 
 @pytest.mark.parametrize(
