@@ -29,6 +29,8 @@ HARMLESS_PHRASES = (
 )
 
 _STEM_LENGTHS = (4, 5, 6, 7)
+# Unrelated words often begin with the same few letters, but seldom with this many.
+_SPECIFIC_STEM = 6
 _LONGEST_WORD = 40
 # Every term is taken to occur in one more clean text of the sample than it does, and in one more
 # for each so many toxic texts, among which harmless words also pile up by chance or in near copies.
@@ -60,8 +62,8 @@ def learn_lexicon(
 
     In a sample of ``docs_per_class``, the ``max_terms`` words and stems that lean most towards the
     toxic documents are candidates. Each is then weighted by how often it is needed to explain a
-    toxic label, which weeds out words that only happened to stand near an insult. Unless both
-    classes have examples, the lexicon is empty.
+    toxic label, which weeds out words that only happened to stand near an insult. A short stem
+    must be borne out by several words. Unless both classes have examples, the lexicon is empty.
     """
     sample = labelled_sample(docs, labels.where(F.col("label").isin(0, 1)), docs_per_class)
     texts = sample.dropDuplicates(["label", "text"])
@@ -125,7 +127,7 @@ def _terms(text: str) -> list[str]:
 
 def _candidates(terms: DataFrame, toxic_share: float, max_terms: int) -> DataFrame:
     """The terms whose lean towards toxic texts is least likely to be chance, by the G-test."""
-    counts = (
+    counts = materialize(
         terms.select("label", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
@@ -134,10 +136,28 @@ def _candidates(terms: DataFrame, toxic_share: float, max_terms: int) -> DataFra
     share = toxic / (toxic + clean)
     surprise = toxic * F.log(share / toxic_share)
     surprise += F.coalesce(clean * F.log((1 - share) / (1 - toxic_share)), F.lit(0))
-    leaning = counts.where((toxic >= 2) & (share > (1 + toxic_share) / 2))
+    leans = 2 * toxic > (1 + toxic_share) * (toxic + clean)
+    unproven = _short_stems_beyond_one_word(counts).where(~leans)
+    leaning = counts.where((toxic >= 2) & leans).join(unproven, "term", "left_anti")
     return leaning.orderBy(surprise.desc(), "term").limit(max_terms)
 
 
+def _short_stems_beyond_one_word(counts: DataFrame) -> DataFrame:
+    """The counts of each short stem's words, without the word that most toxic texts have.
+
+    One word says nothing about such a stem: "pathetic" must not make an insult of "path".
+    """
+    lengths = [length for length in _STEM_LENGTHS if length < _SPECIFIC_STEM]
+    commonest = F.max(F.struct("toxic", "clean"))
+    return (
+        counts.where(~F.col("term").endswith("*"))
+        .withColumn("length", F.explode(F.lit(lengths)))
+        .where(F.length("term") >= F.col("length"))
+        .groupBy(F.concat(F.left("term", "length"), F.lit("*")).alias("term"))
+        .agg(*((F.sum(name) - commonest[name]).alias(name) for name in ("toxic", "clean")))
+    )
+
+
 def _candidates_per_text(terms: DataFrame, numbers: dict[str, int]) -> pa.Array:
     """The numbers of the candidates in each text, in an order that no partitioning changes."""
 

@@ -82,6 +82,16 @@ def test_near_copies_of_a_rant_do_not_taint_its_other_words(spark):
     assert column(score_toxicity(unseen, lexicon), "predicted") == [0, 1]
 
 
+def test_a_short_stem_is_learnt_from_several_words_and_never_from_one(spark):
+    insults = ["pathetic", "worthless", "snerdish", "snerdling", "snerdface"]
+    rants = [f"{prose(40, n)} {insults[n % 5]}" for n in range(100)]
+    texts = [*rants, *(prose(40, n) for n in range(100, 400))]
+    labels = labels_of(spark, [int(n < len(rants)) for n in range(len(texts))])
+    lexicon = learn_lexicon(documents(spark, texts), labels)
+    unseen = documents(spark, ["The path is worth the walk.", "How pathetic.", "You snerdhead."])
+    assert column(score_toxicity(unseen, lexicon), "predicted") == [0, 1, 1]
+
+
 def test_dictionaries_tell_held_out_prose_from_junk(spark):
     good = [int(n % 4 > 0) for n in range(400)]
     texts = [(prose if label else junk)(40 + n, n) for n, label in enumerate(good)]
