@@ -3,10 +3,12 @@
 Words are runs of digits, ASCII letters and non-ASCII characters, with A to Z lower-cased. A
 *window* is ``width`` consecutive words of a benchmark item, or a whole item that has fewer but
 some. Each document's windows are hashed and looked up in a broadcast set of the benchmark's hashes.
-Only those that are found are spelt out and compared word for word.
+Only those that are found are spelt out and compared word for word. A set that is too large to
+broadcast is folded into a Bloom filter, which lets a few more windows through to that comparison.
 """
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from logweir.sources.intermediate import materialize
 
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _BYTES_PER_HASH = 16
+# Six bits of a hash from each of these places choose a bit of its 64-bit slot in a Bloom filter.
+_BLOOM_SHIFTS = (40, 46, 52, 58)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
@@ -84,7 +88,7 @@ def _benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
 
 
 def _suspects(docs: DataFrame, windows: DataFrame, width: int) -> DataFrame:
-    """The documents' windows that have a benchmark hash, and each document's first one.
+    """The documents' windows that may have a benchmark hash, and each document's first one.
 
     The first ones carry every document's length into the report, so the texts are read once.
     """
@@ -94,17 +98,38 @@ def _suspects(docs: DataFrame, windows: DataFrame, width: int) -> DataFrame:
     last_start = F.greatest(F.size("words") - min(lengths, default=width), F.lit(0))
     rows = rows.withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
     rows = rows.withColumn("length", F.explode(F.lit(sorted(lengths) or [width])))
-    # A set that is too large to broadcast rules nothing out, and all windows are compared.
-    if n_hashes * _BYTES_PER_HASH <= BROADCAST_BYTES.of(docs.sparkSession):
-        hashes = F.broadcast(windows.select("hash").distinct())
-        rows = rows.join(hashes, _window_hash(width) == F.col("hash"), "left")
-        rows = rows.where(F.col("hash").isNotNull() | (F.col("start") == 0))
+    slots = max(BROADCAST_BYTES.of(docs.sparkSession) // _BYTES_PER_HASH, 1)
+    if n_hashes <= slots:
+        rows = _probe_hash_set(rows, _window_hash(width), windows)
+    else:
+        rows = _probe_bloom_filter(rows, _window_hash(width), windows, slots)
+    rows = rows.where(F.col("is_suspect") | (F.col("start") == 0))
     n_words = F.size("words").cast("bigint").alias("n_words")
     return materialize(
         rows.select("doc_id", "text_hash", n_words, "start", _window_text().alias("window"))
     )
 
 
+def _probe_hash_set(rows: DataFrame, own_hash: Column, windows: DataFrame) -> DataFrame:
+    """Add ``is_suspect``: whether any of the windows has the row's hash."""
+    hashes = F.broadcast(windows.select("hash").distinct())
+    probed = rows.join(hashes, own_hash == F.col("hash"), "left")
+    return probed.withColumn("is_suspect", F.col("hash").isNotNull())
+
+
+def _probe_bloom_filter(
+    rows: DataFrame, own_hash: Column, windows: DataFrame, slots: int
+) -> DataFrame:
+    """Like `_probe_hash_set` with some false alarms, from a broadcast of at most ``slots`` rows."""
+    slot = F.pmod("hash", F.lit(slots))
+    places = ((F.shiftrightunsigned("hash", shift) % 64).cast("int") for shift in _BLOOM_SHIFTS)
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    bloom = F.broadcast(windows.groupBy(slot.alias("slot")).agg(F.bit_or(mask).alias("bits")))
+    probed = rows.withColumn("hash", own_hash).join(bloom, slot == F.col("slot"), "left")
+    return probed.withColumn("is_suspect", F.col("bits").bitwiseAND(mask).eqNullSafe(mask))
+
+
 def _findings(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
     windows = _benchmark_windows(benchmark, width)
     suspects = _suspects(docs, windows, width)

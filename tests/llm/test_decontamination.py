@@ -6,6 +6,8 @@ import pytest
 
 from logweir.llm import decontamination
 from logweir.llm.decontamination import contamination, cut_contaminated_spans, drop_contaminated
+from logweir.session import BROADCAST_BYTES
+from logweir.sources.intermediate import materialize
 from tests.helpers import frame, physical_plan, rows_of
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, prose, words
 
@@ -69,6 +71,25 @@ def test_documents_or_spans_go_and_all_else_stays(spark, benchmark, both_plans):
     assert len(cut) == 6
 
 
+def test_a_benchmark_too_large_to_broadcast_still_rules_out_most_windows(
+    spark, configure, monkeypatch
+):
+    stored = []
+
+    def recording(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", recording)
+    # There is room for a quarter of the 1,000 hashes.
+    configure({BROADCAST_BYTES.key: 4_000})
+    items = frame(spark, BENCHMARK, [(n, prose(29, seed=n)) for n in range(50)])
+    docs = documents(spark, [prose(30_000, seed=99), f"Quoted: {prose(29, seed=7)}"])
+    found = rows_of(contamination(docs, items))
+    assert found == [(0, 30_000, [], []), (1, 30, [*range(1, 30)], [7])]
+    assert sum(table.count() for table in stored) < 2_000
+
+
 def test_empty_tables(spark, benchmark):
     assert rows_of(contamination(documents(spark, []), benchmark)) == []
     nothing = frame(spark, BENCHMARK, [])
