@@ -10,7 +10,7 @@ from logweir.operators.joins import lookup
 from logweir.operators.offsets import partition_bounds
 from logweir.operators.ordered import in_order, row_number
 from logweir.operators.records import PARTITION, data_records
-from logweir.sources.intermediate import reusable
+from logweir.sources.intermediate import fits_one_task, reusable
 
 
 def place_by_key(messages: DataFrame, partitions: int) -> DataFrame:
@@ -53,19 +53,21 @@ def sequence(
 ) -> DataFrame:
     """`place` messages and number them after the rows of a ``stored`` log.
 
-    ``order`` must tell a topic's messages apart. Only these columns and the keys are sorted, and
-    the content is shuffled once, to be joined to its place. A message is left out if the log has
-    it already, by its ``producer_id`` and ``order``.
+    ``order`` must tell a topic's messages apart. Of a large input, only these columns and the keys
+    are sorted, and the content is shuffled once, to be joined to its place. A message is left out
+    if the log has it already, by its ``producer_id`` and ``order``.
     """
-    identity = F.struct("topic", *order).alias("_message")
-    sent_as = F.struct("producer_id", "topic", *order).alias("_sent_as")
-    placed = place(messages.select("producer_id", "topic", "msg_key", *order), partitions, order)
+    placed = place(messages, partitions, order)
     bounds = None
     if stored is not None:
         bounds = reusable(partition_bounds(stored))
+        sent_as = F.struct("producer_id", "topic", *order).alias("_sent_as")
         senders = messages.select("producer_id").distinct()
         sent = stored.join(senders, "producer_id", "left_semi").select(sent_as)
-        placed = placed.select("*", sent_as).join(sent, "_sent_as", "left_anti")
+        placed = placed.select("*", sent_as).join(sent, "_sent_as", "left_anti").drop("_sent_as")
+    if fits_one_task(messages):
+        return assign_offsets(reusable(placed), order, bounds)
+    identity = F.struct("topic", *order).alias("_message")
     numbered = assign_offsets(reusable(placed.select(*PARTITION, *order)), order, bounds)
     places = numbered.select(identity, "partition_no", "log_offset")
     return messages.select("*", identity).join(places, "_message").drop("_message")
