@@ -16,6 +16,7 @@ from typing import Self
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
@@ -168,18 +169,20 @@ class BacktrackingEncoder:
 
 
 def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add or replace ``token_ids``, the ids of the whole ``text``. A null text has none.
+    """Add or replace ``token_ids`` of the whole ``text``, and ``lossless``: that they decode to it.
 
-    An added token such as ``<|endoftext|>`` gets its own id wherever a text spells it out.
-    Every row is encoded by itself, without a shuffle.
+    A null text has no ids. An added token such as ``<|endoftext|>`` gets its own id wherever a
+    text spells it out. Every row is encoded by itself, without a shuffle.
     """
-    encoder = PerWorker(docs.sparkSession, lambda: _cached_encoder(vocabulary))
+    codec = PerWorker(docs.sparkSession, lambda: _Codec(vocabulary))
 
-    @F.arrow_udf("array<int>")
-    def token_ids(texts: pa.Array) -> pa.Array:
-        return encoder.get().encode(texts)
+    @F.arrow_udf("token_ids array<int>, lossless boolean")
+    def encoded(texts: pa.Array) -> pa.Array:
+        token_ids, decoded = codec.get().round_trip(texts)
+        columns = [token_ids, pc.equal(decoded, texts)]
+        return pa.StructArray.from_arrays(columns, ["token_ids", "lossless"])
 
-    return with_fields(docs, F.struct(token_ids(whole_text("text")).alias("token_ids")))
+    return with_fields(docs, encoded(whole_text("text")))
 
 
 def with_decoded(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -203,23 +206,29 @@ def with_round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Adds or replaces ``packed_ids``, as little-endian unsigned 32-bit integers, and ``decoded``.
     """
-    codec = PerWorker(
-        docs.sparkSession, lambda: (_cached_encoder(vocabulary), vocabulary.offset_table())
-    )
+    codec = PerWorker(docs.sparkSession, lambda: _Codec(vocabulary))
 
     @F.arrow_udf("packed_ids binary, decoded string")
     def round_trip(texts: pa.Array) -> pa.Array:
-        encoder, table = codec.get()
-        token_ids = encoder.encode(texts)
-        columns = [binary_array(*list_view(token_ids)), _decode(token_ids, table)]
+        token_ids, decoded = codec.get().round_trip(texts)
+        columns = [binary_array(*list_view(token_ids)), decoded]
         return pa.StructArray.from_arrays(columns, ["packed_ids", "decoded"])
 
     return with_fields(docs, round_trip(whole_text("text")))
 
 
-def _cached_encoder(vocabulary: Vocabulary) -> WordCache:
-    encode = BacktrackingEncoder(vocabulary).encode
-    return WordCache(lambda words: pa.array(list(map(encode, words)), ID_LISTS))
+class _Codec:
+    """What a worker keeps to encode and decode batches of texts."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        encode = BacktrackingEncoder(vocabulary).encode
+        self._cache = WordCache(lambda words: pa.array(list(map(encode, words)), ID_LISTS))
+        self._table = vocabulary.offset_table()
+
+    def round_trip(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Each text's ids, and what they decode to."""
+        token_ids = self._cache.encode(texts)
+        return token_ids, _decode(token_ids, self._table)
 
 
 def _decode(token_ids: pa.Array, table: pa.Array) -> pa.Array:
