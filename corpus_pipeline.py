@@ -5,6 +5,7 @@
 ``DATA_DIR`` holds the tables ``documents``, ``labels`` and ``benchmark``. Each stage takes the
 session, the documents that the stage before it kept, and that folder. The first four only remove
 rows: what stays keeps all its columns, whatever they are called. An empty table stays empty.
+``OUTPUT`` gets a Parquet table per stage, and the same command resumes an interrupted run.
 """
 
 import argparse
@@ -21,7 +22,7 @@ from logweir.llm.quality import score_quality
 from logweir.llm.tables import on_all_cores, read_corpus_table
 from logweir.llm.toxicity import score_toxicity
 from logweir.session import build_session
-from logweir.sources.intermediate import materialize
+from logweir.sources.folders import Folder, scratch_scope, working_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,11 +48,14 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``. A null text has no tokens."""
+    """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``. A null text has no tokens.
+
+    The ids are decoded again, and ``lossless`` says whether that gave the text back.
+    """
     vocabulary = Vocabulary.from_file(queries.tokenizer_path(queries.BYTE_TOKENIZER))
     encoded = with_token_ids(on_all_cores(docs), vocabulary)
     n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
-    return encoded.select("doc_id", "token_ids", n_tokens)
+    return encoded.select("doc_id", "token_ids", n_tokens, "lossless")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
@@ -63,11 +67,21 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result goes to shared storage and is read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, and return the result of the last.
+
+    Each result is stored under its stage's name in ``output``, by default a new working folder,
+    and read again. It appears whole or not at all, and then the stage's intermediate tables are
+    removed. A result that is already there is used as it is, so other input needs another folder.
+    """
+    results = Folder(spark, output or working_folder(spark))
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = results / name
+        if not result.exists():
+            with scratch_scope(), result.staged() as attempt:
+                stage(spark, docs, sf_dir).write.parquet(attempt)
+        docs = spark.read.parquet(result.path)
     return docs
 
 
@@ -79,6 +93,6 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
     parser.add_argument("data_dir", help="a folder with documents, labels and benchmark")
-    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    parser.add_argument("output", help="a folder for the stages' results, the last being token ids")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+    run(build_session(), arguments.data_dir, arguments.output)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from logweir.llm import queries, queries_sql
 from logweir.llm.__main__ import main
+from logweir.sources.folders import Folder
 from logweir.sources.intermediate import materialize
 from tests.helpers import assert_same_rows, frame, rows_of, run_sql, values_of
 from tests.llm.corpora import DOCUMENTS, library_ids
@@ -91,7 +92,9 @@ def test_held_out_documents_get_their_language(spark, tables):
 
 def test_the_pipeline_keeps_clean_documents_once_and_encodes_them(spark, tables):
     texts = by_id(tables, "documents", "text")
-    kept = dict(rows_of(corpus_pipeline.run(spark, str(tables)), "doc_id", "token_ids"))
+    encoded = corpus_pipeline.run(spark, str(tables))
+    assert all(values_of(encoded, "lossless"))
+    kept = dict(rows_of(encoded, "doc_id", "token_ids"))
     assert all(ids == library_ids(queries.BYTE_TOKENIZER, texts[n]) for n, ids in kept.items())
 
     groups = run_sql(queries_sql.NEAR_DUPLICATE_GROUPS, tables).to_pylist()
@@ -107,6 +110,28 @@ def test_the_pipeline_keeps_clean_documents_once_and_encodes_them(spark, tables)
     assert len((good.keys() - clean) & kept.keys()) < 0.15 * len(good.keys() - clean)
 
 
+def test_an_interrupted_pipeline_resumes_and_frees_its_intermediate_tables(
+    spark, tables, output, monkeypatch
+):
+    intermediate = []
+
+    def keep_english(spark, docs, sf_dir):
+        intermediate.append(materialize(docs.where("lang = 'en'")))
+        return intermediate[-1]
+
+    def run_ending_in(column):
+        stages = [("english", keep_english), ("last", lambda _, docs, __: docs.select(column))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, str(tables), output)
+
+    with pytest.raises(Exception, match="interrupted"):
+        run_ending_in(F.raise_error("interrupted").cast("bigint").alias("doc_id"))
+    english = [n for n, lang in by_id(tables, "documents", "lang").items() if lang == "en"]
+    assert values_of(run_ending_in("doc_id"), "doc_id") == english
+    (only_attempt,) = intermediate
+    assert not any(Folder.of_uri(spark, file).exists() for file in only_attempt.inputFiles())
+
+
 def test_stages_take_odd_rows_and_keep_clashing_columns(spark, tables):
     toxic, good = by_id(tables, "labels", "toxic"), by_id(tables, "labels", "quality")
     texts = by_id(tables, "documents", "text")
