@@ -78,8 +78,8 @@ def test_encoding_word_by_word_changes_nothing(name, texts):
 def test_documents_are_encoded_whole_and_decode_to_themselves(spark, vocabulary):
     texts = [*ODD_TEXTS, prose(100_000), "ab" * 100_000]
     result = with_decoded(with_token_ids(documents(spark, texts), vocabulary), vocabulary)
-    assert rows_of(result, "doc_id", "token_ids", "decoded") == [
-        (n, library_ids(BYTE_TOKENIZER, text), text or "") for n, text in enumerate(texts)
+    assert rows_of(result, "doc_id", "token_ids", "decoded", "lossless") == [
+        (n, library_ids(BYTE_TOKENIZER, text), text or "", True) for n, text in enumerate(texts)
     ]
 
 
@@ -93,7 +93,7 @@ def test_broken_characters_and_unknown_ids_decode_as_in_the_library(spark, vocab
 
 def test_repeated_rows_clashing_columns_and_empty_tables(spark, vocabulary):
     rows = frame(spark, f"{DOCUMENTS}, token_ids string", [(None, "a", "old")] * 2)
-    assert rows_of(with_token_ids(rows, vocabulary)) == [(None, "a", [64])] * 2
+    assert rows_of(with_token_ids(rows, vocabulary)) == [(None, "a", [64], True)] * 2
     assert rows_of(with_token_ids(documents(spark, []), vocabulary)) == []
 
 
