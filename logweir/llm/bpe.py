@@ -40,8 +40,11 @@ _INVISIBLE = [byte for byte in range(256) if byte not in _VISIBLE]
 _BYTE_OF_LETTER = {0x100 + place: byte for place, byte in enumerate(_INVISIBLE)}
 _SPACE_LETTER = chr(0x100 + _INVISIBLE.index(ord(" ")))
 _PLAIN_WORD = re.compile(" [A-Za-z]+")
-_REMEMBERED_PAIRS = 2**18
-_DECODED_TOGETHER = 2**20
+# These keep a worker's caches and buffers to about the size of the encoder's own tables.
+_REMEMBERED_PAIRS = 2**16
+_REMEMBERED_WORD_BYTES = 4 * 2**20
+_ENCODED_TOGETHER = 2**20
+_DECODED_TOGETHER = 2**17
 
 
 @dataclass(frozen=True)
@@ -222,7 +225,11 @@ class _Codec:
 
     def __init__(self, vocabulary: Vocabulary):
         encode = BacktrackingEncoder(vocabulary).encode
-        self._cache = WordCache(lambda words: pa.array(list(map(encode, words)), ID_LISTS))
+        self._cache = WordCache(
+            lambda words: pa.array(list(map(encode, words)), ID_LISTS),
+            cached_bytes=_REMEMBERED_WORD_BYTES,
+            portion_bytes=_ENCODED_TOGETHER,
+        )
         self._table = vocabulary.offset_table()
 
     def round_trip(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:

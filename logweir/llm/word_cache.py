@@ -10,8 +10,6 @@ from logweir.llm.batches import binary_array, byte_view, list_array, text_portio
 
 ID_LISTS = pa.list_(pa.int32())
 
-_PORTION_BYTES = 5 * 2**20
-_CACHED_BYTES = 12 * 2**20
 _NEW_BYTES_PER_CALL = 2**12
 
 # ASCII white space, and the first UTF-8 bytes of all other white space.
@@ -24,19 +22,26 @@ class WordCache:
 
     A text is cut before a space or line feed that no further white space follows, and between
     a letter and a full stop or comma. That gives the ids of the whole text for any tokenizer
-    that splits there itself. The first words seen are remembered, up to a fixed number of bytes,
-    and as word frequencies go, these include the common ones.
+    that splits there itself. The first words seen are remembered, up to ``cached_bytes``, and as
+    word frequencies go, these include the common ones. With their ids and a portion of text in
+    work, the peak is about eight times that size.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], pa.Array]):
+    def __init__(
+        self,
+        encode_words: Callable[[list[str]], pa.Array],
+        cached_bytes: int = 12 * 2**20,
+        portion_bytes: int = 5 * 2**20,
+    ):
         self._encode_words = encode_words
+        self._cached_bytes, self._portion_bytes = cached_bytes, portion_bytes
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], ID_LISTS)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of token ids per text."""
         encoded = []
-        for part in text_portions(texts, _PORTION_BYTES):
+        for part in text_portions(texts, self._portion_bytes):
             encoded.append(self._encode_portion(texts[part]))
             # Arrow would otherwise hold on to the portion's buffers for the worker's life.
             pa.default_memory_pool().release_unused()
@@ -59,7 +64,7 @@ class WordCache:
         calls = text_portions(new, _NEW_BYTES_PER_CALL)
         new_ids = (self._encode_words(new[part].to_pylist()) for part in calls)
         ids = pa.concat_arrays([self._ids, *new_ids])
-        if self._words.nbytes + new.nbytes <= _CACHED_BYTES:
+        if self._words.nbytes + new.nbytes <= self._cached_bytes:
             self._words, self._ids = pa.concat_arrays([self._words, new]), ids
         return ids.take(places)
 
