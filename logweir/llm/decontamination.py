@@ -7,6 +7,7 @@ Only those that are found are spelt out and compared word for word. A set that i
 broadcast is folded into a Bloom filter, which lets a few more windows through to that comparison.
 """
 
+import re
 import string
 from functools import reduce
 
@@ -18,7 +19,7 @@ from logweir.operators.joins import lookup
 from logweir.session import BROADCAST_BYTES
 from logweir.sources.intermediate import materialize
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 _BYTES_PER_HASH = 16
 # Six bits of a hash from each of these places choose a bit of its 64-bit slot in a Bloom filter.
 _BLOOM_SHIFTS = (40, 46, 52, 58)
@@ -46,9 +47,9 @@ def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, width: int = 1
 
     The rest of a text keeps its spelling. Other columns, such as a length, are not updated.
     """
-    text = F.col("row.text")
-    lead = F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0)
-    pieces = F.regexp_extract_all(text, F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0)
+    text, separators = F.col("row.text"), re.escape(_SEPARATORS)
+    lead = F.regexp_extract(text, f"^[{separators}]*", 0)
+    pieces = F.regexp_extract_all(text, F.lit(f"[^{separators}]+[{separators}]*"), 0)
     is_hit = F.col("hit_words").isNotNull()
     rows = _with_hit_words(docs, benchmark, width).withColumn("pieces", F.when(is_hit, pieces))
     spared = F.array_except(F.sequence(F.lit(0), F.size("pieces") - 1), "hit_words")
@@ -59,8 +60,10 @@ def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, width: int = 1
 
 
 def _words(text: str) -> Column:
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(f"[^{_SEPARATORS}]+"), 0)
+    """Separators become blanks first, because splitting at one character needs no regex engine."""
+    blanks = " " * len(_SEPARATORS)
+    plain = F.translate(text, string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + blanks)
+    return F.array_remove(F.split(F.coalesce(plain, F.lit("")), " "), "")
 
 
 def _window_hash(width: int) -> Column:

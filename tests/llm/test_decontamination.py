@@ -47,6 +47,7 @@ def benchmark(spark):
 def test_hits_match_a_scan_of_every_window(spark, benchmark, both_plans):
     texts = [
         *ODD_TEXTS,
+        "".join(f"short{chr(code)}item{chr(code)}42 " for code in range(256)),
         " ".join(QUESTION[:9]),
         "-".join(QUESTION[:10]).title(),
         f"{prose(20_000)} {' '.join(QUESTION)}",
@@ -71,6 +72,13 @@ def test_documents_or_spans_go_and_all_else_stays(spark, benchmark, both_plans):
     assert len(cut) == 6
 
 
+def test_a_span_is_cut_whatever_separates_its_words(spark, benchmark):
+    separators = [chr(code) for code in range(128) if not chr(code).isalnum()]
+    texts = [each.join(["", "Né", "short", "item", "42", "end"]) for each in separators]
+    cut = rows_of(cut_contaminated_spans(documents(spark, texts), benchmark))
+    assert cut == list(enumerate(f"{each}Né{each}end" for each in separators))
+
+
 def test_a_benchmark_too_large_to_broadcast_still_rules_out_most_windows(
     spark, configure, monkeypatch
 ):
