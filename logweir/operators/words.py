@@ -7,11 +7,31 @@ from logweir.functions.text import words
 from logweir.operators.ordered import in_order, row_number
 from logweir.sources.intermediate import reusable
 
+# Spark reads thousands of stored rows at a time, so no row should hold the whole of a long text.
+_PASSAGE_WORDS = 64
 
-def tokenize(documents: DataFrame) -> DataFrame:
-    """One row per word of each ``text``, with its ``doc_id`` and its place counted from 1."""
-    found = documents.select("doc_id", F.posexplode(words(F.col("text"))).alias("index", "word"))
-    return found.select("doc_id", (F.col("index") + 1).alias("word_no"), "word")
+
+def tokenize(documents: DataFrame, reused: bool = False) -> DataFrame:
+    """One row per word of each ``text``, with its ``doc_id`` and its place counted from 1.
+
+    For a result that is ``reused`` by several readers, the texts are split once and stored as
+    passages, which spares each reader an id and a place for every single word.
+    """
+    first_no, passage = F.lit(1), words(F.col("text"))
+    if reused:
+        documents = reusable(_passages(documents), "zstd")
+        first_no, passage = F.col("first_no"), F.col("passage")
+    each_word = F.posexplode(passage).alias("index", "word")
+    found = documents.select("doc_id", first_no.alias("first_no"), each_word)
+    return found.select("doc_id", (F.col("index") + F.col("first_no")).alias("word_no"), "word")
+
+
+def _passages(documents: DataFrame) -> DataFrame:
+    """Each short ``passage`` of a text's words, with the place ``first_no`` at which it begins."""
+    texts = documents.select("doc_id", words(F.col("text")).alias("words"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(_PASSAGE_WORDS))
+    passage = F.slice("words", "first_no", _PASSAGE_WORDS).alias("passage")
+    return texts.withColumn("first_no", F.explode(starts)).select("doc_id", "first_no", passage)
 
 
 def word_counts(messages: DataFrame, column: str = "text") -> DataFrame:
@@ -22,5 +42,5 @@ def word_counts(messages: DataFrame, column: str = "text") -> DataFrame:
 
 def running_word_counts(documents: DataFrame) -> DataFrame:
     """Every update that a word count goes through: the count after each single occurrence."""
-    occurrences = in_order(reusable(tokenize(documents)), ["word"], ["doc_id", "word_no"])
+    occurrences = in_order(tokenize(documents, reused=True), ["word"], ["doc_id", "word_no"])
     return occurrences.add(running_count=row_number()).rows()

@@ -26,6 +26,6 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def reusable(rows: DataFrame) -> DataFrame:
+def reusable(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Prepare rows for several readers: `materialize` them, unless recomputing is cheaper."""
-    return rows if fits_one_task(rows) else materialize(rows)
+    return rows if fits_one_task(rows) else materialize(rows, compression)
