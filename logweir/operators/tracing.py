message_trace: drop topics without sends before shuffling

Symptom: message_trace shuffled 64 MB for 0.05 GB of input.
Evidence: Records and deliveries of every topic went through the join and the last aggregate, and those without a send were dropped only afterwards: 2,251,218 rows were shuffled into that aggregate for 645,000 rows of result.
Fix: List the topics that have sends, and keep only their records and deliveries before the first shuffle. The list is measured before it is broadcast, and null topics behave as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 407 -> 332 s, shuffle 0.75 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.24 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 554 -> 260 MB; at 6 GB of input CPU 1209 -> 859 s, shuffle 4.53 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.43 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 772 -> 872 MB; with hot keys, at 1 GB of input CPU 395 -> 327 s, shuffle 0.75 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.24 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 554 -> 260 MB.

@@ -22,12 +22,18 @@ def trace_messages(
     handled, ``skipped`` if the group has passed all its copies and else ``pending``. A topic that
     nobody reads gives a null group.
     """
-    readers = reusable(deliveries.select("group_id", "topic").distinct())
+    # Only topics with sends reach the result, so the others are dropped before they are shuffled.
+    topics = reusable(sends.select("topic").distinct())
+    groups = deliveries.select("group_id", "topic").distinct()
+    readers = reusable(topics.join(groups, "topic", "left")).withColumn("has_sends", F.lit(True))
     sent = lookup(sends, readers, ["topic"], spread_by="message_id", how="left")
     stored = data_records(log).where(F.col("message_id").isNotNull()).select(*RECORD, "message_id")
     copies = lookup(stored, readers, ["topic"], spread_by="log_offset", how="left")
+    # A null topic joins nothing, but its copies still meet their sends in the aggregate below.
+    copies = copies.where(F.col("has_sends") | F.col("topic").isNull())
     copies = lookup(copies, reusable(bookmarks(commits)), GROUP_PARTITION, "log_offset", "left")
-    handled = deliveries.groupBy(*GROUP_RECORD).agg(
+    received = lookup(deliveries, topics, ["topic"], spread_by="received_at", how="left_semi")
+    handled = received.groupBy(*GROUP_RECORD).agg(
         F.count("*").alias("times"), F.min("received_at").alias("received_at")
     )
     copies = copies.join(handled, list(GROUP_RECORD), "left")

@@ -1,7 +1,7 @@
 """Building small tables and streams, and comparing results."""
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -60,6 +60,23 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles(result: DataFrame) -> list[tuple[set[str], int]]:
+    """Run a query, and give the columns and the number of rows of each shuffle in its plan."""
+
+    def below(node) -> Iterator[tuple[set[str], int]]:
+        if node.nodeName() == "Exchange":
+            yield set(node.schema().names()), node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for index in range(node.children().size()):
+            yield from below(node.children().apply(index))
+
+    result.collect()
+    return list(below(result._jdf.queryExecution().executedPlan()))
+
+
 def crash(number: int) -> None:
     """A ``before_commit`` hook that fails."""
     raise RuntimeError(f"crash before commit {number}")

@@ -8,11 +8,12 @@ from pyspark.errors import StreamingQueryException
 
 from logweir.jobs import recovery
 from logweir.operators import consumers, deliveries, producers, tracing
+from logweir.session import ONE_TASK_BYTES
 from logweir.sources.incremental import BatchTable
 from logweir.sources.tables import SCHEMAS
 from logweir.streaming import deliveries as live
 from logweir.streaming.deadlines import flag_overdue, read_overdue
-from tests.helpers import Inbox, at, crash, frame, record, rows_of, values_of
+from tests.helpers import Inbox, at, crash, frame, record, rows_of, shuffles, values_of
 
 
 def poll(second, offsets, consumer="c", process_ms=0):
@@ -146,6 +147,48 @@ def test_a_trace_tells_where_each_message_got_to(spark, both_plans):
     ]
 
 
+def send(message_id, topic="tasks", **columns):
+    return {"message_id": message_id, "topic": topic, "sent_at": at()} | columns
+
+
+def trace(spark, sends, stored, received, commits=()):
+    return tracing.trace_messages(
+        frame(spark, "producer_sends", sends),
+        frame(spark, "topic_log", stored),
+        table(spark, received),
+        frame(spark, "offset_commits", commits),
+    )
+
+
+def test_a_trace_shuffles_nothing_of_topics_without_sends(spark, configure):
+    configure({ONE_TASK_BYTES.key: -1, "spark.sql.autoBroadcastJoinThreshold": -1})
+    stored = [record(0, topic="tasks", message_id=0)]
+    stored += [record(n, topic="other", message_id=n) for n in range(500)]
+    received = poll(1, [0]) + [row | {"topic": "other"} for row in poll(2, range(500))]
+    traces = trace(spark, [send(0)], stored, received)
+    assert 0 < sum(rows for _, rows in shuffles(traces)) < 10
+    assert rows_of(traces) == [(0, "workers", "tasks", 1, 1, 1000, "once")]
+
+
+def test_a_trace_copes_with_nulls_and_repeated_rows(spark, both_plans):
+    sends = [send(1, None), send(2), send(2), send(3, sent_at=None), send(4), send(None)]
+    stored = [record(0, topic=None, message_id=1), *2 * [record(0, topic="tasks", message_id=2)]]
+    stored += [record(1, topic="tasks", message_id=3), record(2, topic="tasks")]
+    stored += [record(3, topic="tasks", message_id=4, log_offset=None)]
+    (delivery,) = poll(1, [0])
+    received = [delivery | {name: None} for name in ("group_id", "topic", "received_at")]
+    commits = [(None, "tasks", 0, 9, at())]
+    assert rows_of(trace(spark, sends, stored, [delivery, *received], commits)) == [
+        (None, None, "tasks", 0, 0, None, "lost"),
+        (None, "workers", "tasks", 0, 0, None, "lost"),
+        (1, None, None, 1, 0, None, "pending"),
+        (2, None, "tasks", 2, 0, None, "pending"),
+        (2, "workers", "tasks", 2, 4, 1000, "repeated"),
+        (4, None, "tasks", 0, 0, None, "lost"),
+        (4, "workers", "tasks", 0, 0, None, "lost"),
+    ]
+
+
 def test_the_live_ledger_survives_a_crash_and_the_same_input_again(spark, inbox, sink):
     first = poll(2, [0, 1]) + poll(1, [1])
     with pytest.raises(StreamingQueryException, match="crash"):
