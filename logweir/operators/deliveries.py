duplicate_report: shuffle deliveries once instead of twice

Symptom: duplicate_report shuffled 41 MB for 0.02 GB of deliveries.
Evidence: The distinct count of consumers took two shuffles, of 702,945 and 696,240 rows for 742,610 deliveries. Most records come once, so summing before a shuffle saved almost nothing.
Fix: Shuffle by record once and count in a window sorted by consumer. Records with too many deliveries for one task keep the old aggregate, which shrinks them before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 178 -> 175 s, shuffle 0.50 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.08 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 201 -> 84 MB; at 6 GB of input CPU 415 -> 361 s, shuffle 3.00 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.49 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 503 -> 268 MB; with hot keys, at 1 GB of input CPU 181 -> 181 s, shuffle 0.50 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.08 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 201 -> 84 MB.

@@ -4,12 +4,12 @@ A delivery is one consumer of a group handling one record. Crashes and rebalance
 come again, so a group may have several deliveries of the same record.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.times import epoch_micros, floor_div
 from logweir.operators.basics import first_per_group, union_all
-from logweir.operators.joins import lookup
+from logweir.operators.joins import lookup, split_hot_keys
 from logweir.operators.offsets import GROUP_PARTITION, bookmarks
 from logweir.operators.ordered import (
     in_order,
@@ -38,18 +38,36 @@ def not_yet_processed(deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def duplicate_report(*runs: DataFrame) -> DataFrame:
-    """The records that a group handled more than once, over the deliveries of all given runs."""
-    return (
-        union_all(*runs)
-        .groupBy(*GROUP_RECORD)
-        .agg(
-            F.count("*").alias("times"),
-            F.count_distinct("consumer_id").alias("consumers"),
-            F.min("received_at").alias("first_at"),
-            F.max("received_at").alias("last_at"),
-        )
-        .where(F.col("times") > 1)
+    """The records that a group handled more than once, over the deliveries of all given runs.
+
+    A distinct count shuffles twice, which pays only for a record with too many deliveries for one
+    task. All other records are shuffled once and counted in sorted order.
+    """
+    hot, usual = split_hot_keys(union_all(*runs), GROUP_RECORD)
+    hot_totals = hot.groupBy(*GROUP_RECORD).agg(
+        F.count("*").alias("times"),
+        F.count_distinct("consumer_id").alias("consumers"),
+        F.min("received_at").alias("first_at"),
+        F.max("received_at").alias("last_at"),
+    )
+    return union_all(_sorted_totals(usual), hot_totals).where(F.col("times") > 1)
+
+
+def _sorted_totals(deliveries: DataFrame) -> DataFrame:
+    """Each record's totals, read off the last of its deliveries in order of their consumers."""
+    by_consumer = Window.partitionBy("log_offset", *GROUP_PARTITION).orderBy("consumer_id")
+    record = by_consumer.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Null is no consumer, but it takes the first rank.
+    null_ranks = F.first("consumer_id").over(record).isNull().cast("bigint")
+    totals = deliveries.select(
+        *GROUP_RECORD,
+        F.count("*").over(record).alias("times"),
+        (F.dense_rank().over(by_consumer) - null_ranks).alias("consumers"),
+        F.min("received_at").over(record).alias("first_at"),
+        F.max("received_at").over(record).alias("last_at"),
+        F.row_number().over(by_consumer).alias("number"),
     )
+    return totals.where(F.col("number") == F.col("times")).drop("number")
 
 
 def delivery_audit(log: DataFrame, deliveries: DataFrame, commits: DataFrame) -> DataFrame:

@@ -43,6 +43,15 @@ def lookup(
     return salted.join(copies.drop("_salts").hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def split_hot_keys(rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the keys that are too large for one task, and the rows of all other keys."""
+    if fits_one_task(rows):
+        return rows.limit(0), rows
+    marked = _with_salts(rows, _hot_keys(rows, on), on)
+    is_hot = F.col("_salts") > 1
+    return marked.where(is_hot).drop("_salts"), marked.where(~is_hot).drop("_salts")
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys that need several ``_salts``. They are stored, so that both sides agree on them."""
     sample = KeySample.of(rows)

@@ -13,7 +13,7 @@ from logweir.sources.incremental import BatchTable
 from logweir.sources.tables import SCHEMAS
 from logweir.streaming import deliveries as live
 from logweir.streaming.deadlines import flag_overdue, read_overdue
-from tests.helpers import Inbox, at, crash, frame, record, rows_of, shuffles, values_of
+from tests.helpers import Inbox, at, crash, frame, record, rows_of, shuffles, split_above, values_of
 
 
 def poll(second, offsets, consumer="c", process_ms=0):
@@ -49,6 +49,32 @@ def test_two_runs_over_the_same_records_are_all_duplicates(spark):
     assert rows_of(report, "log_offset", "times", "consumers") == [(n, 2, 2) for n in range(10)]
 
 
+def test_duplicates_with_null_keys_consumers_and_times_and_repeated_rows(spark, both_plans):
+    consumers_of = {0: "abaab", 1: [None, "a", "b", None], 2: [None, None], 3: "a", None: "aab"}
+    polls = [
+        poll(second, [offset], consumer)
+        for offset, names in consumers_of.items()
+        for second, consumer in enumerate(names)
+    ]
+    undated = [row | {"received_at": None} for row in poll(9, [0, 4, 4])]
+    report = deliveries.duplicate_report(table(spark, *polls, undated, 2 * poll(7, [5])))
+    assert rows_of(report, "log_offset", "times", "consumers", "first_at", "last_at") == [
+        (None, 3, 2, at(0), at(2)),
+        (0, 6, 3, at(0), at(4)),
+        (1, 4, 2, at(0), at(3)),
+        (2, 2, 0, at(0), at(1)),
+        (4, 2, 1, None, None),
+        (5, 2, 1, at(7), at(7)),
+    ]
+
+
+def test_deliveries_are_shuffled_once_and_a_hot_record_shrinks_first(spark, configure):
+    configure(split_above(100))
+    report = deliveries.duplicate_report(table(spark, poll(1, range(500)), poll(2, [0] * 2000)))
+    assert 450 < sum(rows for _, rows in shuffles(report)) < 550
+    assert rows_of(report, "log_offset", "times", "consumers") == [(0, 2001, 1)]
+
+
 def test_the_ledger_lets_each_record_through_once(spark, output):
     twice = table(spark, poll(1, range(10)), poll(2, range(10)))
     assert values_of(recovery.process_new(twice, output), "received_at") == [at(1)] * 10
